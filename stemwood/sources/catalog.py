@@ -182,3 +182,11 @@ def create_catalog(spark: SparkSession, location: str, database: str | None = No
     if database is not None:
         catalog.register(database)
     return catalog
+
+
+def open_catalog(spark: SparkSession, location: str) -> Catalog:
+    """Open a catalog that has been built; a mistyped location must not pass for an empty one."""
+    catalog = Catalog(spark, location)
+    if not catalog.metadata():
+        raise FileNotFoundError(f"No catalog has been built at {location}")
+    return catalog

@@ -161,15 +161,15 @@ def _records_by_line(spark: SparkSession, paths: list[str]) -> DataFrame:
         )
         .withColumn("quotes", F.regexp_count("line", F.lit('"')))
     )
-    continues, has_text = "quotes_before % 2 = 1", r"line NOT IN ('', '\r')"
+    continues = "quotes_before % 2 = 1"
+    starts = rf"(NOT {continues} AND line NOT IN ('', '\r'))"
     numbered = (
         OrderedGroups.of(lines, ["csv_path"], ["block", "line_no"])
         .running(before={"quotes_before": ("sum", "quotes")})
-        .running(before={"starts_before": ("sum", f"int(NOT {continues} AND {has_text})")})
-    )
-    joined = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
-    return (
-        numbered.rows.where(f"{continues} OR {has_text}")
-        .groupBy("csv_path", F.expr(f"starts_before - int({continues}) AS record_no"))
-        .agg(F.regexp_replace(F.expr(joined), r"\r\z", "").alias("record"))
+        .running(before={"starts_before": ("sum", f"int({starts})")})
     )
+    parts = f"collect_list(struct(block, line_no, line)) FILTER (WHERE {starts} OR {continues})"
+    record = F.expr(rf"array_join(sort_array({parts}).line, '\n')")
+    return numbered.rows.groupBy(
+        "csv_path", F.expr(f"greatest(starts_before + int({starts}) - 1, 0) AS record_no")
+    ).agg(F.regexp_replace(record, r"\r\z", "").alias("record"))

@@ -41,14 +41,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from any path with the declared schema of the named table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table of a data folder.
 
     Set ``spread`` before costly work per row. A table too small to give every core a scan task is
     then dealt out to all of them; a larger one is never shuffled.
     """
     path = table_path(data_dir, name)
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    table = read_table(spark, path, name)
     cores = spark.sparkContext.defaultParallelism
     if spread and size_in_bytes(spark, path) < cores * _BYTES_PER_SCAN_TASK:
         return table.repartition(cores)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from stemwood.session import build_session
+from stemwood.session import build_session, settings_in_force
 
 
 @pytest.fixture(scope="session")
@@ -34,5 +34,16 @@ def data_dir(data_root, pytestconfig):
     return os.path.join(data_root, pytestconfig.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture
+def like_a_cluster(spark):
+    """Treat even tiny tables as large: many partitions, and no broadcast unless asked for."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings_in_force(spark, settings):
+        yield
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR to test against")
