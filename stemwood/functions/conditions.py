@@ -1,19 +1,27 @@
-"""SQL conditions on numeric columns, for ``where`` and ``expr``. None of them is ever null.
+"""SQL tests on numeric columns, for ``where`` and ``expr``. No condition here is ever null.
 
-Spark orders NaN above infinity, so one comparison with infinity rules out both.
+Spark orders NaN above infinity, so one comparison with the largest double rules out both.
 """
 
-INFINITY = "double('inf')"
+import sys
+from collections.abc import Iterable
+
+LARGEST = f"{sys.float_info.max}D"
+
+
+def finite_or_null(number: str) -> str:
+    """The number, or null if it is NaN or infinite."""
+    return f"IF(abs({number}) <= {LARGEST}, {number}, NULL)"
 
 
 def all_finite(*columns: str) -> str:
     """Each column is neither null, NaN nor infinite."""
-    return _all(f"{name} IS NOT NULL AND abs({name}) < {INFINITY}" for name in columns)
+    return _all(f"{name} IS NOT NULL AND abs({name}) <= {LARGEST}" for name in columns)
 
 
 def all_positive(*columns: str) -> str:
     """Each column is finite and above 0."""
-    return _all(f"{name} IS NOT NULL AND {name} > 0 AND {name} < {INFINITY}" for name in columns)
+    return _all(f"{name} IS NOT NULL AND {name} > 0 AND {name} <= {LARGEST}" for name in columns)
 
 
 def within_bounds(size: str, low: str, high: str) -> str:
@@ -29,13 +37,9 @@ def within_bounds(size: str, low: str, high: str) -> str:
 
 def in_applicability_range(diam: str = "diam", alt: str = "alt") -> str:
     """Diameter and height both lie within the four bounds of an equation."""
-    return _all(
-        [
-            within_bounds(diam, "dbh_min_cm", "dbh_max_cm"),
-            within_bounds(alt, "alt_min_m", "alt_max_m"),
-        ]
-    )
+    diameter_fits = within_bounds(diam, "dbh_min_cm", "dbh_max_cm")
+    return _all([diameter_fits, within_bounds(alt, "alt_min_m", "alt_max_m")])
 
 
-def _all(conditions) -> str:
+def _all(conditions: Iterable[str]) -> str:
     return f"({' AND '.join(conditions)})"

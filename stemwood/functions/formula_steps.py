@@ -2,93 +2,95 @@
 
 A step is one item of the formula with the operator and the signs before it, such as ``*-1.5``,
 ``+diam`` or ``/ln(``. Subtracting is adding with the opposite sign.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The fold keeps the ``total`` of the finished terms and the ``term`` that is being multiplied up::
+
+    2 + 3 * sqrt( 16 )      total  term  parked
+    2                         0      2
+      + 3                     2      3
+          * sqrt(             0      0   2, 3, "*sqrt("
+                  16          0     16   2, 3, "*sqrt("
+                     )        0      4   2, 3, "*sqrt("
+                     resume   2     12
+"""
 
-from stemwood.functions.conditions import INFINITY
+from stemwood.functions.conditions import finite_or_null
 from stemwood.functions.numbers import UNSIGNED_DECIMAL
 
+# Follows each closing parenthesis: hands the result over to the state that was parked.
+_RESUME = "]"
+
 # Groups: operator, signs, item.
-STEP = rf"([*/]?)([-+]*+)(#|{UNSIGNED_DECIMAL}|[a-z]*+\(|[a-z]++|[,)])"
+STEP = rf"([*/]?)([-+]*+)({UNSIGNED_DECIMAL}|[a-z]++\(?|.)"
 
-# Codes of the items; a number has code 0. Operands come first.
-_ITEMS = ("diam", "alt", ")", ",", "(", "exp(", "ln(", "sqrt(", "abs(", "pow(")
+# Steps are stored as numbers. An item that is not listed is a number and has code 0.
+_ITEMS = ("diam", "alt", _RESUME, ")", ",", "(", "exp(", "ln(", "sqrt(", "abs(", "pow(")
 _CODE = {item: code for code, item in enumerate(_ITEMS, start=1)}
 _ADD, _MULTIPLY, _DIVIDE = range(3)
 
 
-def steps_of(spelling: Column | str) -> Column:
-    """The steps of a formula in standard spelling, as structs of three numbers.
+def steps_of(spelling: str) -> str:
+    """SQL for the steps of a formula in standard spelling.
 
     ``operator`` and ``item`` are codes; ``value`` is the signed number, or else just the sign.
     """
-
-    def encode(step: Column) -> Column:
-        operator, signs, item = (F.regexp_extract(step, STEP, group) for group in (1, 2, 3))
-        sign = F.pow(F.lit(-1), F.regexp_count(signs, F.lit("-")))
-        return F.struct(
-            F.find_in_set(operator, F.lit("*,/")).alias("operator"),
-            F.array_position(F.expr(f"array{_ITEMS}"), item).alias("item"),
-            (sign * F.coalesce(item.try_cast("double"), F.lit(1.0))).alias("value"),
-        )
-
-    return F.transform(F.regexp_extract_all(spelling, F.lit(STEP), 0), encode)
+    text = f"replace({spelling}, ')', '){_RESUME}')"
+    groups = ", ".join(f"regexp_extract_all({text}, r'{STEP}', {group})" for group in (1, 2, 3))
+    operator, signs, item = (f"part.`{i}`" for i in range(3))
+    return f"""transform(arrays_zip({groups}), part -> named_struct(
+        'operator', CASE {operator} WHEN '*' THEN {_MULTIPLY} WHEN '/' THEN {_DIVIDE} ELSE {_ADD} END,
+        'item', array_position(array{_ITEMS}, {item}),
+        'value', IF(length(replace({signs}, '+')) % 2 = 0, 1D, -1D)
+            * IF({item} IN {_ITEMS}, 1D, double({item}))
+    ))"""
 
 
 def fold_steps(steps: str, diam: str, alt: str) -> str:
-    """SQL for the value of the steps at two sizes; all three arguments are SQL too.
+    """SQL for the value of the steps at two sizes.
 
-    The running state is the ``total`` of the finished terms and the ``term`` being multiplied up.
-    An opening parenthesis parks both in ``outer``, and the closing one picks them up again.
-    Infinity and NaN carry through sums and products on their own, so only divisors and arguments
-    are checked for them.
+    Infinity and NaN carry through most operations on their own. They are checked for only where
+    they could vanish: in a divisor, and in the arguments of ``exp`` and ``pow``.
     """
-    inside = _finite("at.total + at.term")
     operand = f"""step.value * CASE step.item
         WHEN {_CODE["diam"]} THEN {diam} WHEN {_CODE["alt"]} THEN {alt} ELSE 1D END"""
-    parked, others = "at.outer[0]", "slice(at.outer, 2, size(at.outer))"
-    called = f"""{parked}.step.value * CASE {parked}.step.item
-        WHEN {_CODE["pow("]} THEN pow({parked}.base, {inside})
-        WHEN {_CODE["exp("]} THEN exp({inside})
-        WHEN {_CODE["ln("]} THEN ln(at.total + at.term)
-        WHEN {_CODE["sqrt("]} THEN sqrt(at.total + at.term)
-        WHEN {_CODE["abs("]} THEN abs(at.total + at.term)
-        ELSE at.total + at.term END"""
+    inside = "at.total + at.term"
+    last, earlier = "at.parked[0]", "slice(at.parked, 2, size(at.parked))"
+    called = f"""{last}.step.value * CASE {last}.step.item
+        WHEN {_CODE["pow("]} THEN pow({last}.base, {finite_or_null(inside)})
+        WHEN {_CODE["exp("]} THEN exp({finite_or_null(inside)})
+        WHEN {_CODE["ln("]} THEN ln({inside})
+        WHEN {_CODE["sqrt("]} THEN sqrt({inside})
+        WHEN {_CODE["abs("]} THEN abs({inside})
+        ELSE {inside} END"""
     nothing_parked = f"slice({_park('0D', '0D', f'get({steps}, 0)', '0D')}, 1, 0)"
-    after_opening = f"concat({_park('at.total', 'at.term', 'step', '0D')}, at.outer)"
-    with_base = _park(f"{parked}.total", f"{parked}.term", f"{parked}.step", inside)
-    after_comma = f"concat({with_base}, {others})"
+    after_opening = f"{_park('at.total', 'at.term', 'step', '0D')} || at.parked"
+    with_base = _park(f"{last}.total", f"{last}.term", f"{last}.step", finite_or_null(inside))
     return f"""aggregate(
         {steps},
         {_state("0D", "0D", nothing_parked)},
         (at, step) -> CASE
-            WHEN step.item <= {_CODE["alt"]} THEN {_apply("at", "step", operand, "at.outer")}
-            WHEN step.item = {_CODE[")"]} THEN {_apply(parked, f"{parked}.step", called, others)}
-            WHEN step.item = {_CODE[","]} THEN {_state("0D", "0D", after_comma)}
+            WHEN step.item <= {_CODE["alt"]} THEN {_apply("at", "step", operand, "at.parked")}
+            WHEN step.item = {_CODE[_RESUME]} THEN {_apply(last, f"{last}.step", "at.term", earlier)}
+            WHEN step.item = {_CODE[")"]} THEN {_state("0D", called, "at.parked")}
+            WHEN step.item = {_CODE[","]} THEN {_state("0D", "0D", f"{with_base} || {earlier}")}
             ELSE {_state("0D", "0D", after_opening)}
         END,
-        at -> at.total + at.term
+        at -> {inside}
     )"""
 
 
-def _apply(state: str, step: str, value: str, outer: str) -> str:
+def _apply(state: str, step: str, value: str, parked: str) -> str:
     """The state after joining a value to it with the step's operator."""
     total, term = f"{state}.total", f"{state}.term"
-    return f"""CASE {step}.operator
-        WHEN {_MULTIPLY} THEN {_state(total, f"{term} * ({value})", outer)}
-        WHEN {_DIVIDE} THEN {_state(total, f"try_divide({term}, {_finite(value)})", outer)}
-        WHEN {_ADD} THEN {_state(f"{total} + {term}", value, outer)} END"""
+    new_term = f"""CASE {step}.operator
+        WHEN {_MULTIPLY} THEN {term} * ({value}) WHEN {_ADD} THEN {value}
+        ELSE try_divide({term}, {finite_or_null(value)}) END"""
+    return _state(f"IF({step}.operator = {_ADD}, {total} + {term}, {total})", new_term, parked)
 
 
-def _state(total: str, term: str, outer: str) -> str:
-    return f"named_struct('total', {total}, 'term', {term}, 'outer', {outer})"
+def _state(total: str, term: str, parked: str) -> str:
+    return f"named_struct('total', {total}, 'term', {term}, 'parked', {parked})"
 
 
 def _park(total: str, term: str, step: str, base: str) -> str:
     return f"array(named_struct('total', {total}, 'term', {term}, 'step', {step}, 'base', {base}))"
-
-
-def _finite(number: str) -> str:
-    return f"IF(abs({number}) < {INFINITY}, {number}, NULL)"

@@ -67,9 +67,17 @@ def normalize_documented_aliases(formula: Column | str) -> Column:
 
 
 def to_numpy(formula: Column | str) -> Column:
-    """Spell the known calls as NumPy functions. Calls that already are stay as they are."""
-    text = canonical_text(formula)
-    for function, calls in NUMPY_CALLS.items():
-        call = whole_word(calls, not_after=rf"{_WORD_CHARACTER}|np\.")
-        text = F.regexp_replace(text, rf"{call} ?\(", f"{function}(")
+    """The formula squished, in lower case and with its known calls spelt as NumPy functions."""
+    return rename_calls(canonical_text(formula))
+
+
+def rename_calls(canonical: Column | str) -> Column:
+    """`to_numpy` for text that is already canonical. A call that follows ``np.`` stays as it is."""
+    functions = {call: function for function, calls in NUMPY_CALLS.items() for call in calls}
+    known_call = whole_word(functions, not_after=rf"{_WORD_CHARACTER}|np\.")
+    # One search marks all calls with a capital, which lower-case text cannot hold; the plain
+    # replacements that follow cost far less than a search for each.
+    text = F.regexp_replace(canonical, rf"({known_call}) ?\(", "X$1(")
+    for call, function in functions.items():
+        text = F.replace(text, F.lit(f"X{call}("), F.lit(f"{function}("))
     return text

@@ -9,19 +9,27 @@ from pyspark.sql.types import DataType
 UNSIGNED_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 
 
-def finite(number: Column) -> Column:
+def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < math.inf, number)
+    return F.nanvl(F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf)), F.lit(None))
+
+
+def _number_after(prefix: str, text: Column | str) -> Column:
+    """The number that makes up the rest of the text after a pattern, but for white space.
+
+    Only text that is known to be a number reaches the cast. A bare cast would accept ``5f`` and
+    ``Infinity``, and would raise and catch an exception for each cell that it rejects.
+    """
+    digits = F.regexp_extract(text, rf"(?U)\A{prefix}\s*+([+-]?{UNSIGNED_DECIMAL})\s*+\z", 1)
+    return finite(F.nullif(digits, F.lit("")).cast("double"))
 
 
 def lenient_cast(text: Column | str, data_type: DataType | str) -> Column:
     """Read a finite decimal number; other text, and values beyond the type, become null.
 
-    Integers are truncated toward zero, so ``3.7`` is level 3. The pattern keeps out what a bare
-    cast would accept although no curator means it as a number, such as ``5f`` or ``Infinity``.
+    Integers are truncated toward zero, so ``3.7`` is level 3.
     """
-    digits = F.regexp_extract(text, rf"(?U)\A\s*+([+-]?{UNSIGNED_DECIMAL})\s*+\z", 1)
-    return finite(digits.try_cast("double")).try_cast(data_type)
+    return _number_after("", text).try_cast(data_type)
 
 
 def range_bounds(text: Column | str) -> tuple[Column, Column]:
@@ -30,9 +38,8 @@ def range_bounds(text: Column | str) -> tuple[Column, Column]:
     The first hyphen separates two sides that are read independently, so ``5-`` keeps its minimum.
     Text without a hyphen, ``N/A`` included, has no bounds. Reversed bounds are not swapped.
     """
-    left = F.regexp_extract(text, r"\A([^-]*+)-", 1)
-    right = F.regexp_extract(text, r"(?s)-(.*)", 1)
-    return lenient_cast(left, "double"), lenient_cast(right, "double")
+    before_hyphen = F.left(text, F.instr(text, "-") - 1)
+    return _number_after("", before_hyphen), _number_after("[^-]*+-", text)
 
 
 def parse_range(text: Column | str) -> Column:

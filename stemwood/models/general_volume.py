@@ -1,12 +1,13 @@
 """One volume model for all taxa, rare and unknown ones included.
 
-It is a common power equation with corrections on the logarithmic scale for family, genus, species
-and plot. Each correction is shrunk toward 0 by how few trees support it, so a rare taxon leans on
-its genus and family, and an unknown one gets the common equation.
+It is a common power equation with corrections on the logarithmic scale for family, genus, species,
+ecoregion and plot. Each correction is shrunk toward 0 by how few trees support it, so a rare taxon
+leans on its genus and family, and an unknown one gets the common equation.
 """
 
 from dataclasses import dataclass, fields
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from stemwood.functions.text import canonical_text
 from stemwood.models.least_squares import intercept, moments, two_slopes
 from stemwood.models.log_volume import log_samples
 from stemwood.operators.frames import exprs, join_on, union_all
+from stemwood.operators.measurements import locate
 from stemwood.sources.formats import write_output
 from stemwood.workspace import checkpoint, run_together
 
 # Each factor corrects what the ones before it leave unexplained.
-FACTORS = ("family", "genus", "species", "plot")
+FACTORS = ("family", "genus", "species", "cveecon4", "plot")
 
 # A correction reaches half its strength with this many trees.
 SHRINKAGE_TREES = 3
@@ -30,6 +32,11 @@ MAX_RESIDUAL = 0.7
 _PLAIN_LOG_VOLUME = "equation.a + equation.b * ln(diam) + equation.c * ln(alt)"
 
 
+def _volume(logarithm: str) -> str:
+    """Finite and above 0, even for absurd sizes."""
+    return f"exp(sign({logarithm}) * least(abs({logarithm}), 700))"
+
+
 def _with_factors(trees: DataFrame, equation: DataFrame, families: DataFrame) -> DataFrame:
     named = trees.withColumns({"species": canonical_text("taxon"), "equation": equation.scalar()})
     return join_on(named, families, ["species"], "left").selectExpr(
@@ -46,7 +53,7 @@ class VolumeModel:
     corrections: DataFrame
 
     @classmethod
-    def fit(cls, felled_trees: DataFrame, taxon_names: DataFrame) -> "VolumeModel":
+    def fit(cls, felled_trees: DataFrame, plots: DataFrame, taxon_names: DataFrame) -> Self:
         """Learn from felled trees. If they cannot fix the exponents, a cylinder's are used."""
         samples = log_samples(felled_trees)
         b, c = two_slopes("d", "h", "v")
@@ -60,7 +67,7 @@ class VolumeModel:
         )
         residual = f"least(greatest(v - ({_PLAIN_LOG_VOLUME}), -{MAX_RESIDUAL}), {MAX_RESIDUAL})"
         cells = checkpoint(
-            _with_factors(samples, equation, families)
+            _with_factors(locate(samples, plots), equation, families)
             .groupBy(*FACTORS)
             .agg(*exprs("count(*) AS n", f"sum({residual}) AS unexplained"))
         )
@@ -76,22 +83,22 @@ class VolumeModel:
             )
         return cls(equation, families, union_all(corrections))
 
-    def save(self, folder: str) -> "VolumeModel":
+    def save(self, folder: str) -> Self:
         """Store the model as three Parquet tables and return it as stored."""
         writes = (partial(write_output, table, folder, name) for name, table in vars(self).items())
         return VolumeModel(*run_together(self.equation.sparkSession, *writes))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "VolumeModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that `save` stored."""
         return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
 
-    def predict(self, trees: DataFrame) -> DataFrame:
+    def predict(self, trees: DataFrame, plots: DataFrame) -> DataFrame:
         """Add ``predicted_volume_m3``, and ``plain_volume_m3`` from the common equation alone.
 
         Felled and standing trees both have what it takes: ``plot_id``, ``taxon`` and the sizes.
         """
-        scored = _with_factors(trees, self.equation, self.families)
+        scored = _with_factors(locate(trees, plots), self.equation, self.families)
         for factor in FACTORS:
             learnt = self.corrections.where(f"factor = '{factor}'")
             by_name = learnt.selectExpr(f"name AS {factor}", f"correction AS by_{factor}")
@@ -99,8 +106,8 @@ class VolumeModel:
         corrections = " + ".join(f"coalesce(by_{factor}, 0)" for factor in FACTORS)
         return scored.selectExpr(
             *trees.columns,
-            f"exp({_PLAIN_LOG_VOLUME} + {corrections}) AS predicted_volume_m3",
-            f"exp({_PLAIN_LOG_VOLUME}) AS plain_volume_m3",
+            f"{_volume(f'{_PLAIN_LOG_VOLUME} + {corrections}')} AS predicted_volume_m3",
+            f"{_volume(_PLAIN_LOG_VOLUME)} AS plain_volume_m3",
         )
 
 

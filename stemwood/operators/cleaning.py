@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stemwood.functions.formula_text import DEFAULT_ALIASES, Aliases, normalize_equation, to_numpy
+from stemwood.functions.formula_text import (
+    DEFAULT_ALIASES,
+    Aliases,
+    normalize_equation,
+    rename_calls,
+    to_numpy,
+)
 from stemwood.functions.numbers import lenient_cast, range_bounds
 from stemwood.functions.text import tidy_cell
 from stemwood.schemas import (
@@ -76,7 +82,8 @@ def derive_equation_columns(
         "response_variable": F.lit(response),
         "ecuacion_normalizada": normalize_equation("ecuacion_raw", aliases),
     }
-    return df.withColumns(derived).withColumn("ecuacion_numpy", to_numpy("ecuacion_normalizada"))
+    numpy_spelling = rename_calls("ecuacion_normalizada")
+    return df.withColumns(derived).withColumn("ecuacion_numpy", numpy_spelling)
 
 
 def fill_numpy_formula(df: DataFrame) -> DataFrame:

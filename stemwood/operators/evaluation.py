@@ -14,10 +14,10 @@ import re
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.functions.conditions import INFINITY
+from stemwood.functions.conditions import LARGEST, finite_or_null
 from stemwood.functions.formula_shape import (
     LOG_SHAPES,
     POWER_SHAPE,
@@ -67,14 +67,13 @@ class FormulaEvaluator:
         shapes = F.split(F.lit(" ".join(self.direct_shapes)), " ")
         formula = F.struct(
             "_shape_no",
-            coefficients_of(F.expr("IF(_shape_no > 0, spelling, NULL)")).alias("coefficients"),
-            steps_of(F.expr("IF(_shape_no = 0, spelling, NULL)")).alias("steps"),
+            coefficients_of(F.expr("IF(_shape_no > 0, spelling, NULL)")).alias("_coefficients"),
+            F.expr(f"IF(_shape_no = 0, {steps_of('spelling')}, NULL) AS _steps"),
         )
         return (
             with_formula_status(equations, text)
             .withColumn("_shape_no", F.array_position(shapes, shape_of("spelling")))
-            .withColumn("formula", formula)
-            .drop("spelling", "_shape_no")
+            .select(*equations.columns, "status", formula.alias("formula"))
         )
 
     def with_volume(self, df: DataFrame, diam: str = "diam", alt: str = "alt") -> DataFrame:
@@ -83,21 +82,19 @@ class FormulaEvaluator:
         The value is null if the formula is not computable, if a predictor that it uses is null or
         not finite, or if any step has no finite real value, as with ``ln(0)`` or ``1/0``.
         """
-        value = self._value(f"double({diam})", f"double({alt})")
-        return df.withColumn("_value", value).selectExpr(
-            "* EXCEPT (formula, _value)", f"IF(abs(_value) < {INFINITY}, _value, NULL) AS volume_m3"
-        )
-
-    def _value(self, diam: str, alt: str) -> Column:
-        branches = [fold_steps("formula.steps", diam, alt)]
-        branches += [_shape_sql(shape, diam, alt) for shape in self.direct_shapes]
+        branches = [fold_steps("_steps", "_diam", "_alt"), *map(_shape_sql, self.direct_shapes)]
         cases = " ".join(f"WHEN {number} THEN {sql}" for number, sql in enumerate(branches))
-        return F.expr(f"CASE formula._shape_no {cases} END")
+        working = "formula, _shape_no, _coefficients, _steps, _diam, _alt"
+        return (
+            df.selectExpr("*", "formula.*", f"double({diam}) AS _diam", f"double({alt}) AS _alt")
+            .selectExpr(f"* EXCEPT ({working})", f"CASE _shape_no {cases} END AS _value")
+            .selectExpr("* EXCEPT (_value)", f"{finite_or_null('_value')} AS volume_m3")
+        )
 
 
-def _shape_sql(shape: str, diam: str, alt: str) -> str:
-    """SQL for one shape, taking its numbers from ``formula.coefficients``."""
-    slots, predictors = count(), {"diam": diam, "alt": alt}
+def _shape_sql(shape: str) -> str:
+    """SQL for one shape: the walk of `fold_steps`, building expressions instead of numbers."""
+    slots, predictors = count(), {"diam": "_diam", "alt": "_alt"}
     must_be_finite, outer = {}, []
     arguments, terms = [], []
     for operator, signs, item in re.findall(STEP, shape):
@@ -115,7 +112,7 @@ def _shape_sql(shape: str, diam: str, alt: str) -> str:
             if call in ("exp", "pow"):
                 must_be_finite.update(dict.fromkeys(inside))
         else:
-            value = f"formula.coefficients[{next(slots)}]" if item == "#" else predictors[item]
+            value = f"_coefficients[{next(slots)}]" if item == "#" else predictors[item]
         if signs.count("-") % 2:
             value = f"(-{value})"
         if operator == "*":
@@ -125,5 +122,5 @@ def _shape_sql(shape: str, diam: str, alt: str) -> str:
             must_be_finite[value] = None
         else:
             terms.append(value)
-    checks = " AND ".join(f"abs({value}) < {INFINITY}" for value in must_be_finite)
+    checks = " AND ".join(f"abs({value}) <= {LARGEST}" for value in must_be_finite)
     return f"IF({checks or 'true'}, {' + '.join(terms)}, NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.functions.conditions import all_finite, all_positive, within_bounds
+from stemwood.functions.conditions import all_positive, finite_or_null, within_bounds
 from stemwood.functions.formula_shape import (
     LOG_SHAPES,
     POWER_SHAPE,
@@ -60,7 +60,7 @@ def power_model_coefficients(applications: DataFrame) -> DataFrame:
         )
     )
     return coefficients.selectExpr(
-        APPLICATION_ID, "form", *(f"IF({all_finite(n)}, {n}, NULL) AS coef_{n}" for n in "abc")
+        APPLICATION_ID, "form", *(f"{finite_or_null(n)} AS coef_{n}" for n in "abc")
     )
 
 

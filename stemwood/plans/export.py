@@ -5,7 +5,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stemwood.functions.numbers import finite
 from stemwood.operators.cleaning import fill_numpy_formula, project_fact
@@ -55,9 +54,7 @@ def _through_csv(table: DataFrame, path: str, mode: str) -> DataFrame:
 
 def export_catalog_csv(applications: DataFrame, output_dir: str) -> DataFrame:
     """Write a catalog as CSV that a build can load, in place of an earlier export; read it back."""
-    portable = fill_numpy_formula(applications).withColumns(
-        {bound: finite(F.col(bound)) for bound in BOUNDS}
-    )
+    portable = fill_numpy_formula(applications).withColumns({name: finite(name) for name in BOUNDS})
     columns = [APPLICATION_ID, *CLEAN_COLUMNS]
     return _through_csv(portable.select(*columns), f"{output_dir}/{CSV}", "overwrite")
 

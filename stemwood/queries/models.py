@@ -43,8 +43,8 @@ def predict_volume_any_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of one model for all taxa; stores the model and its error."""
     folder = fresh_folder(spark, "volume-model")
     samples = usable_samples(load_table(spark, data_dir, "felled_trees"))
-    taxon_names = load_table(spark, data_dir, "taxon_names")
-    model = VolumeModel.fit(samples.where(f"NOT {_IS_HELD_OUT}"), taxon_names).save(folder)
-    scored = write_output(model.predict(samples.where(_IS_HELD_OUT)), folder, "held_out")
+    plots, taxon_names = (load_table(spark, data_dir, name) for name in ("plots", "taxon_names"))
+    model = VolumeModel.fit(samples.where(f"NOT {_IS_HELD_OUT}"), plots, taxon_names).save(folder)
+    scored = write_output(model.predict(samples.where(_IS_HELD_OUT), plots), folder, "held_out")
     write_output(prediction_errors(scored), folder, "held_out_errors")
     return scored.select("sample_id", "measured_volume_m3", "predicted_volume_m3")

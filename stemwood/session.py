@@ -12,7 +12,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One plantation or taxon can dominate a table: split it even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # Rows cost much work for their size here, so tasks should get fewer bytes than usual.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has dozens of stages; keep their generated classes, and share them between sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM lowers case the same way, without first building ICU's tables for several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -33,7 +33,8 @@ TABLE_SCHEMAS = {
     "taxon_names": "taxon string, replaced_by string, familia string",
 }
 
-_BYTES_PER_SCAN_TASK = 128 << 20
+# Spark does not cut a scan into much smaller tasks than this.
+_BYTES_PER_SCAN_TASK = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -21,11 +21,14 @@ from pyspark.sql.types import StructType
 from stemwood.operators.frames import join_on
 from stemwood.sources.files import glob, size_in_bytes
 
-# Patches are folded into a snapshot once there are this many and they reach this share of its
-# size. That keeps the total rewriting proportional to the data written.
-MIN_PATCHES_TO_FOLD = 3
+# Patches are folded into a snapshot once they reach this share of its size, which keeps the total
+# rewriting proportional to the data written.
 MIN_SHARE_TO_FOLD = 0.5
 
+# Patches with keys cost every reader a join; the others cost only a longer listing.
+MIN_KEYED_PATCHES_TO_FOLD = 3
+MIN_PLAIN_PATCHES_TO_FOLD = 100
+
 
 class Version(NamedTuple):
     """One completed write."""
@@ -91,9 +94,12 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, number: int, deleted: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those with the same keys, and drop the ``deleted`` keys.
 
-        A number that the table has already reached is skipped, so repeating a call does no harm.
+        Numbers must rise. Repeating the last call does nothing, so it is safe after a stop.
         """
-        if any(version.number >= number for version in self.versions()):
+        newest = max((version.number for version in self.versions()), default=-1)
+        if number < newest:
+            raise ValueError(f"{self.path} is at version {newest} and cannot take version {number}")
+        if number == newest:
             return
         patch = rows.to(self.schema).selectExpr("*", "false AS _deleted")
         if deleted is not None:
@@ -104,7 +110,7 @@ class VersionedTable:
     def needs_folding(self) -> bool:
         """Whether the patches have grown enough to be worth folding into a snapshot."""
         snapshot, patches = self.current()
-        if len(patches) < MIN_PATCHES_TO_FOLD:
+        if len(patches) < (MIN_KEYED_PATCHES_TO_FOLD if self.keys else MIN_PLAIN_PATCHES_TO_FOLD):
             return False
         return self._size(patches) >= MIN_SHARE_TO_FOLD * self._size(snapshot)
 

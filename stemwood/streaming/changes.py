@@ -45,4 +45,3 @@ class ChangeStream(StreamJob):
         )
         # Last: a batch that is replayed before this point applies the same changes once more.
         self.applied.upsert(newer, batch_id)
-        self.applied.fold_if_needed()

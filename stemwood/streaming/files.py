@@ -47,7 +47,6 @@ class WorkbookStream(StreamJob):
             )
         # Last, so that a batch that is replayed before this point finds the same newer editions.
         self.editions.upsert(newer, batch_id)
-        run_together(self.spark, self.rows.fold_if_needed, self.editions.fold_if_needed)
 
     def _newer_editions(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
         edition = "struct(modified_at, source_file)"

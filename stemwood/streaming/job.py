@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stemwood.session import settings_in_force
 from stemwood.sources.versioned import VersionedTable
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, run_together
 
 # Rows may be late by any amount, so no watermark can retire state. It is therefore kept on disk
 # rather than on the heap, and only its changes are checkpointed.
@@ -38,6 +38,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
+        self.tables: list[VersionedTable] = []
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, with any state."""
@@ -70,8 +71,10 @@ class StreamJob(ABC):
     ) -> VersionedTable:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        self.tables.append(VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys))
+        return self.tables[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with settings_in_force(batch.sparkSession, _BATCH_SETTINGS):
             self.store(checkpoint(batch) if self.keeps_state else batch, batch_id)
+        run_together(self.spark, *(table.fold_if_needed for table in self.tables))

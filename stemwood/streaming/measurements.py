@@ -108,7 +108,6 @@ class RangeMonitor(StreamJob):
             .agg(*exprs(*(f"sum({name}) AS {name}" for name in _DAILY_MEASURES)))
         )
         self.days.upsert(updated, batch_id)
-        self.days.fold_if_needed()
 
 
 class TreeStateStream(StreamJob):
@@ -146,4 +145,3 @@ class TreeStateStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.trees.upsert(batch, batch_id)
-        self.trees.fold_if_needed()

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stemwood.models.curve_clusters import cluster_curves
 from stemwood.models.general_volume import VolumeModel
@@ -153,14 +152,14 @@ def test_the_general_model_beats_the_plain_fit_on_held_out_trees(spark, data_dir
 
 
 def test_a_stored_model_scores_unknown_standing_trees(spark, tmp_path):
-    names = frame(spark, "taxon_names", [])
+    plots, names = frame(spark, "plots", []), frame(spark, "taxon_names", [])
     trees = frame(spark, "tree_measurements", [measurement(1, taxon=None, plot_id=None, diam=60.0)])
     only_sample = frame(spark, "felled_trees", [(1, 1, "Abies nigra", 30.0, 20.0, 0.5, None)])
-    VolumeModel.fit(only_sample, names).save(str(tmp_path))
-    scored = VolumeModel.load(spark, str(tmp_path)).predict(trees).first()
+    VolumeModel.fit(only_sample, plots, names).save(str(tmp_path))
+    scored = VolumeModel.load(spark, str(tmp_path)).predict(trees, plots).first()
     assert scored.predicted_volume_m3 == pytest.approx(2.0)
-    untrained = VolumeModel.fit(only_sample.limit(0), names)
-    assert untrained.predict(trees).first().predicted_volume_m3 is None
+    untrained = VolumeModel.fit(only_sample.limit(0), plots, names)
+    assert untrained.predict(trees, plots).first().predicted_volume_m3 is None
 
 
 def test_curve_clusters_are_settled_tight_and_repeatable(spark, data_dir):
