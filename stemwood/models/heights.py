@@ -1,6 +1,7 @@
 """Predicting the heights that crews did not measure from the diameters that they did."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class HeightModels:
     pooled: DataFrame
 
     @classmethod
-    def fit(cls, measurements: DataFrame, min_rows: int = 10) -> "HeightModels":
+    def fit(cls, measurements: DataFrame, min_rows: int = 10) -> Self:
         """Learn from all distinct measurements that have both sizes."""
         complete = measurements.where(all_positive("diam", "alt"))
         taxa = checkpoint(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.models.log_volume import fit_log_equations, log_samples
-from stemwood.operators.frames import exprs, join_on
+from stemwood.operators.frames import exprs, join_on, spread_groups
 from stemwood.workspace import checkpoint
 
 # A step that changes the squared error by a smaller share than this ends the search.
@@ -44,15 +44,11 @@ def fit_power_equations(
         "sample_id", "taxon", "d", "h", "measured_volume_m3 AS volume"
     )
     log_fits = fit_log_equations(felled_trees).select("taxon", "n_samples", "coef_b", "coef_c")
-    # Fitting costs far more than its few bytes suggest, so the partitions must not be coalesced.
-    tasks = int(felled_trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_fits = checkpoint(
-        join_on(samples, log_fits, ["taxon"])
-        .selectExpr("*", f"pmod(xxhash64(sample_id), ceil(n_samples / {block_size})) AS block")
-        .repartition(tasks, "taxon", "block")
-        .groupBy("taxon", "block")
-        .applyInPandas(fit_block, _FIT_SCHEMA)
+    in_blocks = join_on(samples, log_fits, ["taxon"]).selectExpr(
+        "*", f"pmod(xxhash64(sample_id), ceil(n_samples / {block_size})) AS block"
     )
+    blocks = spread_groups(in_blocks, "taxon", "block")
+    block_fits = checkpoint(blocks.applyInPandas(fit_block, _FIT_SCHEMA))
     partial_fits = block_fits.where(f"n_samples > {block_size}")
     if partial_fits.isEmpty():
         return block_fits

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from stemwood.operators.frames import exprs, join_on
+from stemwood.operators.frames import exprs, join_on, spread_groups
 from stemwood.operators.inventory import STATE_AND_YEAR
 from stemwood.operators.ordering import OrderedGroups
 
@@ -63,7 +63,7 @@ def bootstrap_intervals(
     )
     tail = (1 - confidence) / 2
     intervals = (
-        plots.groupBy("seed", "block")
+        spread_groups(plots, "seed", "block")
         .applyInPandas(resample, "seed long, replicate long, volume_m3 double, area_ha double")
         .groupBy("seed", "replicate")
         .agg(*exprs("sum(volume_m3) / sum(area_ha) AS ratio"))

@@ -13,6 +13,7 @@ as code: the expressions are assembled from the fixed pieces of SQL in this modu
 import re
 from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class FormulaEvaluator:
     direct_shapes: tuple[str, ...] = (POWER_SHAPE, *LOG_SHAPES)
 
     @classmethod
-    def tuned_for(cls, equations: DataFrame, text: str = "ecuacion_raw") -> "FormulaEvaluator":
+    def tuned_for(cls, equations: DataFrame, text: str = "ecuacion_raw") -> Self:
         """An evaluator for the most frequent shapes of a catalog; scans its formula column."""
         frequent = (
             equations.groupBy(shape_of(standard_spelling(text)).alias("shape"))

@@ -93,7 +93,7 @@ def formula_range_sanity(applications: DataFrame) -> DataFrame:
     A sound equation is positive, grows with both sizes, and stays below the cylinder with the
     tree's diameter and height.
     """
-    evaluator = FormulaEvaluator()
+    evaluator = FormulaEvaluator.tuned_for(applications)
     bounded = applications.where(
         f"{all_positive(*BOUNDS)} AND dbh_min_cm < dbh_max_cm AND alt_min_m < alt_max_m"
     )
@@ -146,7 +146,7 @@ def volume_lookup_tables(applications: DataFrame) -> DataFrame:
     cells = """inline(array_distinct(flatten(transform(rectangles, r ->
         flatten(transform(r.diameters, d -> transform(r.heights, h -> struct(d, h))))
     )))) AS (diam_cm, alt_m)"""
-    evaluator = FormulaEvaluator()
+    evaluator = FormulaEvaluator.tuned_for(applications)
     formulas = evaluator.prepare(distinct_formulas(applications, rectangles)).where("status = 'ok'")
     return evaluator.with_volume(
         formulas.selectExpr("formula_id", "formula", cells), "diam_cm", "alt_m"

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,12 @@ def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return df.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
+def spread_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group for work that costs far more than its bytes suggest, so tasks must not be merged."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).groupBy(*keys)
+
+
 def join_on(
     rows: DataFrame,
     other: DataFrame,
@@ -41,13 +47,17 @@ def join_on(
 ) -> DataFrame:
     """Equi-join that lets Spark split a hot key of ``rows``, and keeps their column order.
 
-    Adaptive execution splits a skewed partition only if both sides are shuffled for the join. A
-    side that was just grouped by the same keys is not, which would leave a hot key in one task.
-    Null-safe equality hashes differently from the grouping, so both sides always are.
+    A hash of the keys is compared first, for two reasons. Adaptive execution splits a skewed
+    partition only if both sides are shuffled for the join, and a side that was just grouped by the
+    bare keys would not be. And rows sort faster by a number than by texts that all begin alike.
     """
+    types = dict(rows.dtypes)
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = " AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items())
-    if not nulls_match:
-        other = where_present(other, *keys)
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({condition})"), how)
+    other_keys = ", ".join(f"try_cast({renamed[key]} AS {types[key]})" for key in keys)
+    matches = [
+        f"xxhash64({', '.join(keys)}) = xxhash64({other_keys})",
+        *(f"{key} {'<=>' if nulls_match else '='} {renamed[key]}" for key in keys),
+        f"({condition})",
+    ]
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
     return joined.drop(*renamed.values())

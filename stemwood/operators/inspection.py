@@ -1,6 +1,7 @@
 """Checking the layout of each workbook before anything is taken from it."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -74,7 +75,7 @@ class Inspection:
     workbooks: DataFrame
 
     @classmethod
-    def of(cls, grid: DataFrame, outcomes: DataFrame | None = None) -> "Inspection":
+    def of(cls, grid: DataFrame, outcomes: DataFrame | None = None) -> Self:
         """Inspect every workbook of a grid; none affects another.
 
         The ``outcomes`` of decoding add the files that gave no rows, as unreadable or empty.

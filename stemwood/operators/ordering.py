@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,14 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Slice ``df``. Within a group, no two rows may be equal in the ``order`` columns."""
         sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
     def running(
         self, before: Aggregates | None = None, after: Aggregates | None = None
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Add aggregates over the group's rows strictly before, or strictly after, each row.
 
         Each maps a new column to ``sum``, ``min`` or ``max`` and a SQL expression. Over no rows a

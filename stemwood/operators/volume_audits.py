@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stemwood.functions.conditions import all_positive
 from stemwood.functions.formula_shape import is_computable
+from stemwood.operators.catalog_audits import find_copies
 from stemwood.operators.changes import before_and_after
 from stemwood.operators.evaluation import FormulaEvaluator
 from stemwood.operators.frames import exprs, join_on
@@ -15,7 +16,7 @@ from stemwood.operators.measurements import (
     usable_samples,
 )
 from stemwood.operators.ordering import OrderedGroups
-from stemwood.operators.volumes import IS_CANDIDATE, SITE, Equations, chosen
+from stemwood.operators.volumes import EQUATION_COLUMNS, IS_CANDIDATE, SITE, Equations, chosen
 from stemwood.schemas import APPLICATION_ID, CATALOG_TAXON
 
 
@@ -45,29 +46,39 @@ def uncovered_taxa(measurements: DataFrame, plots: DataFrame, applications: Data
 
 
 def equation_usage(measurements: DataFrame, plots: DataFrame, applications: DataFrame) -> DataFrame:
-    """How often each application is matched, chosen, undefined or pushed outside its ranges."""
-    pairs = Equations.of(applications).evaluate(located_trees(measurements, plots), how="inner")
+    """How often each application is matched, chosen, undefined or pushed outside its ranges.
+
+    Copies of an equation share their figures, except that only the first of them is ever chosen.
+    """
+    trees = located_trees(measurements, plots)
     preference = f"{IS_CANDIDATE} DESC NULLS LAST, in_range DESC, {APPLICATION_ID}"
-    counts = {
-        "n_matched": "true",
-        "n_out_of_range": "NOT in_range",
-        "n_undefined": "status = 'undefined'",
-        "n_chosen": f"preference = 1 AND {IS_CANDIDATE}",
-    }
     usage = (
-        pairs.selectExpr(
+        Equations.distinct(applications)
+        .evaluate(trees, how="inner")
+        .selectExpr(
             "*",
             f"row_number() OVER (PARTITION BY measurement_id ORDER BY {preference}) AS preference",
             f"IF({all_positive('diam')}, diam, NULL) AS sound_diam",
         )
-        .groupBy(APPLICATION_ID)
+        .groupBy(F.expr(f"{APPLICATION_ID} AS kept_id"))
         .agg(
-            *exprs(*(f"count_if({test}) AS {name}" for name, test in counts.items())),
-            *exprs("min(sound_diam) AS min_diam", "max(sound_diam) AS max_diam"),
+            *exprs(
+                "count(*) AS n_matched",
+                "count_if(NOT in_range) AS n_out_of_range",
+                "count_if(status = 'undefined') AS n_undefined",
+                f"count_if(preference = 1 AND {IS_CANDIDATE}) AS n_chosen",
+                "min(sound_diam) AS min_diam",
+                "max(sound_diam) AS max_diam",
+            )
         )
     )
-    return applications.join(usage, APPLICATION_ID, "left").selectExpr(
-        APPLICATION_ID, *(f"coalesce({n}, 0) AS {n}" for n in counts), "min_diam", "max_diam"
+    copies = find_copies(applications.select(APPLICATION_ID, *EQUATION_COLUMNS))
+    return join_on(copies, usage, ["kept_id"], "left").selectExpr(
+        APPLICATION_ID,
+        *(f"coalesce({n}, 0) AS {n}" for n in ("n_matched", "n_out_of_range", "n_undefined")),
+        f"IF({APPLICATION_ID} = kept_id, coalesce(n_chosen, 0), 0) AS n_chosen",
+        "min_diam",
+        "max_diam",
     )
 
 
@@ -79,11 +90,18 @@ def equation_disagreement(
     The median is exact: it is the mean of the ratios that have at most half of the taxon's trees
     on either side, which running counts find without gathering a taxon in one task.
     """
-    pairs = Equations.of(applications).evaluate(located_trees(measurements, plots), how="inner")
-    volume = f"IF(in_range AND {IS_CANDIDATE}, volume_m3, NULL)"
+    covering = f"FILTER (WHERE in_range AND {IS_CANDIDATE})"
     by_ratio = (
-        pairs.groupBy("measurement_id", "taxon")
-        .agg(*exprs(f"count({volume}) AS n", f"min({volume}) AS low", f"max({volume}) AS high"))
+        Equations.distinct(applications)
+        .evaluate(located_trees(measurements, plots), how="inner")
+        .groupBy("measurement_id", "taxon")
+        .agg(
+            *exprs(
+                f"sum(n_copies) {covering} AS n",
+                f"min(volume_m3) {covering} AS low",
+                f"max(volume_m3) {covering} AS high",
+            )
+        )
         .where("n > 1")
         .groupBy("taxon", F.expr("high / low AS ratio"))
         .agg(*exprs("count(*) AS n", "sum(low) AS low", "sum(high) AS high"))
@@ -109,16 +127,16 @@ def equation_accuracy(
 ) -> DataFrame:
     """Bias and error of each equation key against felled trees of known volume."""
     trees = locate(usable_samples(felled_trees), plots, "inner")
-    pairs = Equations.of(applications, "clave_ecuacion").evaluate(trees, how="inner")
+    pairs = Equations.distinct(applications, "clave_ecuacion").evaluate(trees, how="inner")
     error = "(volume_m3 - measured_volume_m3)"
     return (
         pairs.groupBy("clave_ecuacion", "sample_id", "measured_volume_m3")
         .agg(
             *exprs(
-                "count(volume_m3) AS n",
-                "sum(volume_m3) AS predicted",
-                f"sum({error}) AS errors",
-                f"sum({error} * {error}) AS squares",
+                "sum(nvl2(volume_m3, n_copies, 0)) AS n",
+                "sum(n_copies * volume_m3) AS predicted",
+                f"sum(n_copies * {error}) AS errors",
+                f"sum(n_copies * {error} * {error}) AS squares",
             )
         )
         .where("n > 0")
@@ -140,7 +158,7 @@ def change_impact(
     measurements: DataFrame, plots: DataFrame, applications: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """How pending corrections would shift each state's volume, from one pass over the trees."""
-    both = Equations.of(
+    both = Equations.distinct(
         before_and_after(applications, changes),
         "in_before",
         "in_after",

@@ -6,27 +6,21 @@ partition of a dominant place and taxon.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stemwood.functions.conditions import in_applicability_range
-from stemwood.operators.changes import equation_history
 from stemwood.operators.evaluation import FormulaEvaluator
 from stemwood.operators.frames import exprs, join_on
-from stemwood.operators.measurements import locate, located_trees
-from stemwood.schemas import APPLICATION_ID, BOUNDS, CATALOG_TAXON, PLACE
+from stemwood.schemas import APPLICATION_ID, BOUNDS, CATALOG_TAXON, PLACE, PLACE_AND_TAXON
+from stemwood.workspace import checkpoint
 
 SITE = [*PLACE, "taxon"]
 
-# Where a tree may borrow an equation, nearest first, and what must agree there.
-FALLBACK_SCOPES = {
-    "unit": ["estado", "clave_umafor"],
-    "ecoregion": ["cveecon4"],
-    "state": ["estado"],
-    "anywhere": [],
-}
+# Applications that agree in these columns give every tree the same result.
+EQUATION_COLUMNS = [*PLACE_AND_TAXON, "ecuacion_raw", *BOUNDS]
 
 IS_CANDIDATE = "volume_m3 > 0"
 
@@ -54,12 +48,32 @@ class Equations:
     @classmethod
     def of(
         cls, applications: DataFrame, *carried: str, evaluator: FormulaEvaluator | None = None
-    ) -> "Equations":
-        """Prepare a catalog; the ``carried`` columns appear in the pairs besides the id."""
-        evaluator = evaluator or FormulaEvaluator.tuned_for(applications)
-        rows = evaluator.prepare(applications).withColumnRenamed(CATALOG_TAXON, "taxon")
-        kept = [APPLICATION_ID, *SITE, *BOUNDS, "status", "formula", *carried]
-        return cls(rows.select(*kept), evaluator)
+    ) -> Self:
+        """Prepare every application; the ``carried`` columns appear in the pairs besides its id."""
+        rows = applications.selectExpr(APPLICATION_ID, *EQUATION_COLUMNS, *carried, "1L n_copies")
+        return cls._prepared(rows, evaluator or FormulaEvaluator.tuned_for(applications))
+
+    @classmethod
+    def distinct(
+        cls, applications: DataFrame, *carried: str, evaluator: FormulaEvaluator | None = None
+    ) -> Self:
+        """Like `of`, but copies become one row with their smallest id and ``n_copies``.
+
+        However often a row is repeated under new ids, each tree then meets it once.
+        """
+        rows = applications.groupBy(*EQUATION_COLUMNS, *carried).agg(
+            *exprs(f"min({APPLICATION_ID}) AS {APPLICATION_ID}", "count(*) AS n_copies")
+        )
+        return cls._prepared(rows, evaluator or FormulaEvaluator.tuned_for(applications))
+
+    @classmethod
+    def _prepared(cls, rows: DataFrame, evaluator: FormulaEvaluator) -> Self:
+        prepared = evaluator.prepare(rows.withColumnRenamed(CATALOG_TAXON, "taxon"))
+        return cls(prepared.drop("ecuacion_raw"), evaluator)
+
+    def checkpointed(self) -> Self:
+        """The same equations, prepared once for several uses."""
+        return replace(self, rows=checkpoint(self.rows))
 
     def evaluate(
         self,
@@ -78,84 +92,31 @@ class Equations:
         pairs = join_on(trees, equations, on, how, condition=condition)
         return self.evaluator.with_volume(pairs).selectExpr(
             f"* EXCEPT (status, volume_m3, {', '.join(BOUNDS)})",
-            """CASE WHEN status IS NULL THEN 'no_equation'
-               WHEN status = 'ok' AND volume_m3 IS NULL THEN 'undefined' ELSE status END AS status""",
+            """IF(status = 'ok' AND volume_m3 IS NULL, 'undefined', coalesce(status, 'no_equation'))
+               AS status""",
             "volume_m3",
             f"IF(status IS NULL, NULL, {in_applicability_range()}) AS in_range",
         )
 
     def choose(self, trees: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """One row per tree with its `chosen` application, volume, ``in_range`` and candidate count.
+        """One row per tree: its `chosen` application, volume and ``in_range``, of ``n_candidates``.
 
         The columns to ``keep``, by default all, must identify a tree.
         """
-        return self.evaluate(trees).groupBy(*(keep or trees.columns)).agg(*_choice())
-
+        choice = exprs(
+            f"{chosen(APPLICATION_ID)} AS {APPLICATION_ID}",
+            f"{chosen('volume_m3')} AS volume_m3",
+            f"bool_or(IF({IS_CANDIDATE}, in_range, NULL)) AS in_range",
+            f"sum(IF({IS_CANDIDATE}, n_copies, 0)) AS n_candidates",
+        )
+        return self.evaluate(trees).groupBy(*(keep or trees.columns)).agg(*choice)
 
-def _choice() -> list[Column]:
-    return exprs(
-        f"{chosen(APPLICATION_ID)} AS {APPLICATION_ID}",
-        f"{chosen('volume_m3')} AS volume_m3",
-        f"bool_or(IF({IS_CANDIDATE}, in_range, NULL)) AS in_range",
-        f"count_if({IS_CANDIDATE}) AS n_candidates",
-    )
+    def unserved(self, trees: DataFrame) -> DataFrame:
+        """The trees to which no equation of their place and taxon gives a volume."""
+        return self.choose(trees).where("n_candidates = 0").select(*trees.columns)
 
 
 def evaluate_equations(trees: DataFrame, applications: DataFrame, on: Sequence[str]) -> DataFrame:
     """Compute the stored formulas for trees matched by any keys, such as ``clave_ecuacion``."""
     carried = [key for key in on if key not in (APPLICATION_ID, *SITE)]
-    return Equations.of(applications, *carried).evaluate(trees, on)
-
-
-def volumes_as_of_measurement(
-    measurements: DataFrame, plots: DataFrame, applications: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """Each dated measurement's volume from the catalog as it stood at that moment."""
-    versions = Equations.of(
-        equation_history(applications, changes),
-        "version_no",
-        "valid_from",
-        "valid_to",
-        evaluator=FormulaEvaluator.tuned_for(applications),
-    )
-    trees = located_trees(measurements.where("measured_at IS NOT NULL"), plots, "measured_at")
-    in_force = "(valid_from > measured_at) IS NOT TRUE AND (valid_to <= measured_at) IS NOT TRUE"
-    picks = (f"{chosen(name)} AS {name}" for name in (APPLICATION_ID, "version_no", "volume_m3"))
-    return versions.evaluate(trees, condition=in_force).groupBy("measurement_id").agg(*exprs(*picks))
-
-
-def _in_each_scope(sites: DataFrame) -> DataFrame:
-    """One row per fallback scope whose codes are known: its ``distance`` and its ``area``."""
-    areas = ", ".join(f"array({', '.join(codes)})" for codes in FALLBACK_SCOPES.values())
-    return sites.selectExpr("*", f"posexplode(array({areas})) AS (distance, area)").where(
-        "forall(area, code -> code IS NOT NULL)"
-    )
-
-
-def borrow_equations(
-    measurements: DataFrame, plots: DataFrame, applications: DataFrame
-) -> DataFrame:
-    """A volume from the nearest wider area, for trees that their own place leaves without one.
-
-    The lender depends only on place and taxon, so it is looked up once for each of those.
-    """
-    equations = Equations.of(applications)
-    computable = equations.rows.where("status = 'ok'")
-    scope = ["taxon", "distance", "area"]
-    lenders = _in_each_scope(computable).groupBy(*scope).agg(F.min(APPLICATION_ID).alias("lender"))
-    sites = locate(measurements.select("plot_id", "taxon").distinct(), plots).select(*SITE)
-    loans = (
-        join_on(_in_each_scope(sites.distinct()), lenders, scope)
-        .groupBy(*SITE)
-        .agg(*exprs("min(distance) AS distance", f"min_by(lender, distance) AS {APPLICATION_ID}"))
-        .join(computable.select(APPLICATION_ID, "formula"), APPLICATION_ID)
-    )
-    lacking = equations.choose(located_trees(measurements, plots)).where("n_candidates = 0")
-    trees = lacking.select("measurement_id", *SITE, "diam", "alt")
-    pairs = join_on(trees, loans, SITE, "left", nulls_match=True)
-    return equations.evaluator.with_volume(pairs).selectExpr(
-        "measurement_id",
-        f"coalesce(get(array{tuple(FALLBACK_SCOPES)}, distance), 'none') AS scope",
-        APPLICATION_ID,
-        f"IF({IS_CANDIDATE}, volume_m3, NULL) AS volume_m3",
-    )
+    return Equations.of(applications, *carried).evaluate(trees, on).drop("n_copies")

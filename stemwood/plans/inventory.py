@@ -44,12 +44,11 @@ def recover_volumes(
     """Try the trees without a volume again, with accepted names and predicted heights."""
     equations, heights, names = run_together(
         measurements.sparkSession,
-        lambda: Equations.of(applications),
+        lambda: Equations.distinct(applications).checkpointed(),
         lambda: HeightModels.fit(measurements),
         lambda: corrected_names(measurements, taxon_names),
     )
-    trees = located_trees(measurements.where(all_positive("diam")), plots)
-    lacking = equations.choose(trees).where("n_candidates = 0").select(*trees.columns)
+    lacking = equations.unserved(located_trees(measurements.where(all_positive("diam")), plots))
     mended = join_on(heights.fill_heights(lacking), names, ["taxon"], "left").selectExpr(
         "measurement_id", *PLACE, "coalesce(accepted_name, taxon) AS taxon", "diam", "alt"
     )

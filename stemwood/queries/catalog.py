@@ -59,7 +59,8 @@ def cluster_catalog_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def deduplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving id of each catalog row; writes the catalog without its copies."""
-    catalog, folder = applications(spark, data_dir), fresh_folder(spark, "deduplicated")
+    catalog = applications(spark, data_dir, spread=False)
+    folder = fresh_folder(spark, "deduplicated")
     survivors = write_output(catalog_audits.find_copies(catalog), folder, "kept_ids")
     write_output(catalog_audits.drop_copies(catalog, survivors), folder, "equation_application")
     return survivors
@@ -97,4 +98,4 @@ def source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and variety of every catalog column."""
-    return catalog_audits.profile_table(applications(spark, data_dir))
+    return catalog_audits.profile_table(applications(spark, data_dir, spread=False))

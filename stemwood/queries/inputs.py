@@ -32,7 +32,7 @@ def applications(spark: SparkSession, data_dir: str, spread: bool = True) -> Dat
 def published_copy(spark: SparkSession, data_dir: str) -> Catalog:
     """The catalog in use, published to a new folder so that a job can change it."""
     catalog = Catalog(spark, fresh_folder(spark, "catalog"))
-    tables = catalog_tables(applications(spark, data_dir))
+    tables = catalog_tables(applications(spark, data_dir, spread=False))
     catalog.publish(tables, table_path(data_dir, "equation_application"))
     return catalog
 
@@ -44,4 +44,4 @@ def field_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The measurements, the plots and the catalog: what it takes to compute volumes."""
-    return *field_data(spark, data_dir), applications(spark, data_dir)
+    return *field_data(spark, data_dir), applications(spark, data_dir, spread=False)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.queries.inputs import applications, published_copy
+from stemwood.queries.inputs import forest, published_copy
 from stemwood.schemas import CURATED_COLUMNS
 from stemwood.sources.catalog import LAST_CHANGE
-from stemwood.sources.tables import load_table
 from stemwood.streaming.changes import ChangeStream
 from stemwood.streaming.feeds import replay_table
 from stemwood.streaming.files import StagingStream, WorkbookStream
@@ -29,16 +28,16 @@ def stream_staging_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tree_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound measurement with its volume, stored exactly once as it arrives."""
-    plots = load_table(spark, data_dir, "plots")
-    job = VolumeStream(plots, applications(spark, data_dir), fresh_folder(spark, "volume-stream"))
+    _, plots, catalog = forest(spark, data_dir)
+    job = VolumeStream(plots, catalog, fresh_folder(spark, "volume-stream"))
     job.catch_up(replay_table(spark, data_dir, "tree_measurements", "received_at"))
     return job.volumes.read()
 
 
 def stream_daily_range_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and state, the incoming trees that lack a volume, are out of range or came late."""
-    plots = load_table(spark, data_dir, "plots")
-    job = RangeMonitor(plots, applications(spark, data_dir), fresh_folder(spark, "range-monitor"))
+    _, plots, catalog = forest(spark, data_dir)
+    job = RangeMonitor(plots, catalog, fresh_folder(spark, "range-monitor"))
     job.catch_up(replay_table(spark, data_dir, "tree_measurements", "received_at"))
     return job.days.read()
 

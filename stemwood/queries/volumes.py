@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.operators import volume_audits, volumes
+from stemwood.operators import as_of, fallback, volume_audits
 from stemwood.operators.measurements import located_trees
 from stemwood.operators.volumes import Equations
 from stemwood.plans.inventory import quarantine_measurements, recover_volumes
@@ -21,20 +21,21 @@ def validate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_tree_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured tree's volume by every equation that is assigned to its taxon and place."""
-    measurements, plots, catalog = forest(spark, data_dir)
-    pairs = Equations.of(catalog).evaluate(located_trees(measurements, plots))
+    trees = located_trees(*field_data(spark, data_dir))
+    pairs = Equations.of(applications(spark, data_dir)).evaluate(trees)
     return pairs.select("measurement_id", APPLICATION_ID, "status", "volume_m3", "in_range")
 
 
 def choose_tree_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One volume for each measured tree, preferring an equation whose ranges cover it."""
     measurements, plots, catalog = forest(spark, data_dir)
-    return Equations.of(catalog).choose(located_trees(measurements, plots), ["measurement_id"])
+    trees = located_trees(measurements, plots)
+    return Equations.distinct(catalog).choose(trees, ["measurement_id"])
 
 
 def fallback_equation_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equation of the same taxon from a wider area, for trees left without a volume."""
-    return volumes.borrow_equations(*forest(spark, data_dir))
+    return fallback.borrow_equations(*forest(spark, data_dir))
 
 
 def recover_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def recover_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def volumes_as_of_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree's volume by the catalog as it stood when the tree was measured."""
     changes = load_table(spark, data_dir, "equation_changes")
-    return volumes.volumes_as_of_measurement(*forest(spark, data_dir), changes)
+    return as_of.volumes_as_of_measurement(*forest(spark, data_dir), changes)
 
 
 def change_impact_on_volume(spark: SparkSession, data_dir: str) -> DataFrame:

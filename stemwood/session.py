@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # Rows cost much work for their size here, so tasks should get fewer bytes than usual.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Hash joins and hashed sketches wherever a partition is small enough, instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has dozens of stages; keep their generated classes, and share them between sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,6 +7,7 @@ instead, still inside the JVM, and bound by each file's own header.
 
 import re
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ CSV_NAMES = "*.[cC][sS][vV]"
 # Larger files are read line by line, by many tasks.
 MAX_WHOLE_FILE_BYTES = 128 << 20
 
+# A file in a table's cell reaches one task whole; the records of a larger one are then dealt out.
+MAX_WHOLE_CELL_BYTES = 8 << 20
+
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
@@ -38,40 +42,39 @@ class StagedFiles:
     lines: DataFrame
 
     @classmethod
-    def from_table(cls, files: DataFrame) -> "StagedFiles":
+    def from_table(cls, files: DataFrame, max_whole_bytes: int = MAX_WHOLE_CELL_BYTES) -> Self:
         """From rows of ``csv_path`` and ``content``, the whole file as text."""
-        headed = _with_layout(files, F.regexp_extract("content", _RECORD, 0))
-        records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-        lines = headed.select("*", records.alias("position", "record"))
-        return cls._of(lines.withColumn("record_no", F.expr("bigint(coalesce(position, 0))")))
+        small = _cut_records(files.where(f"octet_length(content) <= {max_whole_bytes}"))
+        large = _cut_records(files.where(f"octet_length(content) > {max_whole_bytes}"))
+        return cls._from_records(small.union(large.hint("rebalance")))
 
     @classmethod
     def from_location(
         cls, spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-    ) -> "StagedFiles":
+    ) -> Self:
         """From the CSV files in a folder, a glob or a single path; a missing one is an error."""
         files = read_files(spark, location, CSV_NAMES)
         small = files.where(f"length <= {max_whole_bytes}")
-        lines = cls.from_table(small.selectExpr("path csv_path", "string(content) content")).lines
+        records = _cut_records(small.selectExpr("path AS csv_path", "string(content) AS content"))
         large = files.where(f"length > {max_whole_bytes}").select("path").collect()
         if large:
-            records = _records_by_line(spark, [row.path for row in large])
-            headers = _with_layout(records.where("record_no = 0"), F.col("record"))
-            headed = join_on(records, headers.drop("record_no", "record"), ["csv_path"])
-            lines = lines.unionByName(cls._of(headed).lines)
-        return cls(lines.withColumn("csv_path", relative_to(spark, location, "csv_path")))
+            by_line = _records_by_line(spark, [row.path for row in large])
+            layouts = _with_layout(by_line.where("record_no = 0"), "record")
+            headed = join_on(by_line, layouts.drop("record_no", "record"), ["csv_path"])
+            records = records.unionByName(headed)
+        short_path = relative_to(spark, location, "csv_path")
+        return cls._from_records(records.withColumn("csv_path", short_path))
 
     @classmethod
-    def of(cls, spark: SparkSession, source: DataFrame | str) -> "StagedFiles":
+    def of(cls, spark: SparkSession, source: DataFrame | str) -> Self:
         """From either a location or a table of files."""
         if isinstance(source, str):
             return cls.from_location(spark, source)
         return cls.from_table(source)
 
     @classmethod
-    def _of(cls, lines: DataFrame) -> "StagedFiles":
-        kept = lines.select(*CSV_RECORD, "width", "missing_columns", "positions", "record")
-        return cls(with_costly_columns(kept, {"fields": _fields("record")}).drop("record"))
+    def _from_records(cls, records: DataFrame) -> Self:
+        return cls(with_costly_columns(records, {"fields": _fields("record")}).drop("record"))
 
     def checks(self) -> DataFrame:
         """Per file: whether it has all required columns, and how many records are damaged."""
@@ -129,7 +132,7 @@ def _unquoted(field: str) -> str:
         ELSE {field} END"""
 
 
-def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+def _with_layout(files: DataFrame, header: Column | str) -> DataFrame:
     """Add what the header says. A clean column that the file lacks has position -1."""
     named = with_costly_columns(
         files.withColumn("header", _fields(header)),
@@ -145,6 +148,15 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     )
 
 
+def _cut_records(files: DataFrame) -> DataFrame:
+    """The numbered records of whole files with their layout; even an empty file gives a header."""
+    headed = _with_layout(files, F.regexp_extract("content", _RECORD, 0))
+    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    return headed.select("csv_path", "width", "missing_columns", "positions", records).selectExpr(
+        "* EXCEPT (pos, col)", "bigint(coalesce(pos, 0)) AS record_no", "col AS record"
+    )
+
+
 def _records_by_line(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The numbered records of files too large for one task.
 

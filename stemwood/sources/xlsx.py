@@ -14,6 +14,8 @@ from zipfile import BadZipFile, ZipFile
 # The non-null cells of a sheet, by row number and then by column number.
 Cells = dict[int, dict[int, str]]
 
+MAX_WHOLE_PART_BYTES = 16 << 20
+
 # What a damaged, encrypted or foreign file raises on its way through the zip and XML readers.
 DECODING_ERRORS = (
     BadZipFile,
@@ -67,10 +69,14 @@ def _local(name: str) -> str:
 
 
 def _elements(archive: ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, freeing each after use."""
+    """The elements of one name. Streaming is slower, so it is kept for the large parts."""
     with archive.open(part) as stream:
+        if archive.getinfo(part).file_size <= MAX_WHOLE_PART_BYTES:
+            root = ElementTree.parse(stream).getroot()
+            yield from root.iter(root.tag.removesuffix(_local(root.tag)) + name)
+            return
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(name) and _local(element.tag) == name:
+            if _local(element.tag) == name:
                 yield element
                 element.clear()
 
@@ -126,17 +132,21 @@ def _value(cell: Element, namespace: str, strings: list[str]) -> str:
 
 def _joined_runs(item: Element) -> str:
     """The text of a string item, without its formatting and phonetic hints."""
-    runs = (run for run in item if _local(run.tag) in ("t", "r"))
-    texts = (node.text or "" for run in runs for node in run.iter() if _local(node.tag) == "t")
-    return _unescape("".join(texts))
+    namespace = item.tag.removesuffix(_local(item.tag))
+    runs = [item, *item.findall(f"{namespace}r")]
+    return _unescape("".join([run.findtext(f"{namespace}t", "") for run in runs]))
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
 def _number(stored: str) -> str:
     """Whole numbers lose their fraction, or a code typed as a number would not join as text."""
+    if stored.isdigit():
+        return stored
     try:
         number = Decimal(stored)
         is_whole = number.is_finite() and number.adjusted() < 309 and number == int(number)

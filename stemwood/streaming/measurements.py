@@ -4,7 +4,6 @@ Each remembers the ids it has seen, so a measurement that is sent again counts o
 dropped for being late.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +29,6 @@ _DAILY_MEASURES = {
 }
 
 
-def _prepared_once(applications: DataFrame) -> Equations:
-    equations = Equations.of(applications)
-    return replace(equations, rows=checkpoint(equations.rows))
-
-
 class VolumeStream(StreamJob):
     """Stores each sound measurement once with its volume, and each rejected one with its reason."""
 
@@ -43,7 +37,7 @@ class VolumeStream(StreamJob):
     def __init__(self, plots: DataFrame, applications: DataFrame, output_dir: str):
         super().__init__(plots.sparkSession, output_dir)
         self.plots = plots
-        self.equations = _prepared_once(applications)
+        self.equations = Equations.distinct(applications).checkpointed()
         self.volumes = self._table(
             "volumes",
             """measurement_id long, tree_id long, plot_id long, measured_at timestamp,
@@ -77,7 +71,7 @@ class RangeMonitor(StreamJob):
     def __init__(self, plots: DataFrame, applications: DataFrame, output_dir: str):
         super().__init__(plots.sparkSession, output_dir)
         self.plots = plots
-        self.equations = _prepared_once(applications)
+        self.equations = Equations.distinct(applications).checkpointed()
         self.days = self._table(
             "days",
             """survey_day date, estado string, n_measurements long, n_without_volume long,

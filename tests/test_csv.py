@@ -30,9 +30,9 @@ def awkward_texts(seed, count):
     ]
 
 
-def staged(spark, files):
+def staged(spark, files, **options):
     rows = [(name, day(0), content) for name, content in files.items()]
-    return StagedFiles.from_table(frame(spark, "staging_files", rows))
+    return StagedFiles.from_table(frame(spark, "staging_files", rows), **options)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -47,6 +47,7 @@ def test_staged_text_comes_through_unchanged(spark, tmp_path, line_end):
         assert_same_rows(source.records().select("csv_path", "record_no", *TEXTS), expected)
 
     assert_intact(staged(spark, files))
+    assert_intact(staged(spark, files, max_whole_bytes=100))
     assert_intact(StagedFiles.from_location(spark, folder))
     with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert_intact(StagedFiles.from_location(spark, folder, max_whole_bytes=100))

@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemwood.operators import curves, ranges
+from stemwood.operators.as_of import volumes_as_of_measurement
 from stemwood.operators.changes import equation_history
 from stemwood.operators.dimensions import sort_levels, sort_sources
 from stemwood.operators.frames import join_on
 from stemwood.operators.graphs import connected_components
+from stemwood.operators.measurements import locate
 from stemwood.operators.ordering import OrderedGroups, assign_ids
+from stemwood.operators.volumes import Equations
 from stemwood.queries.registry import QUERIES
 from stemwood.schemas import BOUNDS
 from stemwood.session import settings_in_force
 from stemwood.workspace import fresh_folder, shared_folder
-from tests.builders import application, change, frame
+from tests.builders import HOME, PINE, application, change, day, frame, measurement
 from tests.comparing import assert_same_rows, assert_same_table, stated
 
 # Makes a few kilobytes count as a skewed partition.
@@ -100,6 +103,33 @@ def test_history_of_an_id_that_holds_most_changes(spark, like_a_cluster):
     assert_same_table(equation_history(stored, changes).drop(*BOUNDS), expected)
 
 
+def test_a_long_history_is_joined_period_by_period(spark, like_a_cluster):
+    rng = random.Random(5)
+    site = {**HOME, "nombrecientifico_apg_raw": PINE}
+    changes = [
+        change(n, n % 3, rng.choice(["upsert", "delete"]), rng.randrange(50), ecuacion_raw=f"{n}", **site)
+        for n in range(120)
+    ]
+    trees = [measurement(n, plot_id=n % 2, measured_at=day(n // 2 - 9)) for n in range(140)]
+    rows = {
+        "tree_measurements": trees,
+        "plots": [{"plot_id": 0, **HOME}, {"plot_id": 1, **HOME, "estado": "Sur"}],
+        "equation_application": [application(1), application(8), application(9, estado="Sur")],
+        "equation_changes": changes,
+    }
+    tables = {name: frame(spark, name, table) for name, table in rows.items()}
+    volumes = volumes_as_of_measurement(*tables.values(), versions_per_period=4)
+    assert_same_table(volumes, stated("volumes_as_of_measurement", **tables))
+
+
+def test_a_tree_meets_a_much_repeated_equation_once(spark):
+    equations = Equations.distinct(frame(spark, "equation_application", map(application, range(900))))
+    tree = frame(spark, "tree_measurements", [measurement(1)])
+    trees = locate(tree, frame(spark, "plots", [{"plot_id": 1, **HOME}]))
+    assert equations.evaluate(trees).count() == 1
+    assert equations.choose(trees, ["measurement_id"]).collect() == [(1, 0, 0.3, True, 900)]
+
+
 def test_equivalent_formulas_are_found_across_cells_and_blocks(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(curves, "_FORMULAS_PER_BLOCK", 5)
     rng = random.Random(3)

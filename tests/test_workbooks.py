@@ -56,7 +56,9 @@ def test_cell_kinds(cell, expected):
     assert decoded(f"<row>{cell}</row>", strings) == ([[expected]] if expected else [])
 
 
-def test_a_sheet_is_cut_to_the_rectangle_of_its_values():
+@pytest.mark.parametrize("max_whole_bytes", [0, 1 << 20])
+def test_a_sheet_is_cut_to_the_rectangle_of_its_values(monkeypatch, max_whole_bytes):
+    monkeypatch.setattr("stemwood.sources.xlsx.MAX_WHOLE_PART_BYTES", max_whole_bytes)
     rows = '<row r="2"><c r="A2"/></row><row r="3"><c r="AA3"><v>1</v></c></row>'
     rows += '<row r="5"><c r="Y5"><v>2</v></c><c><v>3</v></c></row><row r="9"/>'
     assert decoded(rows) == [[None, None, "1"], [None] * 3, ["2", "3", None]]
