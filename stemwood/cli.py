@@ -71,10 +71,11 @@ def _announce(catalog: Catalog, args: Arguments) -> None:
         print(f"{key}: {value}")
 
 
-@_command("run", "workbooks", "output", *_INGEST_FLAGS, "--database")
+@_command("run", "workbooks", "output", *_INGEST_FLAGS, "--allow-empty", "--database")
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, build and export in one go, resuming after a stop."""
-    _announce(run_workflow(spark, args.workbooks, args.output, _ingest_options(args)), args)
+    options = _ingest_options(args)
+    _announce(run_workflow(spark, args.workbooks, args.output, options, args.allow_empty), args)
 
 
 @_command("check", "workbooks", "output")

@@ -53,7 +53,7 @@ def is_computable(formula: Column | str) -> Column:
 
 
 def formula_status(formula: Column | str) -> Column:
-    """``missing_equation`` for a blank formula, ``ok`` for a computable one, else ``unsupported``."""
+    """``missing_equation`` if the formula is blank, ``ok`` if computable, else ``unsupported``."""
     return (
         F.when(is_blank(formula), "missing_equation")
         .when(is_computable(formula), "ok")

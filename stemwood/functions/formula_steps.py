@@ -38,7 +38,7 @@ def steps_of(spelling: str) -> str:
     groups = ", ".join(f"regexp_extract_all({text}, r'{STEP}', {group})" for group in (1, 2, 3))
     operator, signs, item = (f"part.`{i}`" for i in range(3))
     return f"""transform(arrays_zip({groups}), part -> named_struct(
-        'operator', CASE {operator} WHEN '*' THEN {_MULTIPLY} WHEN '/' THEN {_DIVIDE} ELSE {_ADD} END,
+        'operator', decode({operator}, '*', {_MULTIPLY}, '/', {_DIVIDE}, {_ADD}),
         'item', array_position(array{_ITEMS}, {item}),
         'value', IF(length(replace({signs}, '+')) % 2 = 0, 1D, -1D)
             * IF({item} IN {_ITEMS}, 1D, double({item}))
@@ -62,6 +62,7 @@ def fold_steps(steps: str, diam: str, alt: str) -> str:
         WHEN {_CODE["sqrt("]} THEN sqrt({inside})
         WHEN {_CODE["abs("]} THEN abs({inside})
         ELSE {inside} END"""
+    resumed = _apply(last, f"{last}.step", "at.term", earlier)
     nothing_parked = f"slice({_park('0D', '0D', f'get({steps}, 0)', '0D')}, 1, 0)"
     after_opening = f"{_park('at.total', 'at.term', 'step', '0D')} || at.parked"
     with_base = _park(f"{last}.total", f"{last}.term", f"{last}.step", finite_or_null(inside))
@@ -70,7 +71,7 @@ def fold_steps(steps: str, diam: str, alt: str) -> str:
         {_state("0D", "0D", nothing_parked)},
         (at, step) -> CASE
             WHEN step.item <= {_CODE["alt"]} THEN {_apply("at", "step", operand, "at.parked")}
-            WHEN step.item = {_CODE[_RESUME]} THEN {_apply(last, f"{last}.step", "at.term", earlier)}
+            WHEN step.item = {_CODE[_RESUME]} THEN {resumed}
             WHEN step.item = {_CODE[")"]} THEN {_state("0D", called, "at.parked")}
             WHEN step.item = {_CODE[","]} THEN {_state("0D", "0D", f"{with_base} || {earlier}")}
             ELSE {_state("0D", "0D", after_opening)}

@@ -18,15 +18,14 @@ def _calendars(versions: DataFrame, versions_per_period: int) -> DataFrame:
     """For each place and taxon with more versions than that, its history cut into equal periods."""
     start = "unix_seconds(valid_from)"
     n_periods = f"ceil(count(*) / {versions_per_period})"
-    calendar = f"""struct(
-        min({start}) AS first, {n_periods} AS n, (max({start}) - min({start}) + 1) / {n_periods} span
-    ) AS calendar"""
+    span = f"(max({start}) - min({start}) + 1) / {n_periods}"
+    calendar = f"struct(min({start}) AS first, {n_periods} AS n, {span} AS span) AS calendar"
     dated = where_present(versions, *SITE, "valid_from")
     return dated.groupBy(*SITE).agg(*exprs(calendar)).where("calendar.n > 1")
 
 
 def _period(instant: str, if_unlimited: str = "0") -> str:
-    """SQL for the period of an instant. The outer periods have no end; without a calendar it is 0."""
+    """SQL for the period of an instant; 0 without a calendar. The outer periods have no end."""
     period = f"floor((unix_seconds({instant}) - calendar.first) / calendar.span)"
     return f"greatest(0, least(coalesce({period}, {if_unlimited}), calendar.n - 1))"
 

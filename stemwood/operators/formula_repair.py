@@ -29,7 +29,8 @@ _ORDINARY_TREE = f"struct(30D diam, 20D alt, {0.45 * math.pi * 0.15**2 * 20}D me
 
 _GROUP = parenthesized()
 _NUMBER = rf"(?<![\w.]){UNSIGNED_DECIMAL}"
-_OPERAND = rf"(?:(?<!\w)[a-z0-9]*+{_GROUP}|{_NUMBER}|\b(?:diam|alt)\b)"
+_PREDICTOR = r"\b(?:diam|alt)\b"
+_OPERAND = rf"(?:(?<!\w)[a-z0-9]*+{_GROUP}|{_NUMBER}|{_PREDICTOR})"
 
 Readings = Callable[[Column], Column]
 
@@ -61,37 +62,48 @@ def _rebalance(text: Column) -> Column:
     return F.when(unclosed == 0, F.array(text)).otherwise(inserted)
 
 
-# Applied in this order to the normalized formula.
+_TYPOGRAPHY = [
+    ("[−–—]", "-"),
+    ("[×·]", "*"),
+    ("÷", "/"),
+    ("²", "^2"),
+    ("³", "^3"),
+    (r"[\[{]", "("),
+    (r"[\]}]", ")"),
+]
+_SPELLINGS = [
+    (r"\p{M}", ""),
+    (r"\bnp\.log\b", "ln"),
+    (r"\bnp\.", ""),
+    (r"\bpower\b", "pow"),
+    (r"\braíz\b", "raiz"),
+    (r"\bdi[aá]metros?(?![a-z_])", "diam"),
+    (r"\balturas?(?![a-z_])", "alt"),
+]
+_DECIMAL_COMMAS = [(r"(?<=\d),(?=\d)", "."), (";", ",")]
+_COMMA_AFTER_BASE = (r"((?:pow|potencia) ?\([^,;()]*\d),", "$1;")
+_MISSING_TIMES = [(rf"({_NUMBER}|{_PREDICTOR}|\)) ?(?=[a-z(])", "$1*"), (r"\) ?(?=[\d.])", ")*")]
+_CARETS = [(r" ?(?:\*\*|\^) ?", "^"), (r"\b(diam|alt)(\d)\b", "$1^$2")]
+_LAST_POWER = (rf"({_OPERAND})\^([-+]?{_OPERAND})(?!\^)", "pow($1,$2)")
+_DECIMAL_LOG = (rf"\blog(?:10)? ?({_GROUP})", "(ln$1/ln(10))")
+_NATURAL_LOG = (r"\blog ?\(", "ln(")
+
+# Applied in this order to the normalized formula. A replacement is repeated to reach nested cases.
 REPAIRS: dict[str, Readings] = {
     "label": _rewrite([(r"(?U)\A[\w ]*= ?", "")]),
-    "typography": _rewrite(
-        [("[−–—]", "-"), ("[×·]", "*"), ("÷", "/"), ("²", "^2"), ("³", "^3")]
-        + [(r"[\[{]", "("), (r"[\]}]", ")")]
-    ),
-    "spelling": _rewrite(
-        [(r"\p{M}", ""), (r"\bnp\.log\b", "ln"), (r"\bnp\.", ""), (r"\bpower\b", "pow")]
-        + [("raíz", "raiz"), (r"\bdi[aá]metros?(?![a-z_])", "diam"), (r"\balturas?(?![a-z_])", "alt")]
-    ),
-    "decimal_comma": _rewrite(
-        [(r"(?<=\d),(?=\d)", "."), (";", ",")],
-        [(r"((?:pow|potencia) ?\([^,;()]*\d),", "$1;"), (r"(?<=\d),(?=\d)", "."), (";", ",")],
-    ),
+    "typography": _rewrite(_TYPOGRAPHY),
+    "spelling": _rewrite(_SPELLINGS),
+    "floor_at_zero": _rewrite([(r"\A(?:greatest|max) ?\((.+), ?0\)\z", "$1")]),
+    "decimal_comma": _rewrite(_DECIMAL_COMMAS, [_COMMA_AFTER_BASE, *_DECIMAL_COMMAS]),
     "parentheses": _rebalance,
-    "implied_multiplication": _rewrite(
-        [(rf"({_NUMBER}|\)|\b(?:diam|alt)\b) ?(?=[a-z(])", "$1*"), (r"\) ?(?=[\d.])", ")*")]
-    ),
-    "power_operator": _rewrite(
-        [(r" ?(?:\*\*|\^) ?", "^"), (r"\b(diam|alt)(\d)\b", "$1^$2")]
-        + [(rf"({_OPERAND})\^([-+]?{_OPERAND})(?!\^)", "pow($1,$2)")] * 3
-    ),
-    "logarithm": _rewrite(
-        [(rf"\blog(?:10)? ?({_GROUP})", "(ln$1/ln(10))")] * 2, [(r"\blog ?\(", "ln(")]
-    ),
+    "implied_multiplication": _rewrite(_MISSING_TIMES),
+    "power_operator": _rewrite(_CARETS + [_LAST_POWER] * 3),
+    "logarithm": _rewrite([_DECIMAL_LOG] * 2, [_NATURAL_LOG]),
 }
 
 
 def candidate_rewrites(formulas: DataFrame) -> DataFrame:
-    """One row per reading of each ``ecuacion_raw``: the ``proposal`` and the ``repairs`` it took."""
+    """One row per reading of each ``ecuacion_raw``: the ``proposal`` and its ``repairs``."""
     readings = formulas.withColumns(
         {
             "proposal": normalize_documented_aliases("ecuacion_raw"),
@@ -137,8 +149,9 @@ def propose_repairs(
     evaluator = FormulaEvaluator()
     candidates = evaluator.prepare(candidate_rewrites(unsupported), "proposal").where("status='ok'")
     samples = locate(usable_samples(felled_trees), plots)
-    nearby = join_on(candidates, _typical_trees(samples, SITE, "nearby"), SITE, "left")
-    trials = join_on(nearby, _typical_trees(samples, ["taxon"], "kin"), ["taxon"], "left").selectExpr(
+    for name, keys in (("nearby", SITE), ("kin", ["taxon"])):
+        candidates = join_on(candidates, _typical_trees(samples, keys, name), keys, "left")
+    trials = candidates.selectExpr(
         APPLICATION_ID,
         "proposal",
         "repairs",

@@ -22,7 +22,7 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str], *aggregates: Colu
 def foreign_key_violations(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Each non-null key of the facts that the dimension lacks, with ``n_rows`` and any aggregates."""
+    """Each non-null key in use that the dimension lacks, with ``n_rows`` and any aggregates."""
     used = where_present(facts, *keys).groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *aggregates)
     return join_on(used, dimension.select(*keys).distinct(), keys, "left_anti")
 

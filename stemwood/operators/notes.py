@@ -27,7 +27,8 @@ _TAXON = rf"(?U)(?<=[ (]){_BINOMIAL}|\A{_BINOMIAL}(?=:)"
 # Deliberately looser than a computable formula, so that mistyped ones are found whole.
 _CALL = rf"{any_of([*CALL_NAMES, 'log'])} (?=\()"
 _TERM = rf"(?:{_CALL}|{parenthesized()}|\([-+−]?|[\w²³]|[.,](?=\w))++"
-_EXPRESSION = rf"(?iU)[-+−]?{_TERM}(?: ?[-+*/^−×]++ ?{_TERM})*+"
+_WORD_BEFORE_SIGN = rf"(?!\b{any_of(PREDICTOR_NAMES)} )\p{{L}}++ [-+−]"
+_EXPRESSION = rf"(?iU)(?!{_WORD_BEFORE_SIGN})[-+−]?{_TERM}(?: ?[-+*/^−×]++ ?{_TERM})*+"
 _IS_FORMULA = rf"(?isU)\A(?=.*\d)(?=.*[*/^×(]).*(?<!\p{{L}}){any_of(PREDICTOR_NAMES)}s?(?!\p{{L}})"
 
 _SENTENCE_BREAK = r"(?<=[.!?]) (?=\p{Lu})"

@@ -64,7 +64,7 @@ def unlisted_lookup_keys(grid: DataFrame) -> DataFrame:
 
 
 def lost_values(grid: DataFrame) -> DataFrame:
-    """The cells and rows whose content the lenient ingest drops or rounds without a word."""
+    """The cells and rows whose content the lenient ingest drops or truncates without a word."""
     cells = attach_ranges(squish_strings(equation_cells(grid))).withColumns(
         {
             "number": lenient_cast("nivel_asignacion", "double"),

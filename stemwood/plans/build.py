@@ -64,12 +64,19 @@ def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def publish_catalog(
-    applications: DataFrame, catalog: Catalog, csv_path: str, built_at: datetime | None = None
+    applications: DataFrame,
+    catalog: Catalog,
+    csv_path: str,
+    built_at: datetime | None = None,
+    allow_empty: bool = False,
 ) -> None:
     """Audit the keys of applications with ids, then make them the whole catalog.
 
-    A key with several labels is reported and keeps them all.
+    A key with several labels is reported and keeps them all. No rows at all are refused unless
+    ``allow_empty`` is set, so that a broken delivery cannot empty a catalog.
     """
+    if not allow_empty and applications.isEmpty():
+        raise ValueError(f"No record of {csv_path} can be loaded; the catalog stays as it is")
     tables = catalog_tables(applications)
     run_together(
         catalog.spark,
@@ -89,9 +96,7 @@ def build_catalog(
 ) -> Catalog:
     """Replace the catalog at ``location`` by the records of a CSV location or a table of files.
 
-    Ids follow file names and record numbers. For a table, ``csv_path`` says where it lies. A
-    delivery without any loadable record is refused unless ``allow_empty`` is set, so that a broken
-    one cannot empty a catalog.
+    Ids follow file names and record numbers. For a table, ``csv_path`` says where it lies.
     """
     catalog = Catalog(spark, location)
     staged = StagedFiles.of(spark, source)
@@ -101,8 +106,6 @@ def build_catalog(
             lambda: assign_ids(staged.records(), CSV_RECORD),
             lambda: write_staging_reports(staged, reports_folder(catalog)),
         )
-    if not allow_empty and applications.isEmpty():
-        raise ValueError(f"No record can be loaded; see {reports_folder(catalog)}")
     origin = source if isinstance(source, str) else csv_path
-    publish_catalog(applications, catalog, origin, built_at)
+    publish_catalog(applications, catalog, origin, built_at, allow_empty)
     return catalog

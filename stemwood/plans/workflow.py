@@ -27,6 +27,7 @@ def run_workflow(
     source: DataFrame | str,
     output_dir: str,
     options: IngestOptions = DEFAULT_OPTIONS,
+    allow_empty: bool = False,
 ) -> Catalog:
     """Turn workbooks into the subfolders ``ingest``, ``catalog`` and ``export``.
 
@@ -41,9 +42,12 @@ def run_workflow(
     def staged() -> DataFrame:
         return read_clean_csv(spark, csv_path, options.csv_columns)
 
+    def build() -> None:
+        publish_catalog(assign_ids(staged(), _ID_ORDER), catalog, csv_path, allow_empty=allow_empty)
+
     stages = {
         "ingest": lambda: ingest_workbooks(spark, files, f"{output_dir}/ingest", options),
-        "build": lambda: publish_catalog(assign_ids(staged(), _ID_ORDER), catalog, csv_path),
+        "build": build,
         "export": lambda: export_parquet(staged(), f"{output_dir}/export"),
     }
     progress_file = f"{output_dir}/progress.json"

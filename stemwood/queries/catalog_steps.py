@@ -105,7 +105,7 @@ def build_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of four newly created tables once the catalog in use is loaded into them."""
     created = catalog.create_catalog(spark, fresh_folder(spark, "catalog"))
-    tables = build.catalog_tables(applications(spark, data_dir))
+    tables = build.catalog_tables(applications(spark, data_dir, spread=False))
     created.publish(tables, table_path(data_dir, FACT_TABLE))
     return keys.table_counts({name: created.table(name) for name in catalog.TABLE_COLUMNS})
 
@@ -113,7 +113,8 @@ def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the catalog in use is audited and published."""
     published = catalog.Catalog(spark, fresh_folder(spark, "catalog"))
-    build.publish_catalog(applications(spark, data_dir), published, table_path(data_dir, FACT_TABLE))
+    rows = applications(spark, data_dir, spread=False)
+    build.publish_catalog(rows, published, table_path(data_dir, FACT_TABLE), allow_empty=True)
     return published.table(FACT_TABLE)
 
 
@@ -125,6 +126,7 @@ def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each felled tree's true volume beside that of every equation of its place and taxon."""
-    trees = locate(load_table(spark, data_dir, "felled_trees"), load_table(spark, data_dir, "plots"))
+    felled_trees = load_table(spark, data_dir, "felled_trees")
+    trees = locate(felled_trees, load_table(spark, data_dir, "plots"))
     pairs = volumes.evaluate_equations(trees, applications(spark, data_dir), on=volumes.SITE)
     return pairs.select("sample_id", APPLICATION_ID, "status", "volume_m3", "measured_volume_m3")

@@ -5,8 +5,10 @@ WITH lacking AS (
 ), offers AS (
     SELECT measurement_id, diam, alt,
         (SELECT min(id) FROM lenders AS e
-            WHERE e.taxon = t.taxon AND e.estado = t.estado AND e.clave_umafor = t.clave_umafor) unit,
-        (SELECT min(id) FROM lenders AS e WHERE e.taxon = t.taxon AND e.cveecon4 = t.cveecon4) region,
+            WHERE e.taxon = t.taxon AND e.estado = t.estado AND e.clave_umafor = t.clave_umafor
+        ) AS unit,
+        (SELECT min(id) FROM lenders AS e WHERE e.taxon = t.taxon AND e.cveecon4 = t.cveecon4)
+            AS region,
         (SELECT min(id) FROM lenders AS e WHERE e.taxon = t.taxon AND e.estado = t.estado) AS state,
         (SELECT min(id) FROM lenders AS e WHERE e.taxon = t.taxon) AS anywhere
     FROM lacking AS t

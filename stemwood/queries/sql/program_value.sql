@@ -1,4 +1,5 @@
--- Expression: the value of the postfix `program` at `diam` and `alt`; null if any step is not finite.
+-- Expression: the value of the postfix `program` at `diam` and `alt`.
+-- It is null if any step is not finite.
 list_reduce(program, lambda s, token: list_transform(
     CASE token
         WHEN 'diam' THEN [diam::DOUBLE] || s

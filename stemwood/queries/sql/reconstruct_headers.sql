@@ -2,7 +2,8 @@ WITH sheets AS (
     SELECT source_file, max(row_idx) > 2 AS has_data,
         any_value(cells) FILTER (row_idx = 1) AS upper_row,
         any_value(cells) FILTER (row_idx = 2) AS lower_row,
-        greatest(10, max(list_max(list_transform(cells, lambda c, i: IF(c IS NULL, 0, i))))) AS width
+        greatest(10, max(list_max(list_transform(cells, lambda c, i: IF(c IS NULL, 0, i)))))
+            AS width
     FROM {{tidy_sheet_rows}}
     WHERE sheet = 'Ecuaciones_asignadas'
     GROUP BY source_file

@@ -14,6 +14,7 @@ WITH sources AS (
 SELECT * EXCLUDE (folded),
     IF(folded <> '', min(fuente_clave) OVER (PARTITION BY folded), fuente_clave) AS publication_key
 FROM (
-    SELECT *, regexp_replace(strip_accents(lower(fuente_referencia)), '[^\pL\p{Nd}]', '', 'g') folded
+    SELECT *, regexp_replace(strip_accents(lower(fuente_referencia)), '[^\pL\p{Nd}]', '', 'g')
+        AS folded
     FROM sources
 )

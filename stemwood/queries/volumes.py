@@ -1,4 +1,4 @@
-"""Queries that apply the catalog to measured trees, and judge how well it serves them."""
+"""Queries that apply the catalog to measured trees, and show how well it serves them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -43,8 +43,8 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that the whole workflow makes of the spreadsheet files."""
-    files = workbook_table(spark, data_dir)
-    return run_workflow(spark, files, fresh_folder(spark, "workflow")).table(FACT_TABLE)
+    files, folder = workbook_table(spark, data_dir), fresh_folder(spark, "workflow")
+    return run_workflow(spark, files, folder, allow_empty=True).table(FACT_TABLE)
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

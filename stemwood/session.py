@@ -5,12 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has dozens of stages; keep their generated classes, and share them between sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to any value that the cluster or the caller has set.
+TUNING_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One plantation or taxon can dominate a table: split it even if that costs another shuffle.
+    # One plantation or taxon can dominate a table: split it early, even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
@@ -19,14 +28,8 @@ DEFAULT_SETTINGS = {
     # Hash joins and hashed sketches wherever a partition is small enough, instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job has dozens of stages; keep their generated classes, and share them between sessions.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM lowers case the same way, without first building ICU's tables for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,7 +40,20 @@ def build_session(
     builder = SparkSession.builder.appName("stemwood")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in left_open(spark, TUNING_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -62,12 +62,14 @@ def relative_to(spark: SparkSession, folder: str, path: Column | str) -> Column:
 def read_files(spark: SparkSession, location: str, name_pattern: str) -> DataFrame:
     """``path``, ``modified_at``, ``length`` and ``content`` of the matching files in a location.
 
-    The location is a file, a glob or a folder with any subfolders; a missing one is an error.
+    The location is a file, a glob or a folder with any subfolders; finding nothing is an error.
     Spark's scan skips empty files, but an empty upload has to be reported, so they are added back.
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(location, pathGlobFilter=name_pattern, recursiveFileLookup=True)
     paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    if not paths:
+        raise FileNotFoundError(f"No file like {name_pattern} in {location}")
     empty = (
         spark.createDataFrame(paths, "path string")
         .join(files, "path", "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stemwood.session import settings_in_force
+from stemwood.session import is_local, left_open, settings_in_force
 from stemwood.sources.versioned import VersionedTable
 from stemwood.workspace import checkpoint, run_together
 
@@ -25,6 +25,14 @@ _STATE_DEFAULTS = {
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's usual 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return left_open(spark, defaults)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in ``output_dir``.
 
@@ -59,8 +67,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with settings_in_force(self.spark, unset):
+        with settings_in_force(self.spark, _unset_defaults(self.spark)):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:

@@ -73,9 +73,10 @@ def random_formula(rng, depth=3):
         numbers = ("0", "1", "2", "3.", ".5", "0.25", "1.5E-2", "007", "1e308", "1e999")
         return rng.choice([*numbers, "Diam", "DIÁMETRO", "dap", "DN", "Alt", "altura", "Ht"])
     forms = ("{}+{}", "{} - {}", "{}*{}", "{} * {}", "{}/{}", "({})", "-{}", "+{}", "({}-{})")
-    calls = ("Exp({})", "LN ({})", "raiz({})", "sqrt( {} )", "abs({})", "pow({},{})", "Potencia({}, {})")
+    calls = ("Exp({})", "LN ({})", "raiz({})", "sqrt( {} )", "abs({})")
+    powers = ("pow({},{})", "Potencia({}, {})")
     parts = (random_formula(rng, depth - 1) for _ in range(2))
-    return rng.choice([*forms, *calls]).format(*parts)
+    return rng.choice([*forms, *calls, *powers]).format(*parts)
 
 
 def mistype(rng, formula):

@@ -20,7 +20,7 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HOME = {"estado": "Norte", "clave_umafor": "0101", "cveecon4": "1.1"}
 PINE = "Pinus alba"
 
-UPPER_HEADER = ["Estado", "Unidad", "Región", "Taxón", "Nivel", "Clave", "Ecuación", "Fuente", "Rangos"]
+UPPER_HEADER = "Estado Unidad Región Taxón Nivel Clave Ecuación Fuente Rangos".split()
 LOWER_HEADER = [None] * 8 + ["Diámetro", "Altura"]
 EQUATION_ROW = ["Norte", "0101", "1.1", PINE, "1", "E1", "0.5*Diam", "S1", "5-50", "2 - 30"]
 LEVEL_ROWS = [["Niveles"], ["Nivel de asignación", "Descripción"], ["1", "Propia"], ["2", "Vecina"]]

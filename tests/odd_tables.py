@@ -83,7 +83,8 @@ def odd_rows(seed):
         header = pick([header] * 6 + [header[1:], []])
         values = {"nivel_asignacion": LEVELS, "dbh_min_cm": LEVELS, "fuente_clave": SOURCES}
         values |= {"ecuacion_normalizada": formulas, "clave_umafor": UNITS}
-        records = [[pick(values.get(name, LABELS)) for name in header] for _ in range(pick([0, 9, 9]))]
+        n_records = pick([0, 9, 9])
+        records = [[pick(values.get(name, LABELS)) for name in header] for _ in range(n_records)]
         damaged = [pick([record] * 8 + [record[:3], [*record, ""], []]) for record in records]
         return pick(["", BOM]) + builders.csv_text(damaged, header, pick(["\n", "\r\n"]))
 
@@ -103,6 +104,9 @@ def odd_rows(seed):
         times = [pick([None, *(moment() for _ in range(15))]), day(pick([7, 207, 950]))]
         return [tree, plot, pick(FIELD_TAXA), size(5, 170), size(5, 40), *times, pick(LABELS)]
 
+    def felled_row():
+        return [rng.randrange(34), pick(FIELD_TAXA), size(5, 90), size(5, 40), size(1, 9), None]
+
     def change_row():
         kind = pick(["upsert", "upsert", "upsert", "delete", "Upsert", "review"])
         return [pick([3, 3, rng.randrange(170), rng.randrange(170)]), kind, moment(), moment()]
@@ -112,7 +116,8 @@ def odd_rows(seed):
         return rng.sample(rows + rng.choices(rows, k=repeats), count + repeats)
 
     shared_rows = [typed_row() for _ in range(12)]
-    workbooks = {f"{pick(['', 'a/', 'a/', 'a/b/'])}{n}.xlsx": workbook(shared_rows) for n in range(30)}
+    folders = ["", "a/", "a/", "a/b/"]
+    workbooks = {f"{pick(folders)}{n}.xlsx": workbook(shared_rows) for n in range(30)}
     contents = {name: builders.xlsx(tabs) for name, tabs in workbooks.items()} | {"cut.xlsx": b"PK"}
     stored = [stored_row() for _ in range(120)]
     chain = [(f"Cadena {n:03d}x{n:03d}", f"Cadena {n + 1:03d}x{n + 1:03d}", None) for n in range(9)]
@@ -124,10 +129,7 @@ def odd_rows(seed):
         "equation_changes": numbered(lambda: change_row() + typed_row(), 70, 9),
         "plots": numbered(lambda: [*place(), pick([0.04, 0.1] * 6 + [0.0, *NOT_FINITE]), 900], 30),
         "tree_measurements": numbered(field_row, 700, 60),
-        "felled_trees": numbered(
-            lambda: [rng.randrange(34), pick(FIELD_TAXA), size(5, 90), size(5, 40), size(1, 9), None],
-            200,
-        ),
+        "felled_trees": numbered(felled_row, 200),
         "taxon_names": [
             *((name, None, "Pinaceae") for name in ("Pinus alba", "PINUS ALBA", "Abies nigra")),
             *[("Abies vetus", "Pinus alta", None), ("Pinus alta", "Pinus alba", None)],

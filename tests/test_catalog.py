@@ -1,6 +1,5 @@
 """Building, replacing and merging into a catalog, also when a run stops half-way."""
 
-import os
 from unittest.mock import patch
 
 import pytest
@@ -171,7 +170,7 @@ def test_registered_sql_tables_follow_the_catalog(spark, catalog):
     assert spark.sql(query).first() == (2,)
 
 
-def test_the_workflow_resumes_and_notices_a_new_delivery(spark, tmp_path):
+def test_the_workflow_resumes_and_refuses_a_broken_new_delivery(spark, tmp_path):
     row = ["NA", "0007", 'a "b", c', *EQUATION_ROW[3:]]
     books = {"b.xlsx": xlsx(sheets([row, row])), "a.xlsx": xlsx(sheets())}
     folder, output = write_files(tmp_path / "in", books), str(tmp_path / "out")
@@ -192,6 +191,8 @@ def test_the_workflow_resumes_and_notices_a_new_delivery(spark, tmp_path):
     for copy in ("parquet_snappy", "parquet_zstd"):
         assert_same_rows(spark.read.parquet(f"{output}/export/{copy}"), clean)
 
-    os.utime(tmp_path / "in" / "a.xlsx", (1, 1))
-    with failing("ingest_workbooks"), pytest.raises(InterruptedError):
+    # Made-up damage: the same names now hold unreadable files.
+    write_files(tmp_path / "in", dict.fromkeys(books, b"PK"))
+    with pytest.raises(ValueError, match="No record"):
         workflow.run_workflow(spark, folder, output)
+    assert len(states(built)) == 3

@@ -38,7 +38,8 @@ def staged(spark, files, **options):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_staged_text_comes_through_unchanged(spark, tmp_path, line_end):
     texts = awkward_texts(1, 400)
-    content = BOM + csv_text([dict(zip(TEXTS, row, strict=True)) for row in texts], line_end=line_end)
+    records = [dict(zip(TEXTS, row, strict=True)) for row in texts]
+    content = BOM + csv_text(records, line_end=line_end)
     expected = [("a [1]+ 5%.csv", number, *row) for number, row in enumerate(texts, start=1)]
     files = {expected[0][0]: content}
     folder = write_files(tmp_path, files)
@@ -55,7 +56,8 @@ def test_staged_text_comes_through_unchanged(spark, tmp_path, line_end):
 
 @pytest.mark.parametrize("max_whole_bytes", [1, 1 << 20])
 def test_damaged_files_and_records_are_set_aside(spark, tmp_path, max_whole_bytes):
-    good = {"estado": "Norte", "nivel_asignacion": " 3.7", "dbh_min_cm": "12,5", "dbh_max_cm": "1e2"}
+    good = {"estado": "Norte", "nivel_asignacion": " 3.7"}
+    good |= {"dbh_min_cm": "12,5", "dbh_max_cm": "1e2"}
     # Made-up damage of every kind.
     files = {
         "mixed.csv": f"{BOM}\n" + csv_text([["short"], [], good, [""] * 22, [""], good]),

@@ -48,15 +48,17 @@ def assert_computed_like_python(spark, formulas, evaluator=None):
         for number, formula in enumerate(formulas)
         for tree, sizes in enumerate(SIZES)
     ]
-    assert_same_rows(pairs.select("equation_application_id", "tree", "status", "volume_m3"), expected)
+    computed = pairs.select("equation_application_id", "tree", "status", "volume_m3")
+    assert_same_rows(computed, expected)
     return equations.evaluator
 
 
 def test_status_of_worked_examples(spark):
-    computable = ["5.", ".5e-3", "diam--1", f"POW{NBSP}(\tDN ,2 )\n", "((dap))", "pow(pow(1,2),-ht)"]
-    unsupported = ["log(2)", "2^3", "2**3", "2diam", "2 3", "di am", "#", "1.2.3", "()", "exp", "2+"]
+    computable = ["5.", ".5e-3", "diam--1", f"POW{NBSP}(\tDN ,2 )\n"]
+    computable += ["((dap))", "pow(pow(1,2),-ht)"]
+    unsupported = ["log(2)", "2^3", "2**3", "2diam", "2 3", "di am", "#", "1.2.3", "()"]
     unsupported += ["(1", "1)", "1)+(2", "1,2", "(1,2)", "ln(1,2)", "pow(1)", "pow(1,2,3)", "[1]"]
-    unsupported += ["pow((1,2))", f"dia{ACUTE}metro", "1e", "diam(2)"]
+    unsupported += ["pow((1,2))", f"dia{ACUTE}metro", "1e", "diam(2)", "exp", "2+"]
     expected = dict.fromkeys(computable, "ok") | dict.fromkeys(unsupported, "unsupported")
     expected |= dict.fromkeys([None, "", f" {NBSP}\n"], "missing_equation")
     assert dict(zip(expected, apply_to(spark, formula_status, expected), strict=True)) == expected
@@ -79,7 +81,8 @@ def test_the_fold_agrees_with_python(spark):
     rng = random.Random(0)
     formulas = [random_formula(rng, rng.randint(1, 5)) for _ in range(1500)]
     formulas += [mistype(rng, formula) for formula in formulas]
-    assert_computed_like_python(spark, formulas + VANISHING_STEPS + PRECEDENCE, FormulaEvaluator(()))
+    formulas += VANISHING_STEPS + PRECEDENCE
+    assert_computed_like_python(spark, formulas, FormulaEvaluator(direct_shapes=()))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -104,7 +107,8 @@ def test_trees_can_be_matched_by_any_key(spark):
     rows = [application(len(key), text, clave_ecuacion=key) for key, text in formulas.items()]
     sizes = [(key, 30, 20) for key in ("log", "power", "other", None)]
     trees = frame(spark, "clave_ecuacion string, diam int, alt int", sizes)
-    pairs = evaluate_equations(trees, frame(spark, "equation_application", rows), ["clave_ecuacion"])
+    applications = frame(spark, "equation_application", rows)
+    pairs = evaluate_equations(trees, applications, on=["clave_ecuacion"])
     expected = [("ok", 0.813706550843), ("ok", 0.633824660265), *[("no_equation", None)] * 2]
     assert_same_rows(pairs.select("status", "volume_m3"), expected)
 

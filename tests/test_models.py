@@ -128,10 +128,11 @@ def test_a_fit_that_is_cut_short_says_so(felled):
 
 
 def test_the_fit_queries_cover_the_same_taxa(spark, data_dir):
-    log, power, compared = (
-        set(query(spark, data_dir).select("taxon", "n_samples").collect())
-        for query in (models.fit_log_volume_equations, models.fit_power_equations, models.compare_model_forms)
-    )
+    def taxa(query):
+        return set(query(spark, data_dir).select("taxon", "n_samples").collect())
+
+    log, power = taxa(models.fit_log_volume_equations), taxa(models.fit_power_equations)
+    compared = taxa(models.compare_model_forms)
     assert log == power and compared == {row for row in log if row.n_samples >= 30}
 
 

@@ -25,6 +25,7 @@ SLIPS = {
     "Exp(-9.5+1.9*Ln(Diam+1.1*Ln(Alt))": "exp(-9.5+1.9*ln(diam)+1.1*ln(alt))",
     "diam*diam/200+9000/alt)": "diam*diam/(200+9000/alt)",
     "Vol = 0.0002×Diámetro²·Raíz[Alturas − 1.3]": "0.0002*diam*diam*sqrt(alt-1.3)",
+    "Greatest(0.00003*dn*dn*ht,0)": "0.00003*diam*diam*alt",
     "0.00003*Diametro2*Alturas": "0.00003*diam*diam*alt",
 }
 
@@ -65,7 +66,7 @@ def test_verdicts_say_how_far_a_proposal_can_be_trusted(spark):
         frame(spark, "plots", [{"plot_id": 1, **HOME}]),
     )
     assert_same_rows(
-        proposals.select("equation_application_id", "repairs", "evidence", "error_factor", "verdict"),
+        proposals.drop("ecuacion_raw", "proposed_formula", "n_trees"),
         [
             (1, "power_operator", "taxon", 1.0, "confirmed"),
             (2, "decimal_comma, power_operator", "place", 10.0, "doubtful"),
@@ -82,7 +83,8 @@ def test_most_unsupported_formulas_of_the_given_catalog_get_a_confirmed_repair(s
     proposals = formulas.repair_unsupported_formulas(spark, data_dir).toPandas()
     unsupported = checked[checked.status == "unsupported"]
     assert sorted(proposals.equation_application_id) == sorted(unsupported.equation_application_id)
-    assert all(evaluate(text, 30.0, 20.0)[0] == "ok" for text in proposals.proposed_formula.dropna())
+    for text in proposals.proposed_formula.dropna():
+        assert evaluate(text, 30.0, 20.0)[0] == "ok"
     assert (proposals.verdict == "confirmed").mean() > 0.5
 
 
@@ -93,16 +95,19 @@ def test_formulas_are_cut_out_of_their_sentences(spark):
         ["Para Abies nigra se recomienda exp (-9.5 + 2*ln (DN)), salvo en laderas."],
         [None, "Sin datos. " * 3000 + "Se descartó Exp(-9+2*Ln(Diam) (Núñez 1998-b2)."],
         ["Quercus rubra: V = 0,5*Pow(dap;2) o bien .3*Diam^2. La hoja usa 0.5*diam."],
+        ["La brigada prefiere -0.01+2*Alt."],
     ]
     references = [["Fuente", "Referencia"], ["S1", "Pérez"], ["Núñez 1998-b2", "Tablas"]]
-    found = equations_in_notes(grid(spark, {"w": sheets(references=references) | {NOTES_SHEET: notes}}))
+    book = grid(spark, {"w": sheets(references=references) | {NOTES_SHEET: notes}})
+    columns = ["ecuacion_raw", "status", "stance", "taxon", "fuente_referencia", "n_assigned"]
     assert_same_rows(
-        found.select("ecuacion_raw", "status", "stance", "taxon", "fuente_referencia", "n_assigned"),
+        equations_in_notes(book).select(*columns),
         [
             ("exp (-9.5 + 2*ln (DN))", "ok", "recommended", "Abies nigra", None, 0),
             ("Exp(-9+2*Ln(Diam)", "unsupported", "rejected", None, "Tablas", 0),
             ("0,5*Pow(dap;2)", "unsupported", "mentioned", "Quercus rubra", None, 0),
             (".3*Diam^2", "unsupported", "mentioned", "Quercus rubra", None, 0),
+            ("-0.01+2*Alt", "ok", "recommended", None, None, 0),
             ("0.5*diam", "ok", "mentioned", PINE, "Pérez", 1),
         ],
     )
@@ -111,10 +116,11 @@ def test_formulas_are_cut_out_of_their_sentences(spark):
 def test_every_formula_in_the_given_notes_is_found_whole(spark, data_dir):
     expected = connect(data_dir).sql(
         r"""SELECT source_file, row_idx,
-            regexp_extract(note, '(?:prefiere|descartó) (.*)(?:, salvo| \(\S+ \d{4})', 1) AS formula,
+            regexp_extract(note, '(?:prefiere|descartó) (.*)(?:, salvo| \(\S+ \d{4})', 1) formula,
             IF(note LIKE 'Para %', 'recommended', 'rejected')
         FROM (SELECT *, unnest(cells) AS note FROM sheet_rows WHERE sheet = 'Notas_técnicas')
         WHERE regexp_matches(formula, '[*/(]')"""
     )
     found = workbooks.extract_equations_from_notes(spark, data_dir)
-    assert_same_rows(found.select("source_file", "row_idx", "ecuacion_raw", "stance"), expected.fetchall())
+    mentions = found.select("source_file", "row_idx", "ecuacion_raw", "stance")
+    assert_same_rows(mentions, expected.fetchall())

@@ -67,7 +67,8 @@ def test_running_aggregates_equal_plain_windows_while_a_hot_group_is_shared(spar
     rows = [(rng.choice(keys), at, rng.choice([None, *range(99)])) for at in range(2000)]
     df = frame(spark, "key string, at int, value int", rows)
     groups = OrderedGroups.of(df, ["key"], ["at"]).running(
-        before={"total": ("sum", "value"), "peak": ("max", "value")}, after={"low": ("min", "value")}
+        before={"total": ("sum", "value"), "peak": ("max", "value")},
+        after={"low": ("min", "value")},
     )
     before = "OVER (PARTITION BY key ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     after = "OVER (PARTITION BY key ORDER BY at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
@@ -80,10 +81,10 @@ def test_running_aggregates_equal_plain_windows_while_a_hot_group_is_shared(spar
 
 def test_range_sweeps_within_one_dominant_group(spark, like_a_cluster):
     rng = random.Random(1)
-    lows = [rng.randrange(1500) / 2 for _ in range(600)]
+    spans = [(rng.randrange(1500) / 2, rng.choice([0, 1, 1, 6])) for _ in range(600)]
     rows = [
-        application(n, rng.choice("1112"), dbh_min_cm=low, dbh_max_cm=low + rng.choice([0, 1, 1, 6]))
-        for n, low in enumerate(lows)
+        application(n, rng.choice("1112"), dbh_min_cm=low, dbh_max_cm=low + width)
+        for n, (low, width) in enumerate(spans)
     ]
     rows += [application(600 + n, "1", dbh_min_cm=-0.0, dbh_max_cm=300.0) for n in range(40)]
     catalog = frame(spark, "equation_application", rows)
@@ -107,8 +108,8 @@ def test_a_long_history_is_joined_period_by_period(spark, like_a_cluster):
     rng = random.Random(5)
     site = {**HOME, "nombrecientifico_apg_raw": PINE}
     changes = [
-        change(n, n % 3, rng.choice(["upsert", "delete"]), rng.randrange(50), ecuacion_raw=f"{n}", **site)
-        for n in range(120)
+        change(n, n % 3, kind, rng.randrange(50), ecuacion_raw=f"{n}", **site)
+        for n, kind in enumerate(rng.choices(["upsert", "delete"], k=120))
     ]
     trees = [measurement(n, plot_id=n % 2, measured_at=day(n // 2 - 9)) for n in range(140)]
     rows = {
@@ -123,7 +124,8 @@ def test_a_long_history_is_joined_period_by_period(spark, like_a_cluster):
 
 
 def test_a_tree_meets_a_much_repeated_equation_once(spark):
-    equations = Equations.distinct(frame(spark, "equation_application", map(application, range(900))))
+    copies = frame(spark, "equation_application", map(application, range(900)))
+    equations = Equations.distinct(copies)
     tree = frame(spark, "tree_measurements", [measurement(1)])
     trees = locate(tree, frame(spark, "plots", [{"plot_id": 1, **HOME}]))
     assert equations.evaluate(trees).count() == 1
@@ -134,7 +136,8 @@ def test_equivalent_formulas_are_found_across_cells_and_blocks(spark, like_a_clu
     monkeypatch.setattr(curves, "_FORMULAS_PER_BLOCK", 5)
     rng = random.Random(3)
     formulas = [
-        f"{rng.uniform(1, 1.001)}*pow(diam,{rng.uniform(2, 2.0001)})*pow(alt,{rng.uniform(1, 1.0001)})"
+        f"{rng.uniform(1, 1.001)}*pow(diam,{rng.uniform(2, 2.0001)})"
+        f"*pow(alt,{rng.uniform(1, 1.0001)})"
         for _ in range(300)
     ]
     formulas += [f"{' ' * n}diam*diam*alt" for n in range(30)]

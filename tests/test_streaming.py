@@ -80,8 +80,10 @@ def test_late_measurements_update_their_day_and_a_replay_adds_nothing(tmp_path,
         StopsAfterStoring(*forest, job.output_dir).catch_up(feed)
     job.catch_up(feed)
 
-    expected = [(day(0).date(), "Norte", 3, 1, 1, 1, 0.9), (day(1).date(), "Norte", 1, 0, 0, 0, 0.3)]
-    assert_same_rows(job.days.read(), expected)
+    assert_same_rows(
+        job.days.read(),
+        [(day(0).date(), "Norte", 3, 1, 1, 1, 0.9), (day(1).date(), "Norte", 1, 0, 0, 0, 0.3)],
+    )
 
 
 def test_an_older_measurement_counts_but_overwrites_nothing(spark, tmp_path, deliver):

@@ -44,7 +44,10 @@ def test_long_chains_loops_and_dangling_ends(spark):
         names = [f"{prefix}{n}" for n in range(length)]
         return list(zip(names, [end, *names], strict=False))
 
-    links = [*chain("s", 70, None), *chain("d", 33, "unlisted"), *chain("r", 9, "r3"), ("me", "me")]
+    dangling, loops = chain("d", 33, "unlisted"), [*chain("r", 9, "r3"), ("me", "me")]
+    links = chain("s", 70, None) + dangling + loops
+    names = frame(spark, "taxon string, replaced_by string", links)
     expected = [("s0", "accepted", "s0", 0), *((f"s{n}", "synonym", "s0", n) for n in range(1, 70))]
-    expected += [(name, "dangling" if name[0] == "d" else "loop", None, None) for name, _ in links[70:]]
-    assert_same_rows(resolve_synonyms(frame(spark, "taxon string, replaced_by string", links)), expected)
+    expected += [(name, "dangling", None, None) for name, _ in dangling]
+    expected += [(name, "loop", None, None) for name, _ in loops]
+    assert_same_rows(resolve_synonyms(names), expected)

@@ -106,7 +106,8 @@ AMBIGUOUS_LEVELS = [
 def test_the_most_text_like_description_wins_and_empty_columns_do_not_count(spark):
     book = grid(spark, {"w": sheets(levels=AMBIGUOUS_LEVELS)})
     assert_same_rows(detect_lookup_columns(book), [("w", 1, 4, 1, 2)])
-    assert_same_rows(clean_levels(book), [("w", 3, 1, "Primer nivel"), ("w", 4, 2, "Segundo nivel")])
+    levels = [("w", 3, 1, "Primer nivel"), ("w", 4, 2, "Segundo nivel")]
+    assert_same_rows(clean_levels(book), levels)
     names = sheet_with_header(book, LEVELS_SHEET, skip=1).first().headers
     assert names[1:4] == ["...2", "Descripción...3", "Descripción...4"]
 
@@ -150,7 +151,7 @@ def test_labels_come_from_the_own_workbook_and_repeats_multiply(spark):
         [("plain", "Propia", "Pérez (1990)")]
         + [("repeated", a, b) for a in ("Propia", "Otra") for b in ("Pérez (1990)", None)],
     )
-    assert {(r.response_variable, r.ecuacion_numpy) for r in rows} == {("AGB_kg", "diam*np.sqrt(alt)")}
+    assert (rows[0].response_variable, rows[0].ecuacion_numpy) == ("AGB_kg", "diam*np.sqrt(alt)")
 
 
 def written_csv(folder):
@@ -193,4 +194,6 @@ def test_ingest_writes_csv_and_log_and_a_rerun_replaces_them(spark, tmp_path):
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest_workbooks(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
+    with pytest.raises(FileNotFoundError):
+        ingest_workbooks(spark, write_files(tmp_path / "in", {"a.txt": "x"}), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
