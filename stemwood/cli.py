@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from stemwood.plans import layout
+from stemwood.plans import fitting, layout
 from stemwood.plans.build import build_catalog
 from stemwood.plans.export import export_catalog_csv, export_parquet
-from stemwood.plans.ingest import IngestOptions, ingest_workbooks, report_workbooks
+from stemwood.plans.ingest import IngestOptions, ingest_workbooks, report_workbooks, scan
 from stemwood.plans.inventory import build_inventory
 from stemwood.plans.merge import merge_changes
 from stemwood.plans.workflow import run_workflow
@@ -37,11 +37,14 @@ _ARGUMENTS = {
     "changes": {"help": "Parquet table of corrections"},
     "measurements": {"help": "Parquet table of tree measurements"},
     "plots": {"help": "Parquet table of plots"},
+    "felled_trees": {"help": "Parquet table of felled sample trees"},
+    "taxon_names": {"help": "Parquet table of listed taxon names"},
     "table": {"help": "Parquet table"},
     "output": {"help": "folder for the results"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the command 'queries'"},
     "data_dir": {"help": "folder with the input tables"},
     "--output": {"help": "new folder to store the result in, instead of showing its first rows"},
+    "--sheet": {"action": "append", "help": "decode only this sheet; may be repeated"},
     "--response": {"default": RESPONSE_VARIABLE, "help": "what the equations estimate"},
     "--all-aliases": {"action": "store_true", "help": "also replace DN, dap and Ht in formulas"},
     "--database": {"help": "also register the catalog's tables in this SQL database"},
@@ -78,6 +81,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _announce(run_workflow(spark, args.workbooks, args.output, options, args.allow_empty), args)
 
 
+@_command("scan", "workbooks", "output", "--sheet")
+def _scan(spark: SparkSession, args: Arguments) -> None:
+    """Decode workbooks into a table of text cells, and list the unreadable files."""
+    scan(spark, args.workbooks, args.output, args.sheet)
+
+
 @_command("check", "workbooks", "output")
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Write the run log that an ingest would, and nothing else."""
@@ -133,6 +142,17 @@ def _inventory(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+@_command("fit", "felled_trees", "plots", "taxon_names", "output")
+def _fit(spark: SparkSession, args: Arguments) -> None:
+    """Fit logarithmic and power equations per taxon, and one volume model for all taxa."""
+    felled_trees = read_table(spark, args.felled_trees, "felled_trees")
+    plots = read_table(spark, args.plots, "plots")
+    taxon_names = read_table(spark, args.taxon_names, "taxon_names")
+    fitting.store_log_equations(felled_trees, args.output)
+    fitting.store_power_equations(felled_trees, args.output)
+    fitting.train_volume_model(felled_trees, plots, taxon_names, args.output)
+
+
 @_command("watch-workbooks", "workbooks", "output", *_INGEST_FLAGS, "--interval")
 def _watch_workbooks(spark: SparkSession, args: Arguments) -> None:
     """Ingest workbooks as they land, keeping each folder's newest valid edition."""

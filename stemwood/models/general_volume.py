@@ -18,7 +18,7 @@ from stemwood.models.log_volume import log_samples
 from stemwood.operators.frames import exprs, join_on, union_all
 from stemwood.operators.measurements import locate
 from stemwood.sources.formats import write_output
-from stemwood.workspace import checkpoint, run_together
+from stemwood.workspace import checkpoint, materialize, run_together
 
 # Each factor corrects what the ones before it leave unexplained.
 FACTORS = ("family", "genus", "species", "cveecon4", "plot")
@@ -66,7 +66,7 @@ class VolumeModel:
             F.expr("min(familia) AS family")
         )
         residual = f"least(greatest(v - ({_PLAIN_LOG_VOLUME}), -{MAX_RESIDUAL}), {MAX_RESIDUAL})"
-        cells = checkpoint(
+        cells = materialize(
             _with_factors(locate(samples, plots), equation, families)
             .groupBy(*FACTORS)
             .agg(*exprs("count(*) AS n", f"sum({residual}) AS unexplained"))
@@ -74,7 +74,7 @@ class VolumeModel:
         shrunk_mean = F.expr(f"sum(unexplained) / (sum(n) + {SHRINKAGE_TREES}) AS correction")
         corrections = []
         for factor in FACTORS:
-            learnt = checkpoint(cells.where(f"{factor} <> ''").groupBy(factor).agg(shrunk_mean))
+            learnt = materialize(cells.where(f"{factor} <> ''").groupBy(factor).agg(shrunk_mean))
             corrections.append(
                 learnt.selectExpr(f"'{factor}' AS factor", f"{factor} AS name", "correction")
             )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stemwood.models.log_volume import fit_log_equations, log_samples
 from stemwood.operators.frames import exprs, join_on, spread_groups
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, materialize
 
 # A step that changes the squared error by a smaller share than this ends the search.
 TOLERANCE = 1e-8
@@ -57,7 +57,7 @@ def fit_power_equations(
     worst_blocks = partial_fits.groupBy("taxon", "n_samples").agg(
         *exprs("max_by(coef_b, sse) AS coef_b", "max_by(coef_c, sse) AS coef_c")
     )
-    starts = checkpoint(log_fits.where(f"n_samples > {block_size}").union(worst_blocks).distinct())
+    starts = materialize(log_fits.where(f"n_samples > {block_size}").union(worst_blocks).distinct())
     return block_fits.where(f"n_samples <= {block_size}").union(_refine(samples, starts, max_steps))
 
 
@@ -159,7 +159,7 @@ def _refine(samples: DataFrame, starts: DataFrame, max_steps: int) -> DataFrame:
         )
         if trials.isEmpty():
             break
-        searches = checkpoint(
+        searches = materialize(
             searches.join(_gauss_newton(samples, trials), ["taxon", "start"], "left").selectExpr(
                 "taxon",
                 "n_samples",

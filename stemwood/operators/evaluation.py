@@ -60,6 +60,7 @@ class FormulaEvaluator:
             .limit(MAX_DIRECT_SHAPES)
             .where(f"length(shape) <= {MAX_DIRECT_SHAPE_LENGTH}")
             .where(is_computable(F.expr("replace(shape, '#', ' 1 ')")))
+            .where(standard_spelling("shape") == F.col("shape"))
         )
         return cls(tuple(row.shape for row in frequent.collect()))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.operators.frames import exprs, join_on
-from stemwood.workspace import checkpoint
+from stemwood.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     )
     while True:
-        links = checkpoint(links.hint("rebalance", "root").mapInPandas(_contract, links.schema))
+        links = materialize(links.hint("rebalance", "root").mapInPandas(_contract, links.schema))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))

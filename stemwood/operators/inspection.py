@@ -15,8 +15,9 @@ from stemwood.operators.lookups import (
     join_levels,
     join_references,
     locate_lookup_columns,
+    lookup_entries,
 )
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, materialize, run_together
 
 
 def _found(role: str) -> str:
@@ -63,16 +64,38 @@ def check_descriptions(levels: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(findings: DataFrame, outcomes: DataFrame | None) -> DataFrame:
+    statuses = " ".join(f"WHEN {fails} THEN '{status}'" for status, fails, _ in _GUARDS)
+    details = " ".join(f"WHEN {fails} THEN {detail}" for _, fails, detail in _GUARDS)
+    verdicts = findings.selectExpr(
+        "source_file",
+        f"CASE {statuses} ELSE 'ok' END AS status",
+        f"CASE {details} END AS detail",
+        "n_levels",
+    )
+    if outcomes is None:
+        return verdicts
+    return outcomes.join(verdicts, "source_file", "left").selectExpr(
+        "source_file",
+        "coalesce(status, nvl2(error, 'unreadable', 'missing_sheet')) AS status",
+        "nvl2(status, detail, coalesce(error, 'all sheets are empty')) AS detail",
+        "n_levels",
+    )
+
+
 @dataclass(frozen=True)
 class Inspection:
     """A grid with the verdict on each of its workbooks, worked out once.
 
     ``workbooks`` has one row per workbook: its ``status``, which is ``ok`` or the first guard that
-    it fails, a ``detail`` that names the offending headers or columns, and its lookup positions.
+    it fails, a ``detail`` that names the offending headers or columns, and its ``n_levels``.
+    ``levels`` and ``references`` are the lookups of all workbooks, accepted or not.
     """
 
     grid: DataFrame
     workbooks: DataFrame
+    levels: DataFrame
+    references: DataFrame
 
     @classmethod
     def of(cls, grid: DataFrame, outcomes: DataFrame | None = None) -> Self:
@@ -80,50 +103,33 @@ class Inspection:
 
         The ``outcomes`` of decoding add the files that gave no rows, as unreadable or empty.
         """
-        located = checkpoint(locate_lookup_columns(grid))
-        findings = (
-            outline_workbooks(grid)
-            .join(located, "source_file", "left")
-            .join(check_descriptions(clean_levels(grid, located)), "source_file", "left")
+
+        def read_lookups() -> tuple[DataFrame, DataFrame]:
+            located = checkpoint(locate_lookup_columns(grid))
+            return located, materialize(lookup_entries(grid, located))
+
+        (located, entries), outlines = run_together(
+            grid.sparkSession, read_lookups, lambda: checkpoint(outline_workbooks(grid))
         )
-        statuses = " ".join(f"WHEN {fails} THEN '{status}'" for status, fails, _ in _GUARDS)
-        details = " ".join(f"WHEN {fails} THEN {detail}" for _, fails, detail in _GUARDS)
-        workbooks = findings.selectExpr(
-            "source_file",
-            f"CASE {statuses} ELSE 'ok' END AS status",
-            f"CASE {details} END AS detail",
-            "n_levels",
-            *(name for name in located.columns if name.endswith("_position")),
+        levels = clean_levels(entries)
+        findings = outlines.join(located, "source_file", "left").join(
+            check_descriptions(levels), "source_file", "left"
         )
-        if outcomes is not None:
-            workbooks = outcomes.join(workbooks, "source_file", "left").selectExpr(
-                "* EXCEPT (status, detail, error)",
-                "coalesce(status, nvl2(error, 'unreadable', 'missing_sheet')) AS status",
-                "nvl2(status, detail, coalesce(error, 'all sheets are empty')) AS detail",
-            )
-        return cls(grid, checkpoint(workbooks))
-
-    def accepted(self) -> DataFrame:
-        """The workbooks that pass every guard."""
-        return self.workbooks.where("status = 'ok'")
+        workbooks = materialize(_verdicts(findings, outcomes))
+        return cls(grid, workbooks, levels, clean_references(entries))
 
     def rejected(self) -> DataFrame:
-        """The other workbooks, each with its ``status`` and ``detail``."""
+        """The workbooks that fail a guard, each with its ``status`` and ``detail``."""
         return self.workbooks.where("status <> 'ok'").select("source_file", "status", "detail")
 
-    def levels(self) -> DataFrame:
-        """The level lookups of the accepted workbooks."""
-        return clean_levels(self.grid, self.accepted())
-
-    def references(self) -> DataFrame:
-        """The citation lookups of the accepted workbooks."""
-        return clean_references(self.grid, self.accepted())
+    def only_accepted(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` whose ``source_file`` passes every guard."""
+        return join_on(df, self.rejected().select("source_file"), ["source_file"], "left_anti")
 
     def equation_rows(self) -> DataFrame:
         """The tidied equation rows of the accepted workbooks."""
-        rows = clean_equation_rows(self.grid)
-        return join_on(rows, self.rejected().select("source_file"), ["source_file"], "left_anti")
+        return self.only_accepted(clean_equation_rows(self.grid))
 
     def labelled_rows(self) -> DataFrame:
         """The `equation_rows` with both lookup labels; blank rows are still there."""
-        return join_references(join_levels(self.equation_rows(), self.levels()), self.references())
+        return join_references(join_levels(self.equation_rows(), self.levels), self.references)

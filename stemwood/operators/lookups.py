@@ -157,34 +157,41 @@ def detect_lookup_columns(grid: DataFrame) -> DataFrame:
     return grid.select("source_file").distinct().join(located, "source_file", "left")
 
 
-def _entries(grid: DataFrame, located: DataFrame, sheet: str, key: str, label: str) -> DataFrame:
-    """The ``key`` and ``label`` cells of a lookup sheet's data rows, given their positions."""
-    rows = grid.where(f"sheet = '{sheet}' AND row_idx > {HEADER_ROWS[sheet]}")
-    positions = where_present(located, key, label).select("source_file", key, label)
-    return join_on(rows, positions, ["source_file"]).selectExpr(
-        *SHEET_ROW, f"get(cells, {key} - 1) AS key", f"get(cells, {label} - 1) AS label"
+def lookup_entries(grid: DataFrame, located: DataFrame | None = None) -> DataFrame:
+    """The tidied ``key`` and ``label`` in the data rows of each lookup sheet that has both.
+
+    Pass the result of `locate_lookup_columns` if it is already at hand.
+    """
+    located = locate_lookup_columns(grid) if located is None else located
+    layouts = f"""stack(2,
+        '{LEVELS_SHEET}', {HEADER_ROWS[LEVELS_SHEET]}, level_position, description_position,
+        '{REFERENCES_SHEET}', {HEADER_ROWS[REFERENCES_SHEET]}, source_position, reference_position
+    ) AS (sheet, header_row, key_at, label_at)"""
+    rows = join_on(
+        grid.where(f"sheet IN {tuple(HEADER_ROWS)}"),
+        where_present(located.selectExpr("source_file", layouts), "key_at", "label_at"),
+        ["source_file", "sheet"],
+        condition="row_idx > header_row",
     )
+    cells = {name: tidy_cell(F.expr(f"get(cells, {name}_at - 1)")) for name in ("key", "label")}
+    return with_costly_columns(rows, cells).select(*SHEET_ROW, "sheet", *cells)
 
 
-def clean_levels(grid: DataFrame, located: DataFrame | None = None) -> DataFrame:
-    """Each workbook's assignment levels and descriptions. Footers go; repeated levels stay."""
-    located = locate_lookup_columns(grid) if located is None else located
-    entries = _entries(grid, located, LEVELS_SHEET, "level_position", "description_position")
-    cleaned = {
-        "nivel_asignacion": lenient_cast("key", "int"),
-        "nivel_asignacion_desc": tidy_cell("label"),
-    }
-    levels = with_costly_columns(entries, cleaned).drop("key", "label")
-    return where_present(levels, "nivel_asignacion")
+def clean_levels(entries: DataFrame) -> DataFrame:
+    """The assignment levels among the `lookup_entries`. Footers go; repeated levels stay."""
+    levels = with_costly_columns(
+        entries.where(f"sheet = '{LEVELS_SHEET}'"), {"level": lenient_cast("key", "int")}
+    )
+    return levels.where("level IS NOT NULL").selectExpr(
+        *SHEET_ROW, "level AS nivel_asignacion", "label AS nivel_asignacion_desc"
+    )
 
 
-def clean_references(grid: DataFrame, located: DataFrame | None = None) -> DataFrame:
-    """Each workbook's source keys and citations. Blank keys go; repeated keys stay."""
-    located = locate_lookup_columns(grid) if located is None else located
-    entries = _entries(grid, located, REFERENCES_SHEET, "source_position", "reference_position")
-    cleaned = {"fuente_clave": tidy_cell("key"), "fuente_referencia": tidy_cell("label")}
-    references = with_costly_columns(entries, cleaned).drop("key", "label")
-    return where_present(references, "fuente_clave")
+def clean_references(entries: DataFrame) -> DataFrame:
+    """The citations among the `lookup_entries`. Blank keys go; repeated keys stay."""
+    return entries.where(f"sheet = '{REFERENCES_SHEET}' AND key IS NOT NULL").selectExpr(
+        *SHEET_ROW, "key AS fuente_clave", "label AS fuente_referencia"
+    )
 
 
 def join_levels(df: DataFrame, levels: DataFrame) -> DataFrame:

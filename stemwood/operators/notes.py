@@ -8,7 +8,7 @@ from stemwood.functions.formula_text import any_of, normalize_documented_aliases
 from stemwood.functions.text import squish
 from stemwood.operators.cleaning import clean_equation_rows
 from stemwood.operators.frames import exprs, join_on, with_costly_columns
-from stemwood.operators.lookups import clean_references
+from stemwood.operators.lookups import clean_references, lookup_entries
 from stemwood.schemas import CATALOG_TAXON, NOTES_SHEET, SHEET_ROW
 
 # Word stems with which a note speaks against or for an equation; the first that occurs decides.
@@ -99,7 +99,7 @@ def equations_in_notes(grid: DataFrame) -> DataFrame:
         "coalesce(fuente_clave, assigned_source) AS fuente_clave",
     )
     citations = (
-        clean_references(grid)
+        clean_references(lookup_entries(grid))
         .groupBy("source_file", "fuente_clave")
         .agg(F.expr("min(fuente_referencia) AS fuente_referencia"))
     )

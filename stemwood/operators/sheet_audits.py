@@ -10,15 +10,16 @@ from stemwood.operators.cleaning import (
     attach_ranges,
     clean_equation_rows,
     equation_cells,
+    project_equations,
     squish_strings,
 )
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.inspection import Inspection
 from stemwood.operators.keys import foreign_key_violations, primary_key_violations
-from stemwood.operators.lookups import clean_levels, clean_references, locate_lookup_columns
+from stemwood.operators.lookups import clean_levels, clean_references, lookup_entries
 from stemwood.operators.ordering import OrderedGroups
 from stemwood.schemas import PLACE_AND_TAXON, SHEET_COLUMNS, SHEET_ROW
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, materialize
 
 _LOOKUP_KEY = ["source_file", "lookup", "key_value"]
 
@@ -41,8 +42,8 @@ def _used_keys(equation_rows: DataFrame) -> DataFrame:
 
 def repeated_lookup_keys(grid: DataFrame) -> DataFrame:
     """Keys listed more than once in a lookup sheet, and how many equation rows they multiply."""
-    located = checkpoint(locate_lookup_columns(grid))
-    listed = _listed_keys(clean_levels(grid, located), clean_references(grid, located))
+    entries = checkpoint(lookup_entries(grid))
+    listed = _listed_keys(clean_levels(entries), clean_references(entries))
     repeated = primary_key_violations(
         listed, _LOOKUP_KEY, F.expr("count(DISTINCT struct(label)) AS n_labels")
     )
@@ -57,7 +58,7 @@ def unlisted_lookup_keys(grid: DataFrame) -> DataFrame:
     inspection = Inspection.of(grid)
     return foreign_key_violations(
         _used_keys(inspection.equation_rows()),
-        _listed_keys(inspection.levels(), inspection.references()),
+        _listed_keys(inspection.levels, inspection.references),
         _LOOKUP_KEY,
         F.expr("min(row_idx) AS first_row_idx"),
     )
@@ -92,9 +93,9 @@ def edition_differences(grid: DataFrame) -> DataFrame:
     The files of one folder are editions, in the order of their names. A row counts once toward the
     comparison with the edition before it and once toward that with the edition after it.
     """
-    editions = Inspection.of(grid).accepted().select("source_file")
+    editions = Inspection.of(grid).workbooks.where("status = 'ok'").select("source_file")
     in_folders = editions.withColumn("folder", folder_of("source_file"))
-    comparisons = (
+    comparisons = materialize(
         OrderedGroups.of(in_folders, ["folder"], ["source_file"])
         .running(before={"previous_file": ("max", "source_file")})
         .rows.where("previous_file IS NOT NULL")
@@ -105,13 +106,14 @@ def edition_differences(grid: DataFrame) -> DataFrame:
         )
     )
     group = ["later_file", "previous_file", *PLACE_AND_TAXON]
+    rows = project_equations(join_on(equation_cells(grid), comparisons, ["source_file"]))
+    counted = f"FILTER (WHERE NOT {IS_BLANK_ROW})"
     return (
-        join_on(clean_equation_rows(grid), comparisons, ["source_file"])
-        .groupBy("later_file", "previous_file", *SHEET_COLUMNS)
+        rows.groupBy("later_file", "previous_file", *SHEET_COLUMNS)
         .agg(
             *exprs(
-                f"count_if(NOT is_later AND NOT {IS_BLANK_ROW}) AS n_before",
-                f"count_if(is_later AND NOT {IS_BLANK_ROW}) AS n_after",
+                f"count_if(NOT is_later) {counted} AS n_before",
+                f"count_if(is_later) {counted} AS n_after",
             )
         )
         .groupBy(*group)

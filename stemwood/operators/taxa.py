@@ -7,7 +7,7 @@ from stemwood.functions.text import fold_name
 from stemwood.operators.frames import join_on
 from stemwood.operators.measurements import measurements_per_taxon
 from stemwood.schemas import CATALOG_TAXON
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, materialize
 
 
 def written_names(measurements: DataFrame, applications: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def resolve_synonyms(taxon_names: DataFrame) -> DataFrame:
     was_open, still_open = None, chains.where("ending IS NULL").count()
     while still_open not in (0, was_open):
         onward = chains.selectExpr("struct(reached, n_steps, ending) AS onward", "taxon AS reached")
-        chains = checkpoint(
+        chains = materialize(
             join_on(chains, onward, ["reached"], "left").selectExpr(
                 "taxon",
                 "coalesce(onward.reached, reached) AS reached",

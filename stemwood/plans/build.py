@@ -4,8 +4,9 @@ All checks run before the old catalog is replaced. Their findings lie in the cat
 folder: ``file_checks`` per file, ``quarantine`` with what was not loaded, and ``key_violations``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,24 @@ def reports_folder(catalog: Catalog) -> str:
     return f"{catalog.location}/reports"
 
 
-def write_staging_reports(staged: StagedFiles, output_dir: str) -> None:
-    """Store the verdict on each staged file, and the headers and records that cannot be loaded."""
-    run_together(
-        staged.lines.sparkSession,
-        lambda: write_output(staged.checks(), output_dir, "file_checks"),
-        lambda: write_output(staged.quarantine(), output_dir, "quarantine"),
-    )
+def _load_and_report(
+    staged: StagedFiles, store: Callable[[DataFrame], DataFrame], reports_dir: str
+) -> DataFrame:
+    """Cut the files apart once, for storing their records and for both reports."""
+    with cached(staged.lines):
+        stored, *_ = run_together(
+            staged.lines.sparkSession,
+            lambda: store(staged.records()),
+            lambda: write_output(staged.checks(), reports_dir, "file_checks"),
+            lambda: write_output(staged.quarantine(), reports_dir, "quarantine"),
+        )
+    return stored
+
+
+def load_records(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
+    """Store and return the typed ``records`` of staged files, with both reports on the files."""
+    store = partial(write_output, output_dir=output_dir, name="records")
+    return _load_and_report(StagedFiles.of(spark, source), store, output_dir)
 
 
 def catalog_tables(applications: DataFrame) -> dict[str, DataFrame]:
@@ -99,13 +111,8 @@ def build_catalog(
     Ids follow file names and record numbers. For a table, ``csv_path`` says where it lies.
     """
     catalog = Catalog(spark, location)
-    staged = StagedFiles.of(spark, source)
-    with cached(staged.lines):
-        applications, _ = run_together(
-            spark,
-            lambda: assign_ids(staged.records(), CSV_RECORD),
-            lambda: write_staging_reports(staged, reports_folder(catalog)),
-        )
+    number = partial(assign_ids, order_by=CSV_RECORD)
+    applications = _load_and_report(StagedFiles.of(spark, source), number, reports_folder(catalog))
     origin = source if isinstance(source, str) else csv_path
     publish_catalog(applications, catalog, origin, built_at, allow_empty)
     return catalog

@@ -3,7 +3,7 @@
 An output folder gets these parts, each in place of the last run's:
 
 * ``clean_csv``: the clean table as CSV, ready for `stemwood.plans.build`;
-* ``clean_rows``: the same rows as Parquet, with the file and sheet row that each came from;
+* ``all_rows``: those rows and the dropped blank ones as Parquet, each with its file and sheet row;
 * ``run_log``: one row per workbook with its outcome, the reason for a rejection, and its counts;
 * ``run_log.txt``: the totals of that log, for people.
 
@@ -11,7 +11,7 @@ A bad workbook never stops the others, and missing labels are counted but never
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -72,9 +72,7 @@ class IngestResult(NamedTuple):
 
 def clean_table(labelled: DataFrame, options: IngestOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Finish labelled equation rows: drop the blank ones, normalize formulas and parse ranges."""
-    aliases = DOCUMENTED_ALIASES if options.documented_aliases else DEFAULT_ALIASES
-    rows = complete_equations(drop_blank_rows(labelled), options.response, aliases)
-    return rows.select(*SHEET_ROW, *CLEAN_COLUMNS)
+    return _completed(drop_blank_rows(labelled), options)
 
 
 def ingest(grid: DataFrame, options: IngestOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -106,6 +104,26 @@ def report_workbooks(spark: SparkSession, source: DataFrame | str, output_dir: s
         return _write_run_log(_run_log(inspection, inspection.labelled_rows()), output_dir)
 
 
+def scan(
+    spark: SparkSession,
+    source: DataFrame | str,
+    output_dir: str,
+    sheets: Collection[str] | None = None,
+) -> DataFrame:
+    """Store and return the grid of all or some sheets, and report the ``unreadable`` files."""
+    files = workbook_files(spark, source)
+    decoded = write_output(decode_workbooks(files, sheets), output_dir, "decoded")
+    write_output(outcomes_of(decoded).where("error IS NOT NULL"), output_dir, "unreadable")
+    return grid_of(decoded)
+
+
+def validate(grid: DataFrame, output_dir: str) -> DataFrame:
+    """Return each workbook's ``status``, and report what is wrong with the ``rejected`` ones."""
+    inspection = Inspection.of(grid)
+    write_output(inspection.rejected(), output_dir, "rejected")
+    return inspection.workbooks.select("source_file", "status")
+
+
 @contextmanager
 def inspected(files: DataFrame) -> Iterator[Inspection]:
     """Decode and inspect workbook files, keeping their sheets cached for the work that follows."""
@@ -113,21 +131,25 @@ def inspected(files: DataFrame) -> Iterator[Inspection]:
         yield Inspection.of(grid_of(decoded), outcomes_of(decoded))
 
 
-def _write_outputs(inspection: Inspection, output_dir: str, options: IngestOptions) -> IngestResult:
-    def write_rows() -> DataFrame:
-        rows = write_output(clean_table(labelled, options), output_dir, "clean_rows")
-        write_clean_csv(rows.select(*options.csv_columns), f"{output_dir}/{CLEAN_CSV}", "overwrite")
-        return rows
+def _completed(labelled: DataFrame, options: IngestOptions) -> DataFrame:
+    aliases = DOCUMENTED_ALIASES if options.documented_aliases else DEFAULT_ALIASES
+    rows = complete_equations(labelled, options.response, aliases)
+    return rows.select(*SHEET_ROW, *CLEAN_COLUMNS)
 
-    def write_log() -> DataFrame:
-        return _write_run_log(_run_log(inspection, labelled), output_dir)
 
-    with cached(inspection.labelled_rows()) as labelled:
-        return IngestResult(*run_together(labelled.sparkSession, write_rows, write_log))
+def _write_outputs(inspection: Inspection, output_dir: str, options: IngestOptions) -> IngestResult:
+    stored = write_output(_completed(inspection.labelled_rows(), options), output_dir, "all_rows")
+    rows, csv_path = drop_blank_rows(stored), f"{output_dir}/{CLEAN_CSV}"
+    _, run_log = run_together(
+        stored.sparkSession,
+        lambda: write_clean_csv(rows.select(*options.csv_columns), csv_path, "overwrite"),
+        lambda: _write_run_log(_run_log(inspection, stored), output_dir),
+    )
+    return IngestResult(rows, run_log)
 
 
 def _run_log(inspection: Inspection, labelled: DataFrame) -> DataFrame:
-    references = inspection.references().groupBy("source_file").agg(F.expr("count(*) n_references"))
+    references = inspection.references.groupBy("source_file").agg(F.expr("count(*) n_references"))
     counts = (f"IF(status = 'ok', coalesce({count}, 0), NULL) AS {count}" for count in LOG_COUNTS)
     return (
         inspection.workbooks.join(references, "source_file", "left")

@@ -4,13 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.operators import catalog_audits, changes, ranges
+from stemwood.operators import catalog_audits, ranges
 from stemwood.operators.frames import union_all
-from stemwood.plans import export, layout
+from stemwood.plans import curation, export, layout
 from stemwood.plans.merge import merge_changes
-from stemwood.queries.inputs import applications, published_copy
-from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, BOUNDS, CURATED_COLUMNS
-from stemwood.sources.formats import write_output
+from stemwood.queries.inputs import applications, published_copy, spread_applications
+from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, CURATED_COLUMNS
 from stemwood.sources.tables import load_table
 from stemwood.workspace import fresh_folder, run_together
 
@@ -24,26 +23,26 @@ def merge_equation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each catalog row with the period in which it held, as a stored table."""
-    history = changes.equation_history(
-        applications(spark, data_dir, spread=False), load_table(spark, data_dir, "equation_changes")
-    )
-    return write_output(history.drop(*BOUNDS), fresh_folder(spark, "history"), "equation_history")
+    catalog = applications(spark, data_dir)
+    changes = load_table(spark, data_dir, "equation_changes")
+    return curation.record_history(catalog, changes, fresh_folder(spark, "history"))
 
 
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as read back from portable CSV, with the NumPy formula added."""
-    return export.export_catalog_csv(applications(spark, data_dir), fresh_folder(spark, "export"))
+    catalog = spread_applications(spark, data_dir)
+    return export.export_catalog_csv(catalog, fresh_folder(spark, "export"))
 
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, files and bytes of the catalog as CSV, Snappy Parquet and ZSTD Parquet."""
-    catalog = applications(spark, data_dir, spread=False)
+    catalog = applications(spark, data_dir)
     return export.compare_formats(catalog, fresh_folder(spark, "formats"))
 
 
 def cluster_catalog_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent taxon, place, source and level, each looked up in a copy sorted for it."""
-    catalog = applications(spark, data_dir, spread=False)
+    catalog = applications(spark, data_dir)
     copies, *values = run_together(
         spark,
         partial(layout.cluster_for_lookups, catalog, fresh_folder(spark, "lookups")),
@@ -59,43 +58,40 @@ def cluster_catalog_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def deduplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving id of each catalog row; writes the catalog without its copies."""
-    catalog = applications(spark, data_dir, spread=False)
-    folder = fresh_folder(spark, "deduplicated")
-    survivors = write_output(catalog_audits.find_copies(catalog), folder, "kept_ids")
-    write_output(catalog_audits.drop_copies(catalog, survivors), folder, "equation_application")
-    return survivors
+    catalog = applications(spark, data_dir)
+    return curation.deduplicate(catalog, fresh_folder(spark, "deduplicated"))
 
 
 def equation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equation keys that stand for more than one formula, and the prevailing formula of each."""
-    return catalog_audits.equation_key_conflicts(applications(spark, data_dir, spread=False))
+    return catalog_audits.equation_key_conflicts(applications(spark, data_dir))
 
 
 def equation_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of equation keys that are linked by shared formulas."""
-    return catalog_audits.equation_families(applications(spark, data_dir, spread=False))
+    return catalog_audits.equation_families(applications(spark, data_dir))
 
 
 def range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different formulas that claim the same diameters for one taxon in one place."""
-    return ranges.range_overlaps(applications(spark, data_dir, spread=False))
+    return ranges.range_overlaps(applications(spark, data_dir))
 
 
 def diameter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covered stretches of diameters of each taxon and place, and the gaps between them."""
-    return ranges.diameter_coverage(applications(spark, data_dir))
+    return ranges.diameter_coverage(spread_applications(spark, data_dir))
 
 
 def catalog_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many taxa, formulas and sources there are per place, unit and state, and overall."""
-    return catalog_audits.catalog_coverage(applications(spark, data_dir))
+    return catalog_audits.catalog_coverage(spread_applications(spark, data_dir))
 
 
 def source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog rests on each source, and which keys cite the same publication."""
-    return catalog_audits.source_usage(applications(spark, data_dir, spread=False))
+    return catalog_audits.source_usage(applications(spark, data_dir))
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and variety of every catalog column."""
-    return catalog_audits.profile_table(applications(spark, data_dir, spread=False))
+    return catalog_audits.profile_table(applications(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stemwood.operators import cleaning, dimensions, keys, ordering, volumes
 from stemwood.operators.measurements import locate
 from stemwood.plans import build, layout
-from stemwood.queries.inputs import applications, staged_files
+from stemwood.queries.inputs import applications, spread_applications, staged_files
 from stemwood.schemas import (
     APPLICATION_ID,
     CLEAN_COLUMNS,
@@ -78,19 +78,19 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels and descriptions of the catalog in use, in ascending order."""
-    rows = applications(spark, data_dir, spread=False)
+    rows = applications(spark, data_dir)
     return dimensions.sort_levels(dimensions.level_dimension(rows))
 
 
 def sort_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source keys and citations of the catalog in use, in ascending order."""
-    rows = applications(spark, data_dir, spread=False)
+    rows = applications(spark, data_dir)
     return dimensions.sort_sources(dimensions.source_dimension(rows))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where place, taxon and equation key fail to identify one row of the catalog in use."""
-    rows = applications(spark, data_dir, spread=False)
+    rows = applications(spark, data_dir)
     return keys.primary_key_violations(rows, [*PLACE_AND_TAXON, "clave_ecuacion"])
 
 
@@ -105,7 +105,7 @@ def build_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of four newly created tables once the catalog in use is loaded into them."""
     created = catalog.create_catalog(spark, fresh_folder(spark, "catalog"))
-    tables = build.catalog_tables(applications(spark, data_dir, spread=False))
+    tables = build.catalog_tables(applications(spark, data_dir))
     created.publish(tables, table_path(data_dir, FACT_TABLE))
     return keys.table_counts({name: created.table(name) for name in catalog.TABLE_COLUMNS})
 
@@ -113,14 +113,14 @@ def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the catalog in use is audited and published."""
     published = catalog.Catalog(spark, fresh_folder(spark, "catalog"))
-    rows = applications(spark, data_dir, spread=False)
+    rows = applications(spark, data_dir)
     build.publish_catalog(rows, published, table_path(data_dir, FACT_TABLE), allow_empty=True)
     return published.table(FACT_TABLE)
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog in use as stored in the order of its places."""
-    rows = applications(spark, data_dir, spread=False)
+    rows = applications(spark, data_dir)
     return layout.cluster_table(rows, PLACE, fresh_folder(spark, "by-place"))
 
 
@@ -128,5 +128,5 @@ def evaluate_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each felled tree's true volume beside that of every equation of its place and taxon."""
     felled_trees = load_table(spark, data_dir, "felled_trees")
     trees = locate(felled_trees, load_table(spark, data_dir, "plots"))
-    pairs = volumes.evaluate_equations(trees, applications(spark, data_dir), on=volumes.SITE)
+    pairs = volumes.evaluate_equations(trees, spread_applications(spark, data_dir), on=volumes.SITE)
     return pairs.select("sample_id", APPLICATION_ID, "status", "volume_m3", "measured_volume_m3")

@@ -5,54 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from stemwood.models.curve_clusters import cluster_curves
 from stemwood.operators import curves, formulas
 from stemwood.operators.formula_repair import propose_repairs
-from stemwood.queries.inputs import applications
+from stemwood.queries.inputs import applications, spread_applications
 from stemwood.sources.tables import load_table
 
 
 def check_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored formulas can be computed safely, and which predictors they need."""
-    return formulas.check_formulas(applications(spark, data_dir))
+    return formulas.check_formulas(spread_applications(spark, data_dir))
 
 
 def formula_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each computable formula split into its model shape and its coefficients."""
-    return formulas.formula_shapes(applications(spark, data_dir))
+    return formulas.formula_shapes(spread_applications(spark, data_dir))
 
 
 def power_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formulas of the power and the logarithmic form as coefficients of a * diam^b * alt^c."""
-    return formulas.power_model_coefficients(applications(spark, data_dir))
+    return formulas.power_model_coefficients(spread_applications(spark, data_dir))
 
 
 def unknown_formula_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variable and call names that formulas use but the catalog does not know."""
-    return formulas.unknown_formula_names(applications(spark, data_dir, spread=False))
+    return formulas.unknown_formula_names(applications(spark, data_dir))
 
 
 def formula_range_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each equation gives plausible volumes at the corners of its own ranges."""
-    return formulas.formula_range_sanity(applications(spark, data_dir))
+    return formulas.formula_range_sanity(spread_applications(spark, data_dir))
 
 
 def volume_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diameter-by-height volume table of every formula, within its applicability ranges."""
-    return formulas.volume_lookup_tables(applications(spark, data_dir))
+    return formulas.volume_lookup_tables(spread_applications(spark, data_dir))
 
 
 def equivalent_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of differently written formulas that give the same volumes."""
-    return curves.equivalent_formulas(applications(spark, data_dir, spread=False))
+    return curves.equivalent_formulas(applications(spark, data_dir))
 
 
 def cluster_equation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of formulas with similar volume curves, and how typical each formula is."""
-    return cluster_curves(applications(spark, data_dir, spread=False))
+    return cluster_curves(applications(spark, data_dir))
 
 
 def repair_unsupported_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computable rewrites of mistyped formulas, tested on felled trees, for curators to approve."""
     return propose_repairs(
-        applications(spark, data_dir),
+        spread_applications(spark, data_dir),
         load_table(spark, data_dir, "felled_trees"),
         load_table(spark, data_dir, "plots"),
     )

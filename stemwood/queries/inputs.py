@@ -19,20 +19,30 @@ def sheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "sheet_rows", spread=True)
 
 
-def staged_files(spark: SparkSession, data_dir: str) -> StagedFiles:
+def staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that wait to be loaded."""
-    return StagedFiles.from_table(load_table(spark, data_dir, "staging_files", spread=True))
+    return load_table(spark, data_dir, "staging_files", spread=True)
+
+
+def staged_files(spark: SparkSession, data_dir: str) -> StagedFiles:
+    """Those files, cut into records."""
+    return StagedFiles.from_table(staging_table(spark, data_dir))
+
+
+def applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog in use."""
+    return load_table(spark, data_dir, "equation_application")
 
 
-def applications(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The catalog in use. Work that does not analyse its formulas gains nothing from ``spread``."""
-    return load_table(spark, data_dir, "equation_application", spread)
+def spread_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog in use, on all cores however small it is: for work on each row's formula."""
+    return load_table(spark, data_dir, "equation_application", spread=True)
 
 
 def published_copy(spark: SparkSession, data_dir: str) -> Catalog:
     """The catalog in use, published to a new folder so that a job can change it."""
     catalog = Catalog(spark, fresh_folder(spark, "catalog"))
-    tables = catalog_tables(applications(spark, data_dir, spread=False))
+    tables = catalog_tables(applications(spark, data_dir))
     catalog.publish(tables, table_path(data_dir, "equation_application"))
     return catalog
 
@@ -44,4 +54,4 @@ def field_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The measurements, the plots and the catalog: what it takes to compute volumes."""
-    return *field_data(spark, data_dir), applications(spark, data_dir, spread=False)
+    return *field_data(spark, data_dir), applications(spark, data_dir)

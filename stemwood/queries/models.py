@@ -2,31 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.models import log_volume, power_volume
-from stemwood.models.general_volume import VolumeModel, prediction_errors
+from stemwood.models import log_volume
 from stemwood.models.heights import impute_heights
-from stemwood.operators.measurements import usable_samples
-from stemwood.sources.formats import write_output
+from stemwood.plans import fitting
 from stemwood.sources.tables import load_table
 from stemwood.workspace import fresh_folder
 
-# Every fifth felled tree tests the general model; all others train it.
-_IS_HELD_OUT = "sample_id % 5 = 0"
-
 
 def fit_log_volume_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored logarithmic volume equation, with its ranges, for each well-sampled taxon."""
-    fits = log_volume.fit_log_equations(load_table(spark, data_dir, "felled_trees"))
-    return write_output(fits, fresh_folder(spark, "fits"), "log_equations")
+    felled_trees = load_table(spark, data_dir, "felled_trees")
+    return fitting.store_log_equations(felled_trees, fresh_folder(spark, "fits"))
 
 
 def fit_power_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power equation per taxon, fitted on the volume scale; reports unconverged fits."""
-    folder = fresh_folder(spark, "fits")
-    fits = power_volume.fit_power_equations(load_table(spark, data_dir, "felled_trees"))
-    stored = write_output(fits, folder, "power_equations")
-    write_output(stored.where("NOT converged"), folder, "not_converged")
-    return stored.drop("converged")
+    felled_trees, folder = load_table(spark, data_dir, "felled_trees"), fresh_folder(spark, "fits")
+    return fitting.store_power_equations(felled_trees, folder).drop("converged")
 
 
 def compare_model_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +33,7 @@ def impute_missing_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_volume_any_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of one model for all taxa; stores the model and its error."""
-    folder = fresh_folder(spark, "volume-model")
-    samples = usable_samples(load_table(spark, data_dir, "felled_trees"))
-    plots, taxon_names = (load_table(spark, data_dir, name) for name in ("plots", "taxon_names"))
-    model = VolumeModel.fit(samples.where(f"NOT {_IS_HELD_OUT}"), plots, taxon_names).save(folder)
-    scored = write_output(model.predict(samples.where(_IS_HELD_OUT), plots), folder, "held_out")
-    write_output(prediction_errors(scored), folder, "held_out_errors")
-    return scored.select("sample_id", "measured_volume_m3", "predicted_volume_m3")
+    names = ("felled_trees", "plots", "taxon_names")
+    tables = (load_table(spark, data_dir, name) for name in names)
+    held_out = fitting.train_volume_model(*tables, fresh_folder(spark, "fits"))
+    return held_out.select("sample_id", "measured_volume_m3", "predicted_volume_m3")

@@ -7,6 +7,7 @@ from stemwood.operators.frames import union_all
 from stemwood.operators.inspection import Inspection
 from stemwood.plans.ingest import ingest as clean_table_of
 from stemwood.queries.inputs import sheet_grid
+from stemwood.queries.workbooks import clean_levels, clean_references
 from stemwood.schemas import BOUNDS, LEVEL_COLUMNS, SHEET_ROW, SOURCE_COLUMNS
 
 
@@ -41,7 +42,7 @@ def pick_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook describes any of its levels in words."""
-    return inspection.check_descriptions(lookups.clean_levels(sheet_grid(spark, data_dir)))
+    return inspection.check_descriptions(clean_levels(spark, data_dir))
 
 
 def map_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +84,14 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level of each equation row with its description, in valid and invalid workbooks."""
-    levels = lookups.clean_levels(sheet_grid(spark, data_dir))
+    levels = clean_levels(spark, data_dir)
     labelled = lookups.join_levels(project_equations(spark, data_dir), levels)
     return labelled.select(*SHEET_ROW, *LEVEL_COLUMNS)
 
 
 def join_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source key of each equation row with its citation, in valid and invalid workbooks."""
-    references = lookups.clean_references(sheet_grid(spark, data_dir))
+    references = clean_references(spark, data_dir)
     labelled = lookups.join_references(project_equations(spark, data_dir), references)
     return labelled.select(*SHEET_ROW, *SOURCE_COLUMNS)
 
@@ -106,8 +107,8 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = Inspection.of(sheet_grid(spark, data_dir))
     return keys.table_counts(
         {
-            "levels": valid.levels(),
-            "references": valid.references(),
+            "levels": valid.only_accepted(valid.levels),
+            "references": valid.only_accepted(valid.references),
             "equation_rows": valid.equation_rows(),
         }
     )

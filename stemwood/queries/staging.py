@@ -7,12 +7,11 @@ from stemwood.operators.frames import union_all
 from stemwood.operators.keys import table_counts
 from stemwood.operators.ordering import assign_ids
 from stemwood.plans import build, export
-from stemwood.queries.inputs import published_copy, staged_files
+from stemwood.queries.inputs import published_copy, staged_files, staging_table
 from stemwood.schemas import FACT_TABLE, LEVEL_COLUMNS, META_TABLE, SOURCE_COLUMNS
 from stemwood.sources.catalog import TABLE_COLUMNS, Catalog
-from stemwood.sources.formats import write_output
-from stemwood.sources.tables import load_table, table_path
-from stemwood.workspace import cached, fresh_folder, run_together
+from stemwood.sources.tables import table_path
+from stemwood.workspace import fresh_folder
 
 
 def check_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +21,7 @@ def check_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the staged files; reports rejected files and quarantines bad records."""
-    staged, folder = staged_files(spark, data_dir), fresh_folder(spark, "staging")
-    with cached(staged.lines):
-        records, _ = run_together(
-            spark,
-            lambda: write_output(staged.records(), folder, "records"),
-            lambda: build.write_staging_reports(staged, folder),
-        )
-    return records
+    return build.load_records(spark, staging_table(spark, data_dir), fresh_folder(spark, "staging"))
 
 
 def level_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +42,7 @@ def dimension_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, location: str) -> Catalog:
-    files = load_table(spark, data_dir, "staging_files", spread=True)
+    files = staging_table(spark, data_dir)
     csv_path = table_path(data_dir, "staging_files")
     return build.build_catalog(spark, files, location, csv_path, allow_empty=True)
 

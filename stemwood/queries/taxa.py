@@ -11,7 +11,7 @@ from stemwood.sources.tables import load_table
 def match_taxon_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed name within two edits of each name that crews and curators typed."""
     measurements = load_table(spark, data_dir, "tree_measurements")
-    names = taxa.written_names(measurements, applications(spark, data_dir, spread=False))
+    names = taxa.written_names(measurements, applications(spark, data_dir))
     matches = taxa.match_spellings(names, load_table(spark, data_dir, "taxon_names"))
     return matches.select("written_name", "listed_name", "distance", "n_measurements")
 

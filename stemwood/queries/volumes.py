@@ -6,7 +6,7 @@ from stemwood.operators import as_of, fallback, volume_audits
 from stemwood.operators.measurements import located_trees
 from stemwood.operators.volumes import Equations
 from stemwood.plans.inventory import quarantine_measurements, recover_volumes
-from stemwood.queries.inputs import applications, field_data, forest
+from stemwood.queries.inputs import field_data, forest, spread_applications
 from stemwood.schemas import APPLICATION_ID
 from stemwood.sources.tables import load_table
 from stemwood.workspace import fresh_folder
@@ -22,7 +22,7 @@ def validate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_tree_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured tree's volume by every equation that is assigned to its taxon and place."""
     trees = located_trees(*field_data(spark, data_dir))
-    pairs = Equations.of(applications(spark, data_dir)).evaluate(trees)
+    pairs = Equations.of(spread_applications(spark, data_dir)).evaluate(trees)
     return pairs.select("measurement_id", APPLICATION_ID, "status", "volume_m3", "in_range")
 
 
@@ -75,5 +75,5 @@ def equation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_audits.equation_accuracy(
         load_table(spark, data_dir, "felled_trees"),
         load_table(spark, data_dir, "plots"),
-        applications(spark, data_dir),
+        spread_applications(spark, data_dir),
     )

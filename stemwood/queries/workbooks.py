@@ -6,22 +6,16 @@ from pyspark.sql import functions as F
 from stemwood.functions import formula_text
 from stemwood.functions.text import is_blank
 from stemwood.operators import cleaning, headers, lookups, notes, sheet_audits
-from stemwood.operators.inspection import Inspection
 from stemwood.plans import ingest
 from stemwood.plans.workflow import run_workflow
 from stemwood.queries.inputs import sheet_grid, workbook_table
 from stemwood.schemas import BOUNDS, FACT_TABLE, SHEET_ROW
-from stemwood.sources.formats import write_output
-from stemwood.sources.workbooks import decode_workbooks, grid_of, outcomes_of
 from stemwood.workspace import fresh_folder
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet of every spreadsheet file as rows of text cells; reports unreadable files."""
-    folder = fresh_folder(spark, "scan")
-    decoded = write_output(decode_workbooks(workbook_table(spark, data_dir)), folder, "decoded")
-    write_output(outcomes_of(decoded).where("error IS NOT NULL"), folder, "unreadable")
-    return grid_of(decoded)
+    return ingest.scan(spark, workbook_table(spark, data_dir), fresh_folder(spark, "scan"))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +43,7 @@ def workbooks_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first layout guard that each workbook fails; reports the offending headers."""
-    inspection = Inspection.of(sheet_grid(spark, data_dir))
-    write_output(inspection.rejected(), fresh_folder(spark, "validation"), "rejected")
-    return inspection.workbooks.select("source_file", "status")
+    return ingest.validate(sheet_grid(spark, data_dir), fresh_folder(spark, "validation"))
 
 
 def reconstruct_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +63,12 @@ def detect_lookup_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's assignment levels with their descriptions."""
-    return lookups.clean_levels(sheet_grid(spark, data_dir))
+    return lookups.clean_levels(lookups.lookup_entries(sheet_grid(spark, data_dir)))
 
 
 def clean_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's source keys with their citations."""
-    return lookups.clean_references(sheet_grid(spark, data_dir))
+    return lookups.clean_references(lookups.lookup_entries(sheet_grid(spark, data_dir)))
 
 
 def clean_equation_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ class WorkbookStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with inspected(batch) as inspection:
-            newer = checkpoint(self._newer_editions(batch, inspection.accepted()))
+            newer = checkpoint(self._newer_editions(inspection.only_accepted(batch)))
             labelled = join_on(inspection.labelled_rows(), newer, ["source_file"], "left_semi")
             rows = clean_table(labelled, self.options)
             in_folders = rows.withColumn("folder", folder_of("source_file"))
@@ -48,13 +48,10 @@ class WorkbookStream(StreamJob):
         # Last, so that a batch that is replayed before this point finds the same newer editions.
         self.editions.upsert(newer, batch_id)
 
-    def _newer_editions(self, files: DataFrame, accepted: DataFrame) -> DataFrame:
+    def _newer_editions(self, valid_files: DataFrame) -> DataFrame:
         edition = "struct(modified_at, source_file)"
-        arrived = (
-            files.join(accepted, "source_file", "left_semi")
-            .groupBy(folder_of("source_file").alias("folder"))
-            .agg(F.expr(f"max({edition}) AS arrived"))
-        )
+        folders = valid_files.groupBy(folder_of("source_file").alias("folder"))
+        arrived = folders.agg(F.expr(f"max({edition}) AS arrived"))
         stored = self.editions.read().selectExpr("folder", f"{edition} AS stored")
         return (
             arrived.join(stored, "folder", "left")

@@ -42,6 +42,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, so that Spark knows its true size.
+
+    A checkpoint keeps the plan's estimate, which for a join is the product of both sides. That
+    makes a small result look too large to broadcast, and in a loop it grows without bound.
+    """
+    path = fresh_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while several actions read it."""

@@ -186,7 +186,7 @@ def test_the_workflow_resumes_and_refuses_a_broken_new_delivery(spark, tmp_path)
         built = workflow.run_workflow(spark, folder, output)
 
     assert states(built) == [(1, "Norte"), (2, "NA"), (3, "NA")]
-    clean = spark.read.parquet(f"{output}/ingest/clean_rows").select(*CLEAN_COLUMNS)
+    clean = spark.read.parquet(f"{output}/ingest/all_rows").select(*CLEAN_COLUMNS)
     assert_same_rows(built.table(FACT_TABLE).select(*CLEAN_COLUMNS), clean)
     for copy in ("parquet_snappy", "parquet_zstd"):
         assert_same_rows(spark.read.parquet(f"{output}/export/{copy}"), clean)

@@ -73,6 +73,7 @@ def test_formula_text_never_runs_as_code(spark):
         "diam /* comment */",
         "__import__('os').getpid()",
         "1'; --",
+        "dnetro*htura",
     ]
     assert not assert_computed_like_python(spark, attacks).direct_shapes
 

@@ -116,7 +116,8 @@ def test_formulas_are_cut_out_of_their_sentences(spark):
 def test_every_formula_in_the_given_notes_is_found_whole(spark, data_dir):
     expected = connect(data_dir).sql(
         r"""SELECT source_file, row_idx,
-            regexp_extract(note, '(?:prefiere|descartó) (.*)(?:, salvo| \(\S+ \d{4})', 1) formula,
+            regexp_extract(note, '(?:prefiere|descartó) (?:\w+ = )?(.*)(?:, salvo| \(\S+ \d{4})', 1)
+                AS formula,
             IF(note LIKE 'Para %', 'recommended', 'rejected')
         FROM (SELECT *, unnest(cells) AS note FROM sheet_rows WHERE sheet = 'Notas_técnicas')
         WHERE regexp_matches(formula, '[*/(]')"""

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from stemwood.operators.headers import sheet_with_header
 from stemwood.operators.inspection import Inspection
-from stemwood.operators.lookups import clean_levels, detect_lookup_columns
+from stemwood.operators.lookups import clean_levels, detect_lookup_columns, lookup_entries
 from stemwood.plans.ingest import IngestOptions, ingest, ingest_workbooks
 from stemwood.schemas import CLEAN_COLUMNS, LEVELS_SHEET
 from stemwood.sources.workbooks import decode_workbooks, outcomes_of, scan_workbooks, workbook_files
@@ -107,7 +107,7 @@ def test_the_most_text_like_description_wins_and_empty_columns_do_not_count(spar
     book = grid(spark, {"w": sheets(levels=AMBIGUOUS_LEVELS)})
     assert_same_rows(detect_lookup_columns(book), [("w", 1, 4, 1, 2)])
     levels = [("w", 3, 1, "Primer nivel"), ("w", 4, 2, "Segundo nivel")]
-    assert_same_rows(clean_levels(book), levels)
+    assert_same_rows(clean_levels(lookup_entries(book)), levels)
     names = sheet_with_header(book, LEVELS_SHEET, skip=1).first().headers
     assert names[1:4] == ["...2", "Descripción...3", "Descripción...4"]
 
