@@ -77,7 +77,8 @@ def rename_calls(canonical: Column | str) -> Column:
     known_call = whole_word(functions, not_after=rf"{_WORD_CHARACTER}|np\.")
     # One search marks all calls with a capital, which lower-case text cannot hold; the plain
     # replacements that follow cost far less than a search for each.
-    text = F.regexp_replace(canonical, rf"({known_call}) ?\(", "X$1(")
-    for call, function in functions.items():
-        text = F.replace(text, F.lit(f"X{call}("), F.lit(f"{function}("))
-    return text
+    marked = F.regexp_replace(canonical, rf"({known_call}) ?\(", "X$1(")
+    renamings = ", ".join(f"struct('X{old}(' old, '{new}(' new)" for old, new in functions.items())
+    return F.aggregate(
+        F.expr(f"array({renamings})"), marked, lambda text, to: F.replace(text, to.old, to.new)
+    )

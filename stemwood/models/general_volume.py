@@ -17,7 +17,7 @@ from stemwood.models.least_squares import intercept, moments, two_slopes
 from stemwood.models.log_volume import log_samples
 from stemwood.operators.frames import exprs, join_on, union_all
 from stemwood.operators.measurements import locate
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import read_output, write_output
 from stemwood.workspace import checkpoint, materialize, run_together
 
 # Each factor corrects what the ones before it leave unexplained.
@@ -91,7 +91,7 @@ class VolumeModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that `save` stored."""
-        return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))
+        return cls(*(read_output(spark, folder, field.name) for field in fields(cls)))
 
     def predict(self, trees: DataFrame, plots: DataFrame) -> DataFrame:
         """Add ``predicted_volume_m3``, and ``plain_volume_m3`` from the common equation alone.

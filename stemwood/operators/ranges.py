@@ -55,11 +55,12 @@ def _ranked_ranges(applications: DataFrame) -> DataFrame:
     )
 
 
-def range_overlaps(applications: DataFrame) -> DataFrame:
+def range_overlaps(applications: DataFrame, ranks_per_block: int = 256) -> DataFrame:
     """Pairs of different formulas that claim the same diameters for one taxon in one place.
 
     A range overlaps exactly the ranks after its own up to its last rank. Runs of its own formula
-    are skipped whole, so the work grows with the number of pairs found and no faster.
+    are skipped whole, so the work grows with the number of pairs found and no faster. A long run is
+    met block by block, in different tasks.
     """
     ranked = checkpoint(_ranked_ranges(applications))
     runs = (
@@ -70,13 +71,21 @@ def range_overlaps(applications: DataFrame) -> DataFrame:
     runs_met = ranked.where("last_run > run").selectExpr(
         "* EXCEPT (rank, run)", "explode(sequence(run + 1, last_run)) AS run"
     )
-    ranks_met = (
+    first_block = f"run_start DIV {ranks_per_block}"
+    last_block = f"least(run_end, last_rank) DIV {ranks_per_block}"
+    blocks_met = (
         join_on(runs_met, runs, [*PLACE_AND_TAXON, "run"])
         .where("formula <> run_formula")
-        .selectExpr("*", "explode(sequence(run_start, least(run_end, last_rank))) AS rank")
+        .selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS block")
     )
-    partners = ranked.selectExpr(*PLACE_AND_TAXON, "rank", "struct(id, low, high) AS partner")
-    return join_on(ranks_met, partners, [*PLACE_AND_TAXON, "rank"]).selectExpr(
+    partners = ranked.selectExpr(
+        *PLACE_AND_TAXON,
+        "run",
+        f"rank DIV {ranks_per_block} AS block",
+        "struct(id, rank, low, high) AS partner",
+    )
+    block = [*PLACE_AND_TAXON, "run", "block"]
+    return join_on(blocks_met, partners, block, condition="partner.rank <= last_rank").selectExpr(
         "least(id, partner.id) AS first_id",
         "greatest(id, partner.id) AS second_id",
         "partner.low AS overlap_min_cm",

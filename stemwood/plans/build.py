@@ -17,7 +17,7 @@ from stemwood.operators.keys import foreign_key_violations, primary_key_violatio
 from stemwood.operators.ordering import assign_ids
 from stemwood.schemas import APPLICATION_ID, CSV_RECORD, DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from stemwood.sources.catalog import Catalog
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import write_output
 from stemwood.sources.staging import StagedFiles
 from stemwood.workspace import cached, run_together
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stemwood.operators.catalog_audits import drop_copies, find_copies
 from stemwood.operators.changes import equation_history
 from stemwood.schemas import BOUNDS, FACT_TABLE
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import write_output
 
 
 def deduplicate(applications: DataFrame, output_dir: str) -> DataFrame:

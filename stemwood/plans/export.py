@@ -14,10 +14,10 @@ from stemwood.sources.files import storage_footprint
 from stemwood.sources.formats import (
     read_clean_csv,
     write_clean_csv,
-    write_output,
     write_parquet_snappy,
     write_parquet_zstd,
 )
+from stemwood.sources.outputs import next_output, write_output
 from stemwood.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -38,33 +38,33 @@ def export_parquet(clean: DataFrame, output_dir: str) -> ParquetExport:
 
     The second copy is made from the first, so the input is computed only once.
     """
-    paths = {name: f"{output_dir}/{name}" for name in (SNAPPY, ZSTD)}
-    snappy = write_parquet_snappy(project_fact(clean, CLEAN_COLUMNS), paths[SNAPPY], "overwrite")
-    zstd = write_parquet_zstd(snappy, paths[ZSTD], "overwrite")
+    paths = {name: next_output(clean.sparkSession, output_dir, name) for name in (SNAPPY, ZSTD)}
+    snappy = write_parquet_snappy(project_fact(clean, CLEAN_COLUMNS), paths[SNAPPY])
+    zstd = write_parquet_zstd(snappy, paths[ZSTD])
     sizes = write_output(storage_footprint(clean.sparkSession, paths), output_dir, "sizes")
     for size in sizes.collect():
         logger.info("%s: %d bytes in %d files", size.dataset, size.size_bytes, size.n_files)
     return ParquetExport(snappy, zstd, sizes)
 
 
-def _through_csv(table: DataFrame, path: str, mode: str) -> DataFrame:
-    write_clean_csv(table, path, mode)
+def _through_csv(table: DataFrame, path: str) -> DataFrame:
+    write_clean_csv(table, path)
     return read_clean_csv(table.sparkSession, path, table.columns)
 
 
 def export_catalog_csv(applications: DataFrame, output_dir: str) -> DataFrame:
     """Write a catalog as CSV that a build can load, in place of an earlier export; read it back."""
     portable = fill_numpy_formula(applications).withColumns({name: finite(name) for name in BOUNDS})
-    columns = [APPLICATION_ID, *CLEAN_COLUMNS]
-    return _through_csv(portable.select(*columns), f"{output_dir}/{CSV}", "overwrite")
+    path = next_output(applications.sparkSession, output_dir, CSV)
+    return _through_csv(portable.select(APPLICATION_ID, *CLEAN_COLUMNS), path)
 
 
 def compare_formats(applications: DataFrame, output_dir: str) -> DataFrame:
     """Write a catalog in all three formats, and measure the rows, files and bytes of each."""
     spark = applications.sparkSession
     writers = {CSV: _through_csv, SNAPPY: write_parquet_snappy, ZSTD: write_parquet_zstd}
-    paths = {name: f"{output_dir}/{name}" for name in writers}
-    writes = (partial(writers[name], applications, paths[name], "overwrite") for name in writers)
+    paths = {name: next_output(spark, output_dir, name) for name in writers}
+    writes = (partial(writers[name], applications, paths[name]) for name in writers)
     counts = table_counts(dict(zip(writers, run_together(spark, *writes), strict=True)))
     return counts.withColumnRenamed("table_name", "dataset").join(
         storage_footprint(spark, paths), "dataset"

@@ -6,7 +6,7 @@ from stemwood.models.general_volume import VolumeModel, prediction_errors
 from stemwood.models.log_volume import fit_log_equations
 from stemwood.models.power_volume import fit_power_equations
 from stemwood.operators.measurements import usable_samples
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import write_output
 
 # Every fifth felled tree tests the general model; all others train it.
 _IS_HELD_OUT = "sample_id % 5 = 0"

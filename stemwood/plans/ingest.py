@@ -1,6 +1,6 @@
 """The ingest: from equation workbooks to the clean table, its CSV and a run log.
 
-An output folder gets these parts, each in place of the last run's:
+An output folder gets these parts, each in place of the last run's (`stemwood.sources.outputs`):
 
 * ``clean_csv``: the clean table as CSV, ready for `stemwood.plans.build`;
 * ``all_rows``: those rows and the dropped blank ones as Parquet, each with its file and sheet row;
@@ -27,7 +27,8 @@ from stemwood.operators.inspection import Inspection
 from stemwood.operators.lookups import join_diagnostics
 from stemwood.schemas import CLEAN_COLUMNS, RESPONSE_VARIABLE, SHEET_ROW
 from stemwood.sources.files import write_text
-from stemwood.sources.formats import write_clean_csv, write_output
+from stemwood.sources.formats import write_clean_csv
+from stemwood.sources.outputs import next_output, write_output
 from stemwood.sources.workbooks import decode_workbooks, grid_of, outcomes_of, workbook_files
 from stemwood.workspace import cached, run_together
 
@@ -139,10 +140,11 @@ def _completed(labelled: DataFrame, options: IngestOptions) -> DataFrame:
 
 def _write_outputs(inspection: Inspection, output_dir: str, options: IngestOptions) -> IngestResult:
     stored = write_output(_completed(inspection.labelled_rows(), options), output_dir, "all_rows")
-    rows, csv_path = drop_blank_rows(stored), f"{output_dir}/{CLEAN_CSV}"
+    rows = drop_blank_rows(stored)
+    csv_path = next_output(stored.sparkSession, output_dir, CLEAN_CSV)
     _, run_log = run_together(
         stored.sparkSession,
-        lambda: write_clean_csv(rows.select(*options.csv_columns), csv_path, "overwrite"),
+        lambda: write_clean_csv(rows.select(*options.csv_columns), csv_path),
         lambda: _write_run_log(_run_log(inspection, stored), output_dir),
     )
     return IngestResult(rows, run_log)

@@ -10,7 +10,7 @@ from stemwood.operators.measurements import located_trees, rejected_measurements
 from stemwood.operators.taxa import corrected_names
 from stemwood.operators.volumes import Equations
 from stemwood.schemas import APPLICATION_ID, PLACE
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import write_output
 from stemwood.workspace import run_together
 
 

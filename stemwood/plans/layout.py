@@ -12,6 +12,7 @@ from stemwood.operators.frames import where_present
 from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID
 from stemwood.sources.files import storage_footprint
 from stemwood.sources.formats import write_parquet
+from stemwood.sources.outputs import next_output
 from stemwood.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -19,23 +20,22 @@ logger = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 256 << 20
 
 
-def cluster_table(
-    applications: DataFrame, keys: Sequence[str], path: str, mode: str = "error"
-) -> DataFrame:
+def cluster_table(applications: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Store a catalog sorted by ``keys``, so that Parquet's statistics skip all other values.
 
     The id takes part in the sort, which lets a very frequent value span several files.
     """
-    return write_parquet(applications.orderBy(*keys, APPLICATION_ID), path, mode)
+    return write_parquet(applications.orderBy(*keys, APPLICATION_ID), path)
 
 
 def cluster_for_lookups(applications: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store one sorted copy for each access path, since an order serves only one; return them."""
+    spark = applications.sparkSession
     writes = (
-        partial(cluster_table, applications, keys, f"{output_dir}/by_{name}", "overwrite")
+        partial(cluster_table, applications, keys, next_output(spark, output_dir, f"by_{name}"))
         for name, keys in ACCESS_PATHS.items()
     )
-    return dict(zip(ACCESS_PATHS, run_together(applications.sparkSession, *writes), strict=True))
+    return dict(zip(ACCESS_PATHS, run_together(spark, *writes), strict=True))
 
 
 def look_up(copy: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -11,7 +11,7 @@ from stemwood.operators.keys import foreign_key_violations
 from stemwood.plans.build import reports_folder
 from stemwood.schemas import DIMENSIONS, FACT_TABLE
 from stemwood.sources.catalog import LAST_CHANGE, Catalog
-from stemwood.sources.formats import write_output
+from stemwood.sources.outputs import write_output
 from stemwood.workspace import checkpoint, run_together
 
 
@@ -36,6 +36,8 @@ def merge_changes(catalog: Catalog, changes: DataFrame, built_at: datetime | Non
     """Apply each id's latest upsert or delete, and report changes of any other kind.
 
     A stopped merge leaves the catalog as it was, and merging the same changes again alters no row.
+    The given changes always win over stored rows. If older ones may still follow in a later call,
+    use `stemwood.streaming.changes.ChangeStream`, which remembers what it has applied.
     """
     run_together(
         catalog.spark,

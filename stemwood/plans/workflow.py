@@ -14,6 +14,7 @@ from stemwood.schemas import SHEET_ROW
 from stemwood.sources.catalog import Catalog
 from stemwood.sources.files import exists, read_text, write_text
 from stemwood.sources.formats import read_clean_csv
+from stemwood.sources.outputs import current_output
 from stemwood.sources.workbooks import workbook_files
 
 logger = logging.getLogger(__name__)
@@ -37,13 +38,16 @@ def run_workflow(
     files = workbook_files(spark, source)
     options = replace(options, origin_in_csv=True)
     catalog = Catalog(spark, f"{output_dir}/catalog")
-    csv_path = f"{output_dir}/ingest/{CLEAN_CSV}"
+
+    def csv_path() -> str:
+        return current_output(spark, f"{output_dir}/ingest", CLEAN_CSV)
 
     def staged() -> DataFrame:
-        return read_clean_csv(spark, csv_path, options.csv_columns)
+        return read_clean_csv(spark, csv_path(), options.csv_columns)
 
     def build() -> None:
-        publish_catalog(assign_ids(staged(), _ID_ORDER), catalog, csv_path, allow_empty=allow_empty)
+        applications = assign_ids(staged(), _ID_ORDER)
+        publish_catalog(applications, catalog, csv_path(), allow_empty=allow_empty)
 
     stages = {
         "ingest": lambda: ingest_workbooks(spark, files, f"{output_dir}/ingest", options),

@@ -28,6 +28,8 @@ TUNING_DEFAULTS = {
     # Hash joins and hashed sketches wherever a partition is small enough, instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The JVM would only interpret a longer generated method; Spark then generates several.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM lowers case the same way, without first building ICU's tables for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

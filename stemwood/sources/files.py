@@ -1,5 +1,6 @@
 """Files and folders on whatever file system Spark reads from."""
 
+import re
 from collections.abc import Mapping
 from urllib.parse import unquote
 
@@ -20,9 +21,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+def literal_path(path: str) -> str:
+    """A path in the form that readers take literally; otherwise ``[2024]`` would be a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern."""
+    file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
@@ -59,6 +65,11 @@ def relative_to(spark: SparkSession, folder: str, path: Column | str) -> Column:
     return F.regexp_replace(path, rf"\A\Q{prefix}\E/", "")
 
 
+def input_paths(df: DataFrame) -> list[str]:
+    """The files behind a DataFrame, spelt as in the ``path`` column of `read_files`."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in df.inputFiles()]
+
+
 def read_files(spark: SparkSession, location: str, name_pattern: str) -> DataFrame:
     """``path``, ``modified_at``, ``length`` and ``content`` of the matching files in a location.
 
@@ -67,7 +78,7 @@ def read_files(spark: SparkSession, location: str, name_pattern: str) -> DataFra
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(location, pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    paths = [(path,) for path in input_paths(files)]
     if not paths:
         raise FileNotFoundError(f"No file like {name_pattern} in {location}")
     empty = (
@@ -84,9 +95,8 @@ def storage_footprint(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     Marker, checksum and hidden files do not count.
     """
     totals = exprs("count(*) AS n_files", "coalesce(sum(length), 0) AS size_bytes")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return union_all(
-        spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
-            F.lit(dataset).alias("dataset"), *totals
-        )
+        reader.load(literal_path(path)).select(F.lit(dataset).alias("dataset"), *totals)
         for dataset, path in paths.items()
     )

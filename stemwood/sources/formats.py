@@ -1,13 +1,14 @@
 """Writing catalog tables as CSV and Parquet, and reading them back with their declared types.
 
-No writer replaces existing data unless it is called with ``mode="overwrite"``.
+Every writer needs a path that does not exist yet; `stemwood.sources.outputs` hands those out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.schemas import CLEAN_COLUMNS, declared_schema
+from stemwood.sources.files import literal_path
 
 # RFC 4180 in UTF-8, with nulls as empty fields and white space left alone.
 _CSV_DIALECT = {
@@ -24,11 +25,14 @@ _CSV_DIALECT = {
 # A CSV file with line breaks in its fields cannot be split, so each stays near 100 MB.
 _RECORDS_PER_CSV_FILE = 200_000
 
+# Readers rely on the _SUCCESS marker, which some clusters turn off.
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
-def write_clean_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+
+def write_clean_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files that any tool can read, each with a header."""
     writer = df.write.options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_CSV_DIALECT)
-    writer.csv(path, mode=mode, compression="none")
+    writer.options(**_MARK_COMPLETE).csv(path, compression="none")
 
 
 def read_clean_csv(
@@ -40,27 +44,22 @@ def read_clean_csv(
     elsewhere, use `stemwood.sources.staging.StagedFiles`.
     """
     reader = spark.read.schema(declared_schema(columns)).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(literal_path(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "error", compression: str = "zstd"
+    df: DataFrame, path: str, compression: str = "zstd", options: Mapping | None = None
 ) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
-    df.write.parquet(path, mode=mode, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a Parquet table, with any further write ``options``, and return it as stored."""
+    df.write.options(**_MARK_COMPLETE, **(options or {})).parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
-def write_parquet_snappy(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def write_parquet_snappy(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet with the faster codec."""
-    return write_parquet(df, path, mode, "snappy")
+    return write_parquet(df, path, "snappy")
 
 
-def write_parquet_zstd(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def write_parquet_zstd(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet with the codec that usually gives smaller files."""
-    return write_parquet(df, path, mode, "zstd")
-
-
-def write_output(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store one result of a job in its own subfolder, in place of the last run's; return it."""
-    return write_parquet(df, f"{output_dir}/{name}", "overwrite")
+    return write_parquet(df, path, "zstd")

@@ -5,7 +5,6 @@ short record from one with empty fields. So records and fields are cut out with
 instead, still inside the JVM, and bound by each file's own header.
 """
 
-import re
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,7 +15,8 @@ from stemwood.operators.cleaning import coerce_types
 from stemwood.operators.frames import exprs, join_on, with_costly_columns
 from stemwood.operators.ordering import OrderedGroups
 from stemwood.schemas import CLEAN_COLUMNS, CSV_RECORD, REQUIRED_COLUMNS
-from stemwood.sources.files import read_files, relative_to
+from stemwood.sources.files import literal_path, read_files, relative_to
+from stemwood.sources.outputs import without_superseded
 
 CSV_NAMES = "*.[cC][sS][vV]"
 
@@ -52,8 +52,11 @@ class StagedFiles:
     def from_location(
         cls, spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
     ) -> Self:
-        """From the CSV files in a folder, a glob or a single path; a missing one is an error."""
-        files = read_files(spark, location, CSV_NAMES)
+        """From the CSV files in a folder, a glob or a single path; a missing one is an error.
+
+        Of a folder that an ingest or an export has written several times, only the last run counts.
+        """
+        files = without_superseded(read_files(spark, location, CSV_NAMES))
         small = files.where(f"length <= {max_whole_bytes}")
         records = _cut_records(small.selectExpr("path AS csv_path", "string(content) AS content"))
         large = files.where(f"length > {max_whole_bytes}").select("path").collect()
@@ -113,12 +116,12 @@ class StagedFiles:
         sound = self.lines.where(
             "missing_columns IS NULL AND record_no > 0 AND size(fields) = width"
         )
-        bound = sound.selectExpr(
-            *CSV_RECORD,
-            *(f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(CLEAN_COLUMNS)),
+        # One loop, because code for each column would make a method too long for the JIT compiler.
+        bound = "transform(positions, position -> get(fields, position))"
+        texts = f"transform({bound}, field -> {_unquoted('field')}) AS texts"
+        return sound.selectExpr(*CSV_RECORD, texts).selectExpr(
+            *CSV_RECORD, *(f"texts[{i}] AS {name}" for i, name in enumerate(CLEAN_COLUMNS))
         )
-        unquoted = (f"{_unquoted(name)} AS {name}" for name in CLEAN_COLUMNS)
-        return bound.selectExpr(*CSV_RECORD, *unquoted)
 
 
 def _fields(record: Column | str) -> Column:
@@ -162,9 +165,8 @@ def _records_by_line(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     A line starts a record if an even number of quotes comes before it in its file.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = (
-        spark.read.text(literal_paths, lineSep="\n")
+        spark.read.text(list(map(literal_path, paths)), lineSep="\n")
         .selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS csv_path",
             "_metadata.file_block_start AS block",

@@ -1,7 +1,7 @@
 """A Parquet table that can be replaced or updated safely while others read it.
 
 Plain Parquet can neither update rows nor overwrite the files that it is computed from. So every
-write goes to a new subfolder, which counts once Spark has marked it with ``_SUCCESS``:
+write is a new version, as in `stemwood.sources.outputs`, of one of two kinds:
 
 * a *snapshot* holds the whole table;
 * a *patch* holds added rows or, in a table with keys, all rows of the keys that it replaces.
@@ -9,17 +9,17 @@ write goes to a new subfolder, which counts once Spark has marked it with ``_SUC
 A stopped write is simply never seen. Nothing is deleted; `superseded` lists what may be.
 """
 
-import uuid
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stemwood.operators.frames import join_on
-from stemwood.sources.files import glob, size_in_bytes
+from stemwood.sources.files import literal_path, size_in_bytes
+from stemwood.sources.formats import write_parquet
+from stemwood.sources.outputs import Version, completed_versions, version_folders, version_path
 
 # Patches are folded into a snapshot once they reach this share of its size, which keeps the total
 # rewriting proportional to the data written.
@@ -30,14 +30,6 @@ MIN_KEYED_PATCHES_TO_FOLD = 3
 MIN_PLAIN_PATCHES_TO_FOLD = 100
 
 
-class Version(NamedTuple):
-    """One completed write."""
-
-    number: int
-    kind: str
-    path: str
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """The table at ``path``; with ``visible`` set, only versions with those numbers are read."""
@@ -49,13 +41,8 @@ class VersionedTable:
     visible: Container[int] | None = None
 
     def versions(self) -> list[Version]:
-        """All completed writes, oldest first; a snapshot follows the patch of the same number."""
-        found = []
-        for marker in glob(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.append(Version(int(number), kind, folder))
-        return sorted(found)
+        """All completed writes, oldest first."""
+        return completed_versions(self.spark, self.path)
 
     def current(self) -> tuple[list[str], list[str]]:
         """The folders that make up the table: its newest snapshot, if any, and later patches."""
@@ -71,7 +58,7 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders that can be removed once no job is reading or writing the table."""
         snapshot, patches = self.current()
-        return sorted(set(glob(self.spark, f"{self.path}/[0-9]*-*-*")) - {*snapshot, *patches})
+        return sorted(set(version_folders(self.spark, self.path)) - {*snapshot, *patches})
 
     def read(self) -> DataFrame:
         """The table as it stands; later writes do not affect the returned frame."""
@@ -89,7 +76,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, number: int, options: Mapping | None = None) -> None:
         """Make ``rows`` the whole table, with any further Parquet write ``options``."""
-        self._write(rows.to(self.schema), number, "snapshot", options or {})
+        self._write(rows.to(self.schema), number, "snapshot", options)
 
     def upsert(self, rows: DataFrame, number: int, deleted: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those with the same keys, and drop the ``deleted`` keys.
@@ -105,7 +92,7 @@ class VersionedTable:
         if deleted is not None:
             gone = deleted.selectExpr(*self.keys, "true AS _deleted")
             patch = patch.unionByName(gone, allowMissingColumns=True)
-        self._write(patch.selectExpr("*", f"{number}L AS _version"), number, "patch", {})
+        self._write(patch.selectExpr("*", f"{number}L AS _version"), number, "patch", None)
 
     def needs_folding(self) -> bool:
         """Whether the patches have grown enough to be worth folding into a snapshot."""
@@ -125,9 +112,7 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select().to(schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
 
-    def _write(self, rows: DataFrame, number: int, kind: str, options: Mapping) -> None:
-        writer = rows.write.options(compression="zstd", **options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+    def _write(self, rows: DataFrame, number: int, kind: str, options: Mapping | None) -> None:
+        write_parquet(rows, version_path(self.path, number, kind), options=options)

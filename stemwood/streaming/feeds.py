@@ -1,4 +1,8 @@
-"""Streams over folders in which new files keep landing. Every feed has a declared schema."""
+"""Streams over folders in which new files keep landing. Every feed has a declared schema.
+
+A file must be complete when it appears, so move it into the folder rather than writing it there.
+Spark reads each name once, and never delivers a file of zero bytes.
+"""
 
 import math
 

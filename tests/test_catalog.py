@@ -10,6 +10,7 @@ from stemwood.plans.build import audit_keys, build_catalog, catalog_tables, repo
 from stemwood.plans.merge import merge_changes
 from stemwood.schemas import CLEAN_COLUMNS, FACT_TABLE, declared_schema
 from stemwood.sources.catalog import TABLE_COLUMNS, Catalog, create_catalog, open_catalog
+from stemwood.sources.outputs import read_output
 from tests.builders import (
     EQUATION_ROW,
     application,
@@ -67,11 +68,11 @@ def test_build_numbers_records_derives_dimensions_and_reports(spark, tmp_path):
         "n_equation_application": "3",
     }
     assert_same_rows(
-        spark.read.parquet(f"{reports_folder(built)}/key_violations"),
+        read_output(spark, reports_folder(built), "key_violations"),
         [("assignment_level", "nivel_asignacion", "2", "duplicate_key", 2)],
     )
     assert_same_rows(
-        spark.read.parquet(f"{reports_folder(built)}/quarantine").select("csv_path", "record"),
+        read_output(spark, reports_folder(built), "quarantine").select("csv_path", "record"),
         [("Z.csv", "damaged"), ("other.csv", "x,y")],
     )
 
@@ -150,7 +151,7 @@ def test_merge_applies_the_latest_change_and_is_safe_to_repeat(spark, catalog):
     assert catalog.facts().where("last_change_id = 4").first().nivel_asignacion_desc == "Propia"
     assert_same_rows(catalog.table("source_reference"), [("S1", "Pérez"), ("S2", None)])
     assert list(catalog.metadata().values()) == ["2020-01-02 00:00:00", "it's old", "3"]
-    unknown = spark.read.parquet(f"{reports_folder(catalog)}/unknown_changes")
+    unknown = read_output(spark, reports_folder(catalog), "unknown_changes")
     assert unknown.select("change_id").collect() == [(7,)]
 
     merged = contents(catalog)
@@ -186,10 +187,10 @@ def test_the_workflow_resumes_and_refuses_a_broken_new_delivery(spark, tmp_path)
         built = workflow.run_workflow(spark, folder, output)
 
     assert states(built) == [(1, "Norte"), (2, "NA"), (3, "NA")]
-    clean = spark.read.parquet(f"{output}/ingest/all_rows").select(*CLEAN_COLUMNS)
+    clean = read_output(spark, f"{output}/ingest", "all_rows").select(*CLEAN_COLUMNS)
     assert_same_rows(built.table(FACT_TABLE).select(*CLEAN_COLUMNS), clean)
     for copy in ("parquet_snappy", "parquet_zstd"):
-        assert_same_rows(spark.read.parquet(f"{output}/export/{copy}"), clean)
+        assert_same_rows(read_output(spark, f"{output}/export", copy), clean)
 
     # Made-up damage: the same names now hold unreadable files.
     write_files(tmp_path / "in", dict.fromkeys(books, b"PK"))

@@ -3,7 +3,10 @@
 import pytest
 
 from stemwood import cli
+from stemwood.models.general_volume import VolumeModel
 from stemwood.queries.registry import QUERIES
+from stemwood.sources.outputs import read_output
+from stemwood.sources.tables import table_path
 from tests.builders import HOME, PINE, change, frame, measurement, sheets, write_files, xlsx
 
 
@@ -31,8 +34,9 @@ def test_from_workbooks_to_an_inventory(spark, tmp_path, run, capsys):
     run("inventory", "tree_measurements", "plots", "catalog", "out")
 
     assert "n_equation_application: 1" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/out/inventory").select("volume_m3").collect() == [(0.3,)]
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").first().reason == "no_tree"
+    inventory = read_output(spark, f"{tmp_path}/out", "inventory")
+    assert inventory.select("volume_m3").collect() == [(0.3,)]
+    assert read_output(spark, f"{tmp_path}/out", "quarantine").first().reason == "no_tree"
 
 
 def test_missing_inputs_end_with_a_message(run):
@@ -46,3 +50,26 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys()
+
+
+def test_scanning_and_checking_report_unreadable_files(spark, tmp_path, run):
+    write_files(tmp_path / "in", {"book.xlsx": xlsx(sheets()), "empty.xlsx": b""})
+    run("scan", "in", "out")
+    run("check", "in", "out")
+    assert read_output(spark, f"{tmp_path}/out", "unreadable").first().source_file == "empty.xlsx"
+    assert "ok: n_workbooks=1" in (tmp_path / "out" / "run_log.txt").read_text()
+    assert not (tmp_path / "out" / "clean_csv").exists()
+
+
+def test_fitting_stores_equations_a_model_and_its_error(spark, tmp_path, run, data_dir):
+    tables = (table_path(data_dir, name) for name in ("felled_trees", "plots", "taxon_names"))
+    run("fit", *tables, "out")
+
+    def stored(name):
+        return read_output(spark, f"{tmp_path}/out", name)
+
+    assert stored("log_equations").count() == stored("power_equations").count() > 0
+    assert stored("not_converged").isEmpty()
+    errors = stored("held_out_errors").first()
+    assert errors.model_rmse_log < errors.plain_rmse_log
+    assert not VolumeModel.load(spark, f"{tmp_path}/out/volume_model").corrections.isEmpty()

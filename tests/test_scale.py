@@ -88,8 +88,10 @@ def test_range_sweeps_within_one_dominant_group(spark, like_a_cluster):
     ]
     rows += [application(600 + n, "1", dbh_min_cm=-0.0, dbh_max_cm=300.0) for n in range(40)]
     catalog = frame(spark, "equation_application", rows)
-    for sweep in (ranges.range_overlaps, ranges.diameter_coverage):
-        assert_same_table(sweep(catalog), stated(sweep.__name__, equation_application=catalog))
+    overlaps = ranges.range_overlaps(catalog, ranks_per_block=3)
+    assert_same_table(overlaps, stated("range_overlaps", equation_application=catalog))
+    stretches = ranges.diameter_coverage(catalog)
+    assert_same_table(stretches, stated("diameter_coverage", equation_application=catalog))
 
 
 def test_history_of_an_id_that_holds_most_changes(spark, like_a_cluster):

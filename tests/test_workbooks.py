@@ -10,6 +10,7 @@ from stemwood.operators.inspection import Inspection
 from stemwood.operators.lookups import clean_levels, detect_lookup_columns, lookup_entries
 from stemwood.plans.ingest import IngestOptions, ingest, ingest_workbooks
 from stemwood.schemas import CLEAN_COLUMNS, LEVELS_SHEET
+from stemwood.sources.staging import StagedFiles
 from stemwood.sources.workbooks import decode_workbooks, outcomes_of, scan_workbooks, workbook_files
 from stemwood.sources.xlsx import DECODING_ERRORS, read_sheets, rectangle
 from tests.builders import (
@@ -24,7 +25,7 @@ from tests.builders import (
     write_files,
     xlsx,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, output_folder
 
 
 def decoded(rows, shared_strings=""):
@@ -179,7 +180,7 @@ def test_ingest_writes_csv_and_log_and_a_rerun_replaces_them(spark, tmp_path):
         ],
     )
     derived = ["VRTAcc_m3", "0.5*diam", "0.5*diam", "5.0", "50.0", "2.0", "30.0", "ok", ""]
-    assert sorted(written_csv(output / "clean_csv")) == [
+    assert sorted(written_csv(output_folder(spark, output, "clean_csv"))) == [
         [*EQUATION_ROW, *derived, "Propia", "Pérez (1990)"],
         ["Sur", "", "", "", "9", *[""] * 5, "VRTAcc_m3", *[""] * 6, "missing_equation", "", "", ""],
     ]
@@ -187,7 +188,8 @@ def test_ingest_writes_csv_and_log_and_a_rerun_replaces_them(spark, tmp_path):
 
     second = write_files(tmp_path / "second", {"other.xlsx": xlsx(sheets())})
     assert ingest_workbooks(spark, second, str(output)).run_log.count() == 1
-    assert len(written_csv(output / "clean_csv")) == 1
+    assert len(written_csv(output_folder(spark, output, "clean_csv"))) == 1
+    assert StagedFiles.from_location(spark, str(output)).records().count() == 1
     assert "unreadable" not in (output / "run_log.txt").read_text()
 
 
