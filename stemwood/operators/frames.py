@@ -1,5 +1,6 @@
 """Small building blocks that keep plans cheap and safe from skew."""
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -47,15 +48,17 @@ def join_on(
 ) -> DataFrame:
     """Equi-join that lets Spark split a hot key of ``rows``, and keeps their column order.
 
-    A hash of the keys is compared first, for two reasons. Adaptive execution splits a skewed
-    partition only if both sides are shuffled for the join, and a side that was just grouped by the
-    bare keys would not be. And rows sort faster by a number than by texts that all begin alike.
+    Adaptive execution splits a skewed partition only if both sides are shuffled for the join and
+    nothing afterwards relies on that partitioning. A grouping or another join by the same keys
+    would prevent it, so each join also matches on a hash of the keys with a seed of its own. Rows
+    sort faster by that number, too, than by texts that all begin alike.
     """
     types = dict(rows.dtypes)
+    seed = zlib.crc32(" ".join([*types, *other.columns]).encode())
     renamed = {key: f"_other_{key}" for key in keys}
     other_keys = ", ".join(f"try_cast({renamed[key]} AS {types[key]})" for key in keys)
     matches = [
-        f"xxhash64({', '.join(keys)}) = xxhash64({other_keys})",
+        f"xxhash64({seed}, {', '.join(keys)}) = xxhash64({seed}, {other_keys})",
         *(f"{key} {'<=>' if nulls_match else '='} {renamed[key]}" for key in keys),
         f"({condition})",
     ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.functions.conditions import all_positive
+from stemwood.operators.frames import join_on
 from stemwood.schemas import PLACE
 
 # Why a measurement cannot enter the inventory, in order of precedence. A missing height is no
@@ -31,7 +32,7 @@ def measurements_per_taxon(measurements: DataFrame) -> DataFrame:
 
 def locate(trees: DataFrame, plots: DataFrame, how: str = "left") -> DataFrame:
     """Add the place of each row's plot; an ``inner`` join drops the rows of unknown plots."""
-    return trees.join(plots.select("plot_id", *PLACE), "plot_id", how)
+    return join_on(trees, plots.select("plot_id", *PLACE), ["plot_id"], how)
 
 
 def located_trees(
@@ -46,7 +47,7 @@ def screen_measurements(measurements: DataFrame, plots: DataFrame) -> DataFrame:
     """Add each row's place and the ``reason`` to reject it, which is null for a sound row."""
     known = plots.selectExpr("plot_id", *PLACE, "true AS plot_known")
     reasons = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _REJECTIONS.items())
-    return measurements.join(known, "plot_id", "left").selectExpr(
+    return join_on(measurements, known, ["plot_id"], "left").selectExpr(
         *measurements.columns, *PLACE, f"CASE {reasons} END AS reason"
     )
 

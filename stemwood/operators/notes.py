@@ -11,7 +11,7 @@ from stemwood.operators.frames import exprs, join_on, with_costly_columns
 from stemwood.operators.lookups import clean_references, lookup_entries
 from stemwood.schemas import CATALOG_TAXON, NOTES_SHEET, SHEET_ROW
 
-# Word stems with which a note speaks against or for an equation; the first that occurs decides.
+# Word stems with which a note speaks against or for an equation; a rejection outweighs praise.
 STANCES = {
     "rejected": ("descart", "rechaz", "obsolet", "no usar", "no se us", "no se recom"),
     "recommended": ("prefier", "recomend", "recomiend", "se usa", "se aplica", "se ajust"),

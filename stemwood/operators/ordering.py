@@ -59,9 +59,7 @@ class OrderedGroups:
         sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
-    def running(
-        self, before: Aggregates | None = None, after: Aggregates | None = None
-    ) -> Self:
+    def running(self, before: Aggregates | None = None, after: Aggregates | None = None) -> Self:
         """Add aggregates over the group's rows strictly before, or strictly after, each row.
 
         Each maps a new column to ``sum``, ``min`` or ``max`` and a SQL expression. Over no rows a

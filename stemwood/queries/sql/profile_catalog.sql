@@ -1,10 +1,10 @@
 WITH cells AS (
-    SELECT *, NOT regexp_matches(column_name, '_id$|_min_|_max_|^nivel_asignacion$') AS is_text
+    SELECT *, true AS is_cell
     FROM (SELECT COLUMNS(*)::VARCHAR FROM equation_application)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) - count(value) AS n_nulls, count(DISTINCT value) AS n_distinct,
-    IF(is_text, count(*) FILTER ({{squished_value}} = ''), NULL) AS n_blank,
-    IF(is_text, max(length(value))::INTEGER, NULL) AS max_length
-FROM cells
-GROUP BY column_name, is_text
+SELECT column_name, count(is_cell) - count(value) AS n_nulls, count(DISTINCT value) AS n_distinct,
+    IF(column_type = 'VARCHAR', count(*) FILTER ({{squished_value}} = ''), NULL) AS n_blank,
+    IF(column_type = 'VARCHAR', max(length(value))::INTEGER, NULL) AS max_length
+FROM (DESCRIBE equation_application) LEFT JOIN cells USING (column_name)
+GROUP BY column_name, column_type

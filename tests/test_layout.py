@@ -8,6 +8,7 @@ from stemwood.operators.catalog_audits import drop_copies, find_copies
 from stemwood.operators.cleaning import fill_numpy_formula
 from stemwood.plans import layout
 from stemwood.plans.export import compare_formats, export_parquet
+from stemwood.queries import catalog
 from stemwood.schemas import CATALOG_TAXON
 from stemwood.sources.tables import load_table
 from tests.comparing import assert_same_rows, output_folder
@@ -42,6 +43,11 @@ def test_format_comparison_agrees_with_the_files(spark, applications, tmp_path):
     assert_same_rows(report, [(name, applications.count(), *sizes[name]) for name in datasets])
 
 
+def test_the_given_catalog_is_smallest_as_zstd(spark, data_dir):
+    by_size = catalog.storage_footprint(spark, data_dir).orderBy("size_bytes").collect()
+    assert [row.dataset for row in by_size] == ["parquet_zstd", "parquet_snappy", "csv"]
+
+
 def test_a_lookup_in_a_clustered_copy_can_skip_most_files(applications, tmp_path, like_a_cluster):
     copy = layout.cluster_table(applications, [CATALOG_TAXON], str(tmp_path / "copy"))
     assert_same_rows(copy, applications)

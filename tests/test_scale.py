@@ -13,7 +13,7 @@ from stemwood.operators.changes import equation_history
 from stemwood.operators.dimensions import sort_levels, sort_sources
 from stemwood.operators.frames import join_on
 from stemwood.operators.graphs import connected_components
-from stemwood.operators.measurements import locate
+from stemwood.operators.measurements import locate, located_trees, rejected_measurements
 from stemwood.operators.ordering import OrderedGroups, assign_ids
 from stemwood.operators.volumes import Equations
 from stemwood.queries.registry import QUERIES
@@ -37,12 +37,35 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def split_joins(df, capsys):
+    """In how many joins of a computed DataFrame Spark has split a skewed partition."""
+    return plan_of(df, capsys).partition("== Initial Plan ==")[0].count("skew=true")
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, like_a_cluster, capsys):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) key")
     with settings_in_force(spark, TINY_SKEW_LIMITS):
-        joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+        counted = join_on(rows, rows.groupBy("key").count(), ["key"])
+        joined = join_on(counted, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
         assert len(joined.collect()) == 30_000
-        assert "skew=true" in plan_of(joined, capsys)
+        assert split_joins(joined, capsys) == 2
+
+
+@pytest.mark.parametrize(("job", "n_joins"), [("screen", 1), ("choose", 2)])
+def test_a_dominant_plot_is_split_in_every_join(spark, like_a_cluster, capsys, job, n_joins):
+    places = [{**HOME, "clave_umafor": str(n)} for n in range(300)]
+    plots = frame(spark, "plots", [{"plot_id": n, **place} for n, place in enumerate(places)])
+    equations = [application(n, **place) for n, place in enumerate(places)]
+    rows = [measurement(n, plot_id=n % 3 and n % 300) for n in range(30_000)]
+    trees = frame(spark, "tree_measurements", rows).repartition(8)
+    with settings_in_force(spark, TINY_SKEW_LIMITS):
+        if job == "screen":
+            result = rejected_measurements(trees.withColumn("diam", F.expr("tree_id % 9")), plots)
+        else:
+            catalog = Equations.distinct(frame(spark, "equation_application", equations))
+            result = catalog.choose(located_trees(trees, plots))
+        assert result.collect()
+        assert split_joins(result, capsys) == n_joins
 
 
 def test_ids_have_no_gaps_across_partitions(spark, like_a_cluster):

@@ -1,6 +1,7 @@
 """Decoding spreadsheet files, inspecting their layout, and the ingest with its outputs."""
 
 import csv
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,6 +10,7 @@ from stemwood.operators.headers import sheet_with_header
 from stemwood.operators.inspection import Inspection
 from stemwood.operators.lookups import clean_levels, detect_lookup_columns, lookup_entries
 from stemwood.plans.ingest import IngestOptions, ingest, ingest_workbooks
+from stemwood.queries import workbooks
 from stemwood.schemas import CLEAN_COLUMNS, LEVELS_SHEET
 from stemwood.sources.staging import StagedFiles
 from stemwood.sources.workbooks import decode_workbooks, outcomes_of, scan_workbooks, workbook_files
@@ -20,12 +22,15 @@ from tests.builders import (
     NBSP,
     REFERENCE_ROWS,
     UPPER_HEADER,
+    day,
     grid,
+    grid_rows,
     sheets,
     write_files,
     xlsx,
 )
 from tests.comparing import assert_same_rows, output_folder
+from tests.odd_tables import write_tables
 
 
 def decoded(rows, shared_strings=""):
@@ -95,6 +100,22 @@ def test_scanning_a_folder(spark, tmp_path):
     ]
 
 
+def test_sheets_survive_the_trip_through_spreadsheet_files(spark, tmp_path):
+    rng = random.Random(0)
+    texts = [None, None, "a", "two  words", "line\nbreak", "<&>", "007", "ñ\N{EVERGREEN TREE}"]
+
+    def tab(height, width):
+        """Its values reach into two opposite corners, so that nothing is cropped."""
+        rows = [rng.choices(texts, k=width) for _ in range(height)]
+        rows[0][0] = rows[-1][-1] = "corner"
+        return rows
+
+    books = {f"{n}.xlsx": {"Año": tab(1 + n**4, 3), "B": tab(2, 1 + 4 * n)} for n in range(10)}
+    files = [(name, day(0), xlsx(tabs)) for name, tabs in books.items()] + [("none", day(0), b"")]
+    folder = write_tables(spark, tmp_path, {"workbook_files": files})
+    assert_same_rows(workbooks.scan_workbooks(spark, folder), grid_rows(books))
+
+
 AMBIGUOUS_LEVELS = [
     ["Niveles"],
     ["Nivel de asignación", None, "Descripción", "Descripción", "Nivel de asignación"],
