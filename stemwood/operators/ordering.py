@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stemwood.operators.frames import exprs, join_on
 from stemwood.schemas import APPLICATION_ID
-from stemwood.workspace import checkpoint
+from stemwood.workspace import checkpoint, materialize
 
 # monotonically_increasing_id counts rows in its lower 33 bits and partitions above them.
 _ROWS_PER_PARTITION = 1 << 33
@@ -30,10 +30,10 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = APPLICATION_I
     """Number the rows from 1 without gaps, ascending with nulls last; the number comes first.
 
     Each partition of a distributed sort numbers its own rows, and only the partition sizes are
-    collected. The sort is checkpointed so that a retried task cannot renumber anything.
+    collected. The sorted rows are stored first, so that a retried task cannot renumber anything.
     """
     ordered = df.orderBy(*map(F.asc_nulls_last, order_by))
-    placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = f"int(_place DIV {_ROWS_PER_PARTITION})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
