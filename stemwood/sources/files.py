@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from stemwood.operators.frames import exprs, union_all
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
@@ -28,19 +29,19 @@ def literal_path(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern."""
-    file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    file_system, path = locate(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The length of a file, or of everything below a folder."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -50,7 +51,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read one small UTF-8 file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -60,7 +61,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def relative_to(spark: SparkSession, folder: str, path: Column | str) -> Column:
     """A full path without the leading ``folder``, so that names survive moving the folder."""
-    file_system, root = _locate(spark, folder)
+    file_system, root = locate(spark, folder)
     prefix = file_system.makeQualified(root).toString()
     return F.regexp_replace(path, rf"\A\Q{prefix}\E/", "")
 

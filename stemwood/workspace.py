@@ -5,15 +5,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.session import is_local
+from stemwood.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made inside the innermost `releasing_intermediates`.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -50,9 +55,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, "intermediate")
     df.write.parquet(path)
+    _made.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block when it ends.
+
+    The block must write its results itself, because DataFrames built in it become unreadable.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while several actions read it."""
@@ -66,5 +89,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in started]
