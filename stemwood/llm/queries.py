@@ -9,14 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemwood.llm.bpe import Vocabulary, encode_and_decode
+from stemwood.llm.decontamination import find_contamination
 from stemwood.llm.exact_dedup import find_exact_duplicates
 from stemwood.llm.html_extraction import extract_main_text
+from stemwood.llm.jaccard_join import jaccard_join
 from stemwood.llm.language_id import identify_language, train_language_model
 from stemwood.llm.license_templates import LICENSE_NAMES
 from stemwood.llm.licenses import scan_licenses
+from stemwood.llm.pii import replace_pii
+from stemwood.llm.suffix_dedup import remove_repeated_passages
 from stemwood.llm.tables import load_corpus_table
+from stemwood.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Spark hides the value of a setting with "secret" in its name from logs.
+SURROGATE_KEY_SETTING = "spark.stemwood.surrogate.secret"
+# Which of how many folds each model never learns from.
+_TOXICITY_HELD_OUT = (2, 4)
+_LANGUAGE_HELD_OUT = (1, 3)
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -42,6 +52,29 @@ def token_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model learned from these documents and the folder's labels outside the held-out fold."""
+    labels = load_corpus_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.where(~in_fold(*_TOXICITY_HELD_OUT)))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is directly linked with."""
+    linked = jaccard_join(load_corpus_table(spark, data_dir, "documents"))
+    return linked.withColumn("kept", F.expr("class_id = doc_id"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    return remove_repeated_passages(load_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of byte-level BPE tokens of each document, and digests of them and their bytes."""
     return token_report(load_corpus_table(spark, data_dir, "documents")).drop("token_ids")
@@ -52,6 +85,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(load_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", in_fold(*_TOXICITY_HELD_OUT).alias("held_out"), "text")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).drop("text")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (``base``), and those whose notices it carries.
 
@@ -76,6 +116,30 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand.
+
+    The key is the setting ``spark.stemwood.surrogate.secret``, if the session has it.
+    """
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    replaced = replace_pii(docs, key.encode() if key else None)
+    return replaced.withColumn("n_entities", F.size("entities").cast("long"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are benchmark text, and of how many items."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return find_contamination(docs, load_corpus_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, and its length."""
     pages = load_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
@@ -87,6 +151,6 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out third of them."""
     docs = load_corpus_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", in_fold(1, 3).alias("held_out"), "text", "lang")
+    docs = docs.select("doc_id", in_fold(*_LANGUAGE_HELD_OUT).alias("held_out"), "text", "lang")
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs.drop("lang"), model).drop("text")

@@ -3,12 +3,19 @@
 A word is a longest run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import binaries_of, eight_bytes_at, flat_bytes, mix, offsets_of, ranges
 
+WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 # Lowers A-Z, and turns every byte that separates words into zero.
 _FOLD = bytes(
     byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)
@@ -66,7 +73,34 @@ class Words:
         return binaries_of(data, offsets_of(lengths)).cast(pa.string())
 
 
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text, ascending, and the offsets of the texts in them.
+
+    A text of fewer than ``width`` words is a single shingle, and one without words has none.
+    """
+    words = Words(texts)
+    counts = np.maximum(words.counts - width + 1, words.counts > 0)
+    firsts, widths = ranges(words.offsets[:-1], counts), np.minimum(words.counts, width)
+    hashes = np.empty(len(firsts), np.uint64)
+    for length in np.unique(widths[widths > 0]):
+        chosen = np.repeat(widths == length, counts)
+        hashes[chosen] = words.run_hashes(firsts[chosen], length)
+    offsets = offsets_of(counts)
+    for start, end in pairwise(offsets.tolist()):
+        hashes[start:end].sort()
+    distinct = np.ones(len(hashes) + 1, bool)
+    distinct[1:-1] = hashes[1:] != hashes[:-1]
+    distinct[offsets] = True
+    return hashes[distinct[:-1]], offsets - np.searchsorted(np.flatnonzero(~distinct), offsets)
+
+
 def words_of(text: str) -> list[str]:
     """The words of a single short text, such as a template or a word list."""
     words = Words(pa.array([text]))
     return words.spelled(np.arange(words.counts[0])).to_pylist()
+
+
+def word_array(text: Column) -> Column:
+    """The same words as a Spark array."""
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
