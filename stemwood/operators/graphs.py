@@ -4,6 +4,7 @@ The steps are those of Kiveris et al., "Connected Components in MapReduce and Be
 need few passes even for long chains, and never gather a node's neighbours in one place.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from stemwood.operators.frames import exprs, join_on
 from stemwood.workspace import materialize
 
+# How many links one task contracts in memory: some 200 MB of work space.
+LINKS_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From two columns of linked nodes, the least node (``root``) that each ``node`` is joined to.
 
     A node that is its own root gets no row.
@@ -26,7 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     )
     while True:
-        links = materialize(links.hint("rebalance", "root").mapInPandas(_contract, links.schema))
+        links = materialize(links)
+        n_slices = math.ceil(links.count() / links_per_task)
+        if n_slices <= 1:
+            return materialize(links.coalesce(1).mapInPandas(_contract, links.schema))
+        numbered = links.withColumn("copy", F.monotonically_increasing_id())
+        slices = numbered.repartitionByRange(n_slices, "root", "node", "copy").drop("copy")
+        links = materialize(slices.mapInPandas(_contract, links.schema))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -63,7 +73,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace the links within one size-limited partition by stars, which saves whole passes."""
+    """Replace the links within one slice by stars, which saves whole passes."""
     parts = list(batches)
     if not parts:
         return
