@@ -27,6 +27,7 @@ N_TOKENS = 128
 _MULTIPLIERS = mix(np.arange(N_TOKENS)).astype(np.uint32) | np.uint32(1)
 # Each pass over the data descends this many levels before it counts the buckets again.
 _LEVELS_PER_PASS = 3
+_PLANNED_PASSES = 3
 _SKETCHES_PER_STEP = 2_000
 
 
@@ -83,12 +84,12 @@ def chosen_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     more runs follow, until they suffice for the deepest one.
     """
     sets = sets.select("doc_id", "sketch")
-    final, n_runs, depth = [], 0, 2 * _LEVELS_PER_PASS
+    final, n_runs, depth = [], 0, _PLANNED_PASSES * _LEVELS_PER_PASS
     while n_runs < (needed := plan.n_runs(depth)):
         passes = list(_split_recursively(sets, range(n_runs, needed), plan))
         final += passes
         n_runs, depth = needed, max(depth, len(passes) * _LEVELS_PER_PASS)
-    return union_all(final)
+    return store(union_all(final))
 
 
 def candidate_links(sets: DataFrame, buckets: DataFrame, plan: SearchPlan) -> DataFrame:
@@ -105,7 +106,7 @@ def candidate_links(sets: DataFrame, buckets: DataFrame, plan: SearchPlan) -> Da
         f"sequence(0, {n_blocks} - 1) AS partners",
     )
     compare = partial(_brute_force, min_shared=plan.min_shared_tokens)
-    return in_tiles(members, "bucket").mapInArrow(compare, "doc_id long, root long").distinct()
+    return in_tiles(members, "bucket").mapInArrow(compare, "doc_id long, root long")
 
 
 def in_tiles(members: DataFrame, group: str) -> DataFrame:

@@ -24,7 +24,13 @@ from stemwood.llm.chosen_path import (
     in_tiles,
     sketches_of,
 )
-from stemwood.llm.documents import identified_texts, rows_with_ids, rows_without_ids, store
+from stemwood.llm.documents import (
+    broadcast_if_small,
+    identified_texts,
+    rows_with_ids,
+    rows_without_ids,
+    store,
+)
 from stemwood.llm.words import shingle_sets
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.graphs import connected_components
@@ -41,7 +47,7 @@ def jaccard_join(
     threshold: float = 0.8,
     shingle_words: int = 5,
     recall: float = 0.9999,
-    small_bucket: int = 256,
+    small_bucket: int = 512,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -126,7 +132,7 @@ def _place_in_blocks(
     spread = placed.where("n_blocks > 1")
     if spread.isEmpty():
         return alone
-    mates = buckets.join(spread, "doc_id")
+    mates = store(buckets.join(broadcast_if_small(spread), "doc_id"))
     met = mates.groupBy("bucket", "cluster").agg(F.collect_set("block").alias("blocks"))
     partnered = (
         join_on(mates, met, ["bucket", "cluster"])

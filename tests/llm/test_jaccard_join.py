@@ -43,7 +43,7 @@ def awkward_corpus():
     return list(zip(dice.sample(range(-500, 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("small_bucket", [256, 16])
+@pytest.mark.parametrize("small_bucket", [512, 16])
 def test_classes_and_links_equal_brute_force(spark, small_bucket):
     rows = awkward_corpus()
     assert joined(spark, rows, small_bucket=small_bucket) == brute_force(rows)
