@@ -35,7 +35,7 @@ _SKETCHES_PER_STEP = 2_000
 class SearchPlan:
     """What it takes to find a pair at the ``threshold`` with probability ``recall``.
 
-    More similar pairs are likelier to be found. Buckets of up to ``small_bucket`` sets are not split.
+    Closer pairs are likelier to be found. Buckets of up to ``small_bucket`` sets are not split.
     """
 
     threshold: float

@@ -55,9 +55,9 @@ def jaccard_join(
     of other documents that it is linked with, copies included. No link is false. One right at the
     threshold is found with probability ``recall``, and closer ones with more.
 
-    A text of fewer than ``shingle_words`` words is one shingle. A text without words, or a null one,
-    is linked with nothing. Rows without an id are left out, rows with one id count once, and other
-    columns are ignored.
+    A text of fewer than ``shingle_words`` words is one shingle. A text without words, or a null
+    one, is linked with nothing. Rows without an id are left out, rows with one id count once, and
+    other columns are ignored.
     """
     plan = SearchPlan(threshold, recall, small_bucket)
     texts = identified_texts(docs)

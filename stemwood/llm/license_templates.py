@@ -47,9 +47,9 @@ LICENSE_NOTICES = (
     ),
     ("cc0-1.0", "(CC0|Creative Commons Zero) (1.0|v1.0) [Universal]"),
     *(
-        (f"cc-{terms}-{version}", f"[Licensed under] (CC {terms}|Creative Commons {name}) {version}")
+        (f"cc-{terms}-{number}", f"[Licensed under] (CC {terms}|Creative Commons {name}) {number}")
         for terms, name in _CREATIVE_COMMONS_TERMS.items()
-        for version in ("2.0", "2.5", "3.0", "4.0")
+        for number in ("2.0", "2.5", "3.0", "4.0")
     ),
     *(
         (
@@ -72,7 +72,10 @@ LICENSE_NOTICES = (
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies""",
     ),
-    ("mit-notice", "(Licensed|Released|Distributed) under [the terms of] the MIT (License|Licence)"),
+    (
+        "mit-notice",
+        "(Licensed|Released|Distributed) under [the terms of] the MIT (License|Licence)",
+    ),
     (
         "mit-text",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this

@@ -70,14 +70,14 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes that also occur in a document with a smaller id.
 
-    Each document gets ``n_bytes`` of its UTF-8 text, the maximal ``removed`` runs (``start`` from 0,
-    ``end`` exclusive), and the ``kept`` bytes, in which a character at a cut may be incomplete.
+    Each document gets ``n_bytes`` of its UTF-8 text, the maximal ``removed`` runs (``start`` from
+    0, ``end`` exclusive), and the ``kept`` bytes, in which a character at a cut may be incomplete.
     Matches are judged on the input, byte for byte, and never cross documents. What a document only
     repeats of itself stays.
 
     A null text is empty. Rows without an id are left out, rows with one id count once, and other
-    columns are ignored. A task holds about ``run_size`` suffixes at a time and sends them to at most
-    ``fan_out`` others; neither affects the result.
+    columns are ignored. A task holds about ``run_size`` suffixes at a time and sends them to at
+    most ``fan_out`` others; neither affects the result.
     """
     if not ANCHOR_BYTES <= window <= _MAX_WINDOW:
         raise ValueError(f"A window must have {ANCHOR_BYTES} to {_MAX_WINDOW} bytes")
@@ -204,7 +204,7 @@ def _take(parts: Iterator[Suffixes], n_wanted: int) -> Suffixes | None:
 def _messages(
     run: Suffixes, repeats: np.ndarray, bounds: Sequence[bytes | None], first: int, span: int
 ) -> pa.RecordBatch:
-    """Cut a run at the inner ``bounds``, for the groups of ``span`` ranges from range ``first`` on."""
+    """Cut a run at the inner ``bounds``, for the groups of ``span`` ranges from ``first`` on."""
     cuts = np.searchsorted(run.strings, np.array(bounds[1:-1], run.strings.dtype))
     pieces = map(slice, [0, *cuts], [*cuts, len(run)])
     messages = []

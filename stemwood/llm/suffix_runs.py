@@ -177,7 +177,7 @@ class _LoserTrees:
         self._keys, self._blocks = keys, eight_bytes_at(keys.ravel())
         n_trees, self._n_leaves = heads.shape
         losers, loser_lcps = np.zeros_like(heads), np.zeros(heads.shape, np.int16)
-        players, lcps = heads.ravel(), np.where(heads < ends, 0, _EXHAUSTED).ravel().astype(np.int16)
+        players, lcps = heads.ravel(), np.where(heads < ends, np.int16(0), _EXHAUSTED).ravel()
         while n_matches := len(players) // (2 * n_trees):
             players, lcps, lost, lost_lcps = self._play(
                 players[::2], lcps[::2], players[1::2], lcps[1::2]
@@ -188,7 +188,7 @@ class _LoserTrees:
         self.winners, self.winner_lcps = players, lcps
 
     def replay(self, leaves: np.ndarray, players: np.ndarray, lcps: np.ndarray) -> None:
-        """In the first trees, let each winner's successor in its run play from that leaf upwards."""
+        """In the first trees, let each winner's successor in its run play up from that leaf."""
         roots, node = np.arange(len(leaves)) * self._n_leaves, leaves + self._n_leaves
         for _ in range(self._n_leaves.bit_length() - 1):
             node >>= 1
@@ -203,12 +203,13 @@ class _LoserTrees:
     ) -> tuple[np.ndarray, ...]:
         """The winners with their LCPs, and the losers with their LCPs to the winners.
 
-        Both players know their LCP with the key that left the tree last. The longer one wins without
-        a look at the keys; on a tie they are compared only from that depth on.
+        Both players know their LCP with the key that left the tree last. The longer one wins
+        without a look at the keys; on a tie they are compared only from that depth on.
         """
         second_wins, loser_lcps = second_lcps > first_lcps, np.minimum(first_lcps, second_lcps)
         tied = np.flatnonzero((first_lcps == second_lcps) & (first_lcps != _EXHAUSTED))
-        second_wins[tied], loser_lcps[tied] = self._compare(first[tied], second[tied], loser_lcps[tied])
+        known = loser_lcps[tied]
+        second_wins[tied], loser_lcps[tied] = self._compare(first[tied], second[tied], known)
         winners = np.where(second_wins, second, first)
         return winners, np.maximum(first_lcps, second_lcps), first + second - winners, loser_lcps
 

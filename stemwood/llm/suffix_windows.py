@@ -90,7 +90,8 @@ def settle_windows(
     counts = (np.maximum(lcps[:-1], lcps[1:]) - first_depth + 1).clip(0, sizes - window + 1)
     for part in bounded_slices(counts, _WINDOWS_PER_SORT):
         near = lcps[part.start : part.stop + 1]
-        outside = np.maximum(np.minimum.accumulate(near[:-1]), np.minimum.accumulate(near[:0:-1])[::-1])
+        below, above = np.minimum.accumulate(near[:-1]), np.minimum.accumulate(near[:0:-1])[::-1]
+        outside = np.maximum(below, above)
         rows = part.start + np.flatnonzero(counts[part])
         places = np.arange(len(rows)) * run.width
         keys = run.keys.take(rows, axis=0).ravel()
@@ -126,7 +127,7 @@ def _width_for(n_bytes: int) -> int:
 def _rotated(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, turns: np.ndarray, width: int
 ) -> np.ndarray:
-    """Rows with stretches of ``data``, their first ``turns`` bytes moved behind, and ``turns + 1``."""
+    """Stretches of ``data`` with their first ``turns`` bytes moved behind, then ``turns + 1``."""
     source = bytes_at(np.concatenate([data, np.zeros(width, np.uint8)]), width)
     rows = np.empty((len(starts) + 1, 2 * width), np.uint8)
     target, places = bytes_at(rows, width), np.arange(len(starts)) * 2 * width

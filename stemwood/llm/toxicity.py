@@ -79,7 +79,9 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     return map_texts(lambda chunks: map(model.scores, chunks), "double", text)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the ``score`` of ``text``, and ``predicted``: 1 from the threshold on, else 0.
 
     Every row is kept, and columns of these names are replaced.
@@ -94,7 +96,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """One ``text`` per label and ``family`` of copies, lest all words of a copied text look toxic."""
+    """One ``text`` per label and ``family`` of copies, lest a copied text's words all look toxic."""
     chosen = (
         labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic")
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")

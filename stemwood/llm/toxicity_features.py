@@ -17,8 +17,8 @@ INSULTS = """asshole bastard bitch cretin disgusting dumb dumbass fuck fucking i
     cabrón estúpida estúpido gilipollas idiota imbécil mierda pendejo
     abruti connard connasse crétin imbécile merde salaud
     abschaum arschloch dummkopf scheiße trottel vollidiot""".split()
-SECOND_PERSON = """you your yours yourself yourselves ur tú tus usted ustedes vosotros toi vous votre
-    dich dir dein deine euch""".split()
+SECOND_PERSON = """you your yours yourself yourselves ur tú tus usted ustedes vosotros toi vous
+    votre dich dir dein deine euch""".split()
 # Digits that are typed in place of letters to get past word filters.
 _LOOKALIKES = {"a": "4", "e": "3", "i": "1", "o": "0", "s": "5", "t": "7"}
 

@@ -8,6 +8,7 @@ FIRST = "The oaks, planted long ago, still stand along the road, and they shade
 SECOND = "In autumn, when the leaves have fallen, the crews come to measure them, one by one."
 BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title</a></li>' for n in range(9))
+FRAGMENTS = "<p> </p> <a> <div> </div> <li> <main> <article> <h1> <!-- < ' x &#".split()
 # A reader's comment, made up for the test.
 COMMENT = "<p>Well, I think, honestly, that this, all of it, is wrong, wrong, wrong, and long.</p>"
 
@@ -15,7 +16,7 @@ COMMENT = "<p>Well, I think, honestly, that this, all of it, is wrong, wrong, wr
 @pytest.mark.parametrize(
     "page",
     [
-        f"<nav><ul>{LINKS}</ul></nav><article><h1>Oaks</h1>{BOTH}</article><footer>{FIRST}</footer>",
+        f"<nav>{LINKS}</nav><article><h1>Oaks</h1>{BOTH}</article><footer>{FIRST}</footer>",
         f"<div><ul>{LINKS}</ul></div><div><h1>Oaks</h1>{BOTH}</div><div>Contact us</div>",
         f'<div><h1>Oaks</h1><div class="post">{BOTH}</div><div id="comments">{COMMENT * 9}</div>',
         f'<h1>Oaks</h1><div class="part"><p>{FIRST}</div><div>Buy</div><div class="part">{SECOND}',
@@ -23,7 +24,7 @@ COMMENT = "<p>Well, I think, honestly, that this, all of it, is wrong, wrong, wr
         f'<article><h1>Oaks<p>{FIRST}<div class="adSlot">Buy</div><ul>{LINKS}</ul><p><b>{SECOND}',
         f'<form><div class="sidebar-layout"><main><h1>Oaks</h1>{BOTH}<button>Go</button></main>',
         f"<table><tr><td><ul>{LINKS}</ul><td><h2>Oaks</h2>{FIRST}<br><br>{SECOND}</table>",
-        f'<title>No</title><script>"</p>"</script><!-- <p>no --><h1>Oaks</h1><p hidden>No</p>{BOTH}',
+        f'<title>No</title><script>"</p>"</script><!--<p>no--><h1>Oaks</h1><p hidden>No</p>{BOTH}',
     ],
     ids="landmarks bare comments siblings sections inserts wrappers table invisible".split(),
 )
@@ -36,9 +37,10 @@ def test_references_and_white_space():
     assert main_text(page) == "Fish & chips, é <b> &amp; 1 < 2"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> <div> </div> <li> <main> <h1> <!-- < ' x &#".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_lines(parts):
-    assert all(line == " ".join(line.split()) != "" for line in main_text("".join(parts)).splitlines())
+    lines = main_text("".join(parts)).splitlines()
+    assert all(line == " ".join(line.split()) != "" for line in lines)
 
 
 def test_odd_pages(spark):

@@ -26,7 +26,8 @@ def surrogates(spark, texts, key=KEY):
         ("call +1 (017) 555-7713.", [("phone", "(017) 555-7713")]),
         ("or +49 30 5550123", [("phone", "30 5550123")]),
         ("at 192.0.2.17, 2001:db8::1", [("ipv4", "192.0.2.17"), ("ipv6", "2001:db8::1")]),
-        ("4111 1111 1111 1111 000-12-3456", [("card", "4111 1111 1111 1111"), ("ssn", "000-12-3456")]),
+        ("4111 1111 1111 1111", [("card", "4111 1111 1111 1111")]),
+        ("no. 000-12-3456", [("ssn", "000-12-3456")]),
         ('TOKEN = "00FF00FF00FF"', [("secret", "00FF00FF00FF")]),
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("ask Dr. O'Neil", [("surname", "O'Neil")]),

@@ -50,7 +50,7 @@ def test_tokens_decode_to_each_text(spark, data_dir, database):
 )
 def test_held_out_accuracy(spark, data_dir, database, query, column, truth, least):
     found = by_id(query(spark, data_dir).where("held_out"), column)
-    known = [row for row in database.sql(truth).fetchall() if row[0] in found and row[1] is not None]
+    known = [row for row in database.sql(truth).fetchall() if row[0] in found and None not in row]
     assert sum(found[doc_id] == label for doc_id, label in known) >= least * len(known)
 
 

@@ -24,7 +24,8 @@ def labels_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*labelled_texts(8, 500), (None, "x", 1), (501, None, 0), (502, "y", None), (503, "z", 7)]
+    odd = [(None, "x", 1), (501, None, 0), (502, "y", None), (503, "z", 7)]
+    rows = [*labelled_texts(8, 500), *odd]
     docs = documents(spark, [row[:2] for row in rows + rows[:20]])
     return train_toxicity_model(docs, labels_of(spark, rows + rows[:20]))
 
