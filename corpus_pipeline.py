@@ -38,7 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its byte-level BPE token ids, and digests of them and of their decoding."""
+    """Give each document its byte-level BPE token ids, and digests of them and their decoding."""
     return token_report(docs)
 
 
