@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 _N_FOLDS = 5
 _COUNTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_N_FOLDS)]
 _USES_PER_COUNT = 2_000_000
+# Each term is weighed as if it had this many more uses in clean texts, which tempers rare ones.
+_PRIOR_CLEAN_USES = 2
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
         .groupBy("term")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTS)))
         .withColumn("lead", F.expr(f"{n_toxic} - ({fewest_clean})"))
-        .where(f"{n_toxic} > 1 AND lead > 0")
+        .where(f"lead >= {_PRIOR_CLEAN_USES}")
         .orderBy(F.desc("lead"), "term")
         .limit(max_terms)
         .drop("lead")
@@ -143,8 +145,8 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
 
     def lexicon_of(folds: np.ndarray) -> Lexicon:
         pro, contra = toxic[:, folds].sum(axis=1), clean[:, folds].sum(axis=1)
-        weights = pro / (pro + contra + 1)
-        listed = (pro > 1) & (weights >= WEIGHT_TIERS[0])
+        weights = pro / (pro + contra + _PRIOR_CLEAN_USES)
+        listed = weights >= WEIGHT_TIERS[0]
         return Lexicon(terms[listed], weights[listed])
 
     folds = np.arange(_N_FOLDS)
@@ -152,16 +154,16 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct term of each text, with the index of the count that the text adds to."""
+    """The terms of each distinct word of each text, with the index of the count they add to."""
     for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
-        by_kind = list(term_hashes(words))
-        terms, text_of_term = np.concatenate(by_kind), np.tile(words.text_of, len(by_kind))
-        uses = terms ^ mix(text_of_term)
+        words = Words(pc.utf8_lower(chunk["text"]))
+        uses = words.hashes ^ mix(words.text_of)
         order = np.argsort(uses)
         distinct = order[group_offsets(uses[order])[:-1]]
         count = chunk["toxic"].to_numpy() * _N_FOLDS + chunk["family"].to_numpy() % _N_FOLDS
-        yield pa.record_batch({"term": terms[distinct], "count": count[text_of_term[distinct]]})
+        count = count[words.text_of[distinct]]
+        for terms in term_hashes(words):
+            yield pa.record_batch({"term": terms[distinct], "count": count})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stemwood.llm.arrays import flat_bytes
 from stemwood.llm.words import Words
@@ -23,7 +24,7 @@ SECOND_PERSON = """you your yours yourself yourselves ur tú tus usted ustedes v
 _LOOKALIKES = {"a": "4", "e": "3", "i": "1", "o": "0", "s": "5", "t": "7"}
 
 _STEM_BYTES = (5, 6, 7)
-# A term's weight is about the share of toxic texts among those that use it.
+# A term's weight is about the share of its uses that are in toxic texts.
 WEIGHT_TIERS = (0.5, 0.7, 0.85, 0.95)
 _NEAR_WORDS = 5
 _PASSAGE_WORDS = 50
@@ -72,23 +73,21 @@ _SECOND_PERSON = _word_list(SECOND_PERSON)
 
 
 def term_hashes(words: Words) -> Iterator[np.ndarray]:
-    """The terms of each word: first the word itself, then each of its stems.
-
-    A word that is shorter than a stem stands for it.
-    """
+    """The terms of each word: first the word itself, then its stem of each length."""
     yield words.hashes
     for n_bytes in _STEM_BYTES:
-        yield words.prefix_hashes(n_bytes) + (words.lengths >= n_bytes)
+        yield words.prefix_hashes(n_bytes) + np.uint64(n_bytes)
 
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The features of each text, by name. All are 0 for an empty one."""
-    words = Words(texts)
+    words = Words(pc.utf8_lower(texts))
     features = {"n_words": words.counts}
 
     def add_density(name: str, places: np.ndarray) -> None:
-        features[f"{name}_count"] = np.diff(np.searchsorted(places, words.offsets))
-        features[f"{name}_density"] = features[f"{name}_count"] / np.maximum(words.counts, 1)
+        # The added words keep one chance hit from dominating a very short text.
+        counts = np.diff(np.searchsorted(places, words.offsets))
+        features[name] = counts / (words.counts + _PASSAGE_WORDS)
 
     by_word, *by_stems = map(lexicon.weigh, term_hashes(words))
     insulting = _INSULTS.weigh(words.hashes)

@@ -60,8 +60,8 @@ def test_features_see_aim_capitals_and_masking_within_one_text():
     # The abuse is made up for the test.
     texts = ["You are an 1d10t", "the loser of the match", "you", "SH*T UP!!!", "sooo", ""]
     features = toxicity_features(pa.array(texts), Lexicon(np.zeros(0, np.uint64), np.zeros(0)))
-    assert features["insult_count"].tolist() == [1, 1, 0, 0, 0, 0]
-    assert features["aimed_count"].tolist() == [1, 0, 0, 0, 0, 0]
+    assert features["insult"].tolist() == [1 / 54, 1 / 55, 0, 0, 0, 0]
+    assert features["aimed"].tolist() == [1 / 54, 0, 0, 0, 0, 0]
     assert [features[name][3] for name in ("capitals", "shouting", "masked")] == [0.5, 0.3, 0.1]
     assert features["drawn_out"].tolist() == [0, 0, 0, 0, 0.25, 0]
 
