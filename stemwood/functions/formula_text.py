@@ -47,12 +47,6 @@ def whole_word(words: Iterable[str], not_after: str = _WORD_CHARACTER) -> str:
     return f"(?:{'|'.join(found)})(?!{_WORD_CHARACTER})"
 
 
-def parenthesized(depth: int = 6) -> str:
-    """A pattern for a balanced group of parentheses, nested up to ``depth``."""
-    inner = f"|{parenthesized(depth - 1)}" if depth > 1 else ""
-    return rf"\((?:[^()]++{inner})*+\)"
-
-
 def normalize_equation(formula: Column | str, aliases: Aliases = DEFAULT_ALIASES) -> Column:
     """The formula squished, in lower case and with one name for each predictor."""
     text = canonical_text(formula)

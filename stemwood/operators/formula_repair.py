@@ -8,12 +8,20 @@ the catalog; that is for a curator to decide.
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.functions.formula_text import normalize_documented_aliases, parenthesized
+from stemwood.functions.formula_text import normalize_documented_aliases
 from stemwood.functions.numbers import UNSIGNED_DECIMAL
+from stemwood.functions.parentheses import (
+    LABEL_END,
+    LABEL_START,
+    label_parentheses,
+    labelled_group,
+    without_labels,
+)
 from stemwood.operators.evaluation import FormulaEvaluator, with_formula_status
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.measurements import locate, usable_samples
@@ -27,39 +35,80 @@ CONFIRMING_FACTOR = 1.5
 # Decides between readings where a taxon has no felled trees: 30 cm, 20 m, form factor 0.45.
 _ORDINARY_TREE = f"struct(30D diam, 20D alt, {0.45 * math.pi * 0.15**2 * 20}D measured, 0L n)"
 
-_GROUP = parenthesized()
 _NUMBER = rf"(?<![\w.]){UNSIGNED_DECIMAL}"
 _PREDICTOR = r"\b(?:diam|alt)\b"
-_OPERAND = rf"(?:(?<!\w)[a-z0-9]*+{_GROUP}|{_NUMBER}|{_PREDICTOR})"
+_BASE, _EXPONENT = (
+    rf"(?>(?<!\w)[a-z0-9]*+{labelled_group(name)}|{_NUMBER}|{_PREDICTOR})"
+    for name in ("inBase", "inExponent")
+)
 
-Readings = Callable[[Column], Column]
 
+class _Repair(NamedTuple):
+    """``choices`` gives an array for a text, and ``reading`` makes a text of each element."""
+
+    choices: Callable[[Column], Column]
+    reading: Callable[[Column, Column], Column] = lambda _, choice: choice
 
-def _rewrite(*readings: list[tuple[str, str]]) -> Readings:
-    """One reading for each list of patterns and their replacements."""
 
-    def apply(text: Column, replacements: list[tuple[str, str]]) -> Column:
-        for pattern, replacement in replacements:
-            text = F.regexp_replace(text, pattern, replacement)
-        return text
+def _replaced(text: Column, replacements: list[tuple[str, str]]) -> Column:
+    for pattern, replacement in replacements:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
-    return lambda text: F.array(*(apply(text, replacements) for replacements in readings))
 
+def _rewrite(*readings: list[tuple[str, str]]) -> _Repair:
+    """One reading for each list of patterns and their replacements."""
+    return _Repair(lambda text: F.array(*(_replaced(text, reading) for reading in readings)))
 
-def _rebalance(text: Column) -> Column:
-    """One reading for each place where the missing parentheses could stand.
 
-    That is either end, before an operator for closing ones, and after an operator for opening ones.
+def _replaced_throughout(text: Column, sign: str, pattern: str, replacement: str) -> Column:
+    """Replace a pattern of whole groups as often as ``sign`` occurs, which reaches any nesting.
+
+    The replacement has a ``#`` inside each new parenthesis, for a label that no other group has.
     """
-    unclosed = F.regexp_count(text, F.lit(r"\(")) - F.regexp_count(text, F.lit(r"\)"))
-    missing = F.concat(F.repeat(F.lit(")"), unclosed), F.repeat(F.lit("("), -unclosed))
-    neighbours = F.when(unclosed > 0, text).otherwise(F.concat(F.lit("+"), text))
-    places = F.filter(
-        F.sequence(F.lit(1), F.length(text) + 1),
-        lambda at: F.substr(neighbours, at, F.lit(1)).isin("", *"+-*/,"),
+
+    def replace(labelled: Column, turn: Column) -> Column:
+        label = F.concat(F.lit(f"{LABEL_START}new"), turn.cast("string"), F.lit(LABEL_END))
+        return F.regexp_replace(labelled, pattern, F.replace(F.lit(replacement), F.lit("#"), label))
+
+    turns = F.transform(F.regexp_extract_all(text, F.lit(sign), 0), lambda _, turn: turn)
+    replaced = without_labels(F.aggregate(turns, label_parentheses(text), replace))
+    return F.when(text.rlike(sign), replaced).otherwise(text)
+
+
+def _powers(text: Column) -> Column:
+    """Powers as calls. In a chain the last one binds first."""
+    last_power = rf"(?<base>{_BASE})\^(?<exponent>[-+]?{_EXPONENT})(?!\^)"
+    as_call = "pow(#${base},${exponent}#)"
+    return F.array(_replaced_throughout(_replaced(text, _CARETS), r"\^", last_power, as_call))
+
+
+def _logarithms(text: Column) -> Column:
+    """The decimal and the natural reading."""
+    call = rf"\blog(?:10)? ?({labelled_group('argument')})"
+    decimal = _replaced_throughout(text, "log", call, "(#ln$1/ln(10)#)")
+    return F.array(decimal, F.regexp_replace(text, r"\blog ?\(", "ln("))
+
+
+def _unclosed(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\(")) - F.regexp_count(text, F.lit(r"\)"))
+
+
+def _places_for_parentheses(text: Column) -> Column:
+    """Either end; before an operator for closing ones, and after an operator for opening ones."""
+    segments = F.when(_unclosed(text) > 0, r"(?=[-+*/,])").otherwise(r"(?<=[-+*/,])")
+    ends = F.aggregate(
+        F.split(text, segments),
+        F.array(F.lit(1)),
+        lambda places, part: F.array_append(places, F.element_at(places, -1) + F.length(part)),
     )
-    inserted = F.transform(places, lambda at: F.overlay(text, missing, at, F.lit(0)))
-    return F.when(unclosed == 0, F.array(text)).otherwise(inserted)
+    return F.when(_unclosed(text) == 0, F.array(F.lit(1))).otherwise(ends)
+
+
+def _with_parentheses_at(text: Column, place: Column) -> Column:
+    unclosed = _unclosed(text)
+    missing = F.concat(F.repeat(F.lit(")"), unclosed), F.repeat(F.lit("("), -unclosed))
+    return F.overlay(text, missing, place, F.lit(0))
 
 
 _TYPOGRAPHY = [
@@ -84,21 +133,18 @@ _DECIMAL_COMMAS = [(r"(?<=\d),(?=\d)", "."), (";", ",")]
 _COMMA_AFTER_BASE = (r"((?:pow|potencia) ?\([^,;()]*\d),", "$1;")
 _MISSING_TIMES = [(rf"({_NUMBER}|{_PREDICTOR}|\)) ?(?=[a-z(])", "$1*"), (r"\) ?(?=[\d.])", ")*")]
 _CARETS = [(r" ?(?:\*\*|\^) ?", "^"), (r"\b(diam|alt)(\d)\b", "$1^$2")]
-_LAST_POWER = (rf"({_OPERAND})\^([-+]?{_OPERAND})(?!\^)", "pow($1,$2)")
-_DECIMAL_LOG = (rf"\blog(?:10)? ?({_GROUP})", "(ln$1/ln(10))")
-_NATURAL_LOG = (r"\blog ?\(", "ln(")
 
-# Applied in this order to the normalized formula. A replacement is repeated to reach nested cases.
-REPAIRS: dict[str, Readings] = {
+# Applied in this order to the normalized formula.
+REPAIRS: dict[str, _Repair] = {
     "label": _rewrite([(r"(?U)\A[\w ]*= ?", "")]),
     "typography": _rewrite(_TYPOGRAPHY),
     "spelling": _rewrite(_SPELLINGS),
-    "floor_at_zero": _rewrite([(r"\A(?:greatest|max) ?\((.+), ?0\)\z", "$1")]),
+    "floor_at_zero": _rewrite([(r"\A(?:greatest|max) ?\((.+), ?0\)\z", "(($1)+abs($1))/2")]),
     "decimal_comma": _rewrite(_DECIMAL_COMMAS, [_COMMA_AFTER_BASE, *_DECIMAL_COMMAS]),
-    "parentheses": _rebalance,
+    "parentheses": _Repair(_places_for_parentheses, _with_parentheses_at),
     "implied_multiplication": _rewrite(_MISSING_TIMES),
-    "power_operator": _rewrite(_CARETS + [_LAST_POWER] * 3),
-    "logarithm": _rewrite([_DECIMAL_LOG] * 2, [_NATURAL_LOG]),
+    "power_operator": _Repair(_powers),
+    "logarithm": _Repair(_logarithms),
 }
 
 
@@ -111,9 +157,9 @@ def candidate_rewrites(formulas: DataFrame) -> DataFrame:
         }
     )
     for name, repair in REPAIRS.items():
-        readings = readings.withColumn(
-            "reading", F.explode(F.array_distinct(repair(F.col("proposal"))))
-        ).selectExpr(
+        text = F.col("proposal")
+        chosen = readings.withColumn("choice", F.explode(F.array_distinct(repair.choices(text))))
+        readings = chosen.withColumn("reading", repair.reading(text, F.col("choice"))).selectExpr(
             *formulas.columns,
             f"IF(reading = proposal, repairs, concat_ws(', ', repairs, '{name}')) AS repairs",
             "reading AS proposal",

@@ -1,87 +1,227 @@
-"""Equations that are mentioned in the free text of technical notes."""
+"""Equations that are mentioned in the free text of technical notes.
 
-from pyspark.sql import DataFrame
+Formulas are cut out of each sentence first. What is left is split into clauses between them, and a
+formula takes its stance, taxon and source from its own clause alone. Listed taxa and source keys
+are preferred to whatever merely looks like one.
+"""
+
+from collections.abc import Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.functions.formula_shape import CALL_NAMES, PREDICTOR_NAMES, formula_status
-from stemwood.functions.formula_text import any_of, normalize_documented_aliases, parenthesized
+from stemwood.functions.formula_text import any_of, normalize_documented_aliases
+from stemwood.functions.parentheses import LABEL, label_parentheses, labelled_group, without_labels
 from stemwood.functions.text import squish
 from stemwood.operators.cleaning import clean_equation_rows
 from stemwood.operators.frames import exprs, join_on, with_costly_columns
 from stemwood.operators.lookups import clean_references, lookup_entries
-from stemwood.schemas import CATALOG_TAXON, NOTES_SHEET, SHEET_ROW
+from stemwood.schemas import CATALOG_TAXON, NOTES_SHEET, SHEET_ROW, SOURCE_COLUMNS
+from stemwood.workspace import materialize
 
-# Word stems with which a note speaks against or for an equation; a rejection outweighs praise.
+# Word stems with which a note speaks against or for an equation; a rejection outweighs praise, and
+# so does praise that is negated.
 STANCES = {
-    "rejected": ("descart", "rechaz", "obsolet", "no usar", "no se us", "no se recom"),
-    "recommended": ("prefier", "recomend", "recomiend", "se usa", "se aplica", "se ajust"),
+    "rejected": ("descart", "rechaz", "desaconsej", "obsolet"),
+    "recommended": (
+        *("prefi", "prefer", "recom", "adopt", "convien"),
+        *("se usa", "usamos", "usar", "aplic", "se ajust"),
+    ),
 }
-
-# Author and year, with an optional suffix: "Pérez 1998", "Pérez et al. 1998-b2".
-_SOURCE = r"(?U)\b\p{Lu}[\p{L}\p{M}]+(?: et al\.?| y \p{Lu}\p{L}+)? (?:1[89]|20)\d\d[\w-]*"
-
-# Genus and epithet. A capital says nothing at the start of a sentence, unless a colon follows.
-_BINOMIAL = r"[A-Z][a-z]{2,} (?:[a-z]{4,}|spp?)\b"
-_TAXON = rf"(?U)(?<=[ (]){_BINOMIAL}|\A{_BINOMIAL}(?=:)"
+_PRAISE = rf"\b{any_of(STANCES['recommended'])}"
+_REJECTION = rf"\b{any_of(STANCES['rejected'])}|\b(?:no|nunca) (?:\w+ ){{0,2}}{_PRAISE}"
 
 # Deliberately looser than a computable formula, so that mistyped ones are found whole.
 _CALL = rf"{any_of([*CALL_NAMES, 'log'])} (?=\()"
-_TERM = rf"(?:{_CALL}|{parenthesized()}|\([-+−]?|[\w²³]|[.,](?=\w))++"
+_FIRST_TERM, _NEXT_TERM = (
+    rf"(?:{_CALL}|{labelled_group(name)}|\({LABEL}[-+−]?|[\w²³]|[.,](?=\w))++"
+    for name in ("first", "next")
+)
 _WORD_BEFORE_SIGN = rf"(?!\b{any_of(PREDICTOR_NAMES)} )\p{{L}}++ [-+−]"
-_EXPRESSION = rf"(?iU)(?!{_WORD_BEFORE_SIGN})[-+−]?{_TERM}(?: ?[-+*/^−×]++ ?{_TERM})*+"
-_IS_FORMULA = rf"(?isU)\A(?=.*\d)(?=.*[*/^×(]).*(?<!\p{{L}}){any_of(PREDICTOR_NAMES)}s?(?!\p{{L}})"
+_SUM = rf"(?!{_WORD_BEFORE_SIGN})[-+−]?{_FIRST_TERM}(?: ?[-+*/^−×]++ ?{_NEXT_TERM})*+"
+# The label of a stray closing parenthesis is matched whole, lest its digits pass for a number.
+_EXPRESSION = f"(?iU){LABEL}|{_SUM}"
+_PREDICTOR = rf"(?<!\p{{L}}){any_of(PREDICTOR_NAMES)}s?(?!\p{{L}})"
+_IS_FORMULA = rf"(?isU)\A(?=.*\d)(?=.*(?:[*/^×]|\w ?\()).*{_PREDICTOR}"
 
 _SENTENCE_BREAK = r"(?<=[.!?]) (?=\p{Lu})"
 
+# Private-use characters that stand for a formula and for the end of a clause.
+_FORMULA, _BREAK = "", ""
+_PROSE = f"[^{_FORMULA}]"
+_YEAR = r"(?:1[89]|20)\d\d"
+# From the strongest to the weakest. The "y" between two authors joins no clauses.
+_CONNECTORS = (r";| (?:pero|mientras|aunque|sino|en cambio) ", rf" y (?!\w+ \(?{_YEAR})", ", ")
+_FIRST_CONNECTOR = "|".join(f"{_PROSE}*?(?:{connector})" for connector in _CONNECTORS)
+_CLAUSE_END = rf"(?iU){_FORMULA}(?:{_FIRST_CONNECTOR})(?=(?>{_PROSE}*?\w){_PROSE}*+{_FORMULA})"
 
-def mentioned_formulas(grid: DataFrame) -> DataFrame:
-    """One row per formula in a notes sheet, with the taxon, source and stance of its sentence."""
-    sentences = (
-        grid.where(f"sheet = '{NOTES_SHEET}'")
-        .selectExpr(*SHEET_ROW, "posexplode(cells) AS (cell, text)")
-        .select("*", F.posexplode(F.split(squish("text"), _SENTENCE_BREAK)).alias("i", "sentence"))
-        .where("sentence RLIKE '[0-9]'")
-    )
-    formulas = F.filter(
-        F.regexp_extract_all("sentence", F.lit(_EXPRESSION), 0),
-        lambda found: found.rlike(_IS_FORMULA),
-    )
-    prose = F.aggregate("formulas", "sentence", lambda text, formula: F.replace(text, formula))
-    stances = (
-        F.when(F.rlike("prose", F.lit(f"(?i){any_of(stems)}")), stance)
-        for stance, stems in STANCES.items()
+# Author and year, with an optional suffix: "Pérez (1998)", "Pérez et al. 1998-b2".
+_SOURCE = rf"(?U)\b\p{{Lu}}[\p{{L}}\p{{M}}]{{2,}}(?: et al\.?| y \p{{Lu}}\w+)? \(?{_YEAR}[\w-]*"
+
+# An aside that names another taxon only to tell it apart.
+_COMPARISON = rf"(?i),? (?:que [\w ]*?confund\w+ con|a diferencia de|no para) [^,;{_FORMULA}]*+"
+# Words of ordinary prose that could pass for a genus or an epithet.
+_COMMON_WORDS = """aunque como desde entre esta este falta figura hasta mientras para pero salvo
+    sobre tras"""
+_NAME_START = rf"\b(?!(?i:{any_of(chain(*STANCES.values()))}|{any_of(_COMMON_WORDS.split())}\b))"
+_GENUS = rf"{_NAME_START}[A-Z][a-z]{{3,}}\b(?! \(?{_YEAR})"
+_BINOMIAL = rf"{_GENUS} {_NAME_START}(?:[a-z]{{4,}}|spp?)\b"
+# Where an unlisted name may stand, from the surest place to the least sure.
+_TAXON_PLACES = (
+    rf"(?<=\b[Pp]ara |\brodales de )(?:{_BINOMIAL}|{_GENUS})",
+    rf"(?<!\b[Ee]n ){_BINOMIAL}",
+)
+
+_CLAUSE = ["sentence_no", "clause_no"]
+
+
+def mentioned_formulas(
+    notes: DataFrame, taxa: DataFrame, sources: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row per formula in the ``text`` of the notes, whose other columns identify a note.
+
+    Each has its clause's ``stance``, ``taxon`` and source. ``taxa`` and ``sources`` list the known
+    ones, for all notes or for those that agree with them in the ``scope`` columns.
+    """
+    note = [name for name in notes.columns if name != "text"]
+    clauses = materialize(_clauses(notes, note))
+    guesses = (F.regexp_substr("prose", F.lit(f"(?U){place}")) for place in _TAXON_PLACES)
+    stance = F.when(_plain("prose").rlike(_REJECTION), "rejected")
+    cited = F.replace(F.regexp_substr("prose", F.lit(_SOURCE)), F.lit("("))
+    listed = _listed_taxa(clauses, [*note, *_CLAUSE], taxa, scope)
+    described = (
+        join_on(clauses, listed, [*note, *_CLAUSE], "left", nulls_match=True)
+        .withColumn("stance", stance.when(_plain("prose").rlike(_PRAISE), "recommended"))
+        .withColumns({"taxon": F.coalesce("listed_taxon", *guesses), "cited": cited})
+        .withColumn("spelling", _plain("cited"))
     )
     return (
-        with_costly_columns(sentences, {"formulas": formulas})
-        .withColumn("prose", prose)
-        .selectExpr("*", "posexplode(formulas) AS (j, ecuacion_raw)")
+        join_on(described, _source_spellings(sources, scope), [*scope, "spelling"], "left")
+        .selectExpr("*", "posexplode(formulas) AS (place, ecuacion_raw)")
         .select(
-            *SHEET_ROW,
-            *exprs("cell + 1 AS position", "i + 1 AS sentence_no", "j + 1 AS formula_no"),
-            "ecuacion_raw",
+            *note,
+            *exprs("sentence_no", "n_earlier + place + 1 AS formula_no", "ecuacion_raw"),
             normalize_documented_aliases("ecuacion_raw").alias("ecuacion_normalizada"),
             formula_status("ecuacion_raw").alias("status"),
-            F.coalesce(*stances, F.lit("mentioned")).alias("stance"),
-            F.regexp_substr("prose", F.lit(_TAXON)).alias("taxon"),
-            F.regexp_substr("prose", F.lit(_SOURCE)).alias("fuente_clave"),
+            *exprs("coalesce(stance, 'mentioned') AS stance", "taxon"),
+            *exprs("coalesce(fuente_clave, cited) AS fuente_clave", "fuente_referencia"),
         )
     )
 
 
 def equations_in_notes(grid: DataFrame) -> DataFrame:
-    """The `mentioned_formulas`, completed from the rest of their own workbook.
+    """The `mentioned_formulas` of each notes sheet, completed from the rest of its workbook.
 
     ``n_assigned`` counts the equation rows that already use the formula. If they all agree on a
-    taxon or a source that the note leaves out, it is filled in. Listed sources get their citation.
+    taxon or a source that the note leaves out, it is filled in.
     """
+    cells = grid.where(f"sheet = '{NOTES_SHEET}'").selectExpr(*SHEET_ROW, "posexplode(cells)")
+    notes = cells.selectExpr(*SHEET_ROW, "pos + 1 AS position", "col AS text")
+    sources = materialize(clean_references(lookup_entries(grid)))
+    rows = clean_equation_rows(grid)
+    taxa = rows.selectExpr("source_file", f"{CATALOG_TAXON} AS taxon")
+    found = mentioned_formulas(notes, taxa, sources, ["source_file"])
+    return _completed(found, rows, sources, ["source_file"])
+
+
+def equations_in_reports(
+    reports: DataFrame, applications: DataFrame, taxon_names: DataFrame
+) -> DataFrame:
+    """The `mentioned_formulas` in the ``body`` of report paragraphs, completed from the catalog."""
+    notes = reports.selectExpr("note_id", "source_file", "body AS text")
+    found = mentioned_formulas(notes, taxon_names, applications)
+    return _completed(found, applications, applications, [])
+
+
+def _plain(text: Column | str) -> Column:
+    """Squished, in lower case and without Spanish accents."""
+    return F.translate(F.lower(squish(text)), "áéíóúüñ́̃̈", "aeiouun")
+
+
+def _clauses(notes: DataFrame, note: Sequence[str]) -> DataFrame:
+    """The ``formulas`` and the remaining ``prose`` of each clause that has any."""
+    sentences = (
+        notes.select(*note, F.posexplode(F.split(squish("text"), _SENTENCE_BREAK)))
+        .where(F.col("col").rlike(r"\d") & F.col("col").rlike(f"(?iU){any_of(PREDICTOR_NAMES)}"))
+        .withColumn("text", F.translate("col", _FORMULA + _BREAK, ""))
+        .selectExpr(*note, "pos + 1 AS sentence_no", "text")
+    )
+
+    def judged(piece: Column, place: Column) -> Column:
+        hit = (place % 2 == 1) & piece.rlike(_IS_FORMULA)
+        return F.struct(piece.alias("text"), hit.alias("hit"))
+
+    # Between the marks, expressions and the text around them take turns.
+    marked = F.regexp_replace(label_parentheses("text"), _EXPRESSION, f"{_BREAK}$0{_BREAK}")
+    pieces = F.transform(F.split(without_labels(marked), _BREAK), judged)
+    prose = F.expr(f"array_join(transform(pieces, p -> IF(p.hit, '{_FORMULA}', p.text)), '')")
+    parts = {
+        "found": F.expr("filter(pieces, p -> p.hit).text"),
+        "clauses": F.split(F.regexp_replace(prose, _CLAUSE_END, f"$0{_BREAK}"), _BREAK),
+    }
+    earlier = f"regexp_count(array_join(slice(clauses, 1, clause_no), ''), '{_FORMULA}')"
+    return (
+        with_costly_columns(with_costly_columns(sentences, {"pieces": pieces}), parts)
+        .selectExpr("*", "posexplode(clauses) AS (clause_no, clause)")
+        .selectExpr("*", f"{earlier} AS n_earlier", f"regexp_count(clause, '{_FORMULA}') AS n_own")
+        .where("n_own > 0")
+        .select(
+            *note,
+            *_CLAUSE,
+            *exprs("n_earlier", "slice(found, n_earlier + 1, n_own) AS formulas"),
+            F.regexp_replace("clause", _COMPARISON, "").alias("prose"),
+        )
+    )
+
+
+def _listed_taxa(
+    clauses: DataFrame, clause: Sequence[str], taxa: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    """The first ``listed_taxon`` in each clause that names one, however it is spaced or cased."""
+    names = taxa.groupBy(*scope, _plain("taxon").alias("pair")).agg(F.max("taxon").alias("name"))
+    pairs = F.regexp_extract_all(_plain("prose"), F.lit(r"\b(?=([a-z]+ [a-z]+))"), 1)
+    candidates = clauses.select(*clause, F.posexplode(pairs).alias("place", "pair"))
+    return (
+        join_on(candidates, names, [*scope, "pair"])
+        .groupBy(*clause)
+        .agg(F.expr("min_by(name, place) AS listed_taxon"))
+    )
+
+
+def _source_spellings(sources: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The source that each ``spelling`` means: its key, or its author and year if unambiguous."""
+    keyed = _citations(sources, scope).withColumn("key", _plain("fuente_clave"))
+    spellings = F.array_distinct(F.array("key", F.regexp_substr("key", F.lit(f"^.*? {_YEAR}"))))
+    return (
+        keyed.withColumn("spelling", F.explode(spellings))
+        .groupBy(*scope, "spelling")
+        .agg(
+            F.expr(f"max(struct(key = spelling AS is_key, {', '.join(SOURCE_COLUMNS)})) AS source"),
+            F.expr("count(*) AS n_sources"),
+        )
+        .where("source.is_key OR n_sources = 1")
+        .select(*scope, "spelling", *(f"source.{name}" for name in SOURCE_COLUMNS))
+    )
+
+
+def _citations(sources: DataFrame, scope: Sequence[str]) -> DataFrame:
+    by_key = sources.groupBy(*scope, "fuente_clave")
+    return by_key.agg(F.expr("min(fuente_referencia) AS fuente_referencia"))
+
+
+def _completed(
+    found: DataFrame, rows: DataFrame, sources: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    """Add ``n_assigned``, and fill in what all the rows that use a formula agree on."""
 
     def agreed(column: str) -> str:
         return f"IF(min({column}) = max({column}), min({column}), NULL)"
 
-    formula = ["source_file", "ecuacion_normalizada"]
+    formula = [*scope, "ecuacion_normalizada"]
     assigned = (
-        clean_equation_rows(grid)
-        .withColumn("ecuacion_normalizada", normalize_documented_aliases("ecuacion_raw"))
+        rows.withColumn("ecuacion_normalizada", normalize_documented_aliases("ecuacion_raw"))
         .groupBy(*formula)
         .agg(
             *exprs(
@@ -91,16 +231,10 @@ def equations_in_notes(grid: DataFrame) -> DataFrame:
             )
         )
     )
-    mentions = join_on(mentioned_formulas(grid), assigned, formula, "left", nulls_match=True)
-    completed = mentions.selectExpr(
-        "* EXCEPT (taxon, fuente_clave, n, assigned_taxon, assigned_source)",
+    completed = join_on(found, assigned, formula, "left", nulls_match=True).selectExpr(
+        "* EXCEPT (taxon, fuente_clave, fuente_referencia, n, assigned_taxon, assigned_source)",
         "coalesce(n, 0) AS n_assigned",
         "coalesce(taxon, assigned_taxon) AS taxon",
         "coalesce(fuente_clave, assigned_source) AS fuente_clave",
     )
-    citations = (
-        clean_references(lookup_entries(grid))
-        .groupBy("source_file", "fuente_clave")
-        .agg(F.expr("min(fuente_referencia) AS fuente_referencia"))
-    )
-    return join_on(completed, citations, ["source_file", "fuente_clave"], "left")
+    return join_on(completed, _citations(sources, scope), [*scope, "fuente_clave"], "left")

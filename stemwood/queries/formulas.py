@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stemwood.models.curve_clusters import cluster_curves
 from stemwood.operators import curves, formulas
 from stemwood.operators.formula_repair import propose_repairs
+from stemwood.operators.notes import equations_in_reports
 from stemwood.queries.inputs import applications, spread_applications
 from stemwood.sources.tables import load_table
 
@@ -56,3 +57,12 @@ def repair_unsupported_formulas(spark: SparkSession, data_dir: str) -> DataFrame
         load_table(spark, data_dir, "felled_trees"),
         load_table(spark, data_dir, "plots"),
     )
+
+
+def extract_equations_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formulas in technical reports, each with the taxon, source and stance of its own clause."""
+    return equations_in_reports(
+        load_table(spark, data_dir, "technical_notes", spread=True),
+        applications(spark, data_dir),
+        load_table(spark, data_dir, "taxon_names"),
+    )

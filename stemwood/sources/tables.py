@@ -31,6 +31,7 @@ TABLE_SCHEMAS = {
         sample_id bigint, plot_id bigint, taxon string, diam double, alt double,
         measured_volume_m3 double, felled_at timestamp""",
     "taxon_names": "taxon string, replaced_by string, familia string",
+    "technical_notes": "note_id bigint, source_file string, body string",
 }
 
 # Spark does not cut a scan into much smaller tasks than this.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stemwood.operators.formula_repair import propose_repairs
+from stemwood.operators.formula_repair import candidate_rewrites, propose_repairs
 from stemwood.operators.notes import equations_in_notes
 from stemwood.queries import formulas, workbooks
 from stemwood.schemas import NOTES_SHEET
@@ -10,6 +10,8 @@ from tests.arithmetic import evaluate
 from tests.builders import HOME, PINE, application, frame, grid, sheets
 from tests.comparing import assert_same_rows, connect, stated
 
+DEEP = "(1+0.001*diam*" * 20 + "alt" + ")" * 20
+
 # Made-up slips, and what was meant.
 SLIPS = {
     "0,00005*Potencia(Diam;1,9)*Potencia(Alt;1,1)": "0.00005*pow(diam,1.9)*pow(alt,1.1)",
@@ -27,6 +29,10 @@ SLIPS = {
     "Vol = 0.0002×Diámetro²·Raíz[Alturas − 1.3]": "0.0002*diam*diam*sqrt(alt-1.3)",
     "Greatest(0.00003*dn*dn*ht,0)": "0.00003*diam*diam*alt",
     "0.00003*Diametro2*Alturas": "0.00003*diam*diam*alt",
+    f"{DEEP}^2": f"pow({DEEP},2)",
+    "diam^1.1^1.2^0.9^0.8^0.7": "pow(diam,pow(1.1,pow(1.2,pow(0.9,pow(0.8,0.7)))))",
+    "((diam^2)^0.5+(alt^2)^0.1)^0.5": "sqrt(diam+pow(alt,0.2))",
+    "log(9+log(9+log(9+log(diam))))": "ln(9+ln(9+ln(9+ln(diam)/ln(10))/ln(10))/ln(10))/ln(10)",
 }
 
 
@@ -49,6 +55,12 @@ def test_felled_trees_pick_the_intended_reading(spark):
         assert (row.verdict, row.evidence, row.n_trees) == ("confirmed", "place", 2)
 
 
+def test_a_floor_at_zero_keeps_its_value(spark):
+    floored = frame(spark, "ecuacion_raw string", [("greatest(0.01*diam-1,0)",)])
+    (reading,) = candidate_rewrites(floored).collect()
+    assert [evaluate(reading.proposal, diam, 1.0)[1] for diam in (50.0, 300.0)] == [0, 2]
+
+
 def test_verdicts_say_how_far_a_proposal_can_be_trusted(spark):
     rows = [
         application(1, "0.00004*diam^2*alt", estado="Elsewhere"),
@@ -113,6 +125,45 @@ def test_formulas_are_cut_out_of_their_sentences(spark):
     )
 
 
+def test_each_formula_belongs_to_its_own_clause(spark):
+    # Made-up notes.
+    notes = [
+        "Para Pinus patula se usa 1*diam y para Quercus rugosa se descarta 2*diam.",
+        "En Durango usamos 3*diam para Pinus patula.",
+        "Pinus patula usa 4*diam según Pérez (1998).",
+        "Para PINUS  ALBA, que suele confundirse con Abies nigra, ya no se usa 5*diam.",
+        "Figura 6*diam (diámetros de 7.5-52 cm), de Ruiz y Mora 2001, "
+        "pero usamos 7*alt [NUÑEZ (1990)].",
+        f"Falta revisar {DEEP}*Alt.",
+    ]
+    references = [["Fuente", "Referencia"], ["Núñez 1990-b2", "Tablas"]]
+    book = grid(spark, {"w": sheets(references=references) | {NOTES_SHEET: [notes]}})
+    assert_same_rows(
+        equations_in_notes(book).select("ecuacion_raw", "stance", "taxon", "fuente_clave"),
+        [
+            ("1*diam", "recommended", "Pinus patula", None),
+            ("2*diam", "rejected", "Quercus rugosa", None),
+            ("3*diam", "recommended", "Pinus patula", None),
+            ("4*diam", "mentioned", "Pinus patula", "Pérez 1998"),
+            ("5*diam", "rejected", PINE, None),
+            ("6*diam", "mentioned", None, "Ruiz y Mora 2001"),
+            ("7*alt", "recommended", None, "Núñez 1990-b2"),
+            (f"{DEEP}*Alt", "mentioned", None, None),
+        ],
+    )
+
+
+def test_the_given_reports_yield_computable_formulas_of_listed_taxa(spark, data_dir):
+    connection = connect(data_dir, found=formulas.extract_equations_from_reports(spark, data_dir))
+    computable, listed, n_stances = connection.sql(
+        """SELECT avg((status = 'ok')::INT), avg((taxon IN (SELECT taxon FROM taxon_names))::INT),
+            count(DISTINCT stance) FROM found"""
+    ).fetchall()[0]
+    assert computable > 0.85 and listed > 0.85 and n_stances == 3
+    missed = "FROM technical_notes ANTI JOIN found USING (note_id) WHERE body ILIKE '%*ln(diam)%'"
+    assert connection.sql(missed).fetchall() == []
+
+
 def test_every_formula_in_the_given_notes_is_found_whole(spark, data_dir):
     expected = connect(data_dir).sql(
         r"""SELECT source_file, row_idx,
