@@ -1,5 +1,6 @@
 """Groups of formulas that draw similar volume curves, by k-means on their logarithmic volumes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -62,10 +63,16 @@ def cluster_curves(applications: DataFrame, k: int = 8, seed: int = 0) -> DataFr
         "min(formula_id) AS cluster_id",
         f"array({mean}) AS mean",
         "max(struct(to_centre, point)) AS farthest",
+        "sum(to_centre * to_centre) AS spread",
     )
+    spread = math.inf
     while True:
         assigned = _assign(points, centres)
         clusters = sorted(assigned.groupBy("cluster").agg(*summary).collect())
+        # Refilling a cluster and moving the centres both lower the spread, so the loop must end.
+        earlier, spread = spread, sum(cluster.spread for cluster in clusters)
+        if not spread < earlier:
+            raise ArithmeticError(f"The clusters have stopped improving at a spread of {spread}")
         if len(clusters) < wanted:
             farthest = max(cluster.farthest for cluster in clusters).point
             centres = [*(centres[cluster.cluster] for cluster in clusters), farthest]

@@ -1,19 +1,23 @@
 """``volume = a * diam^b * alt^c``, fitted per taxon by least squares on the volume scale.
 
 For given exponents the best ``a`` has a closed form, so only the exponents are searched. Outliers
-make that search bumpy, so it starts from many points. Samples are dealt into blocks of bounded
-size and each block is fitted in one task. A taxon that fills several blocks is then refined over
-all its samples, with one distributed aggregation per step.
+make that search bumpy, so it starts from many points.
+
+The search sees the samples only through a few statistics per trial. A taxon that fits into one
+block is searched within one task. For a larger one the very same trials are made, and each step
+combines the statistics of its blocks.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.models.log_volume import fit_log_equations, log_samples
-from stemwood.operators.frames import exprs, join_on, spread_groups
-from stemwood.workspace import checkpoint, materialize
+from stemwood.operators.frames import exprs, join_on, spread_groups, union_all
+from stemwood.workspace import materialize
 
 # A step that changes the squared error by a smaller share than this ends the search.
 TOLERANCE = 1e-8
@@ -21,10 +25,26 @@ TOLERANCE = 1e-8
 # Keeps diam^b * alt^c, and with it a, clear of overflow.
 _MAX_LOG_POWER = 600
 
-# Starting points lie on rings around the logarithmic fit, in standard deviations of the sizes.
+# Starting points lie on rings around the logarithmic fit, in standard deviations of the sizes. The
+# best of each ring is followed, and so is the constant model.
 _RADII = np.array([0, 0.5, 1, 2, 4, 8, 16, 32])
 _ANGLES = np.linspace(0, 2 * np.pi, 32, endpoint=False)
-
+_N_STARTS = len(_RADII) + 1
+
+# Each step tries Newton's method with all these pairs of damping and step length.
+_DAMPINGS, _LENGTHS = np.array(
+    [(1e-12, 1), (1e-12, 3), (1e-12, 10), *((10.0**n, 1) for n in (-6, -4, -2, -1, 0, 1, 3))]
+).T
+
+# The statistics of a trial: ln sum(power^2), the volumes' component along the powers, the squared
+# error, and the moments of the sizes under the weights power^2 (q) and power * volume (p).
+_MOMENTS = ("x", "y", "xx", "xy", "yy")
+_STATS = ["log_q", "p", "sse", *(f"{weight}_{moment}" for weight in "qp" for moment in _MOMENTS)]
+# A search has a row per start: its exponents, whether it has settled, and their statistics.
+_EXPONENTS, _SETTLED, _LOG_Q, _P, _SSE = slice(0, 2), 2, 3, 4, 5
+_Q_MOMENTS, _P_MOMENTS = slice(6, 11), slice(11, 16)
+
+_SEARCH_SCHEMA = "taxon string, search array<double>, settled boolean"
 _FIT_SCHEMA = """taxon string, n_samples long, coef_a double, coef_b double, coef_c double,
     sse double, converged boolean"""
 
@@ -32,147 +52,169 @@ _FIT_SCHEMA = """taxon string, n_samples long, coef_a double, coef_b double, coe
 def fit_power_equations(
     felled_trees: DataFrame, block_size: int = 20_000, max_steps: int = 100
 ) -> DataFrame:
-    """Coefficients, ``sse`` and ``converged`` for each taxon that has a logarithmic fit."""
-
-    def fit_block(block: pd.DataFrame) -> pd.DataFrame:
-        first = block.iloc[0]
-        sizes, volumes = block[["d", "h"]].to_numpy(), block["volume"].to_numpy()
-        fit = _search(sizes, volumes, np.array([first.coef_b, first.coef_c]), max_steps)
-        return pd.DataFrame([(first.taxon, first.n_samples, *fit)])
+    """Coefficients, ``sse`` and ``converged`` for each taxon that has a logarithmic fit.
 
+    ``block_size`` decides only how the work is shared.
+    """
     samples = log_samples(felled_trees).selectExpr(
         "sample_id", "taxon", "d", "h", "measured_volume_m3 AS volume"
     )
+    spreads = samples.groupBy("taxon").agg(
+        *exprs(
+            "array(avg(d), avg(h)) AS centre",
+            "array(var_pop(d), covar_pop(d, h), covar_pop(d, h), var_pop(h)) AS covariance",
+            "array(max(abs(d)), max(abs(h))) AS extent",
+        )
+    )
     log_fits = fit_log_equations(felled_trees).select("taxon", "n_samples", "coef_b", "coef_c")
-    in_blocks = join_on(samples, log_fits, ["taxon"]).selectExpr(
+    taxa = materialize(log_fits.join(spreads, "taxon"))
+    in_blocks = join_on(samples, taxa.select("taxon", "n_samples"), ["taxon"]).selectExpr(
         "*", f"pmod(xxhash64(sample_id), ceil(n_samples / {block_size})) AS block"
     )
-    blocks = spread_groups(in_blocks, "taxon", "block")
-    block_fits = checkpoint(blocks.applyInPandas(fit_block, _FIT_SCHEMA))
-    partial_fits = block_fits.where(f"n_samples > {block_size}")
-    if partial_fits.isEmpty():
-        return block_fits
-
-    # The block that fits worst holds the outliers that could pull the optimum elsewhere.
-    worst_blocks = partial_fits.groupBy("taxon", "n_samples").agg(
-        *exprs("max_by(coef_b, sse) AS coef_b", "max_by(coef_c, sse) AS coef_c")
+    packed = spread_groups(in_blocks, "taxon", "block").agg(
+        F.expr("flatten(sort_array(collect_list(array(d, h, volume)))) AS samples")
     )
-    starts = materialize(log_fits.where(f"n_samples > {block_size}").union(worst_blocks).distinct())
-    return block_fits.where(f"n_samples <= {block_size}").union(_refine(samples, starts, max_steps))
-
-
-def _profile(sizes: np.ndarray, volumes: np.ndarray, exponents: np.ndarray) -> tuple:
-    """For each row of exponents: the squared error and the predictions with the best ``a``."""
-    logs = exponents @ sizes.T
-    powers = np.exp(logs - logs.max(axis=1, keepdims=True))
-    predicted = powers * (powers @ volumes / (powers**2).sum(axis=1))[:, None]
-    overflows = np.abs(exponents) @ np.abs(sizes).max(axis=0) > _MAX_LOG_POWER
-    return np.where(overflows, np.inf, ((predicted - volumes) ** 2).sum(axis=1)), predicted
-
-
-def _weighted_moments(points: np.ndarray, weights: np.ndarray) -> tuple:
-    """Mean and covariance of the points under each row of weights."""
-    weights = weights / weights.sum(axis=1, keepdims=True)
-    mean = weights @ points
-    return mean, (weights[:, None] * points.T) @ points - mean[:, :, None] * mean[:, None]
-
-
-def _search(sizes: np.ndarray, volumes: np.ndarray, around: np.ndarray, max_steps: int) -> tuple:
-    """Damped Newton steps from the best start of each ring, all rings at once."""
-    variances, axes = np.linalg.eigh(np.cov(sizes.T, bias=True))
-    whiten = axes / np.sqrt(np.maximum(variances, 1e-12))
-    points = (sizes - sizes.mean(axis=0)) @ whiten
-    directions = np.column_stack([np.cos(_ANGLES), np.sin(_ANGLES)]) @ whiten.T
-    rings = [around + radius * directions for radius in _RADII] + [np.zeros((1, 2))]
-    exponents = np.array([ring[_profile(sizes, volumes, ring)[0].argmin()] for ring in rings])
-
-    sse, predicted = _profile(sizes, volumes, exponents)
-    damping, settled = np.full(len(sse), 1e-3), np.isinf(sse)
-    for _ in range(max_steps):
-        # The error is least where 2 ln sum(volume * predicted) - ln sum(predicted^2) is greatest.
-        mean_p, cov_p = _weighted_moments(points, predicted * volumes)
-        mean_q, cov_q = _weighted_moments(points, predicted**2)
-        curvature = 2 * cov_q - cov_p
-        shift = damping + 2 * np.maximum(0, -np.linalg.eigvalsh(curvature)[:, 0])
-        curvature += shift[:, None, None] * np.eye(2)
-        step = np.linalg.solve(curvature, (mean_p - mean_q)[..., None])[..., 0] @ whiten.T
-        trial_sse, trial = _profile(sizes, volumes, exponents + step)
-        settled |= np.isclose(trial_sse, sse, rtol=TOLERANCE, atol=1e-24 * (volumes**2).sum())
-        better = trial_sse < sse
-        exponents[better] += step[better]
-        sse[better], predicted[better] = trial_sse[better], trial[better]
-        damping = np.where(better, np.maximum(damping / 10, 1e-12), damping * 10)
-        if settled.all():
+    blocks = join_on(packed, taxa, ["taxon"])
+
+    def search_alone(blocks: pd.DataFrame) -> pd.DataFrame:
+        (taxon,), search = blocks.itertuples(), None
+        for _ in range(1 + max_steps):
+            search = _advance(taxon, search, _statistics(taxon, _trials(taxon, search)))
+            if search[:, _SETTLED].all():
+                break
+        return pd.DataFrame([_fit(taxon, search)])
+
+    alone = spread_groups(blocks.where(f"n_samples <= {block_size}"), "taxon")
+    fits = [alone.applyInPandas(search_alone, _FIT_SCHEMA)]
+    large = taxa.where(f"n_samples > {block_size}")
+    if not large.isEmpty():
+        shared = materialize(blocks.where(f"n_samples > {block_size}"))
+        searches = _search_together(large, shared, max_steps)
+        fits.append(searches.join(large, "taxon").mapInPandas(_fits, _FIT_SCHEMA))
+    return union_all(fits)
+
+
+def _search_together(taxa: DataFrame, blocks: DataFrame, max_steps: int) -> DataFrame:
+    """The final ``search`` of each taxon, with one pass over the unsettled taxa per step."""
+    going, ended = taxa.selectExpr("taxon", "CAST(NULL AS array<double>) AS search"), []
+    scored = ", ".join(["taxon string", "trial long", *(f"{name} double" for name in _STATS)])
+    for _ in range(1 + max_steps):
+        totals = _combined(join_on(blocks, going, ["taxon"]).mapInPandas(_score_blocks, scored))
+        stepped = going.join(taxa, "taxon").join(totals, "taxon")
+        searches = materialize(stepped.mapInPandas(_advance_all, _SEARCH_SCHEMA))
+        ended.append(searches.where("settled").drop("settled"))
+        going = searches.where("NOT settled").drop("settled")
+        if going.isEmpty():
             break
+    return union_all([*ended, going])
 
-    best = sse.argmin()
-    largest = predicted[best].argmax()
-    coef_a = predicted[best, largest] * np.exp(-sizes[largest] @ exponents[best])
-    at_limit = np.abs(exponents[best]) @ np.abs(sizes).max(axis=0) > 0.99 * _MAX_LOG_POWER
-    return coef_a, *exponents[best], sse[best], bool(settled[best] and not at_limit)
 
-
-def _gauss_newton(samples: DataFrame, trials: DataFrame) -> DataFrame:
-    """For each trial's exponents over all samples: the best ``a``, its error, and the next step."""
-    terms = {"": "1", "d": "d", "h": "h", "dd": "d * d", "dh": "d * h", "hh": "h * h"}
-    sums = (
-        join_on(samples, trials, ["taxon"])
-        .selectExpr("*", "exp(b * d + c * h) AS power")
-        .groupBy(*trials.columns)
+def _combined(by_block: DataFrame) -> DataFrame:
+    """Each taxon's ``statistics`` of all its trials, as if its blocks were one."""
+    trial = "OVER (PARTITION BY taxon, trial)"
+    return (
+        by_block.selectExpr("*", f"max(log_q) {trial} AS top")
+        .selectExpr("*", f"top + ln(sum(exp(log_q - top)) {trial}) AS all_log_q")
+        .selectExpr("*", "exp((log_q - all_log_q) / 2) AS part")
+        .selectExpr("*", f"sum(part * p) {trial} AS all_p")
+        .groupBy("taxon", "trial")
         .agg(
-            *exprs(*(f"sum(power * power * {term}) AS q{name}" for name, term in terms.items())),
-            *exprs(*(f"sum(power * volume * {terms[name]}) AS p{name}" for name in ("", "d", "h"))),
-            F.expr("sum(volume * volume) AS total"),
+            *exprs("max(all_log_q) AS log_q", "max(all_p) AS p"),
+            F.expr("sum(sse + pow(p - part * all_p, 2)) AS sse"),
+            *exprs(*(f"sum(part * part * q_{m}) AS q_{m}" for m in _MOMENTS)),
+            *exprs(*(f"sum(part * p / all_p * p_{m}) AS p_{m}" for m in _MOMENTS)),
         )
-    )
-    centred = sums.where("p > 0 AND q > 0").selectExpr(
-        "*",
-        *(f"p{x} / p - q{x} / q AS pull_{x}" for x in "dh"),
-        *(f"q{x}{y} / q - (q{x} / q) * (q{y} / q) AS {x}{y}" for x, y in ("dd", "dh", "hh")),
-    )
-    return centred.selectExpr(
-        "taxon",
-        "start",
-        """struct(
-            total - p * (p / q) AS sse, p / q AS a, b, c,
-            try_divide(hh * pull_d - dh * pull_h, dd * hh - dh * dh) AS step_b,
-            try_divide(dd * pull_h - dh * pull_d, dd * hh - dh * dh) AS step_c
-        ) AS trial""",
-        "total * 1e-14 AS noise",
+        .selectExpr("taxon", f"struct(trial, array({', '.join(_STATS)}) AS numbers) AS scored")
+        .groupBy("taxon")
+        .agg(F.expr("flatten(sort_array(collect_list(scored)).numbers) AS statistics"))
     )
 
 
-def _refine(samples: DataFrame, starts: DataFrame, max_steps: int) -> DataFrame:
-    """Gauss-Newton steps from each start; a step that does not help is retried half as long."""
-    searches = starts.selectExpr(
-        "taxon",
-        "n_samples",
-        "xxhash64(coef_b, coef_c) AS start",
-        "struct(double('inf') sse, 1D a, coef_b b, coef_c c, 0D step_b, 0D step_c) AS best",
-        "1D AS length",
-        "false AS converged",
-    )
-    settles = f"(abs(best.sse - trial.sse) < {TOLERANCE} * trial.sse + noise) IS TRUE"
-    for _ in range(max_steps):
-        trials = searches.where("NOT converged").selectExpr(
-            "taxon", "start", "best.b + length * best.step_b b", "best.c + length * best.step_c c"
-        )
-        if trials.isEmpty():
-            break
-        searches = materialize(
-            searches.join(_gauss_newton(samples, trials), ["taxon", "start"], "left").selectExpr(
-                "taxon",
-                "n_samples",
-                "start",
-                "IF(trial.sse < best.sse, trial, best) AS best",
-                "IF(trial.sse < best.sse, least(2 * length, 1), length / 2) AS length",
-                f"converged OR {settles} AS converged",
-            )
-        )
-    fits = searches.groupBy("taxon", "n_samples").agg(F.expr("min(struct(best.*, converged)) fit"))
-    return (
-        join_on(samples, fits, ["taxon"])
-        .groupBy("taxon", "n_samples", "fit")
-        .agg(F.expr("sum(pow(volume - fit.a * exp(fit.b * d + fit.c * h), 2)) AS sse"))
-        .select("taxon", "n_samples", "fit.a", "fit.b", "fit.c", "sse", "fit.converged")
-    )
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, np.ndarray | None]]:
+    for batch in batches:
+        for row in batch.itertuples():
+            yield row, None if row.search is None else row.search.reshape(_N_STARTS, -1)
+
+
+def _score_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block, search in _rows(batches):
+        scored = pd.DataFrame(_statistics(block, _trials(block, search)), columns=_STATS)
+        yield scored.assign(taxon=block.taxon, trial=scored.index)
+
+
+def _advance_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for taxon, search in _rows(batches):
+        search = _advance(taxon, search, taxon.statistics)
+        yield pd.DataFrame([(taxon.taxon, search.ravel(), search[:, _SETTLED].all())])
+
+
+def _fits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (pd.DataFrame([_fit(taxon, search)]) for taxon, search in _rows(batches))
+
+
+def _whitening(taxon: tuple) -> np.ndarray:
+    variances, axes = np.linalg.eigh(taxon.covariance.reshape(2, 2))
+    return axes * np.where(axes[0] < 0, -1, 1) / np.sqrt(np.maximum(variances, 1e-12))
+
+
+def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    mean = moments[:, :2]
+    return mean, moments[:, [[2, 3], [3, 4]]] - mean[:, :, None] * mean[:, None]
+
+
+def _trials(taxon: tuple, search: np.ndarray | None) -> np.ndarray:
+    """The exponents that each start tries next: first its ring, later damped Newton steps."""
+    whiten = _whitening(taxon)
+    if search is None:
+        circle = np.column_stack([np.cos(_ANGLES), np.sin(_ANGLES)]) @ whiten.T
+        rings = [taxon.coef_b, taxon.coef_c] + _RADII[:, None, None] * circle
+        return np.concatenate([rings, [0 * circle]])
+    # The error is least where 2 ln sum(volume * power) - ln sum(power^2) is greatest.
+    mean_p, cov_p = _mean_and_covariance(search[:, _P_MOMENTS])
+    mean_q, cov_q = _mean_and_covariance(search[:, _Q_MOMENTS])
+    curvatures, axes = np.linalg.eigh(2 * cov_q - cov_p)
+    slopes = (mean_p - mean_q)[:, None] @ axes
+    steps = _LENGTHS[:, None] * slopes / (np.abs(curvatures)[:, None] + _DAMPINGS[:, None])
+    return search[:, None, _EXPONENTS] + steps @ axes.swapaxes(1, 2) @ whiten.T
+
+
+def _statistics(block: tuple, trials: np.ndarray) -> np.ndarray:
+    """A row of `_STATS` for each trial, over the samples of one block."""
+    sizes, volumes = np.split(block.samples.reshape(-1, 3), [2], axis=1)
+    x, y = ((sizes - block.centre) @ _whitening(block)).T
+    terms, rows = np.column_stack([x, y, x * x, x * y, y * y]), []
+    for exponents in np.array_split(trials.reshape(-1, 2), 1 + trials.size * len(sizes) // 2**21):
+        logs = exponents @ sizes.T
+        top = logs.max(axis=1, keepdims=True)
+        powers = np.exp(logs - top)
+        norm = np.linalg.norm(powers, axis=1, keepdims=True)
+        powers /= norm
+        p = powers @ volumes
+        sse = ((p * powers - volumes.T) ** 2).sum(axis=1, keepdims=True)
+        moments = powers**2 @ terms, powers @ (volumes * terms) / p
+        rows.append(np.hstack([2 * (top + np.log(norm)), p, sse, *moments]))
+    return np.concatenate(rows)
+
+
+def _advance(taxon: tuple, search: np.ndarray | None, statistics: np.ndarray) -> np.ndarray:
+    """Move each unsettled start to its best trial, if that is better than where it stands."""
+    trials = _trials(taxon, search)
+    unsettled = np.zeros_like(trials[..., :1])
+    tried = np.dstack([trials, unsettled, statistics.reshape(*trials.shape[:2], -1)])
+    tried[np.abs(trials) @ taxon.extent > _MAX_LOG_POWER, _SSE] = np.inf
+    best = tried[np.arange(_N_STARTS), tried[..., _SSE].argmin(axis=1)]
+    if search is None:
+        best[:, _SETTLED] = np.isinf(best[:, _SSE])
+        return best
+    moves = (best[:, _SSE] < search[:, _SSE]) & (search[:, _SETTLED] == 0)
+    moved = np.where(moves[:, None], best, search)
+    noise = 1e-24 * search[:, _P] ** 2
+    moved[:, _SETTLED] = moved[:, _SSE] * (1 + TOLERANCE) + noise >= search[:, _SSE]
+    return moved
+
+
+def _fit(taxon: tuple, search: np.ndarray) -> tuple:
+    best = search[search[:, _SSE].argmin()]
+    at_limit = np.abs(best[_EXPONENTS]) @ taxon.extent > 0.99 * _MAX_LOG_POWER
+    coef_a, converged = best[_P] * np.exp(-best[_LOG_Q] / 2), bool(best[_SETTLED] and not at_limit)
+    return taxon.taxon, taxon.n_samples, coef_a, *best[_EXPONENTS], best[_SSE], converged

@@ -3,13 +3,16 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stemwood.models.curve_clusters import cluster_curves
 from stemwood.models.general_volume import VolumeModel
 from stemwood.models.heights import impute_heights
 from stemwood.models.log_volume import compare_model_forms, fit_log_equations
 from stemwood.models.power_volume import fit_power_equations
+from stemwood.plans.fitting import train_volume_model
 from stemwood.queries import formulas, models
 from stemwood.sources.tables import load_table
 from tests.arithmetic import evaluate
@@ -123,6 +126,22 @@ def test_power_fits_reach_the_least_error(felled, fittable, block_size):
         assert fit.converged or fit.taxon == "huge outlier"
 
 
+def test_the_better_of_two_optima_is_found_at_every_block_size(spark):
+    # Made-up samples: outliers among the thin, tall trees pull far from the logarithmic fit.
+    rng = np.random.default_rng(1)
+    diam, alt = rng.uniform(10, 60, 300), rng.uniform(5, 30, 300)
+    volume = 5e-5 * diam**2 * alt * rng.lognormal(0, 0.05, 300)
+    diam[:6], alt[:6], volume[:6] = rng.uniform(10, 10.2, 6), rng.uniform(30, 31, 6), 20
+    rows = [(n, 1, "Abies nigra", *sizes, None) for n, sizes in enumerate(zip(diam, alt, volume))]
+    samples = pd.DataFrame({"d": np.log(diam), "h": np.log(alt), "measured_volume_m3": volume})
+    whole, *split = (
+        fit_power_equations(frame(spark, "felled_trees", rows), block_size).first()
+        for block_size in (20_000, 150, 10)
+    )
+    assert whole.coef_b < 0 and whole.sse <= 1.0001 * least_sse_by_grid_search(samples)
+    assert all(fit[2:6] == pytest.approx(whole[2:6], rel=1e-4) for fit in split)
+
+
 def test_a_fit_that_is_cut_short_says_so(felled):
     assert not fit_power_equations(felled, max_steps=1).where("NOT converged").isEmpty()
 
@@ -152,6 +171,20 @@ def test_the_general_model_beats_the_plain_fit_on_held_out_trees(spark, data_dir
     assert rms(errors) < 0.75 * rms(plain - test.v)
 
 
+def test_predictions_repeat_and_ignore_the_held_out_volumes(spark, data_dir, tmp_path):
+    names = ("felled_trees", "plots", "taxon_names")
+    trees, *others = (load_table(spark, data_dir, name) for name in names)
+
+    def predictions(samples):
+        scored = train_volume_model(samples, *others, str(tmp_path))
+        return scored.select("sample_id", "predicted_volume_m3").collect()
+
+    first = predictions(trees)
+    assert_same_rows(predictions(trees.repartition(5)), first)
+    tampered = F.expr("measured_volume_m3 * IF(sample_id % 5 = 0, 9, 1)")
+    assert_same_rows(predictions(trees.withColumn("measured_volume_m3", tampered)), first)
+
+
 def test_a_stored_model_scores_unknown_standing_trees(spark, tmp_path):
     plots, names = frame(spark, "plots", []), frame(spark, "taxon_names", [])
     trees = frame(spark, "tree_measurements", [measurement(1, taxon=None, plot_id=None, diam=60.0)])
