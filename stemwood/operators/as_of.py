@@ -6,28 +6,59 @@ from pyspark.sql import DataFrame
 
 from stemwood.operators.changes import equation_history
 from stemwood.operators.evaluation import FormulaEvaluator
-from stemwood.operators.frames import exprs, join_on, where_present
+from stemwood.operators.frames import exprs, join_on, union_all, where_present
 from stemwood.operators.measurements import located_trees
+from stemwood.operators.ordering import OrderedGroups
 from stemwood.operators.volumes import SITE, Equations, chosen
 from stemwood.schemas import APPLICATION_ID
+from stemwood.workspace import materialize
 
 _IN_FORCE = "(valid_from > measured_at) IS NOT TRUE AND (valid_to <= measured_at) IS NOT TRUE"
 
 
-def _calendars(versions: DataFrame, versions_per_period: int) -> DataFrame:
-    """For each place and taxon with more versions than that, its history cut into equal periods."""
-    start = "unix_seconds(valid_from)"
-    n_periods = f"ceil(count(*) / {versions_per_period})"
-    span = f"(max({start}) - min({start}) + 1) / {n_periods}"
-    calendar = f"struct(min({start}) AS first, {n_periods} AS n, {span} AS span) AS calendar"
-    dated = where_present(versions, *SITE, "valid_from")
-    return dated.groupBy(*SITE).agg(*exprs(calendar)).where("calendar.n > 1")
+def by_period(
+    versions: DataFrame, trees: DataFrame, versions_per_period: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each tree the ``period`` of its measuring, and repeat each version for all of its own.
 
+    A place and taxon enters a new period whenever that many more of its versions have begun,
+    however they bunch in time. So a tree meets fewer than twice as many that are not in force.
+    """
+    versions = versions.where("(valid_from >= valid_to) IS NOT TRUE")
+    busy = (
+        where_present(versions, *SITE, "valid_from")
+        .groupBy(*SITE)
+        .agg(*exprs(f"count(*) DIV {versions_per_period} AS last_period"))
+        .where("last_period > 0")
+    )
+    if busy.isEmpty():
+        return versions.selectExpr("*", "0L AS period"), trees.selectExpr("*", "0L AS period")
+
+    times = {"valid_from": versions, "valid_to": versions, "measured_at": trees}
+    instants = union_all(
+        rows.selectExpr(*SITE, f"{time} AS instant", f"{time == 'valid_from'} AS begins")
+        for time, rows in times.items()
+    )
+    timeline = (
+        join_on(where_present(instants, "instant"), busy, SITE, "left_semi")
+        .groupBy(*SITE, "instant")
+        .agg(*exprs("count_if(begins) AS n_new"))
+    )
+    periods = materialize(
+        OrderedGroups.of(timeline, SITE, ["instant"])
+        .running(before={"n_old": ("sum", "n_new")})
+        .rows.selectExpr(*SITE, "instant", f"(n_old + n_new) DIV {versions_per_period} AS period")
+    )
+
+    def with_period(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return join_on(rows, periods.toDF(*SITE, time, name), [*SITE, time], "left")
 
-def _period(instant: str, if_unlimited: str = "0") -> str:
-    """SQL for the period of an instant; 0 without a calendar. The outer periods have no end."""
-    period = f"floor((unix_seconds({instant}) - calendar.first) / calendar.span)"
-    return f"greatest(0, least(coalesce({period}, {if_unlimited}), calendar.n - 1))"
+    spans = with_period(with_period(versions, "valid_from", "first"), "valid_to", "last")
+    each = "explode(sequence(coalesce(first, 0), coalesce(last, last_period, 0))) AS period"
+    return (
+        join_on(spans, busy, SITE, "left").selectExpr(*versions.columns, each),
+        with_period(trees, "measured_at", "period").fillna({"period": 0}),
+    )
 
 
 def volumes_as_of_measurement(
@@ -48,15 +79,8 @@ def volumes_as_of_measurement(
     versions = Equations.distinct(history, *carried, evaluator=evaluator).checkpointed()
     trees = located_trees(measurements.where("measured_at IS NOT NULL"), plots, "measured_at")
 
-    keys, calendars = SITE, _calendars(versions.rows, versions_per_period)
-    if not calendars.isEmpty():
-        keys = [*SITE, "period"]
-        periods = f"explode(sequence({_period('valid_from')}, {_period('valid_to', 'calendar.n')}))"
-        by_period = join_on(versions.rows, calendars, SITE, "left")
-        versions = replace(versions, rows=by_period.selectExpr("*", f"{periods} AS period"))
-        trees = join_on(trees, calendars, SITE, "left").selectExpr(
-            *trees.columns, f"{_period('measured_at')} AS period"
-        )
+    dated_versions, trees = by_period(versions.rows, trees, versions_per_period)
+    versions = replace(versions, rows=dated_versions)
     picks = (f"{chosen(name)} AS {name}" for name in (APPLICATION_ID, "version_no", "volume_m3"))
-    pairs = versions.evaluate(trees, keys, condition=_IN_FORCE)
+    pairs = versions.evaluate(trees, [*SITE, "period"], condition=_IN_FORCE)
     return pairs.groupBy("measurement_id").agg(*exprs(*picks))

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemwood.operators import curves, ranges
-from stemwood.operators.as_of import volumes_as_of_measurement
+from stemwood.operators.as_of import by_period, volumes_as_of_measurement
 from stemwood.operators.changes import equation_history
 from stemwood.operators.dimensions import sort_levels, sort_sources
 from stemwood.operators.frames import join_on
 from stemwood.operators.graphs import connected_components
 from stemwood.operators.measurements import locate, located_trees, rejected_measurements
 from stemwood.operators.ordering import OrderedGroups, assign_ids
-from stemwood.operators.volumes import Equations
+from stemwood.operators.volumes import SITE, Equations
 from stemwood.queries.registry import QUERIES
 from stemwood.schemas import BOUNDS
 from stemwood.session import settings_in_force
@@ -117,6 +117,21 @@ def test_range_sweeps_within_one_dominant_group(spark, like_a_cluster):
     assert_same_table(stretches, stated("diameter_coverage", equation_application=catalog))
 
 
+def test_a_tree_meets_few_versions_of_a_burst(spark, like_a_cluster):
+    site = [f"'x' AS {name}" for name in SITE]
+    versions = spark.range(1000).selectExpr(
+        *site,
+        "timestamp_seconds(IF(id = 0, -1000000000, id)) AS valid_from",
+        "timestamp_seconds(nullif(id + 1, 1000)) AS valid_to",
+    )
+    trees = spark.range(-5, 1100, 7).selectExpr(*site, "timestamp_seconds(id) AS measured_at")
+    versions, trees = by_period(versions, trees, versions_per_period=20)
+    in_force = "count_if(valid_from <= measured_at AND (valid_to <= measured_at) IS NOT TRUE)"
+    met = trees.join(versions, "period", "left").groupBy("measured_at")
+    for _, n_met, n_in_force in met.agg(F.count("*"), F.expr(in_force)).collect():
+        assert n_met <= 21 and n_in_force == 1
+
+
 def test_history_of_an_id_that_holds_most_changes(spark, like_a_cluster):
     rng = random.Random(2)
     rows = [
@@ -172,14 +187,16 @@ def test_equivalent_formulas_are_found_across_cells_and_blocks(spark, like_a_clu
     assert_same_table(curves.equivalent_formulas(catalog), expected)
 
 
-def test_components_of_long_chains_and_a_hub(spark, like_a_cluster):
+@pytest.mark.parametrize("links_per_task", [500, 1_000_000])
+def test_components_of_long_chains_and_a_hub(spark, like_a_cluster, links_per_task):
     nodes = [f"k{n}" for n in range(3000)]
     random.Random(4).shuffle(nodes)
     chain, ring, spokes = nodes[:1500], nodes[1500:2000], nodes[2000:]
     edges = [*zip(chain, chain[1:], strict=False), *zip(ring, ring[1:] + ring[:1], strict=True)]
     edges += [(max(spokes), spoke) for spoke in spokes] * 2 + [("alone", "alone"), ("x", None)]
     expected = [(node, min(part)) for part in (chain, ring, spokes) for node in sorted(part)[1:]]
-    assert_same_rows(connected_components(frame(spark, "a string, b string", edges)), expected)
+    links = frame(spark, "a string, b string", edges)
+    assert_same_rows(connected_components(links, links_per_task), expected)
 
 
 @pytest.mark.parametrize(
