@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from stemwood.plans import fitting, layout
 from stemwood.plans.build import build_catalog
 from stemwood.plans.export import export_catalog_csv, export_parquet
+from stemwood.plans.extend import extend_catalog
 from stemwood.plans.ingest import IngestOptions, ingest_workbooks, report_workbooks, scan
 from stemwood.plans.inventory import build_inventory
 from stemwood.plans.merge import merge_changes
@@ -47,7 +48,7 @@ _ARGUMENTS = {
     "--sheet": {"action": "append", "help": "decode only this sheet; may be repeated"},
     "--response": {"default": RESPONSE_VARIABLE, "help": "what the equations estimate"},
     "--all-aliases": {"action": "store_true", "help": "also replace DN, dap and Ht in formulas"},
-    "--database": {"help": "also register the catalog's tables in this SQL database"},
+    "--database": {"help": "keep views of the catalog's tables current in this SQL database"},
     "--allow-empty": {"action": "store_true", "help": "publish even if no record can be loaded"},
     "--interval": {"help": "keep looking for input this often, such as '1 minute'"},
 }
@@ -113,6 +114,20 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     _announce(catalog, args)
 
 
+@_command("extend", "workbooks", "csv", "catalog", "output", *_INGEST_FLAGS, "--database")
+def _extend(spark: SparkSession, args: Arguments) -> None:
+    """Add the applications in workbooks and staged CSV that a catalog lacks, and export it."""
+    catalog = open_catalog(spark, args.catalog)
+    extend_catalog(catalog, args.workbooks, args.csv, args.output, _ingest_options(args))
+    _announce(catalog, args)
+
+
+@_command("cluster", "catalog", "output")
+def _cluster(spark: SparkSession, args: Arguments) -> None:
+    """Write copies of a catalog sorted by taxon, place, source and level, for cheap lookups."""
+    layout.cluster_for_lookups(open_catalog(spark, args.catalog).table(FACT_TABLE), args.output)
+
+
 @_command("export-parquet", "csv", "output")
 def _export_parquet(spark: SparkSession, args: Arguments) -> None:
     """Write staged CSV as Snappy and ZSTD Parquet, and report both sizes."""
@@ -167,10 +182,12 @@ def _watch_csv(spark: SparkSession, args: Arguments) -> None:
     job.start(feeds.watch_staged_files(spark, args.csv), args.interval).awaitTermination()
 
 
-@_command("watch-changes", "changes", "catalog", "output", "--interval")
+@_command("watch-changes", "changes", "catalog", "output", "--interval", "--database")
 def _watch_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections to a catalog as they land."""
-    job = ChangeStream(open_catalog(spark, args.catalog), args.output)
+    catalog = open_catalog(spark, args.catalog)
+    _announce(catalog, args)
+    job = ChangeStream(catalog, args.output)
     feed = feeds.watch_table(spark, args.changes, "equation_changes")
     job.start(feed, args.interval).awaitTermination()
 
@@ -225,5 +242,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, _ = _COMMANDS[args.command]
     try:
         run(build_session(), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, OSError, ValueError) as problem:
         raise SystemExit(f"stemwood {args.command}: {problem}") from problem

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stemwood.functions.text import looks_numeric
+from stemwood.functions.text import folder_of, looks_numeric
 from stemwood.operators.cleaning import clean_equation_rows
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.headers import outline_workbooks
@@ -67,10 +68,12 @@ def check_descriptions(levels: DataFrame) -> DataFrame:
 def _verdicts(findings: DataFrame, outcomes: DataFrame | None) -> DataFrame:
     statuses = " ".join(f"WHEN {fails} THEN '{status}'" for status, fails, _ in _GUARDS)
     details = " ".join(f"WHEN {fails} THEN {detail}" for _, fails, detail in _GUARDS)
+    header = "get(filter(descriptions, c -> c.position = description_position), 0).header"
     verdicts = findings.selectExpr(
         "source_file",
         f"CASE {statuses} ELSE 'ok' END AS status",
         f"CASE {details} END AS detail",
+        f"description_position || ' (' || {header} || ')' AS description_column",
         "n_levels",
     )
     if outcomes is None:
@@ -78,7 +81,8 @@ def _verdicts(findings: DataFrame, outcomes: DataFrame | None) -> DataFrame:
     return outcomes.join(verdicts, "source_file", "left").selectExpr(
         "source_file",
         "coalesce(status, nvl2(error, 'unreadable', 'missing_sheet')) AS status",
-        "nvl2(status, detail, coalesce(error, 'all sheets are empty')) AS detail",
+        "nvl2(status, detail, coalesce(error, 'no required sheet has a value')) AS detail",
+        "description_column",
         "n_levels",
     )
 
@@ -88,7 +92,8 @@ class Inspection:
     """A grid with the verdict on each of its workbooks, worked out once.
 
     ``workbooks`` has one row per workbook: its ``status``, which is ``ok`` or the first guard that
-    it fails, a ``detail`` that names the offending headers or columns, and its ``n_levels``.
+    it fails, a ``detail`` that names the offending headers or columns, the position and header of
+    its ``description_column``, and its ``n_levels``.
     ``levels`` and ``references`` are the lookups of all workbooks, accepted or not.
     """
 
@@ -126,6 +131,12 @@ class Inspection:
         """The rows of ``df`` whose ``source_file`` passes every guard."""
         return join_on(df, self.rejected().select("source_file"), ["source_file"], "left_anti")
 
+    def current_editions(self, files: DataFrame) -> DataFrame:
+        """Per ``folder``: ``modified_at`` and ``source_file`` of its last accepted workbook."""
+        folders = self.only_accepted(files).groupBy(folder_of("source_file").alias("folder"))
+        last = folders.agg(F.expr("max(struct(modified_at, source_file)) AS edition"))
+        return last.select("folder", "edition.*")
+
     def equation_rows(self) -> DataFrame:
         """The tidied equation rows of the accepted workbooks."""
         return self.only_accepted(clean_equation_rows(self.grid))

@@ -107,6 +107,22 @@ def name_columns(columns: DataFrame) -> DataFrame:
     )
 
 
+def sheet_with_header(grid: DataFrame, sheet: str, skip: int = 0) -> DataFrame:
+    """A sheet's data rows, each with the unique column names of its workbook in ``headers``.
+
+    The header is the row that follows the ``skip`` title rows. There is a name for each column up
+    to the last that has a header or a value.
+    """
+    headers = (
+        name_columns(profile_columns(grid, {sheet: skip + 1}))
+        .groupBy("source_file")
+        .agg(F.expr("sort_array(collect_list(struct(position, column_name))).column_name headers"))
+    )
+    rows = grid.where(F.col("sheet") == sheet).where(f"row_idx > {skip + 1}")
+    headed = join_on(rows, headers, ["source_file"], "left")
+    return headed.withColumn("headers", F.coalesce("headers", F.array()))
+
+
 def detect_columns(columns: DataFrame, rules: Mapping[str, HeaderRule] = HEADER_RULES) -> DataFrame:
     """Per workbook and rule, an array of the matching columns from left to right."""
     column = F.struct("position", "header", "text_score")

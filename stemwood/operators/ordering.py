@@ -59,6 +59,10 @@ class OrderedGroups:
         sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
         return cls(checkpoint(sliced), keys, order)
 
+    def checkpointed(self) -> Self:
+        """The same slices, with the aggregates so far computed once for all further ones."""
+        return replace(self, rows=checkpoint(self.rows))
+
     def running(self, before: Aggregates | None = None, after: Aggregates | None = None) -> Self:
         """Add aggregates over the group's rows strictly before, or strictly after, each row.
 

@@ -1,6 +1,7 @@
 """Exports of clean rows and catalogs, and what each format costs in storage."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,14 +11,10 @@ from stemwood.functions.numbers import finite
 from stemwood.operators.cleaning import fill_numpy_formula, project_fact
 from stemwood.operators.keys import table_counts
 from stemwood.schemas import APPLICATION_ID, BOUNDS, CLEAN_COLUMNS
+from stemwood.sources.catalog import Catalog
 from stemwood.sources.files import storage_footprint
-from stemwood.sources.formats import (
-    read_clean_csv,
-    write_clean_csv,
-    write_parquet_snappy,
-    write_parquet_zstd,
-)
-from stemwood.sources.outputs import next_output, write_output
+from stemwood.sources.formats import read_clean_csv, write_clean_csv
+from stemwood.sources.outputs import publish_output, write_output
 from stemwood.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -33,39 +30,47 @@ class ParquetExport(NamedTuple):
     sizes: DataFrame
 
 
-def export_parquet(clean: DataFrame, output_dir: str) -> ParquetExport:
-    """Write the clean table with Snappy and with ZSTD, in place of earlier copies.
+def export_parquet(
+    clean: DataFrame,
+    output_dir: str,
+    columns: Sequence[str] = tuple(CLEAN_COLUMNS),
+    catalog: Catalog | None = None,
+) -> ParquetExport:
+    """Write the clean table to ``parquet_snappy`` and ``parquet_zstd``, in place of earlier copies.
 
-    The second copy is made from the first, so the input is computed only once.
+    The second copy is made from the first, so the input is computed only once. The report of their
+    ``sizes`` includes that of the ``catalog``, if one is given.
     """
-    paths = {name: next_output(clean.sparkSession, output_dir, name) for name in (SNAPPY, ZSTD)}
-    snappy = write_parquet_snappy(project_fact(clean, CLEAN_COLUMNS), paths[SNAPPY])
-    zstd = write_parquet_zstd(snappy, paths[ZSTD])
-    sizes = write_output(storage_footprint(clean.sparkSession, paths), output_dir, "sizes")
+    snappy = write_output(project_fact(clean, columns), output_dir, SNAPPY, "snappy")
+    zstd = write_output(snappy, output_dir, ZSTD, "zstd")
+    datasets = {name: [f"{output_dir}/{name}"] for name in (SNAPPY, ZSTD)}
+    if catalog is not None:
+        datasets["catalog"] = catalog.folders()
+    sizes = write_output(storage_footprint(clean.sparkSession, datasets), output_dir, "sizes")
     for size in sizes.collect():
         logger.info("%s: %d bytes in %d files", size.dataset, size.size_bytes, size.n_files)
     return ParquetExport(snappy, zstd, sizes)
 
 
-def _through_csv(table: DataFrame, path: str) -> DataFrame:
-    write_clean_csv(table, path)
+def _through_csv(table: DataFrame, output_dir: str) -> DataFrame:
+    path = publish_output(table.sparkSession, output_dir, CSV, partial(write_clean_csv, table))
     return read_clean_csv(table.sparkSession, path, table.columns)
 
 
 def export_catalog_csv(applications: DataFrame, output_dir: str) -> DataFrame:
-    """Write a catalog as CSV that a build can load, in place of an earlier export; read it back."""
+    """Write a catalog to ``csv``, in place of an earlier export, for a build to load; read it."""
     portable = fill_numpy_formula(applications).withColumns({name: finite(name) for name in BOUNDS})
-    path = next_output(applications.sparkSession, output_dir, CSV)
-    return _through_csv(portable.select(APPLICATION_ID, *CLEAN_COLUMNS), path)
+    return _through_csv(portable.select(APPLICATION_ID, *CLEAN_COLUMNS), output_dir)
 
 
 def compare_formats(applications: DataFrame, output_dir: str) -> DataFrame:
     """Write a catalog in all three formats, and measure the rows, files and bytes of each."""
     spark = applications.sparkSession
-    writers = {CSV: _through_csv, SNAPPY: write_parquet_snappy, ZSTD: write_parquet_zstd}
-    paths = {name: next_output(spark, output_dir, name) for name in writers}
-    writes = (partial(writers[name], applications, paths[name]) for name in writers)
-    counts = table_counts(dict(zip(writers, run_together(spark, *writes), strict=True)))
-    return counts.withColumnRenamed("table_name", "dataset").join(
-        storage_footprint(spark, paths), "dataset"
-    )
+    writes = {
+        CSV: partial(_through_csv, applications, output_dir),
+        SNAPPY: partial(write_output, applications, output_dir, SNAPPY, "snappy"),
+        ZSTD: partial(write_output, applications, output_dir, ZSTD, "zstd"),
+    }
+    counts = table_counts(dict(zip(writes, run_together(spark, *writes.values()), strict=True)))
+    sizes = storage_footprint(spark, {name: f"{output_dir}/{name}" for name in writes})
+    return counts.withColumnRenamed("table_name", "dataset").join(sizes, "dataset")

@@ -4,8 +4,9 @@ An output folder gets these parts, each in place of the last run's (`stemwood.so
 
 * ``clean_csv``: the clean table as CSV, ready for `stemwood.plans.build`;
 * ``all_rows``: those rows and the dropped blank ones as Parquet, each with its file and sheet row;
-* ``run_log``: one row per workbook with its outcome, the reason for a rejection, and its counts;
-* ``run_log.txt``: the totals of that log, for people.
+* ``run_log``: one row per workbook with its outcome, the reason for a rejection, the column that
+  was taken for its level descriptions, and its counts;
+* ``run_log.txt``: the input and the totals of that log, for people.
 
 A bad workbook never stops the others, and missing labels are counted but never fail a run.
 """
@@ -15,6 +16,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +25,20 @@ from pyspark.sql import functions as F
 from stemwood.functions.formula_text import DEFAULT_ALIASES, DOCUMENTED_ALIASES
 from stemwood.operators.cleaning import complete_equations, drop_blank_rows
 from stemwood.operators.frames import exprs
+from stemwood.operators.headers import REQUIRED_SHEETS
 from stemwood.operators.inspection import Inspection
 from stemwood.operators.lookups import join_diagnostics
 from stemwood.schemas import CLEAN_COLUMNS, RESPONSE_VARIABLE, SHEET_ROW
 from stemwood.sources.files import write_text
 from stemwood.sources.formats import write_clean_csv
-from stemwood.sources.outputs import next_output, write_output
+from stemwood.sources.outputs import publish_output, write_output
 from stemwood.sources.workbooks import decode_workbooks, grid_of, outcomes_of, workbook_files
 from stemwood.workspace import cached, run_together
 
 logger = logging.getLogger(__name__)
 
 CLEAN_CSV = "clean_csv"
+_DESCRIPTION_COLUMNS_SHOWN = 20
 LOG_COUNTS = [
     "n_levels",
     "n_references",
@@ -85,7 +89,7 @@ def ingest_grid(
     grid: DataFrame, output_dir: str, options: IngestOptions = DEFAULT_OPTIONS
 ) -> IngestResult:
     """Ingest sheets that are already decoded."""
-    return _write_outputs(Inspection.of(grid), output_dir, options)
+    return _write_outputs(Inspection.of(grid), grid, output_dir, options)
 
 
 def ingest_workbooks(
@@ -96,13 +100,13 @@ def ingest_workbooks(
 ) -> IngestResult:
     """Ingest the xlsx files of a location or a table. A missing location is an error."""
     with inspected(workbook_files(spark, source)) as inspection:
-        return _write_outputs(inspection, output_dir, options)
+        return _write_outputs(inspection, source, output_dir, options)
 
 
 def report_workbooks(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """A dry run of `ingest_workbooks`: write and return just the run log."""
     with inspected(workbook_files(spark, source)) as inspection:
-        return _write_run_log(_run_log(inspection, inspection.labelled_rows()), output_dir)
+        return _write_run_log(_run_log(inspection, inspection.labelled_rows()), source, output_dir)
 
 
 def scan(
@@ -127,8 +131,8 @@ def validate(grid: DataFrame, output_dir: str) -> DataFrame:
 
 @contextmanager
 def inspected(files: DataFrame) -> Iterator[Inspection]:
-    """Decode and inspect workbook files, keeping their sheets cached for the work that follows."""
-    with cached(decode_workbooks(files)) as decoded:
+    """Decode and inspect the three sheets that matter, and cache them for the work that follows."""
+    with cached(decode_workbooks(files, REQUIRED_SHEETS, padded=False)) as decoded:
         yield Inspection.of(grid_of(decoded), outcomes_of(decoded))
 
 
@@ -138,14 +142,16 @@ def _completed(labelled: DataFrame, options: IngestOptions) -> DataFrame:
     return rows.select(*SHEET_ROW, *CLEAN_COLUMNS)
 
 
-def _write_outputs(inspection: Inspection, output_dir: str, options: IngestOptions) -> IngestResult:
+def _write_outputs(
+    inspection: Inspection, source: DataFrame | str, output_dir: str, options: IngestOptions
+) -> IngestResult:
     stored = write_output(_completed(inspection.labelled_rows(), options), output_dir, "all_rows")
     rows = drop_blank_rows(stored)
-    csv_path = next_output(stored.sparkSession, output_dir, CLEAN_CSV)
+    write_csv = partial(write_clean_csv, rows.select(*options.csv_columns))
     _, run_log = run_together(
         stored.sparkSession,
-        lambda: write_clean_csv(rows.select(*options.csv_columns), csv_path),
-        lambda: _write_run_log(_run_log(inspection, stored), output_dir),
+        lambda: publish_output(stored.sparkSession, output_dir, CLEAN_CSV, write_csv),
+        lambda: _write_run_log(_run_log(inspection, stored), source, output_dir),
     )
     return IngestResult(rows, run_log)
 
@@ -156,17 +162,24 @@ def _run_log(inspection: Inspection, labelled: DataFrame) -> DataFrame:
     return (
         inspection.workbooks.join(references, "source_file", "left")
         .join(join_diagnostics(labelled, by=["source_file"]), "source_file", "left")
-        .selectExpr("source_file", "status", "detail", *counts)
+        .selectExpr("source_file", "status", "detail", "description_column", *counts)
     )
 
 
-def _write_run_log(log: DataFrame, output_dir: str) -> DataFrame:
+def _write_run_log(log: DataFrame, source: DataFrame | str, output_dir: str) -> DataFrame:
     stored = write_output(log, output_dir, "run_log")
     totals = exprs("count(*) AS n_workbooks", *(f"sum({count}) AS {count}" for count in LOG_COUNTS))
-    lines = [f"Ingest of {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC"]
+    lines = [
+        f"Ingest of {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC",
+        f"Input: {source if isinstance(source, str) else 'a table; run_log names its files'}",
+    ]
     for status, *counts in sorted(stored.groupBy("status").agg(*totals).collect()):
         named = zip(["n_workbooks", *LOG_COUNTS], counts, strict=True)
         lines.append(f"{status}: " + ", ".join(f"{k}={n}" for k, n in named if n is not None))
+    picks = stored.where("status = 'ok'").groupBy("description_column").count()
+    commonest = picks.orderBy(F.desc("count"), "description_column")
+    for column, n_workbooks in commonest.take(_DESCRIPTION_COLUMNS_SHOWN):
+        lines.append(f"Level descriptions from column {column}: n_workbooks={n_workbooks}")
     summary = "\n".join(lines)
     logger.info(summary)
     write_text(log.sparkSession, f"{output_dir}/run_log.txt", f"{summary}\n")

@@ -12,7 +12,7 @@ from stemwood.operators.frames import where_present
 from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID
 from stemwood.sources.files import storage_footprint
 from stemwood.sources.formats import write_parquet
-from stemwood.sources.outputs import next_output
+from stemwood.sources.outputs import publish_output, read_output
 from stemwood.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -31,10 +31,12 @@ def cluster_table(applications: DataFrame, keys: Sequence[str], path: str) -> Da
 def cluster_for_lookups(applications: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store one sorted copy for each access path, since an order serves only one; return them."""
     spark = applications.sparkSession
-    writes = (
-        partial(cluster_table, applications, keys, next_output(spark, output_dir, f"by_{name}"))
-        for name, keys in ACCESS_PATHS.items()
-    )
+
+    def store(name: str, keys: Sequence[str]) -> DataFrame:
+        publish_output(spark, output_dir, name, partial(cluster_table, applications, keys))
+        return read_output(spark, output_dir, name)
+
+    writes = (partial(store, f"by_{name}", keys) for name, keys in ACCESS_PATHS.items())
     return dict(zip(ACCESS_PATHS, run_together(spark, *writes), strict=True))
 
 

@@ -50,9 +50,9 @@ def run_workflow(
         publish_catalog(applications, catalog, csv_path(), allow_empty=allow_empty)
 
     stages = {
-        "ingest": lambda: ingest_workbooks(spark, files, f"{output_dir}/ingest", options),
+        "ingest": lambda: ingest_workbooks(spark, source, f"{output_dir}/ingest", options),
         "build": build,
-        "export": lambda: export_parquet(staged(), f"{output_dir}/export"),
+        "export": lambda: export_parquet(staged(), f"{output_dir}/export", catalog=catalog),
     }
     progress_file = f"{output_dir}/progress.json"
     delivery = {"files": _fingerprint(files), **asdict(options)}

@@ -1,17 +1,46 @@
 """Queries that audit, correct, export and rearrange the catalog in use."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.operators import catalog_audits, ranges
 from stemwood.operators.frames import union_all
-from stemwood.plans import curation, export, layout
+from stemwood.plans import curation, export, extend, layout
+from stemwood.plans.build import build_catalog
 from stemwood.plans.merge import merge_changes
-from stemwood.queries.inputs import applications, published_copy, spread_applications
-from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, CURATED_COLUMNS
-from stemwood.sources.tables import load_table
-from stemwood.workspace import fresh_folder, run_together
+from stemwood.queries.inputs import (
+    applications,
+    published_copy,
+    spread_applications,
+    staging_table,
+    workbook_table,
+)
+from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, CURATED_COLUMNS, ORIGIN
+from stemwood.sources.tables import load_table, table_path
+from stemwood.workspace import fresh_folder, materialize, run_together
+
+# The joins also match on a hash so that Spark may split a hot level or source, as in `join_on`.
+_STATE_SUMMARY = """
+    SELECT estado, count(*) AS n_applications,
+        count(DISTINCT nombrecientifico_apg_raw) AS n_taxa,
+        count(DISTINCT ecuacion_raw) AS n_formulas,
+        count(described) AS n_with_level,
+        count(cited) AS n_with_reference,
+        (SELECT bigint(max(value)) FROM {database}.db_meta WHERE key = 'n_equation_application')
+            AS recorded_rows
+    FROM {database}.equation_application
+    LEFT JOIN (
+        SELECT DISTINCT nivel_asignacion AS described FROM {database}.assignment_level
+        WHERE nivel_asignacion_desc IS NOT NULL
+    ) ON nivel_asignacion = described AND hash(nivel_asignacion) = hash(described)
+    LEFT JOIN (
+        SELECT DISTINCT fuente_clave AS cited FROM {database}.source_reference
+        WHERE fuente_referencia IS NOT NULL
+    ) ON fuente_clave = cited AND hash(fuente_clave) = hash(cited)
+    GROUP BY estado
+"""
 
 
 def merge_equation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +50,31 @@ def merge_equation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.facts().select(*CURATED_COLUMNS)
 
 
+def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the catalog with what is new in workbooks and CSV, and each row's origin."""
+    catalog = published_copy(spark, data_dir)
+    deliveries = workbook_table(spark, data_dir), staging_table(spark, data_dir)
+    extend.extend_catalog(catalog, *deliveries, fresh_folder(spark, "extension"))
+    return catalog.facts().select(APPLICATION_ID, *ORIGIN, *CURATED_COLUMNS[1:])
+
+
+def catalog_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, what fixed SQL names show of a catalog when published, merged into and rebuilt."""
+    catalog, database = published_copy(spark, data_dir), f"catalog_{uuid.uuid4().hex}"
+    catalog.register(database)
+
+    def summary(stage: str) -> DataFrame:
+        states = spark.sql(_STATE_SUMMARY.format(database=database))
+        return materialize(states.selectExpr(f"'{stage}' AS stage", "*"))
+
+    published = summary("published")
+    merge_changes(catalog, load_table(spark, data_dir, "equation_changes"))
+    merged = summary("merged")
+    files, csv_path = staging_table(spark, data_dir), table_path(data_dir, "staging_files")
+    build_catalog(spark, files, catalog.location, csv_path, allow_empty=True)
+    return union_all([published, merged, summary("rebuilt")])
+
+
 def equation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each catalog row with the period in which it held, as a stored table."""
     catalog = applications(spark, data_dir)

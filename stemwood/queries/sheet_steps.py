@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.operators import cleaning, headers, inspection, keys, lookups
+from stemwood.operators import cleaning, inspection, keys, lookups
 from stemwood.operators.frames import union_all
 from stemwood.operators.inspection import Inspection
 from stemwood.plans.ingest import ingest as clean_table_of
@@ -15,7 +15,7 @@ def sheet_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of both lookup sheets, each with the repaired column names of its sheet."""
     grid = sheet_grid(spark, data_dir)
     return union_all(
-        headers.sheet_with_header(grid, sheet, skip=header_row - 1)
+        lookups.sheet_with_header(grid, sheet, skip=header_row - 1)
         for sheet, header_row in lookups.HEADER_ROWS.items()
     )
 

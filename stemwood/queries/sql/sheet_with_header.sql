@@ -1,10 +1,7 @@
-WITH headers AS (
-    SELECT source_file, sheet, list_transform(cells, lambda cell, i: IF(
-        len(list_filter(cells, lambda other: other = cell)) = 1, cell, concat(cell, '...', i)
-    )) AS headers
-    FROM {{tidy_sheet_rows}}
-    WHERE row_idx = IF(sheet = 'Referencias', 1, 2)
-)
-SELECT source_file, sheet, row_idx, cells, headers
-FROM sheet_rows LEFT JOIN headers USING (source_file, sheet)
+SELECT source_file, sheet, row_idx, cells, coalesce(names, []) AS headers
+FROM sheet_rows LEFT JOIN (
+    SELECT source_file, sheet, list(column_name ORDER BY position) AS names
+    FROM {{lookup_sheet_columns}}
+    GROUP BY ALL
+) USING (source_file, sheet)
 WHERE sheet = 'Referencias' AND row_idx > 1 OR sheet = 'NivelesdeAsignación' AND row_idx > 2

@@ -32,7 +32,8 @@ def ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome, lookup sizes and join diagnostics of every spreadsheet file."""
     files = workbook_table(spark, data_dir)
-    return ingest.report_workbooks(spark, files, fresh_folder(spark, "ingest")).drop("detail")
+    run_log = ingest.report_workbooks(spark, files, fresh_folder(spark, "ingest"))
+    return run_log.drop("detail", "description_column")
 
 
 def workbooks_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

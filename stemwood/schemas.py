@@ -38,6 +38,9 @@ SOURCE_COLUMNS = ["fuente_clave", "fuente_referencia"]
 SHEET_ROW = ["source_file", "row_idx"]
 CSV_RECORD = ["csv_path", "record_no"]
 
+# How a row came into a catalog: with the ``catalog`` itself, or from a row of an xlsx or CSV file.
+ORIGIN = ["origin", "origin_file", "origin_row"]
+
 # Columns A to J of the equation sheet.
 SHEET_COLUMNS = [
     *PLACE_AND_TAXON,
@@ -104,6 +107,7 @@ NUMERIC_TYPES: dict[str, DataType] = {
     APPLICATION_ID: LongType(),
     "row_idx": LongType(),
     "record_no": LongType(),
+    "origin_row": LongType(),
     "last_change_id": LongType(),
     "nivel_asignacion": IntegerType(),
     **{bound: DoubleType() for bound in BOUNDS},

@@ -3,6 +3,8 @@
 Every build or merge writes new versions of the data tables under one number, and ``db_meta`` last.
 Readers see only the numbers that ``db_meta`` has, so they get the old catalog or the new one and
 never a mixture, wherever a run stops. One job at a time may write to a catalog.
+
+A catalog remembers the SQL databases that it is registered in; every commit redefines its views.
 """
 
 from collections.abc import Collection, Mapping
@@ -13,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemwood.operators.frames import join_on
 from stemwood.schemas import (
     APPLICATION_ID,
     CATALOG_TAXON,
@@ -20,9 +23,11 @@ from stemwood.schemas import (
     FACT_COLUMNS,
     FACT_TABLE,
     META_TABLE,
+    ORIGIN,
     PLACE,
     declared_schema,
 )
+from stemwood.sources.files import glob, write_text
 from stemwood.sources.versioned import VersionedTable
 from stemwood.workspace import run_together
 
@@ -32,27 +37,41 @@ DATA_TABLES = (FACT_TABLE, *DIMENSIONS)
 # The correction that a stored fact row came from; null for a row of the last full build.
 LAST_CHANGE = "last_change_id"
 
+ROW_COUNT_KEY = "n_equation_application"
+
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": True,
-    f"parquet.bloom.filter.enabled#{CATALOG_TAXON}": True,
-    "parquet.bloom.filter.enabled#fuente_clave": True,
+    **{
+        f"parquet.bloom.filter.enabled#{column}": True
+        for column in (APPLICATION_ID, CATALOG_TAXON, "fuente_clave")
+    },
 }
 
+# Up to this many ids are looked up through the Bloom filters; more are joined with all stored ids.
+_MAX_IDS_TO_LOOK_UP = 1000
+
 
 def build_metadata(
-    facts: DataFrame, csv_path: str | None, built_at: datetime | None = None
+    facts: DataFrame, csv_path: str | None, built_at: datetime | None = None, n_others: int = 0
 ) -> DataFrame:
-    """The rows of ``db_meta``: when the catalog was built (UTC), from what, and its row count."""
+    """The rows of ``db_meta``: when the catalog was built (UTC), from what, and its row count.
+
+    That is the number of ``facts``, plus ``n_others`` that the catalog holds besides.
+    """
     moment = (built_at or datetime.now(UTC)).astimezone(UTC)
     entries = {
         "built_at": F.lit(f"{moment:%Y-%m-%d %H:%M:%S}"),
         "csv_path": F.lit(csv_path),
-        "n_equation_application": F.expr("string(count(*))"),
+        ROW_COUNT_KEY: F.expr(f"string(count(*) + {n_others})"),
     }
     summary = facts.select(*entries.values()).toDF(*entries)
     return summary.unpivot([], list(entries), "key", "value")
 
 
+def _with_origin(facts: DataFrame) -> DataFrame:
+    return facts if "origin" in facts.columns else facts.withColumn("origin", F.lit("catalog"))
+
+
 def _arranged_for_lookups(facts: DataFrame) -> DataFrame:
     """Files by place and pages by level; Bloom filters serve the lookups by taxon and source."""
     return facts.repartitionByRange(*PLACE, CATALOG_TAXON, APPLICATION_ID).sortWithinPartitions(
@@ -72,7 +91,7 @@ class Catalog:
         return self._store(name, self._published()).read().select(*TABLE_COLUMNS[name])
 
     def facts(self) -> DataFrame:
-        """The fact table, with `LAST_CHANGE` as a further column."""
+        """The fact table, with `LAST_CHANGE` and each row's origin as further columns."""
         return self._store(FACT_TABLE, self._published()).read()
 
     def metadata(self) -> dict[str, str]:
@@ -97,24 +116,34 @@ class Catalog:
     def patch(
         self,
         additions: Mapping[str, DataFrame],
-        deleted_ids: DataFrame,
+        deleted_ids: DataFrame | None = None,
         built_at: datetime | None = None,
     ) -> None:
-        """Upsert and delete facts by id, add dimension rows, and then update the metadata."""
-        number = self._next_number()
-        deleted = {FACT_TABLE: deleted_ids}
-        metadata, *_ = run_together(
+        """Upsert and delete facts by id, add dimension rows, and then update the metadata.
+
+        The row count is adjusted by the rows of the touched ids; no others are counted.
+        """
+        number, rows = self._next_number(), _with_origin(additions[FACT_TABLE])
+        touched = rows.select(APPLICATION_ID)
+        if deleted_ids is not None:
+            touched = touched.union(deleted_ids.select(APPLICATION_ID))
+        metadata, n_replaced, *_ = run_together(
             self.spark,
             self.metadata,
+            partial(self._count_stored, touched),
+            partial(self._store(FACT_TABLE).upsert, rows, number, deleted_ids),
             *(
-                partial(self._store(name).upsert, rows, number, deleted.get(name))
-                for name, rows in additions.items()
+                partial(self._store(name).upsert, additions[name], number)
+                for name in additions.keys() & DIMENSIONS
             ),
         )
-        facts = self._pending_facts(number)
-        self._commit(number, build_metadata(facts, metadata.get("csv_path"), built_at))
-        if self._store(FACT_TABLE, self._published()).needs_folding():
+        n_others = int(metadata.get(ROW_COUNT_KEY, 0)) - n_replaced
+        self._commit(number, build_metadata(rows, metadata.get("csv_path"), built_at, n_others))
+        published = self._published()
+        if self._store(FACT_TABLE, published).needs_folding():
             self.compact()
+        elif any([self._store(name, published).roll_up_if_needed() for name in DATA_TABLES]):
+            self._define_views()
 
     def compact(self) -> None:
         """Rewrite the tables without their patches; no row or metadata entry changes."""
@@ -122,18 +151,17 @@ class Catalog:
         self._commit(self._replace_data(tables), self.table(META_TABLE))
 
     def register(self, database: str) -> None:
-        """Point four SQL tables in ``database`` at the catalog as it stands; create absent ones."""
+        """Give the four tables SQL names in ``database``, which show every later commit too."""
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} cannot be the name of a database")
         self.create()
-        _, patches = self._store(FACT_TABLE, self._published()).current()
-        if patches:
-            self.compact()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name, columns in TABLE_COLUMNS.items():
-            (folder,), _ = self._store(name, self._published()).current()
-            names = {"table": f"{database}.{name}", "folder": folder}
-            declared = f"({declared_schema(columns).toDDL()}) USING parquet LOCATION :folder"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) {declared}", names)
-            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", names)
+        write_text(self.spark, f"{self.location}/databases/{database}/_REGISTERED", "")
+        self._define_views()
+
+    def folders(self) -> list[str]:
+        """The folders that make up the four tables as last published."""
+        stores = (self._store(name, self._published()) for name in TABLE_COLUMNS)
+        return [folder for store in stores for folders in store.current() for folder in folders]
 
     def superseded(self) -> list[str]:
         """The folders of earlier and unfinished builds, for a retention policy to remove."""
@@ -143,7 +171,7 @@ class Catalog:
     def _store(self, name: str, visible: Collection[int] | None = None) -> VersionedTable:
         columns, keys = TABLE_COLUMNS[name], []
         if name == FACT_TABLE:
-            columns, keys = [*columns, LAST_CHANGE], [APPLICATION_ID]
+            columns, keys = [*columns, LAST_CHANGE, *ORIGIN], [APPLICATION_ID]
         path = f"{self.location}/{name}"
         return VersionedTable(self.spark, path, declared_schema(columns), keys, visible)
 
@@ -157,7 +185,7 @@ class Catalog:
 
     def _replace_data(self, tables: Mapping[str, DataFrame]) -> int:
         number = self._next_number()
-        facts = _arranged_for_lookups(tables[FACT_TABLE])
+        facts = _arranged_for_lookups(_with_origin(tables[FACT_TABLE]))
         run_together(
             self.spark,
             partial(self._store(FACT_TABLE).replace, facts, number, _BLOOM_FILTERS),
@@ -168,11 +196,28 @@ class Catalog:
         )
         return number
 
+    def _count_stored(self, ids: DataFrame) -> int:
+        few = [row[0] for row in ids.take(_MAX_IDS_TO_LOOK_UP + 1)]
+        if len(few) <= _MAX_IDS_TO_LOOK_UP:
+            return self.facts().where(F.col(APPLICATION_ID).isin(few)).count()
+        return join_on(self.facts(), ids, [APPLICATION_ID], "left_semi").count()
+
     def _pending_facts(self, number: int) -> DataFrame:
         return self._store(FACT_TABLE, self._published() | {number}).read()
 
     def _commit(self, number: int, metadata: DataFrame) -> None:
         self._store(META_TABLE).replace(metadata, number)
+        self._define_views()
+
+    def _define_views(self) -> None:
+        """``db_meta`` is empty while the other views change, so no mixture looks complete."""
+        for folder in glob(self.spark, f"{self.location}/databases", "*"):
+            database, published = folder.rpartition("/")[2], self._published()
+            creation = f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder"
+            self.spark.sql(creation, {"folder": folder})
+            views = [(n, self._store(n, published).as_sql(c)) for n, c in TABLE_COLUMNS.items()]
+            for name, query in [(META_TABLE, f"{dict(views)[META_TABLE]} WHERE false"), *views]:
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
 
 
 def create_catalog(spark: SparkSession, location: str, database: str | None = None) -> Catalog:

@@ -1,8 +1,9 @@
 """Files and folders on whatever file system Spark reads from."""
 
 import re
-from collections.abc import Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from glob import iglob
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, target = locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(locate(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The length of a file, or of everything below a folder."""
     file_system, path = locate(spark, location)
@@ -66,38 +75,76 @@ def relative_to(spark: SparkSession, folder: str, path: Column | str) -> Column:
     return F.regexp_replace(path, rf"\A\Q{prefix}\E/", "")
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The files behind a DataFrame, spelt as in the ``path`` column of `read_files`."""
-    return [unquote(uri).replace(":///", ":/", 1) for uri in df.inputFiles()]
+def plain_path(uri: str) -> str:
+    """SQL that spells a file's URI as the ``path`` column of `read_files` does."""
+    return rf"regexp_replace(url_decode(replace({uri}, '+', '%2B')), r'\A(\w+):///', '$1:/')"
 
 
-def read_files(spark: SparkSession, location: str, name_pattern: str) -> DataFrame:
-    """``path``, ``modified_at``, ``length`` and ``content`` of the matching files in a location.
-
-    The location is a file, a glob or a folder with any subfolders; finding nothing is an error.
-    Spark's scan skips empty files, but an empty upload has to be reported, so they are added back.
+def require_visible_names(spark: SparkSession, location: str, name_pattern: str) -> None:
+    """Fail if Java would overlook local files: without a UTF-8 locale it skips accented names."""
+    file_system, path = locate(spark, location)
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    if encoding == "UTF-8" or file_system.getUri().getScheme() != "file":
+        return
+    local = path.toUri().getPath()
+    for name in chain(iglob(local), iglob(f"{local}/**/{name_pattern}", recursive=True)):
+        if not name.isascii():
+            raise ValueError(
+                f"Java reads file names as {encoding} and cannot see {name!a}; "
+                "start Spark under a UTF-8 locale, such as LC_ALL=C.UTF-8"
+            )
+
+
+def scan_files(
+    spark: SparkSession, location: str | list[str], name_pattern: str, **options: str
+) -> DataFrame:
+    """Spark's scan of the matching files, whole unless the options name another ``format``.
+
+    The location is a file, a glob, a folder with any subfolders, or a list of these.
     """
+    if isinstance(location, str):
+        require_visible_names(spark, location, name_pattern)
     reader = spark.read.format("binaryFile")
-    files = reader.load(location, pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    paths = [(path,) for path in input_paths(files)]
-    if not paths:
-        raise FileNotFoundError(f"No file like {name_pattern} in {location}")
-    empty = (
-        spark.createDataFrame(paths, "path string")
-        .join(files, "path", "left_anti")
+    return reader.load(location, pathGlobFilter=name_pattern, recursiveFileLookup=True, **options)
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """Rows for the files of zero bytes, which a `scan_files` lists but skips."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+    return (
+        uris.selectExpr(f"{plain_path('value')} AS path")
+        .join(scan, "path", "left_anti")
         .selectExpr("path", "timestamp_seconds(0) modificationTime", "0L length", "X'' content")
     )
-    return files.unionByName(empty).withColumnRenamed("modificationTime", "modified_at")
 
 
-def storage_footprint(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_files(spark: SparkSession, location: str | list[str], name_pattern: str) -> DataFrame:
+    """``path``, ``modified_at``, ``length`` and ``content`` of the matching files in a location.
+
+    Finding nothing is an error. Empty files are included, as an empty upload has to be reported.
+    """
+    files = scan_files(spark, location, name_pattern)
+    if not len(files._jdf.inputFiles()):
+        raise FileNotFoundError(f"No file like {name_pattern} in {location}")
+    return files.union(empty_files(files)).withColumnRenamed("modificationTime", "modified_at")
+
+
+def storage_footprint(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """``n_files`` and ``size_bytes`` of each named ``dataset``, from file listings alone.
 
-    Marker, checksum and hidden files do not count.
+    A dataset is one folder or several. Marker, checksum and hidden files do not count.
     """
     totals = exprs("count(*) AS n_files", "coalesce(sum(length), 0) AS size_bytes")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+
+    def files(folders: str | Sequence[str]) -> DataFrame:
+        listed = [folders] if isinstance(folders, str) else folders
+        return reader.load([literal_path(folder) for folder in listed])
+
     return union_all(
-        reader.load(literal_path(path)).select(F.lit(dataset).alias("dataset"), *totals)
-        for dataset, path in paths.items()
+        files(folders).select(F.lit(dataset).alias("dataset"), *totals)
+        for dataset, folders in paths.items()
     )

@@ -1,72 +1,60 @@
-"""How a run replaces an earlier run's result without deleting anything.
+"""Results at fixed paths, which a rerun replaces without deleting anything.
 
-A result is a folder of numbered versions. Each run writes a new one, which takes over once Spark
-has marked it with ``_SUCCESS``. So a rerun that fails or is stopped leaves the earlier result in
-force, and a job can read the result that it is replacing.
+The result ``name`` of a job always lies in ``<output_dir>/<name>``, where any reader finds exactly
+the last finished run. A run writes to ``_drafts`` first. Only when that has succeeded does it move
+the earlier result to ``_superseded``, where it stays, and its own into place. So a rerun that fails
+leaves the earlier result in force, and a job can read the result that it is replacing. Spark, Arrow
+and Hive skip folders whose names begin with an underscore.
 """
 
 import logging
-import re
 import uuid
-from typing import NamedTuple
+from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemwood.functions.text import folder_of
-from stemwood.sources.files import glob, input_paths, literal_path
+from stemwood.sources.files import exists, glob, literal_path, move, write_text
 from stemwood.sources.formats import write_parquet
 
 logger = logging.getLogger(__name__)
 
-# Number, kind, and a random suffix that keeps a retry apart from the attempt that failed.
-_VERSION_FOLDER = re.compile(r"(?P<result>.*)/(?P<number>\d{8})-(?P<kind>snapshot|patch)-\w{8}")
+# Marks a folder as a job's result. No other folder is ever moved aside.
+_RESULT_MARKER = "_STEMWOOD_RESULT"
 
 
-class Version(NamedTuple):
-    """One completed write: a ``snapshot`` of the whole result, or a ``patch`` to a table."""
-
-    number: int
-    kind: str
-    path: str
-
-
-def version_path(result: str, number: int, kind: str = "snapshot") -> str:
-    """An unused folder for one attempt to write a version."""
-    return f"{result}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-
-
-def version_folders(spark: SparkSession, result: str) -> list[str]:
-    """The folders of all attempts to write a result, finished or not."""
-    return [path for path in glob(spark, result, "*") if _VERSION_FOLDER.fullmatch(path)]
-
-
-def completed_versions(spark: SparkSession, result: str) -> list[Version]:
-    """The finished versions, oldest first; a snapshot follows the patch of the same number."""
-    folders = (marker.removesuffix("/_SUCCESS") for marker in glob(spark, result, "*/_SUCCESS"))
-    matches = filter(None, map(_VERSION_FOLDER.fullmatch, folders))
-    return sorted(Version(int(match["number"]), match["kind"], match[0]) for match in matches)
-
-
-def next_output(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The folder to which this run writes the named result."""
+def publish_output(
+    spark: SparkSession, output_dir: str, name: str, write: Callable[[str], object]
+) -> str:
+    """Let ``write`` fill a new folder, make that the named result, and return the result's path."""
     result = f"{output_dir}/{name}"
-    newest = max((version.number for version in completed_versions(spark, result)), default=0)
-    path = version_path(result, newest + 1)
-    logger.info("Writing %s", path)
-    return path
+    replaces = exists(spark, result)
+    if replaces and not exists(spark, f"{result}/{_RESULT_MARKER}"):
+        raise FileExistsError(f"{result} is not an earlier result; choose another output folder")
+    run = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{output_dir}/_drafts/{run}"
+    logger.info("Writing %s", result)
+    write(draft)
+    write_text(spark, f"{draft}/{_RESULT_MARKER}", f"{run}\n")
+    if replaces:
+        move(spark, result, f"{output_dir}/_superseded/{run}")
+    move(spark, draft, result)
+    return result
 
 
 def current_output(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The folder that holds the named result of the last finished run."""
-    versions = completed_versions(spark, f"{output_dir}/{name}")
-    if not versions:
+    """The path of the named result, which some run must have finished."""
+    if not exists(spark, f"{output_dir}/{name}/{_RESULT_MARKER}"):
         raise FileNotFoundError(f"No run has written {name} to {output_dir}")
-    return versions[-1].path
+    return f"{output_dir}/{name}"
 
 
-def write_output(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+def write_output(df: DataFrame, output_dir: str, name: str, compression: str = "zstd") -> DataFrame:
     """Store one result of a job as Parquet, in place of the last run's; return it as stored."""
-    return write_parquet(df, next_output(df.sparkSession, output_dir, name))
+    write = partial(write_parquet, df, compression=compression)
+    path = publish_output(df.sparkSession, output_dir, name, write)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -75,19 +63,5 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def superseded_outputs(spark: SparkSession, output_dir: str, name: str) -> list[str]:
-    """The folders of a result's earlier and unfinished runs, for a retention policy to remove."""
-    current = current_output(spark, output_dir, name)
-    return [path for path in version_folders(spark, f"{output_dir}/{name}") if path != current]
-
-
-def without_superseded(files: DataFrame) -> DataFrame:
-    """The files whose ``path`` does not lie in an earlier or unfinished run of some result."""
-    matches = filter(None, map(_VERSION_FOLDER.match, input_paths(files)))
-    folders = {match[0]: match["result"] for match in matches}
-    current = {
-        version.path
-        for result in set(folders.values())
-        for version in completed_versions(files.sparkSession, result)[-1:]
-    }
-    stale = sorted(folders.keys() - current)
-    return files.where(~folder_of("path").isin(stale)) if stale else files
+    """The folders of a result's earlier and unfinished runs, which no job reads any more."""
+    return glob(spark, output_dir, f"{{_drafts,_superseded}}/{name}-*")

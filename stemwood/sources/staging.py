@@ -5,6 +5,7 @@ short record from one with empty fields. So records and fields are cut out with
 instead, still inside the JVM, and bound by each file's own header.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,21 +16,23 @@ from stemwood.operators.cleaning import coerce_types
 from stemwood.operators.frames import exprs, join_on, with_costly_columns
 from stemwood.operators.ordering import OrderedGroups
 from stemwood.schemas import CLEAN_COLUMNS, CSV_RECORD, REQUIRED_COLUMNS
-from stemwood.sources.files import literal_path, read_files, relative_to
-from stemwood.sources.outputs import without_superseded
+from stemwood.sources.files import literal_path, plain_path, read_files, relative_to, scan_files
 
 CSV_NAMES = "*.[cC][sS][vV]"
 
 # Larger files are read line by line, by many tasks.
 MAX_WHOLE_FILE_BYTES = 128 << 20
 
-# A file in a table's cell reaches one task whole; the records of a larger one are then dealt out.
-MAX_WHOLE_CELL_BYTES = 8 << 20
-
+# A quote opens a field only at the field's start, and only if the file goes on to close it.
 _BYTE_ORDER_MARK = r"\x{FEFF}"
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 
+# The same grammar for a single line: it could close an open field, or it leaves one open.
+_CLOSES_FIELD = rf'\A{_INSIDE_QUOTES}"'
+_LEAVES_FIELD_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+
 
 @dataclass(frozen=True)
 class StagedFiles:
@@ -42,27 +45,33 @@ class StagedFiles:
     lines: DataFrame
 
     @classmethod
-    def from_table(cls, files: DataFrame, max_whole_bytes: int = MAX_WHOLE_CELL_BYTES) -> Self:
-        """From rows of ``csv_path`` and ``content``, the whole file as text."""
-        small = _cut_records(files.where(f"octet_length(content) <= {max_whole_bytes}"))
-        large = _cut_records(files.where(f"octet_length(content) > {max_whole_bytes}"))
-        return cls._from_records(small.union(large.hint("rebalance")))
+    def from_table(cls, files: DataFrame) -> Self:
+        """From rows of ``csv_path`` and ``content``, the whole file as text.
+
+        A file in a cell reaches one task whole, so its records are dealt out before they are read.
+        """
+        return cls._from_records(_cut_records(files).hint("rebalance"))
 
     @classmethod
     def from_location(
-        cls, spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+        cls,
+        spark: SparkSession,
+        location: str,
+        max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+        only: Sequence[str] = (),
     ) -> Self:
         """From the CSV files in a folder, a glob or a single path; a missing one is an error.
 
-        Of a folder that an ingest or an export has written several times, only the last run counts.
+        ``only`` narrows them to these paths. A file's size decides how it is read, but not what.
         """
-        files = without_superseded(read_files(spark, location, CSV_NAMES))
+        wanted = [literal_path(path) for path in only] or location
+        files = read_files(spark, wanted, CSV_NAMES)
         small = files.where(f"length <= {max_whole_bytes}")
         records = _cut_records(small.selectExpr("path AS csv_path", "string(content) AS content"))
-        large = files.where(f"length > {max_whole_bytes}").select("path").collect()
-        if large:
-            by_line = _records_by_line(spark, [row.path for row in large])
-            layouts = _with_layout(by_line.where("record_no = 0"), "record")
+        if not files.where(f"length > {max_whole_bytes}").isEmpty():
+            lines = scan_files(spark, wanted, CSV_NAMES, format="text", lineSep="\n")
+            by_line = _records_by_line(lines.where(f"_metadata.file_size > {max_whole_bytes}"))
+            layouts = _with_layout(by_line.where("record_no = 0"), F.expr("coalesce(record, '')"))
             headed = join_on(by_line, layouts.drop("record_no", "record"), ["csv_path"])
             records = records.unionByName(headed)
         short_path = relative_to(spark, location, "csv_path")
@@ -160,30 +169,42 @@ def _cut_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _records_by_line(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The numbered records of files too large for one task.
+def _records_by_line(scan: DataFrame) -> DataFrame:
+    """The numbered records of files too large for one task, from a scan of their lines.
 
-    A line starts a record if an even number of quotes comes before it in its file.
+    Each line is read twice: as if it began outside quotes, and inside. If both readings end alike,
+    the line settles the state; otherwise it keeps or flips it. So a line begins in the state that
+    the last settling line left, flipped as often as the lines in between say.
     """
-    lines = (
-        spark.read.text(list(map(literal_path, paths)), lineSep="\n")
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS csv_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            "value AS line",
-        )
-        .withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    lines = scan.select(
+        F.expr(f"{plain_path('_metadata.file_path')} AS csv_path"),
+        *exprs("_metadata.file_size", "_metadata.file_block_start AS block", "value AS line"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").rlike(_CLOSES_FIELD).alias("closes"),
+        F.col("value").rlike(_LEAVES_FIELD_OPEN).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_LEAVES_FIELD_OPEN).alias("stays_open"),
     )
-    continues = "quotes_before % 2 = 1"
-    starts = rf"(NOT {continues} AND line NOT IN ('', '\r'))"
+    settles = "struct(block, line_no, int(opens) + n_flips AS state)"
+    continues = "((ifnull(settled.state, 0) + n_flips) % 2 = 1 AND greatest(closes, closed_later))"
+    # The scan drops a byte order mark. A carriage return at a file's very end is no line end.
+    is_cut_off = "closed_later IS NULL AND file_size - n_bytes - octet_length(line) IN (0, 3)"
+    starts = rf"(NOT {continues} AND line <> '' AND (line <> '\r' OR {is_cut_off}))"
     numbered = (
         OrderedGroups.of(lines, ["csv_path"], ["block", "line_no"])
-        .running(before={"quotes_before": ("sum", "quotes")})
+        .running(
+            before={
+                "n_flips": ("sum", "int(opens AND NOT stays_open)"),
+                "n_bytes": ("sum", "octet_length(line) + 1"),
+            },
+            after={"closed_later": ("max", "closes")},
+        )
+        .checkpointed()
+        .running(before={"settled": ("max", f"IF(opens = stays_open, {settles}, NULL)")})
         .running(before={"starts_before": ("sum", f"int({starts})")})
     )
-    parts = f"collect_list(struct(block, line_no, line)) FILTER (WHERE {starts} OR {continues})"
-    record = F.expr(rf"array_join(sort_array({parts}).line, '\n')")
+    ended = rf"line || IF({is_cut_off}, '', '\n') AS line"
+    parts = f"collect_list(struct(block, line_no, {ended})) FILTER (WHERE {starts} OR {continues})"
+    record = F.expr(f"array_join(sort_array({parts}).line, '')")
     return numbered.rows.groupBy(
         "csv_path", F.expr(f"greatest(starts_before + int({starts}) - 1, 0) AS record_no")
-    ).agg(F.regexp_replace(record, r"\r\z", "").alias("record"))
+    ).agg(F.nullif(F.regexp_replace(record, r"\r?\n\z", ""), F.lit("")).alias("record"))

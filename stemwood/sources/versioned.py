@@ -1,25 +1,28 @@
 """A Parquet table that can be replaced or updated safely while others read it.
 
 Plain Parquet can neither update rows nor overwrite the files that it is computed from. So every
-write is a new version, as in `stemwood.sources.outputs`, of one of two kinds:
+write goes to a new numbered folder, which counts once Spark has marked it with ``_SUCCESS``:
 
 * a *snapshot* holds the whole table;
-* a *patch* holds added rows or, in a table with keys, all rows of the keys that it replaces.
+* a *patch* holds added rows or, in a table with keys, all rows of the keys that it replaces;
+* a *rollup* takes the place of the latest patches, from the number in its name on.
 
 A stopped write is simply never seen. Nothing is deleted; `superseded` lists what may be.
 """
 
+import re
+import uuid
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stemwood.operators.frames import join_on
-from stemwood.sources.files import literal_path, size_in_bytes
+from stemwood.sources.files import glob, literal_path, size_in_bytes
 from stemwood.sources.formats import write_parquet
-from stemwood.sources.outputs import Version, completed_versions, version_folders, version_path
 
 # Patches are folded into a snapshot once they reach this share of its size, which keeps the total
 # rewriting proportional to the data written.
@@ -27,7 +30,18 @@ MIN_SHARE_TO_FOLD = 0.5
 
 # Patches with keys cost every reader a join; the others cost only a longer listing.
 MIN_KEYED_PATCHES_TO_FOLD = 3
-MIN_PLAIN_PATCHES_TO_FOLD = 100
+MAX_PATCHES = 16
+
+# The random suffix keeps a retry apart from the attempt that failed.
+_VERSION_FOLDER = re.compile(r".*/(?P<number>\d{8})-(?P<kind>patch|rollup\d{8}|snapshot)-\w{8}")
+
+
+class Version(NamedTuple):
+    """One completed write. Of those with one number, each sorts after any that it replaces."""
+
+    number: int
+    kind: str
+    path: str
 
 
 @dataclass(frozen=True)
@@ -42,37 +56,57 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """All completed writes, oldest first."""
-        return completed_versions(self.spark, self.path)
+        markers = glob(self.spark, self.path, "*/_SUCCESS")
+        matches = (_VERSION_FOLDER.fullmatch(path.removesuffix("/_SUCCESS")) for path in markers)
+        return sorted(Version(int(m["number"]), m["kind"], m[0]) for m in matches if m)
 
     def current(self) -> tuple[list[str], list[str]]:
         """The folders that make up the table: its newest snapshot, if any, and later patches."""
         snapshot, patches = [], []
         for version in self.versions():
-            if self.visible is None or version.number in self.visible:
-                if version.kind == "snapshot":
-                    snapshot, patches = [version.path], []
-                else:
-                    patches.append(version.path)
-        return snapshot, patches
+            if self.visible is not None and version.number not in self.visible:
+                continue
+            if version.kind == "snapshot":
+                snapshot, patches = [version.path], []
+            elif version.kind == "patch":
+                patches.append(version)
+            else:
+                first = int(version.kind.removeprefix("rollup"))
+                patches = [*(patch for patch in patches if patch.number < first), version]
+        return snapshot, [patch.path for patch in patches]
 
     def superseded(self) -> list[str]:
         """The folders that can be removed once no job is reading or writing the table."""
         snapshot, patches = self.current()
-        return sorted(set(version_folders(self.spark, self.path)) - {*snapshot, *patches})
+        folders = filter(_VERSION_FOLDER.fullmatch, glob(self.spark, self.path, "*"))
+        return sorted(set(folders) - {*snapshot, *patches})
 
     def read(self) -> DataFrame:
         """The table as it stands; later writes do not affect the returned frame."""
         snapshot, patches = self.current()
         if not (self.keys and patches):
             return self._scan([*snapshot, *patches], self.schema)
-        marked = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self._scan(patches, marked)
-        newest = changes.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
-        changed = join_on(changes, newest, [*self.keys, "_version"], "left_semi", nulls_match=True)
+        touched = self._scan(patches, self.schema).select(*self.keys).distinct()
         untouched = join_on(
-            self._scan(snapshot, self.schema), newest, self.keys, "left_anti", nulls_match=True
+            self._scan(snapshot, self.schema), touched, self.keys, "left_anti", nulls_match=True
         )
-        return untouched.union(changed.where("NOT _deleted").select(*self.schema.names))
+        changed = self._net_changes(patches).where("NOT _deleted")
+        return untouched.union(changed.select(*self.schema.names))
+
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query for some columns of what `read` gives, to define a view. It needs a snapshot."""
+        (snapshot,), patches = self.current()
+        listed, keys = ", ".join(columns), ", ".join(self.keys)
+        if not patches:
+            return f"SELECT {listed} FROM {_sql_name([snapshot])}"
+        untouched, changed = _sql_name([snapshot]), _sql_name(patches)
+        if self.keys:
+            same_key = " AND ".join(f"stored.{key} <=> patched.{key}" for key in self.keys)
+            untouched += f" stored LEFT ANTI JOIN {changed} patched ON {same_key}"
+            newest = f"max(_version) OVER (PARTITION BY {keys}) AS _newest"
+            changed = f"(SELECT *, {newest} FROM {changed}) WHERE _version = _newest"
+            changed += " AND NOT _deleted"
+        return f"SELECT {listed} FROM {untouched} UNION ALL SELECT {listed} FROM {changed}"
 
     def replace(self, rows: DataFrame, number: int, options: Mapping | None = None) -> None:
         """Make ``rows`` the whole table, with any further Parquet write ``options``."""
@@ -97,17 +131,43 @@ class VersionedTable:
     def needs_folding(self) -> bool:
         """Whether the patches have grown enough to be worth folding into a snapshot."""
         snapshot, patches = self.current()
-        if len(patches) < (MIN_KEYED_PATCHES_TO_FOLD if self.keys else MIN_PLAIN_PATCHES_TO_FOLD):
+        if len(patches) < (MIN_KEYED_PATCHES_TO_FOLD if self.keys else MAX_PATCHES):
             return False
-        return self._size(patches) >= MIN_SHARE_TO_FOLD * self._size(snapshot)
+        return sum(self._sizes(patches)) >= MIN_SHARE_TO_FOLD * sum(self._sizes(snapshot))
 
     def fold_if_needed(self) -> None:
-        """Store the table as one snapshot if it `needs_folding`."""
+        """Store the table as one snapshot if it `needs_folding`; else `roll_up_if_needed`."""
         if self.needs_folding():
             self.replace(self.read().hint("rebalance"), self.versions()[-1].number)
+        else:
+            self.roll_up_if_needed()
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(size_in_bytes(self.spark, folder) for folder in folders)
+    def roll_up_if_needed(self) -> bool:
+        """Merge the latest patches into one if there are `MAX_PATCHES`, and say whether it was so.
+
+        One that outweighs all later ones is left out, so that no row is rewritten often.
+        """
+        _, patches = self.current()
+        if len(patches) < MAX_PATCHES:
+            return False
+        sizes = self._sizes(patches)
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+        numbers = [int(_VERSION_FOLDER.fullmatch(path)["number"]) for path in patches[first:]]
+        merged = self._net_changes(patches[first:]).hint("rebalance")
+        self._write(merged, numbers[-1], f"rollup{numbers[0]:08d}", None)
+        return True
+
+    def _net_changes(self, patches: Sequence[str]) -> DataFrame:
+        """The rows and deletions of some patches, without those that later ones replace."""
+        marked = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        changes = self._scan(patches, marked)
+        if not self.keys:
+            return changes
+        newest = changes.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
+        return join_on(changes, newest, [*self.keys, "_version"], "left_semi", nulls_match=True)
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [size_in_bytes(self.spark, folder) for folder in folders]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -115,4 +175,12 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
 
     def _write(self, rows: DataFrame, number: int, kind: str, options: Mapping | None) -> None:
-        write_parquet(rows, version_path(self.path, number, kind), options=options)
+        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        write_parquet(rows, folder, options=options)
+
+
+def _sql_name(folders: Sequence[str]) -> str:
+    """How SQL names the Parquet files in some folders with the same parent."""
+    names = ",".join(folder.rpartition("/")[2] for folder in folders)
+    parent = literal_path(folders[0].rpartition("/")[0]).replace("`", "``")
+    return f"parquet.`{parent}/{{{names}}}`"

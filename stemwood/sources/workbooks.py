@@ -5,7 +5,6 @@ cannot be split, so each file is decoded by one task; everything after that is p
 """
 
 from collections.abc import Collection, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ _DECODED = pa.schema(
         ("error", pa.string()),
     ]
 )
-_ROWS_PER_BATCH = 4096
+_CELLS_PER_BATCH = 100_000
 
 
 def workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -37,10 +36,13 @@ def workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     )
 
 
-def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, sheets: Collection[str] | None = None, padded: bool = True
+) -> DataFrame:
     """Decode each file once, for both `grid_of` and `outcomes_of`.
 
     Besides its grid rows, every file gives one row without a sheet that holds its error, if any.
+    Rows that are not ``padded`` end at their last value, so that a far stray cell costs little.
     """
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -51,12 +53,18 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
                 tabs, error = {}, repr(cause)
             yield name, None, None, None, error
             for sheet, cells in tabs.items():
-                for row_idx, row in enumerate(rectangle(cells), start=1):
+                for row_idx, row in enumerate(rectangle(cells, padded), start=1):
                     yield name, sheet, row_idx, row, None
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in rows_of(batch))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        chunk, n_cells = [], 0
+        for row in (row for batch in batches for row in rows_of(batch)):
+            chunk.append(row)
+            n_cells += 1 + len(row[3] or ())
+            if n_cells >= _CELLS_PER_BATCH:
+                yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_DECODED)
+                chunk, n_cells = [], 0
+        if chunk:
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_DECODED)
 
     return files.select("source_file", "content").mapInArrow(decode, from_arrow_schema(_DECODED))

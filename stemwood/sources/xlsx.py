@@ -56,12 +56,16 @@ def read_sheets(content: bytes, wanted: Collection[str] | None = None) -> dict[s
         return sheets
 
 
-def rectangle(cells: Cells) -> Iterator[list[str | None]]:
-    """The rows of the smallest rectangle around the cells, empty inner rows included."""
+def rectangle(cells: Cells, padded: bool = True) -> Iterator[list[str | None]]:
+    """The rows of the smallest rectangle around the cells, empty inner rows included.
+
+    Unless they are ``padded``, each row ends at its own last value.
+    """
     if cells:
-        columns = range(min(map(min, cells.values())), max(map(max, cells.values())) + 1)
+        first, last = min(map(min, cells.values())), max(map(max, cells.values()))
         for number in range(min(cells), max(cells) + 1):
-            yield list(map(cells.get(number, {}).get, columns))
+            row = cells.get(number, {})
+            yield list(map(row.get, range(first, (last if padded else max(row, default=0)) + 1)))
 
 
 def _local(name: str) -> str:

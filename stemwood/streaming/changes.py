@@ -8,7 +8,7 @@ from stemwood.schemas import APPLICATION_ID
 from stemwood.sources.catalog import Catalog
 from stemwood.sources.tables import TABLE_SCHEMAS
 from stemwood.streaming.job import StreamJob
-from stemwood.workspace import checkpoint, run_together
+from stemwood.workspace import materialize, run_together
 
 
 class ChangeStream(StreamJob):
@@ -33,15 +33,13 @@ class ChangeStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         moment = "struct(changed_at, change_id)"
         applied = self.applied.read().selectExpr(APPLICATION_ID, f"{moment} AS applied")
-        newer = checkpoint(
-            winning_changes(batch)
-            .join(applied, APPLICATION_ID, "left")
-            .where(f"applied IS NULL OR {moment} > applied")
-        )
-        run_together(
+        winners = winning_changes(batch).join(applied, APPLICATION_ID, "left")
+        newer, _ = run_together(
             self.spark,
-            lambda: apply_winners(self.catalog, newer),
+            lambda: materialize(winners.where(f"applied IS NULL OR {moment} > applied")),
             lambda: self.unknown.upsert(unknown_changes(batch), batch_id),
         )
-        # Last: a batch that is replayed before this point applies the same changes once more.
-        self.applied.upsert(newer, batch_id)
+        if not newer.isEmpty():
+            apply_winners(self.catalog, newer)
+            # Last: a batch that is replayed before this point applies the same changes once more.
+            self.applied.upsert(newer, batch_id)

@@ -1,7 +1,7 @@
 """Streams over folders in which new files keep landing. Every feed has a declared schema.
 
 A file must be complete when it appears, so move it into the folder rather than writing it there.
-Spark reads each name once, and never delivers a file of zero bytes.
+Spark reads each name once. It never delivers a file of zero bytes; `empty_arrivals` finds those.
 """
 
 import math
@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemwood.sources.files import relative_to
+from stemwood.sources.files import empty_files, relative_to, require_visible_names, scan_files
 from stemwood.sources.formats import write_parquet_snappy
 from stemwood.sources.staging import CSV_NAMES
 from stemwood.sources.tables import TABLE_SCHEMAS, load_table, table_path
@@ -33,16 +33,33 @@ def watch_workbooks(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The xlsx files that land in a folder, as rows of ``workbook_files``."""
-    files = _watch_files(spark, folder, WORKBOOK_NAMES, files_per_batch)
-    return files.withColumnRenamed("name", "source_file")
+    files = _watch_files(spark, folder, WORKBOOK_NAMES, files_per_batch, "source_file")
+    return files.select("source_file", "modified_at", "content")
 
 
 def watch_staged_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The CSV files that land in a folder, as rows of ``staging_files``."""
-    files = _watch_files(spark, folder, CSV_NAMES, files_per_batch)
-    return files.selectExpr("name AS csv_path", "modified_at", "string(content) AS content")
+    """The ``csv_path`` and the full ``path`` of the CSV files that land in a folder.
+
+    They may be too large for a cell, so their content is left for the job to read.
+    """
+    files = _watch_files(spark, folder, CSV_NAMES, files_per_batch, "csv_path")
+    return files.select("csv_path", "path")
+
+
+def watched_folder(batch: DataFrame) -> str | None:
+    """The folder that a batch of files comes from; none if they are rows of a table."""
+    return batch.schema[0].metadata.get("folder")
+
+
+def empty_arrivals(batch: DataFrame, reported: DataFrame) -> DataFrame:
+    """The files of zero bytes in the `watched_folder` whose names are not yet ``reported``."""
+    spark, name, watched = batch.sparkSession, batch.columns[0], batch.schema[0].metadata
+    empty = empty_files(scan_files(spark, watched["folder"], watched["names"]))
+    named = empty.withColumn(name, relative_to(spark, watched["folder"], "path"))
+    unreported = named.join(reported.select(name).distinct(), name, "left_anti")
+    return unreported.selectExpr(name, "modificationTime AS modified_at", "content")
 
 
 def replay_table(
@@ -61,7 +78,10 @@ def replay_table(
     return watch_table(spark, folder, name, math.ceil(len(table.inputFiles()) / n_batches))
 
 
-def _watch_files(spark: SparkSession, folder: str, names: str, files_per_batch: int) -> DataFrame:
+def _watch_files(
+    spark: SparkSession, folder: str, names: str, files_per_batch: int, column: str
+) -> DataFrame:
+    require_visible_names(spark, folder, names)
     files = spark.readStream.load(
         folder,
         format="binaryFile",
@@ -70,8 +90,10 @@ def _watch_files(spark: SparkSession, folder: str, names: str, files_per_batch:
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
     )
+    watched = {"folder": folder, "names": names}
     return files.select(
-        relative_to(spark, folder, "path").alias("name"),
+        relative_to(spark, folder, "path").alias(column, metadata=watched),
         F.expr("modificationTime AS modified_at"),
+        "path",
         "content",
     )

@@ -3,14 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stemwood.functions.text import folder_of
 from stemwood.operators.dimensions import keyed_dimensions
 from stemwood.operators.frames import join_on
 from stemwood.plans.ingest import DEFAULT_OPTIONS, IngestOptions, clean_table, inspected
 from stemwood.schemas import CLEAN_COLUMNS, CSV_RECORD, DIMENSIONS, SHEET_ROW, declared_schema
-from stemwood.sources.staging import StagedFiles
+from stemwood.sources.staging import MAX_WHOLE_FILE_BYTES, StagedFiles
+from stemwood.streaming.feeds import empty_arrivals, watched_folder
 from stemwood.streaming.job import StreamJob
 from stemwood.workspace import cached, checkpoint, run_together
 
@@ -35,8 +35,10 @@ class WorkbookStream(StreamJob):
         self.rejected = self._table("rejected", "source_file string, status string, detail string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if watched_folder(batch):
+            batch = batch.union(empty_arrivals(batch, self.rejected.read()))
         with inspected(batch) as inspection:
-            newer = checkpoint(self._newer_editions(inspection.only_accepted(batch)))
+            newer = checkpoint(self._newer_editions(inspection.current_editions(batch)))
             labelled = join_on(inspection.labelled_rows(), newer, ["source_file"], "left_semi")
             rows = clean_table(labelled, self.options)
             in_folders = rows.withColumn("folder", folder_of("source_file"))
@@ -48,23 +50,21 @@ class WorkbookStream(StreamJob):
         # Last, so that a batch that is replayed before this point finds the same newer editions.
         self.editions.upsert(newer, batch_id)
 
-    def _newer_editions(self, valid_files: DataFrame) -> DataFrame:
+    def _newer_editions(self, arrived: DataFrame) -> DataFrame:
         edition = "struct(modified_at, source_file)"
-        folders = valid_files.groupBy(folder_of("source_file").alias("folder"))
-        arrived = folders.agg(F.expr(f"max({edition}) AS arrived"))
         stored = self.editions.read().selectExpr("folder", f"{edition} AS stored")
-        return (
-            arrived.join(stored, "folder", "left")
-            .where("stored IS NULL OR arrived > stored")
-            .select("folder", "arrived.*")
-        )
+        compared = arrived.join(stored, "folder", "left")
+        return compared.where(f"stored IS NULL OR {edition} > stored").drop("stored")
 
 
 class StagingStream(StreamJob):
     """Appends the sound records of staged files to a typed table, and extends both dimensions."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ):
         super().__init__(spark, output_dir)
+        self.max_whole_bytes = max_whole_bytes
         self.records = self._table("records", declared_schema([*CSV_RECORD, *CLEAN_COLUMNS]))
         self.quarantine = self._table(
             "quarantine", declared_schema([*CSV_RECORD, "reason", "detail", "record"])
@@ -74,10 +74,22 @@ class StagingStream(StreamJob):
         }
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        staged = StagedFiles.from_table(batch)
+        staged = self._staged(batch)
         with cached(staged.lines):
             records = staged.records()
             writes = [(self.records, records), (self.quarantine, staged.quarantine())]
             for name, pairs in keyed_dimensions(records).items():
                 writes.append((self.dimensions[name], pairs.subtract(self.dimensions[name].read())))
             run_together(self.spark, *(partial(to.upsert, rows, batch_id) for to, rows in writes))
+
+    def _staged(self, batch: DataFrame) -> StagedFiles:
+        """Files of a folder are read as a batch job reads them. The feed bounds their number."""
+        folder = watched_folder(batch)
+        if folder is None:
+            return StagedFiles.from_table(batch)
+        empty = empty_arrivals(batch, self.quarantine.read().where("record_no = 0"))
+        lines = StagedFiles.from_table(empty.selectExpr("csv_path", "'' AS content")).lines
+        if paths := [row.path for row in batch.collect()]:
+            arrived = StagedFiles.from_location(self.spark, folder, self.max_whole_bytes, paths)
+            lines = lines.unionByName(arrived.lines)
+        return StagedFiles(lines)

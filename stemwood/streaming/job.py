@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stemwood.session import is_local, left_open, settings_in_force
 from stemwood.sources.versioned import VersionedTable
-from stemwood.workspace import checkpoint, run_together
+from stemwood.workspace import checkpoint, releasing_intermediates, run_together
 
 # Rows may be late by any amount, so no watermark can retire state. It is therefore kept on disk
 # rather than on the heap, and only its changes are checkpointed.
@@ -83,6 +83,9 @@ class StreamJob(ABC):
         return self.tables[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with settings_in_force(batch.sparkSession, _BATCH_SETTINGS):
+        with (
+            settings_in_force(batch.sparkSession, _BATCH_SETTINGS),
+            releasing_intermediates(self.spark),
+        ):
             self.store(checkpoint(batch) if self.keeps_state else batch, batch_id)
         run_together(self.spark, *(table.fold_if_needed for table in self.tables))

@@ -2,12 +2,10 @@
 
 import math
 from datetime import datetime
-from pathlib import Path
 
 import duckdb
 
 from stemwood.queries.sql import statement
-from stemwood.sources.outputs import current_output
 from stemwood.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -26,11 +24,6 @@ def stated(name, data_dir=None, **tables):
     return connect(data_dir, **tables).sql(statement(name)).to_arrow_table()
 
 
-def output_folder(spark, output_dir, name):
-    """The local folder with the current files of a job's result."""
-    return Path(current_output(spark, str(output_dir), name).removeprefix("file:"))
-
-
 def rows_of(table):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if hasattr(table, "toArrow"):

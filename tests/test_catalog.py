@@ -2,13 +2,15 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from stemwood.plans import workflow
 from stemwood.plans.build import audit_keys, build_catalog, catalog_tables, reports_folder
+from stemwood.plans.extend import extend_catalog
 from stemwood.plans.merge import merge_changes
-from stemwood.schemas import CLEAN_COLUMNS, FACT_TABLE, declared_schema
+from stemwood.schemas import CATALOG_TAXON, CLEAN_COLUMNS, FACT_TABLE, ORIGIN, declared_schema
 from stemwood.sources.catalog import TABLE_COLUMNS, Catalog, create_catalog, open_catalog
 from stemwood.sources.outputs import read_output
 from tests.builders import (
@@ -161,14 +163,73 @@ def test_merge_applies_the_latest_change_and_is_safe_to_repeat(spark, catalog):
     assert all("snapshot" in path for path in catalog.table(FACT_TABLE).inputFiles())
 
 
-def test_registered_sql_tables_follow_the_catalog(spark, catalog):
-    query = """SELECT count(*) FROM forestry.equation_application
-        JOIN forestry.source_reference USING (fuente_clave)"""
+def test_registered_sql_tables_follow_the_catalog(spark, tmp_path, catalog):
+    query = """SELECT count(*), (FROM forestry.db_meta SELECT max(value) WHERE key LIKE 'n%')
+        FROM forestry.equation_application JOIN forestry.source_reference USING (fuente_clave)"""
     catalog.register("forestry")
-    assert spark.sql(query).first() == (3,)
-    merge_changes(catalog, frame(spark, "equation_changes", [change(1, 1, "delete", when=1)]))
-    catalog.register("forestry")
-    assert spark.sql(query).first() == (2,)
+    assert spark.sql(query).first() == (3, "3")
+
+    snapshot = set(catalog.table(FACT_TABLE).inputFiles())
+    deletion = frame(spark, "equation_changes", [change(1, 1, "delete", when=1)])
+    merge_changes(open_catalog(spark, catalog.location), deletion)
+    assert spark.sql(query).first() == (2, "2")
+    assert snapshot < set(spark.table("forestry.equation_application").inputFiles())
+
+    folder = write_files(tmp_path / "csv", {"a.csv": csv_text([record("Sur", source="S9")])})
+    with stopped_before_writing("db_meta"):
+        build_catalog(spark, folder, catalog.location)
+    assert spark.sql(query).first() == (2, "2")
+    build_catalog(spark, folder, catalog.location)
+    assert spark.sql(query).first() == (1, "1")
+
+
+def test_lookups_skip_most_of_a_published_catalog(spark, tmp_path, like_a_cluster):
+    def row(n):
+        names = {CATALOG_TAXON: f"T{n // 10 * 37 % 400}", "fuente_clave": f"S{n // 10 * 53 % 400}"}
+        return application(n * 7919 % 4000, clave_umafor=f"{n // 10:03}", **names)
+
+    published = Catalog(spark, str(tmp_path))
+    published.publish(catalog_tables(frame(spark, FACT_TABLE, map(row, range(4000)))), "test")
+    published.register("lookups")
+    for key in (CATALOG_TAXON, "clave_umafor", "fuente_clave", "equation_application_id"):
+        found = spark.sql(f"FROM lookups.{FACT_TABLE} SELECT * WHERE {key} = ?", [row(1234)[key]])
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() < 4000 / 3
+
+
+def test_an_extension_adds_only_what_is_new(spark, tmp_path, catalog):
+    stored = {**application(0), "fuente_clave": " S1", "ecuacion_raw": "0.01*diam\n"}
+    records = [stored, record("Sur ", 7, "Siete", "S1"), ["damaged"], record("Sur", 7, None, "S1")]
+    csv_folder = write_files(tmp_path / "csv", {"a.csv": csv_text(records), "bad.csv": "x\n"})
+    books = {"w/1.xlsx": xlsx(sheets([["Viejo"]])), "w/2.xlsx": xlsx(sheets([EQUATION_ROW] * 2))}
+    book_folder = write_files(tmp_path / "xlsx", books | {"w/3.xlsx": b""})
+    output = tmp_path / "out"
+
+    extend_catalog(catalog, book_folder, csv_folder, str(output), built_at=day(1))
+    added = catalog.facts().where("origin <> 'catalog'")
+    assert_same_rows(
+        added.select("equation_application_id", *ORIGIN, "estado"),
+        [(4, "csv", "a.csv", 2, "Sur "), (5, "xlsx", "w/2.xlsx", 3, "Norte")],
+    )
+    assert_same_rows(catalog.table("assignment_level"), [(1, "Propia"), (7, "Siete")])
+    assert_same_rows(
+        read_output(spark, str(output), "run_log").drop("origin", "detail"),
+        [
+            ("w/1.xlsx", "superseded", "2 (Descripción)"),
+            ("w/2.xlsx", "ok", "2 (Descripción)"),
+            ("w/3.xlsx", "unreadable", None),
+            ("a.csv", "ok", None),
+            ("bad.csv", "missing_columns", None),
+        ],
+    )
+    extended = contents(catalog)
+    extend_catalog(catalog, book_folder, csv_folder, str(output), built_at=day(1))
+    assert contents(catalog) == extended and catalog.metadata()["n_equation_application"] == "5"
+    assert pq.read_table(output / "parquet_zstd").num_rows == 5
+    sizes = pq.read_table(output / "sizes").to_pydict()
+    assert sorted(sizes["dataset"]) == ["catalog", "parquet_snappy", "parquet_zstd"]
+    assert min(sizes["size_bytes"]) > 0
 
 
 def test_the_workflow_resumes_and_refuses_a_broken_new_delivery(spark, tmp_path):

@@ -14,6 +14,7 @@ from stemwood.schemas import CLEAN_COLUMNS, REQUIRED_COLUMNS
 from stemwood.session import settings_in_force
 from stemwood.sources.formats import read_clean_csv, write_clean_csv
 from stemwood.sources.staging import StagedFiles
+from stemwood.sources.tables import load_table
 from tests.builders import BOM, NBSP, application, csv_text, day, frame, write_files
 from tests.comparing import assert_same_rows
 
@@ -30,9 +31,9 @@ def awkward_texts(seed, count):
     ]
 
 
-def staged(spark, files, **options):
+def staged(spark, files):
     rows = [(name, day(0), content) for name, content in files.items()]
-    return StagedFiles.from_table(frame(spark, "staging_files", rows), **options)
+    return StagedFiles.from_table(frame(spark, "staging_files", rows))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -48,7 +49,6 @@ def test_staged_text_comes_through_unchanged(spark, tmp_path, line_end):
         assert_same_rows(source.records().select("csv_path", "record_no", *TEXTS), expected)
 
     assert_intact(staged(spark, files))
-    assert_intact(staged(spark, files, max_whole_bytes=100))
     assert_intact(StagedFiles.from_location(spark, folder))
     with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert_intact(StagedFiles.from_location(spark, folder, max_whole_bytes=100))
@@ -91,6 +91,34 @@ def test_damaged_files_and_records_are_set_aside(spark, tmp_path, max_whole_byte
     )
 
 
+def test_a_file_reads_the_same_whole_and_split(spark, tmp_path, like_a_cluster):
+    header, rest = csv_text([], line_end="\n"), "," * 20
+    # Made-up damage: stray and unclosed quotes, a cut between CR and LF, and random wreckage.
+    files = {
+        "stray.csv": header + f'tubo 5" dn{rest}\n' + f"Norte{rest}\n" * 999,
+        "unclosed.csv": header + f'"a\nb"{rest}\n"open{rest}\n' + f'""{rest}\r\n' * 50,
+        "cut.csv": f"{BOM}{header}Sur{rest}\r",
+        "blank.csv": "\n\r\n",
+    }
+    rng = random.Random(3)
+    pieces = ['"', '"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "\r", "x", f"{rest}\n"]
+    for number in range(40):
+        body = "".join(rng.choices(pieces, k=rng.randrange(150)))
+        files[f"{number}.csv"] = rng.choice(["", BOM]) + header * (number % 8 > 0) + body
+    folder = write_files(tmp_path, files)
+
+    whole = StagedFiles.from_location(spark, folder)
+    with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert_same_rows(StagedFiles.from_location(spark, folder, 0).lines, whole.lines)
+    loaded = dict(whole.records().groupBy("csv_path").count().collect())
+    assert (loaded["stray.csv"], loaded["unclosed.csv"], loaded["cut.csv"]) == (1000, 52, 1)
+
+
+def test_a_table_of_files_is_scanned_once(spark, data_dir, capsys):
+    StagedFiles.from_table(load_table(spark, data_dir, "staging_files")).records().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_the_first_of_a_repeated_name_binds_and_broken_quotes_stay_in_their_file(spark):
     repeated = csv_text([["first", *[""] * 20, "second"]], [*CLEAN_COLUMNS, "estado"])
     # Made-up damage: a quote that never closes.

@@ -11,7 +11,7 @@ from stemwood.plans.export import compare_formats, export_parquet
 from stemwood.queries import catalog
 from stemwood.schemas import CATALOG_TAXON
 from stemwood.sources.tables import load_table
-from tests.comparing import assert_same_rows, output_folder
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -24,22 +24,23 @@ def footprint(folder):
     return len(files), sum(path.stat().st_size for path in files)
 
 
-def test_both_parquet_copies_have_their_codec_and_reported_size(spark, applications, tmp_path):
+def test_both_parquet_copies_have_their_codec_and_reported_size(applications, tmp_path):
     clean = fill_numpy_formula(applications)
-    export_parquet(clean.repartition(3), str(tmp_path))
+    export_parquet(clean.limit(7).repartition(3), str(tmp_path))
     written = export_parquet(clean, str(tmp_path))
     assert written.snappy.count() == written.zstd.count() == applications.count()
     for dataset, *size in written.sizes.collect():
-        assert tuple(size) == footprint(output_folder(spark, tmp_path, dataset))
-        for path in output_folder(spark, tmp_path, dataset).glob("part-*"):
+        assert tuple(size) == footprint(tmp_path / dataset)
+        assert pq.read_table(tmp_path / dataset).num_rows == applications.count()
+        for path in (tmp_path / dataset).glob("part-*"):
             codec = pq.read_metadata(path).row_group(0).column(0).compression
             assert dataset == f"parquet_{codec.lower()}"
 
 
-def test_format_comparison_agrees_with_the_files(spark, applications, tmp_path):
+def test_format_comparison_agrees_with_the_files(applications, tmp_path):
     report = compare_formats(applications, str(tmp_path))
     datasets = ("csv", "parquet_snappy", "parquet_zstd")
-    sizes = {name: footprint(output_folder(spark, tmp_path, name)) for name in datasets}
+    sizes = {name: footprint(tmp_path / name) for name in datasets}
     assert_same_rows(report, [(name, applications.count(), *sizes[name]) for name in datasets])
 
 

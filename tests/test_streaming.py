@@ -5,8 +5,10 @@ import os
 import pytest
 
 from stemwood.plans.build import catalog_tables
+from stemwood.plans.export import export_catalog_csv
 from stemwood.schemas import REQUIRED_COLUMNS
 from stemwood.sources.catalog import Catalog
+from stemwood.sources.staging import StagedFiles
 from stemwood.streaming import feeds
 from stemwood.streaming.changes import ChangeStream
 from stemwood.streaming.files import StagingStream, WorkbookStream
@@ -105,6 +107,7 @@ def test_corrections_win_by_their_own_time_not_by_arrival(spark, tmp_path, deliv
     catalog = Catalog(spark, str(tmp_path / "catalog"))
     stored = frame(spark, "equation_application", map(application, (1, 2, 3, 4)))
     catalog.publish(catalog_tables(stored), "test")
+    catalog.register("streamed")
     job = ChangeStream(catalog, str(tmp_path / "out"))
     unknown = change(9, 4, "review", when=9)
     first = [change(1, 1, "delete", when=5), change(2, 2, "upsert", when=5, estado="Sur"), unknown]
@@ -120,6 +123,11 @@ def test_corrections_win_by_their_own_time_not_by_arrival(spark, tmp_path, deliv
     assert_same_rows(facts, [(2, "Sur", 2), (3, None, 5), (4, "Norte", None)])
     assert catalog.metadata()["n_equation_application"] == "3"
     assert job.unknown.read().select("change_id").collect() == [(9,)]
+    assert_same_rows(spark.table("streamed.equation_application")[["estado"]], facts[["estado"]])
+
+    folders = catalog.folders()
+    job.catch_up(deliver("equation_changes", first))
+    assert catalog.folders() == folders
 
 
 def test_only_a_newer_valid_edition_replaces_a_workbook(spark, tmp_path):
@@ -168,6 +176,23 @@ def test_staged_files_are_loaded_once_and_dimensions_grow(spark, tmp_path):
     assert job.quarantine.read().count() == 2
 
 
+def test_the_csv_stream_equals_the_batch_load_of_the_same_folder(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for n_rows in (5, 2):
+        rows = frame(spark, "equation_application", map(application, range(n_rows)))
+        export_catalog_csv(rows, str(inbox))
+    write_files(inbox, {"large.csv": csv_text([{"estado": 'a "b"\nc'}] * 200), "empty.csv": ""})
+    job = StagingStream(spark, str(tmp_path / "out"), max_whole_bytes=2000)
+    job.catch_up(feeds.watch_staged_files(spark, str(inbox)))
+    write_files(inbox, {"later.csv": ""})
+    job.catch_up(feeds.watch_staged_files(spark, str(inbox)))
+
+    batch = StagedFiles.from_location(spark, str(inbox))
+    assert (job.records.read().count(), job.quarantine.read().count()) == (202, 2)
+    assert_same_rows(job.records.read(), batch.records())
+    assert_same_rows(job.quarantine.read(), batch.quarantine())
+
+
 def test_a_replay_delivers_the_whole_table_in_several_batches(spark, data_dir, tmp_path):
     sizes = []
     writer = feeds.replay_table(spark, data_dir, "equation_changes", "received_at").writeStream

@@ -1,11 +1,14 @@
 """Replacing results and updating tables without deleting anything."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from stemwood.sources.files import exists
 from stemwood.sources.outputs import read_output, superseded_outputs, write_output
-from stemwood.sources.versioned import VersionedTable
-from tests.builders import frame
+from stemwood.sources.versioned import MAX_PATCHES, VersionedTable
+from stemwood.workspace import materialize, releasing_intermediates, run_together
+from tests.builders import frame, write_files
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key string, value int"
@@ -43,9 +46,6 @@ def test_a_write_that_fails_half_way_is_never_read(spark, tmp_path):
 
 def test_a_rerun_takes_over_only_once_it_is_complete(spark, tmp_path):
     output = str(tmp_path)
-    bystander = tmp_path / "result" / "notes.txt"
-    bystander.parent.mkdir()
-    bystander.write_text("not ours")
     with pytest.raises(FileNotFoundError):
         read_output(spark, output, "result")
 
@@ -56,4 +56,37 @@ def test_a_rerun_takes_over_only_once_it_is_complete(spark, tmp_path):
 
     write_output(first.selectExpr("id + 1 AS id"), output, "result")
     assert read_output(spark, output, "result").collect() == [(1,)]
-    assert len(superseded_outputs(spark, output, "result")) == 2 and bystander.exists()
+    assert pq.read_table(tmp_path / "result")["id"].to_pylist() == [1]
+    assert spark.read.parquet(output, recursiveFileLookup=True).collect() == [(1,)]
+    _, earlier = sorted(superseded_outputs(spark, output, "result"))
+    assert spark.read.parquet(earlier).collect() == [(0,)]
+
+
+def test_a_folder_that_no_run_has_made_is_left_alone(spark, tmp_path):
+    output = write_files(tmp_path, {"result/notes.txt": "not ours"})
+    with pytest.raises(FileExistsError):
+        write_output(spark.range(1), output, "result")
+    assert (tmp_path / "result" / "notes.txt").exists()
+
+
+def test_small_patches_to_a_large_table_stay_few(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "a [table]"), StructType.fromDDL(SCHEMA), ["key"])
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "-1 AS value"), 0)
+    (snapshot,), _ = table.current()
+    first = table.read().orderBy("key").limit(1)
+    for number in range(1, MAX_PATCHES + 3):
+        row = frame(spark, SCHEMA, [(f"k{number % 3}", number)])
+        table.upsert(row, number, deleted=first if number == 1 else None)
+        table.fold_if_needed()
+    assert table.current()[0] == [snapshot] and len(table.current()[1]) == 3
+    for rows in (table.read(), spark.sql(table.as_sql(["key", "value"]))):
+        assert rows.count() == 20_002
+        assert_same_rows(rows.where("value > 0"), [("k1", 16), ("k2", 17), ("k0", 18)])
+
+
+def test_intermediate_tables_are_released(spark):
+    outer = materialize(spark.range(1))
+    with releasing_intermediates(spark):
+        (inner,) = run_together(spark, lambda: materialize(spark.range(1)).inputFiles()[0])
+        assert exists(spark, inner)
+    assert not exists(spark, inner) and outer.count() == 1

@@ -6,9 +6,13 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from stemwood.operators.headers import sheet_with_header
 from stemwood.operators.inspection import Inspection
-from stemwood.operators.lookups import clean_levels, detect_lookup_columns, lookup_entries
+from stemwood.operators.lookups import (
+    clean_levels,
+    detect_lookup_columns,
+    lookup_entries,
+    sheet_with_header,
+)
 from stemwood.plans.ingest import IngestOptions, ingest, ingest_workbooks
 from stemwood.queries import workbooks
 from stemwood.schemas import CLEAN_COLUMNS, LEVELS_SHEET
@@ -29,7 +33,7 @@ from tests.builders import (
     write_files,
     xlsx,
 )
-from tests.comparing import assert_same_rows, output_folder
+from tests.comparing import assert_same_rows
 from tests.odd_tables import write_tables
 
 
@@ -134,6 +138,21 @@ def test_the_most_text_like_description_wins_and_empty_columns_do_not_count(spar
     assert names[1:4] == ["...2", "Descripción...3", "Descripción...4"]
 
 
+def test_a_sheet_has_a_name_for_each_of_its_columns(spark):
+    tabs = {
+        "wider data": [["Fuente", "Referencia"], ["a", "b", "c"]],
+        "blank tail": [["Fuente", " ", None], ["a"]],
+        "no header": [[], [None, "b"]],
+    }
+    books = grid(spark, {name: {"Referencias": rows} for name, rows in tabs.items()})
+    names = sheet_with_header(books, "Referencias").select("source_file", "headers").collect()
+    assert dict(names) == {
+        "wider data": ["Fuente", "Referencia", "...3"],
+        "blank tail": ["Fuente"],
+        "no header": ["...1", "...2"],
+    }
+
+
 def test_each_guard_names_what_is_wrong(spark):
     def levels(*rows):
         return sheets(levels=[["Título"], *rows])
@@ -193,7 +212,7 @@ def test_ingest_writes_csv_and_log_and_a_rerun_replaces_them(spark, tmp_path):
 
     result = ingest_workbooks(spark, write_files(tmp_path / "first", files), str(output))
     assert_same_rows(
-        result.run_log.drop("detail"),
+        result.run_log.drop("detail", "description_column"),
         [
             ("good.xlsx", "ok", 2, 1, 3, 2, 2, 2),
             ("blank.xlsx", "missing_sheet", *[None] * 6),
@@ -201,15 +220,17 @@ def test_ingest_writes_csv_and_log_and_a_rerun_replaces_them(spark, tmp_path):
         ],
     )
     derived = ["VRTAcc_m3", "0.5*diam", "0.5*diam", "5.0", "50.0", "2.0", "30.0", "ok", ""]
-    assert sorted(written_csv(output_folder(spark, output, "clean_csv"))) == [
+    assert sorted(written_csv(output / "clean_csv")) == [
         [*EQUATION_ROW, *derived, "Propia", "Pérez (1990)"],
         ["Sur", "", "", "", "9", *[""] * 5, "VRTAcc_m3", *[""] * 6, "missing_equation", "", "", ""],
     ]
-    assert "unreadable: n_workbooks=1" in (output / "run_log.txt").read_text()
+    log = (output / "run_log.txt").read_text(encoding="utf-8")
+    assert "unreadable: n_workbooks=1" in log and f"Input: {tmp_path}/first" in log
+    assert "descriptions from column 2 (Descripción): n_workbooks=1" in log
 
     second = write_files(tmp_path / "second", {"other.xlsx": xlsx(sheets())})
     assert ingest_workbooks(spark, second, str(output)).run_log.count() == 1
-    assert len(written_csv(output_folder(spark, output, "clean_csv"))) == 1
+    assert len(written_csv(output / "clean_csv")) == 1
     assert StagedFiles.from_location(spark, str(output)).records().count() == 1
     assert "unreadable" not in (output / "run_log.txt").read_text()
 
@@ -220,3 +241,19 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_workbooks(spark, write_files(tmp_path / "in", {"a.txt": "x"}), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_far_stray_cell_in_the_notes_changes_nothing(spark, tmp_path):
+    stray = '<row r="1"><c><v>1</v></c></row><row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'
+    folder = write_files(tmp_path / "in", {"a.xlsx": xlsx(sheets() | {"Notas_técnicas": stray})})
+    assert ingest_workbooks(spark, folder, str(tmp_path / "out")).rows.count() == 1
+
+
+def test_names_that_java_cannot_see_stop_the_job(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["Norte.xlsx", "Región.xlsx"], xlsx(sheets())))
+    encoding = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(ValueError, match="UTF-8 locale"):
+            ingest_workbooks(spark, folder, str(tmp_path / "out"))
+    finally:
+        spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
