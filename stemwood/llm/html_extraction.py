@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,10 +50,12 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+_WRAPPER_TAGS = frozenset("article center div form section table td tr".split())
 _HEADER_WORDS = frozenset(["header"])
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _TAG_POINTS = {"article": 25, "main": 10, "div": 5, "section": 5, "td": 3, "blockquote": 3}
 _CONTENT_POINTS = 25
+_HEADLINE_POINTS = 10
 # The share of a paragraph's points for its parent, its grandparent and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
@@ -66,6 +69,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A heading that opens the readers' comments or a list of other articles.
+_ASIDE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? )?comments?|comentarios|commentaires|kommentare"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -87,6 +96,8 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 def main_text(markup: str) -> str:
     """The article of one page."""
     page = _Page(markup)
+    _clear_wrappers(page)
+    _mark_asides(page)
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
     blocks = [block for block in page.blocks if not block.element.furniture]
@@ -114,6 +125,7 @@ class _Element:
     n_chars: int = 0
     n_linked_chars: int = 0
     n_links: int = 0
+    n_headline_chars: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -128,6 +140,7 @@ class _Element:
     @property
     def score(self) -> float:
         prior = _TAG_POINTS.get(self.tag, 0) + _CONTENT_POINTS * bool(self.names & _CONTENT_WORDS)
+        prior += _HEADLINE_POINTS * (0 < self.n_headline_chars < self.n_chars)
         return (prior + self.points) * (1 - self.link_density)
 
     def lineage(self) -> Iterator["_Element"]:
@@ -154,7 +167,6 @@ class _Page:
         self.blocks: list[_Block] = []
         self._current = self.elements[0]
         self._n_open: Counter[str] = Counter()
-        self._cleared: set[_Element] = set()
         self._parts: list[str] = []
         self._n_linked_chars = 0
         self._in_link = self._after_break = False
@@ -198,7 +210,7 @@ class _Page:
         elif tag not in _VOID:
             names, invisible = _read_attributes(attributes)
             marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-            if self._n_open["article"] or tag in _HEADINGS:
+            if self._n_open["article"] or self._n_open["main"] or tag in _HEADINGS:
                 marks -= _HEADER_WORDS
             furniture = (invisible or bool(marks)) and tag not in ("html", "body", "main")
             if tag in _BLOCKS:
@@ -223,18 +235,6 @@ class _Page:
         self._current = _Element(tag, self._current, names, furniture)
         self.elements.append(self._current)
         self._n_open[tag] += 1
-        if tag == "main":
-            self._clear_wrappers(self._current)
-        elif tag == "h1" and self._current.parent.tag == "article":
-            self._clear_wrappers(self._current.parent.parent, only="form")
-
-    def _clear_wrappers(self, inner: _Element, only: str | None = None) -> None:
-        """What wraps the declared main content is layout, whatever it is called."""
-        for element in inner.lineage():
-            if element in self._cleared:
-                break
-            self._cleared.add(element)
-            element.furniture &= only not in (None, element.tag)
 
     def _end(self, tag: str) -> None:
         if self._hidden_depth and tag == self._hidden_tag:
@@ -269,6 +269,34 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(named) if word), invisible
 
 
+def _clear_wrappers(page: _Page) -> None:
+    """What holds ``main``, or the headline and most prose, is layout, whatever it is called."""
+    prose: Counter[_Element] = Counter()
+    for block in page.blocks:
+        if block.element.tag not in _HEADINGS and not block.n_linked_chars:
+            prose[block.element] += len(block.text)
+    total, holders = prose.total(), {"main": set(), "h1": set()}
+    for element in reversed(page.elements[1:]):
+        prose[element.parent] += prose[element]
+        for tag, holding in holders.items():
+            if element.tag == tag or element in holding:
+                holding.add(element.parent)
+        is_story = element in holders["h1"] and 2 * prose[element] > total
+        if element.tag in _WRAPPER_TAGS and (is_story or element in holders["main"]):
+            element.furniture = False
+
+
+def _mark_asides(page: _Page) -> None:
+    """A container that opens with a heading such as "Comments" is furniture."""
+    begun: set[_Element] = set()
+    for block in page.blocks:
+        opened = list(takewhile(lambda element: element not in begun, block.element.lineage()))
+        begun.update(opened)
+        if block.element.tag in _HEADINGS - {"h1"} and _ASIDE_HEADING.fullmatch(block.text):
+            for element in opened[:2]:
+                element.furniture |= len(opened) > 1
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         element, text = block.element, block.text
@@ -284,6 +312,7 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
             element.parent.n_chars += element.n_chars
             element.parent.n_linked_chars += element.n_linked_chars
             element.parent.n_links += element.n_links
+            element.parent.n_headline_chars += element.n_chars * (element.tag == "h1")
 
 
 def _whole_article(best: _Element) -> _Element:
@@ -304,6 +333,8 @@ def _continues(sibling: _Element, best: _Element) -> bool:
         return False
     if sibling.tag in _PARAGRAPHS:
         return sibling.tag == "h1" or best.tag != "article" or sibling.n_chars > 80
+    if sibling.tag in ("header", "hgroup"):
+        return True
     alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     if alike and (best.names or best.tag == "section"):
         return True

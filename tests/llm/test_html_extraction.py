@@ -23,10 +23,14 @@ COMMENT = "<p>Well, I think, honestly, that this, all of it, is wrong, wrong, wr
         f"<header>Site</header><article><header><h1>Oaks</h1></header><section>{BOTH}</section>",
         f'<article><h1>Oaks<p>{FIRST}<div class="adSlot">Buy</div><ul>{LINKS}</ul><p><b>{SECOND}',
         f'<form><div class="sidebar-layout"><main><h1>Oaks</h1>{BOTH}<button>Go</button></main>',
+        f'<div class="sidebar-left"><div><h1>Oaks</h1>{BOTH}</div><div id=sidebar>{FIRST}</div>',
+        f"<article><h1>Oaks</h1>{BOTH}</article><div><h2>9 comments</h2><article>{COMMENT * 9}",
+        f"<main><header><h1>Oaks</h1></header><div>{BOTH}</div></main>",
         f"<table><tr><td><ul>{LINKS}</ul><td><h2>Oaks</h2>{FIRST}<br><br>{SECOND}</table>",
         f'<title>No</title><script>"</p>"</script><!--<p>no--><h1>Oaks</h1><p hidden>No</p>{BOTH}',
     ],
-    ids="landmarks bare comments siblings sections inserts wrappers table invisible".split(),
+    ids="""landmarks bare comments siblings sections inserts wrappers misnamed headed_comments
+        header table invisible""".split(),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
