@@ -140,7 +140,8 @@ class _Element:
     @property
     def score(self) -> float:
         prior = _TAG_POINTS.get(self.tag, 0) + _CONTENT_POINTS * bool(self.names & _CONTENT_WORDS)
-        prior += _HEADLINE_POINTS * (0 < self.n_headline_chars < self.n_chars)
+        if 0 < self.n_headline_chars < self.n_chars and self.tag not in ("html", "body"):
+            prior += _HEADLINE_POINTS
         return (prior + self.points) * (1 - self.link_density)
 
     def lineage(self) -> Iterator["_Element"]:
