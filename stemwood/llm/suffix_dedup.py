@@ -84,7 +84,9 @@ def remove_repeated_passages(
     if fan_out < 2:
         raise ValueError("The fan-out must be 2 or more")
     texts = identified_texts(docs)
-    repeats = _merge_sort(texts, _SortTasks(anchored_suffixes, window, run_size), fan_out)
+    # A task that is run again must send the very same messages, so its rows get a fixed order.
+    ordered = texts.sortWithinPartitions("doc_id")
+    repeats = _merge_sort(ordered, _SortTasks(anchored_suffixes, window, run_size), fan_out)
     # The few windows whose equals may lie in another range are sorted again, by their own bytes.
     still_open = repeats.where("window IS NOT NULL")
     if not still_open.isEmpty():
@@ -207,6 +209,7 @@ def _messages(
     """Cut a run at the inner ``bounds``, for the groups of ``span`` ranges from ``first`` on."""
     cuts = np.searchsorted(run.strings, np.array(bounds[1:-1], run.strings.dtype))
     pieces = map(slice, [0, *cuts], [*cuts, len(run)])
+    repeats = repeats[np.lexsort((repeats["start"], repeats["doc_id"]))]
     messages = []
     for group, (rows, share) in enumerate(zip(pieces, np.array_split(repeats, len(cuts) + 1))):
         if run[rows] or len(share):
