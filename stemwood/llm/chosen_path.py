@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import binaries_of, flat_bytes, link_roots, mix, ranges, whole_groups
 from stemwood.llm.documents import broadcast_if_small, store
+from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
 from stemwood.operators.frames import union_all
+from stemwood.operators.graphs import connected_components
 
 N_TOKENS = 128
 
@@ -92,40 +94,24 @@ def chosen_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     return store(union_all(final))
 
 
-def candidate_links(sets: DataFrame, buckets: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Links (``doc_id``, ``root``) that connect all bucket mates with similar sketches.
+def candidate_clusters(sets: DataFrame, buckets: DataFrame, plan: SearchPlan) -> DataFrame:
+    """The `connected_components` of the bucket mates whose sketches are similar.
 
-    A bucket gives fewer links than it has members, however many of its pairs are similar.
+    A tile reports fewer links than it has members, however many of its pairs are similar.
     """
-    n_blocks = f"ceil(size / {plan.small_bucket})"
-    members = buckets.join(sets.select("doc_id", "sketch"), "doc_id").selectExpr(
-        "bucket",
-        "doc_id",
-        "sketch",
-        f"pmod(xxhash64(doc_id), {n_blocks}) AS block",
-        f"sequence(0, {n_blocks} - 1) AS partners",
-    )
-    compare = partial(_brute_force, min_shared=plan.min_shared_tokens)
-    return in_tiles(members, "bucket").mapInArrow(compare, "doc_id long, root long")
-
-
-def in_tiles(members: DataFrame, group: str) -> DataFrame:
-    """Send each member to the ``tile`` that its ``block`` shares with each of its ``partners``.
-
-    A large group thus spreads over many tasks. Two members of a tile are to be compared there if
-    their ``side`` values add up to 0.
-    """
-    payload = [name for name in members.columns if name not in (group, "block", "partners")]
-    return (
-        members.withColumn("partner", F.explode("partners"))
-        .selectExpr(
-            f"xxhash64({group}, least(block, partner), greatest(block, partner)) AS tile",
-            "tinyint(sign(block - partner)) AS side",
-            *payload,
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-    )
+
+    def links_among(members: DataFrame) -> DataFrame:
+        sketched = members.join(sets.select("doc_id", "sketch"), "doc_id")
+        compare = partial(_brute_force, min_shared=plan.min_shared_tokens)
+        return in_tiles(sketched, "bucket", "sketch").mapInArrow(compare, "node long, root long")
+
+    placed = buckets.withColumn("block", block_of("size", plan.small_bucket))
+    clusters = connected_components(links_among(placed.withColumn("partners", F.array("block"))))
+    large = buckets.where(f"size > {plan.small_bucket}").selectExpr("doc_id", "bucket", "1 AS load")
+    if large.isEmpty():
+        return clusters
+    placed = blocks_around_core(large, "bucket", clusters, plan.small_bucket)
+    return connected_components(clusters.union(links_among(with_partners(placed, ["bucket"]))))
 
 
 def _split_recursively(sets: DataFrame, runs: range, plan: SearchPlan) -> Iterator[DataFrame]:

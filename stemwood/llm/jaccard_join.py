@@ -17,13 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import group_offsets, link_roots, mix, text_chunks, whole_groups
-from stemwood.llm.chosen_path import (
-    SearchPlan,
-    candidate_links,
-    chosen_buckets,
-    in_tiles,
-    sketches_of,
-)
+from stemwood.llm.chosen_path import SearchPlan, candidate_clusters, chosen_buckets, sketches_of
 from stemwood.llm.documents import (
     broadcast_if_small,
     identified_texts,
@@ -31,6 +25,7 @@ from stemwood.llm.documents import (
     rows_without_ids,
     store,
 )
+from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
 from stemwood.llm.words import shingle_sets
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.graphs import connected_components
@@ -38,6 +33,8 @@ from stemwood.operators.graphs import connected_components
 # Two sums over a set's hashes identify it.
 _SET = ["set_high", "set_low"]
 _SKETCHED = "doc_id long, n_shingles long, set_high long, set_low long, sketch binary"
+_PLACED = ["doc_id", "n_copies", "cluster", "block"]
+_LINKS = "doc_id long, root long, n_links long"
 _SHINGLES_PER_BLOCK = 250_000
 _SHINGLES_PER_PRODUCT = 4_096
 
@@ -48,6 +45,7 @@ def jaccard_join(
     shingle_words: int = 5,
     recall: float = 0.9999,
     small_bucket: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -55,6 +53,9 @@ def jaccard_join(
     of other documents that it is linked with, copies included. No link is false. One right at the
     threshold is found with probability ``recall``, and closer ones with more.
 
+    Counting the links of a dense group of near copies takes as long as there are links. Without
+    ``count_links`` there is no ``n_links``, and members already connected are not compared.
+
     A text of fewer than ``shingle_words`` words is one shingle. A text without words, or a null
     one, is linked with nothing. Rows without an id are left out, rows with one id count once, and
     other columns are ignored.
@@ -68,16 +69,29 @@ def jaccard_join(
         .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n_copies"))
     )
     buckets = chosen_buckets(sets, plan)
-    clusters = connected_components(candidate_links(sets, buckets, plan))
-    members = _place_in_blocks(sets, clusters, buckets, small_bucket)
+    members = _in_blocks(sets, candidate_clusters(sets, buckets, plan), small_bucket)
+
+    def links_among(placed: DataFrame) -> DataFrame:
+        with_texts = rows_with_ids(texts, placed).join(placed, "doc_id")
+        verify = partial(_verify, threshold=threshold, width=shingle_words)
+        return store(in_tiles(with_texts, "cluster", "n_copies", "text").mapInArrow(verify, _LINKS))
+
+    within = members.selectExpr(*_PLACED, "array(block) AS partners")
+    spread = members.where(f"cluster_load > {_SHINGLES_PER_BLOCK}")
+    if spread.isEmpty():
+        links = links_among(within)
+    elif count_links:
+        across = _partnered_by_buckets(spread, buckets)
+        across = across.withColumn("partners", F.expr("array_remove(partners, block)"))
+        links = links_among(within.union(across))
+    else:
+        links = links_among(within)
+        placed = blocks_around_core(spread, "cluster", _classes(links), _SHINGLES_PER_BLOCK)
+        links = links.union(links_among(_partnered_by_buckets(store(placed), buckets)))
 
-    verify = partial(_verify, threshold=threshold, width=shingle_words)
-    tiles = in_tiles(rows_with_ids(texts, members).join(members, "doc_id"), "cluster")
-    links = store(tiles.mapInArrow(verify, "doc_id long, root long, n_links long"))
-    classes = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
     linked_sets = (
         sets.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        .join(classes, "doc_id", "left")
+        .join(_classes(links), "doc_id", "left")
         .selectExpr(
             *_SET,
             "coalesce(root, doc_id) AS class_id",
@@ -85,14 +99,19 @@ def jaccard_join(
         )
         .where("n_links > 0")
     )
-    return join_on(sketched.select("doc_id", *_SET), linked_sets, _SET, "left").selectExpr(
+    result = join_on(sketched.select("doc_id", *_SET), linked_sets, _SET, "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each `jaccard_join` class, with all its columns."""
-    return rows_without_ids(docs, jaccard_join(docs).where("class_id <> doc_id"))
+    return rows_without_ids(docs, jaccard_join(docs, count_links=False).where("class_id <> doc_id"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -110,36 +129,31 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, **columns})
 
 
-def _place_in_blocks(
-    sets: DataFrame, clusters: DataFrame, buckets: DataFrame, block_rows: int
-) -> DataFrame:
-    """Each clustered set's ``cluster``, ``block`` in it, and the blocks to compare it with.
-
-    In a cluster of several blocks, those ``partners`` are the blocks of its bucket mates. So a long
-    chain of similar texts costs in proportion to its length, not to all its pairs.
-    """
+def _in_blocks(sets: DataFrame, clusters: DataFrame, block_rows: int) -> DataFrame:
+    """Each clustered set's ``cluster`` and ``block``, which is bounded in rows and in shingles."""
     clustered = (
         clusters.selectExpr("explode(array(node, root)) AS doc_id", "root AS cluster")
         .distinct()
         .join(sets.select("doc_id", "n_shingles", "n_copies"), "doc_id")
+        .withColumn("load", F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // block_rows)))
     )
-    needed = f"ceil(greatest(count(*) / {block_rows}, sum(n_shingles) / {_SHINGLES_PER_BLOCK}))"
-    sizes = clustered.groupBy("cluster").agg(F.expr(f"{needed} AS n_blocks"))
-    block = "pmod(xxhash64(doc_id), n_blocks) AS block"
-    columns = ["doc_id", "n_copies", "cluster", "block"]
-    placed = store(join_on(clustered, sizes, ["cluster"]).selectExpr("*", block))
-    alone = placed.where("n_blocks = 1").selectExpr(*columns, "array(block) AS partners")
-    spread = placed.where("n_blocks > 1")
-    if spread.isEmpty():
-        return alone
-    mates = store(buckets.join(broadcast_if_small(spread), "doc_id"))
-    met = mates.groupBy("bucket", "cluster").agg(F.collect_set("block").alias("blocks"))
-    partnered = (
-        join_on(mates, met, ["bucket", "cluster"])
-        .groupBy(*columns)
-        .agg(F.expr("array_distinct(flatten(collect_list(blocks))) AS partners"))
+    loads = clustered.groupBy("cluster").agg(F.sum("load").alias("cluster_load"))
+    block = block_of("cluster_load", _SHINGLES_PER_BLOCK)
+    return store(join_on(clustered, loads, ["cluster"]).withColumn("block", block))
+
+
+def _partnered_by_buckets(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add ``partners``: the blocks of a member's bucket mates in its cluster.
+
+    So a long chain of similar texts costs in proportion to its length, not to all its pairs.
+    """
+    mates = store(buckets.join(broadcast_if_small(placed.select(*_PLACED)), "doc_id"))
+    return store(
+        with_partners(mates, ["bucket", "cluster"])
+        .groupBy(*_PLACED)
+        .agg(F.expr("array_distinct(flatten(collect_list(partners))) AS partners"))
+        .where("size(partners) > 0")
     )
-    return alone.union(store(partnered))
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

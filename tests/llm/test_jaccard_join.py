@@ -49,6 +49,12 @@ def test_classes_and_links_equal_brute_force(spark, small_bucket):
     assert joined(spark, rows, small_bucket=small_bucket) == brute_force(rows)
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    rows = awkward_corpus()
+    found = jaccard_join(documents(spark, rows), small_bucket=16, count_links=False)
+    assert dict(found.collect()) == {doc_id: row[0] for doc_id, row in brute_force(rows).items()}
+
+
 def test_very_long_texts_and_odd_ids_when_dropping(spark):
     dice = random.Random(4)
     long = prose(dice, 300_000)
