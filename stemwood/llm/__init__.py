@@ -5,8 +5,8 @@ They share these rules for odd input:
 - A null text counts as empty, and bytes that are not valid UTF-8 count as U+FFFD.
 - Operators that judge each text by itself add columns and keep every row, so null ids and repeated
   rows pass through. An input column that has the name of an added one is replaced.
-- Operators that compare documents return one row per ``doc_id`` and read no column but that and
-  ``text``. Rows without an id are left out, and rows that share one are a single document, whose
-  text is the greatest of theirs.
+- Operators that compare documents return one row per integer ``doc_id`` and read no column but that
+  and ``text``. Rows without an id are left out, and rows that share one are a single document,
+  whose text is the greatest of theirs.
 - An empty table gives an empty result with the usual columns.
 """

@@ -52,9 +52,9 @@ def token_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model learned from these documents and the folder's labels outside the held-out fold."""
-    labels = load_corpus_table(docs.sparkSession, data_dir, "labels")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from the folder's labelled documents outside the held-out fold."""
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return train_toxicity_model(docs, labels.where(~in_fold(*_TOXICITY_HELD_OUT)))
 
 
@@ -89,7 +89,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the held-out labels."""
     docs = load_corpus_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", in_fold(*_TOXICITY_HELD_OUT).alias("held_out"), "text")
-    return score_toxicity(docs, toxicity_model(docs, data_dir)).drop("text")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).drop("text")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
