@@ -18,8 +18,8 @@ from stemwood.workspace import fresh_folder, releasing_intermediates
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's ``labels`` calls toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop what a model learned from the folder's labelled documents calls toxic."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
