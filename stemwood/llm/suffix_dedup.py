@@ -256,17 +256,24 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         spans = [starts - offsets[text], ends - offsets[text]]
         removed = lists_of(pa.StructArray.from_arrays(spans, ["start", "end"]), first_spans)
         kept_offsets = offsets - offsets_of(ends - starts)[first_spans]
-        kept = binaries_of(np.delete(data, ranges(starts, ends - starts)), kept_offsets)
+        kept = binaries_of(data[~_covered(starts, ends, len(data))], kept_offsets)
         columns = [chunk["doc_id"], np.diff(offsets), removed, kept]
         yield pa.record_batch(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each place, whether it lies in one of some spans that do not overlap."""
+    lengths = np.diff(np.sort(np.concatenate([[0, size], starts, ends])))
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def _repeated_windows(repeats: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """For each byte of some texts, whether the window from it on occurs in an earlier document."""
     starts, sizes, shifts = (field.to_numpy() for field in repeats.flatten().flatten())
-    starts = starts + np.repeat(offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy())
-    hit, echoes = np.zeros(offsets[-1], bool), shifts > 0
-    hit[ranges(starts[~echoes], sizes[~echoes])] = True
+    text = np.repeat(np.arange(len(repeats)), repeats.value_lengths().fill_null(0).to_numpy())
+    starts, direct = starts + offsets[text], shifts == 0
+    hit = _covered(starts[direct], (starts + sizes)[direct], offsets[-1])
+    echoes = ~direct & np.isin(text, text[direct])
     places = ranges(starts[echoes], sizes[echoes])
     back = np.zeros(len(hit), np.int32)
     back[places] = np.repeat(shifts[echoes], sizes[echoes])
