@@ -98,7 +98,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """One ``text`` per label and ``family`` of copies, lest a copied text's words all look toxic."""
+    """One ``text`` per label and ``family`` of copies, lest a copied text's words look toxic."""
     chosen = (
         labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic")
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")

@@ -16,7 +16,7 @@ def vocabulary():
 
 def awkward_texts():
     dice = random.Random(6)
-    alphabet = "ab 'stl\n\t\r\0\x1c\x85\xa0 　é中😀́½٣1.-"
+    alphabet = "ab 'stl\n\t\r\0\x1c\x85\xa0\u2028\u3000é中😀\u0301½٣1.-"
     return [
         *(None, "", " ", "I'll say it's  DONE.\n\n", "<|endoftext|>", "aaaaa", "   x   "),
         *("a" * size for size in (254, 255, 256, 257, 30_001)),

@@ -30,7 +30,7 @@ def test_only_equal_texts_are_grouped(spark, spare_bits):
         [None, ""],
         [" ", "\t\r\n", "\x0b\x0c "],
         ["a b", "a  b", "a\nb", "a \t b"],
-        ["a b"],
+        ["a\u00a0b"],
         ["A b"],
         ["a b "],
         [long, long.replace(" ", "\n")],
