@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two characters of a private-use area, which enclose a label.
-LABEL_START, LABEL_END = "", ""
+LABEL_START, LABEL_END = "\ue000", "\ue001"
 LABEL = rf"{LABEL_START}-?\w+{LABEL_END}"
 
 

@@ -49,7 +49,7 @@ _IS_FORMULA = rf"(?isU)\A(?=.*\d)(?=.*(?:[*/^×]|\w ?\()).*{_PREDICTOR}"
 _SENTENCE_BREAK = r"(?<=[.!?]) (?=\p{Lu})"
 
 # Private-use characters that stand for a formula and for the end of a clause.
-_FORMULA, _BREAK = "", ""
+_FORMULA, _BREAK = "\ue002", "\ue003"
 _PROSE = f"[^{_FORMULA}]"
 _YEAR = r"(?:1[89]|20)\d\d"
 # From the strongest to the weakest. The "y" between two authors joins no clauses.
@@ -137,7 +137,7 @@ def equations_in_reports(
 
 def _plain(text: Column | str) -> Column:
     """Squished, in lower case and without Spanish accents."""
-    return F.translate(F.lower(squish(text)), "áéíóúüñ́̃̈", "aeiouun")
+    return F.translate(F.lower(squish(text)), "áéíóúüñ\u0301\u0303\u0308", "aeiouun")
 
 
 def _clauses(notes: DataFrame, note: Sequence[str]) -> DataFrame:

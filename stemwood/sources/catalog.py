@@ -28,7 +28,7 @@ from stemwood.schemas import (
     declared_schema,
 )
 from stemwood.sources.files import glob, write_text
-from stemwood.sources.versioned import VersionedTable
+from stemwood.sources.versioned import Version, VersionedTable
 from stemwood.workspace import run_together
 
 TABLE_COLUMNS = {FACT_TABLE: FACT_COLUMNS, **DIMENSIONS, META_TABLE: ["key", "value"]}
@@ -166,7 +166,10 @@ class Catalog:
     def superseded(self) -> list[str]:
         """The folders of earlier and unfinished builds, for a retention policy to remove."""
         stores = (self._store(name, self._published()) for name in DATA_TABLES)
-        return [folder for store in stores for folder in store.superseded()]
+        live = set(self.folders())
+        needed = {version.number for version in self._versions() if version.path in live}
+        commits = (v.path for v in self._store(META_TABLE).versions() if v.number not in needed)
+        return [*commits, *(folder for store in stores for folder in store.superseded())]
 
     def _store(self, name: str, visible: Collection[int] | None = None) -> VersionedTable:
         columns, keys = TABLE_COLUMNS[name], []
@@ -178,10 +181,12 @@ class Catalog:
     def _published(self) -> set[int]:
         return {version.number for version in self._store(META_TABLE).versions()}
 
+    def _versions(self) -> list[Version]:
+        return [version for name in TABLE_COLUMNS for version in self._store(name).versions()]
+
     def _next_number(self) -> int:
         """Never one that a stopped run has used, or its leftovers would be published along."""
-        used = (v.number for name in TABLE_COLUMNS for v in self._store(name).versions())
-        return max(used, default=-1) + 1
+        return max((version.number for version in self._versions()), default=-1) + 1
 
     def _replace_data(self, tables: Mapping[str, DataFrame]) -> int:
         number = self._next_number()
