@@ -235,7 +235,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in QUERIES.items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stemwood").setLevel(logging.INFO)
