@@ -31,9 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The query makes one pass over a word per contraction, so its cost is quadratic in the word's
 # length. Longer words get the same contractions in the same order from a heap.
 _LONGEST_QUERY_WORD = 255
-_TEXT_BYTES_PER_STEP = 4 << 20
-_ROWS_PER_QUERY = 400_000
-_REMEMBERED_BYTES = 48 << 20
+_TEXT_BYTES_PER_STEP = 2 << 20
+_ROWS_PER_QUERY = 250_000
+_REMEMBERED_BYTES = 32 << 20
 
 # Each row also holds its right neighbour, so that a contraction needs no sort. ``pair`` packs a
 # pair's rank and both its positions into one number, whose minimum is the pair to contract.

@@ -75,11 +75,13 @@ def map_texts(
     """A column computed from chunks of texts; ``function`` gets all chunks of a task in turn."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(
+        yield from function(
             texts[rows]
             for texts in batches
             for rows in bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
         )
+        # The worker lives on between tasks, and would keep this one's peak from the executor.
+        pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into each filter on its result, and run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_of(text))
