@@ -80,10 +80,11 @@ def _exchange_fingerprints(digests: DataFrame, spare_bits: int) -> DataFrame:
         messages.select("owner", "sender", "n", "code")
         .repartitionById(n_owners, "owner")
         .groupBy("owner")
-        .applyInArrow(_reply, "sender long, bitmap binary")
+        .applyInArrow(_reply, "sender long, bitmap array<tinyint>")
     )
-    flagged = messages.select("sender", "sent", "repeated").join(replies, "sender")
-    return flagged.mapInArrow(_read_replies, "doc_id long")
+    answered = messages.select("sender", "sent", "repeated").join(replies, "sender")
+    flagged = "filter(sent, (id, place) -> bit_get(bitmap[place >> 3], place & 7) = 1)"
+    return answered.selectExpr(f"explode(array_union({flagged}, repeated)) AS doc_id")
 
 
 def _send(batches: Iterator[pa.RecordBatch], per_owner: int) -> Iterator[pa.RecordBatch]:
@@ -120,19 +121,10 @@ def _reply(messages: pa.Table) -> pa.Table:
     values = np.concatenate([decode_sorted(code, count) for code, count in codes])
     _, distinct, occurrences = np.unique(values, return_inverse=True, return_counts=True)
     flags = np.split(occurrences[distinct] > 1, offsets_of(counts)[1:-1])
-    bitmaps = [np.packbits(part).tobytes() for part in flags]
+    bitmaps = [np.packbits(part, bitorder="little").view(np.int8) for part in flags]
     return pa.table({"sender": messages["sender"], "bitmap": bitmaps})
 
 
-def _read_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        suspects = [batch["repeated"].flatten().to_numpy()]
-        for sent, bitmap in zip(batch["sent"], batch["bitmap"].to_pylist()):
-            flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(sent))
-            suspects.append(sent.values.to_numpy()[flags.view(bool)])
-        yield pa.record_batch({"doc_id": np.unique(np.concatenate(suspects))})
-
-
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """``keep_id`` and ``group_size`` of each suspect. A text moves once per chunk that holds it."""
     normalized = suspects.select("doc_id", normalize_space("text").alias("text"))
