@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import binaries_of, flat_bytes, link_roots, mix, ranges, whole_groups
-from stemwood.llm.documents import broadcast_if_small, store
+from stemwood.llm.documents import store
+from stemwood.llm.selection import broadcast_if_small
 from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
 from stemwood.operators.frames import union_all
 from stemwood.operators.graphs import connected_components

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, lists_of, offsets_of, ranges, text_chunks
-from stemwood.llm.documents import identified_texts, rows_without_ids, store, text_of
+from stemwood.llm.documents import identified_texts, store, text_of
+from stemwood.llm.selection import rows_without_ids
 from stemwood.llm.words import Words, word_array
 from stemwood.operators.frames import exprs, join_on
 

@@ -11,9 +11,6 @@ from stemwood.llm.arrays import CHUNK_BYTES, bounded_slices
 from stemwood.session import settings_in_force
 from stemwood.workspace import materialize
 
-# The most rows of ids or other short values that are broadcast: some 64 MB as a hash table.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def text_of(column: Column | str = "text") -> Column:
     """A text column as valid UTF-8, with the empty text for null."""
@@ -44,23 +41,6 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return unique_documents(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored short rows for a broadcast if there are few; else a join will shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
-def rows_with_ids(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is listed."""
-    return docs.join(broadcast_if_small(stored_ids.select("doc_id")), "doc_id", "left_semi")
-
-
-def rows_without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The `unique_documents` whose ``doc_id`` is not listed, with their columns in order."""
-    kept = unique_documents(docs)
-    listed = broadcast_if_small(store(ids.select("doc_id")))
-    return kept.join(listed, kept["doc_id"] == listed["doc_id"], "left_anti")
-
-
 def task_count(df: DataFrame, amount: int, per_task: int) -> int:
     """How many tasks should share an amount of work: one per core at least."""
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))

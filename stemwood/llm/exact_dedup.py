@@ -19,14 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, group_offsets, offsets_of, text_chunks
-from stemwood.llm.documents import (
-    identified_texts,
-    rows_with_ids,
-    rows_without_ids,
-    store,
-    task_count,
-)
+from stemwood.llm.documents import identified_texts, store, task_count
 from stemwood.llm.golomb import decode_sorted, encode_sorted
+from stemwood.llm.selection import rows_with_ids, rows_without_ids
 from stemwood.operators.frames import exprs, join_on
 
 _ROWS_PER_SENDER = 1_000_000

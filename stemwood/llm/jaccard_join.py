@@ -18,13 +18,8 @@ from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import group_offsets, link_roots, mix, text_chunks, whole_groups
 from stemwood.llm.chosen_path import SearchPlan, candidate_clusters, chosen_buckets, sketches_of
-from stemwood.llm.documents import (
-    broadcast_if_small,
-    identified_texts,
-    rows_with_ids,
-    rows_without_ids,
-    store,
-)
+from stemwood.llm.documents import identified_texts, store
+from stemwood.llm.selection import broadcast_if_small, rows_with_ids, rows_without_ids
 from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
 from stemwood.llm.words import shingle_sets
 from stemwood.operators.frames import exprs, join_on

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import CHUNK_BYTES, flat_bytes, lists_of, text_chunks
-from stemwood.llm.documents import broadcast_if_small, map_texts, store, text_of, with_fields
+from stemwood.llm.documents import map_texts, store, text_of, with_fields
+from stemwood.llm.selection import broadcast_if_small
 
 UNDETERMINED = "und"
 
