@@ -7,10 +7,9 @@ best container is kept, with those of its siblings that read like more of the sa
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,17 +47,25 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
+# Those that are plain even inside a longer word, such as "commentlist".
+_GLUED_WORD = re.compile("breadcrumb|comment(?!a)|cookie|footer|navbar|newsletter|sidebar")
 _WRAPPER_TAGS = frozenset("article center div form section table td tr".split())
+_TITLE_TAGS = frozenset(["header", "hgroup"])
 _HEADER_WORDS = frozenset(["header"])
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | frozenset("body content main text".split())
 _TAG_POINTS = {"article": 25, "main": 10, "div": 5, "section": 5, "td": 3, "blockquote": 3}
 _CONTENT_POINTS = 25
 _HEADLINE_POINTS = 10
 # The share of a paragraph's points for its parent, its grandparent and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
+# A shorter block may be a mere label, such as an author's name with a date.
+_PROSE_CHARS = 50
+_REPLIES_IN_THREAD = 3
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -75,6 +82,7 @@ _ASIDE_HEADING = re.compile(
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
     re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|anzeige|publicidad|publicité)\W*", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -97,10 +105,10 @@ def main_text(markup: str) -> str:
     """The article of one page."""
     page = _Page(markup)
     _clear_wrappers(page)
-    _mark_asides(page)
+    _mark_replies(page)
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
-    blocks = [block for block in page.blocks if not block.element.furniture]
+    blocks = list(_content_blocks(page))
     _score(page.elements, blocks)
     candidates = [element for element in page.elements if element.points and element.score > 0]
     if not candidates:
@@ -116,12 +124,17 @@ def main_text(markup: str) -> str:
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """A block-level element. Its counts include those of its descendants once it is scored."""
+    """A block-level element, which holds the page's blocks from ``start`` to before ``end``.
+
+    Its counts include those of its descendants once it is scored.
+    """
 
     tag: str
     parent: "_Element | None"
     names: frozenset[str] = frozenset()
     furniture: bool = False
+    start: int = 0
+    end: int = 0
     n_chars: int = 0
     n_linked_chars: int = 0
     n_links: int = 0
@@ -135,7 +148,7 @@ class _Element:
 
     @property
     def is_link_list(self) -> bool:
-        return self.tag not in _PARAGRAPHS and self.n_links >= 3 and self.link_density > 0.8
+        return self.tag not in _PARAGRAPHS and self.n_links >= 2 and self.link_density > 0.8
 
     @property
     def score(self) -> float:
@@ -159,6 +172,14 @@ class _Block:
     text: str
     n_linked_chars: int
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
+    @property
+    def is_prose(self) -> bool:
+        return not self.is_heading and len(self.text) - self.n_linked_chars >= _PROSE_CHARS
+
 
 class _Page:
     """The block-level ``elements`` of a page, parents first, and its ``blocks`` of text."""
@@ -187,6 +208,8 @@ class _Page:
                 self._start(tag, match["attributes"])
         self._add_text(markup[position:])
         self._end_block()
+        for element in self._current.lineage():
+            element.end = len(self.blocks)
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden_depth:
@@ -211,7 +234,8 @@ class _Page:
         elif tag not in _VOID:
             names, invisible = _read_attributes(attributes)
             marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-            if self._n_open["article"] or self._n_open["main"] or tag in _HEADINGS:
+            in_story = self._n_open["article"] or (names | self._current.names) & _STORY_WORDS
+            if in_story or self._n_open["main"] or tag in _HEADINGS:
                 marks -= _HEADER_WORDS
             furniture = (invisible or bool(marks)) and tag not in ("html", "body", "main")
             if tag in _BLOCKS:
@@ -233,7 +257,9 @@ class _Page:
         ended = ("p", *_HEADINGS, *_ENDED_BY.get(tag, ()))
         while self._current.tag in ended:
             self._close_current()
-        self._current = _Element(tag, self._current, names, furniture)
+        # The classes of the whole page describe its kind, and say nothing about its parts.
+        names = frozenset() if tag in ("html", "body") else names
+        self._current = _Element(tag, self._current, names, furniture, len(self.blocks))
         self.elements.append(self._current)
         self._n_open[tag] += 1
 
@@ -249,6 +275,7 @@ class _Page:
 
     def _close_current(self) -> str:
         closed, self._current = self._current, self._current.parent
+        closed.end = len(self.blocks)
         self._n_open[closed.tag] -= 1
         self._in_link &= not closed.n_links
         if closed is self._hidden_in:
@@ -257,24 +284,25 @@ class _Page:
 
 
 def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether the element is invisible."""
+    """The words that an element is named with, and whether it is invisible."""
     if not attributes:
         return frozenset(), False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    named = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role"))
     invisible = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
-    return frozenset(word.lower() for word in _NAME_WORD.findall(named) if word), invisible
+    words = " ".join(_NAME_WORD.findall(named)).lower()
+    return frozenset(words.split() + _GLUED_WORD.findall(words)), invisible
 
 
 def _clear_wrappers(page: _Page) -> None:
     """What holds ``main``, or the headline and most prose, is layout, whatever it is called."""
     prose: Counter[_Element] = Counter()
     for block in page.blocks:
-        if block.element.tag not in _HEADINGS and not block.n_linked_chars:
+        if not block.is_heading and not block.n_linked_chars:
             prose[block.element] += len(block.text)
     total, holders = prose.total(), {"main": set(), "h1": set()}
     for element in reversed(page.elements[1:]):
@@ -287,15 +315,57 @@ def _clear_wrappers(page: _Page) -> None:
             element.furniture = False
 
 
-def _mark_asides(page: _Page) -> None:
-    """A container that opens with a heading such as "Comments" is furniture."""
-    begun: set[_Element] = set()
-    for block in page.blocks:
-        opened = list(takewhile(lambda element: element not in begun, block.element.lineage()))
-        begun.update(opened)
-        if block.element.tag in _HEADINGS - {"h1"} and _ASIDE_HEADING.fullmatch(block.text):
-            for element in opened[:2]:
-                element.furniture |= len(opened) > 1
+def _mark_replies(page: _Page) -> None:
+    """Readers' comments that no name gives away are furniture too.
+
+    They are articles within the story's own, or a series of alike signed containers after it.
+    """
+    story, first_prose = _story_of(page)
+    if any(element.furniture for element in story.lineage()):
+        return
+    series = defaultdict(list)
+    for element in page.elements:
+        if element.tag == story.tag == "article" and element.start > first_prose:
+            element.furniture |= element.start < story.end
+        elif element.start >= story.end and element.end - element.start > 1:
+            opening = page.blocks[element.start]
+            if element.tag in ("div", "li") and not (opening.is_heading or opening.is_prose):
+                series[element.parent, element.tag, element.names].append(element)
+    for (thread, *_), replies in series.items():
+        if len(replies) >= _REPLIES_IN_THREAD and story.parent in (thread, thread.parent):
+            for reply in replies:
+                reply.furniture = True
+
+
+def _story_of(page: _Page) -> tuple[_Element, int]:
+    """The smallest element with a headline and the prose after it, and where that prose begins."""
+    headline = None
+    for place, block in enumerate(page.blocks):
+        if block.element.tag == "h1":
+            headline = block.element
+        elif headline and block.is_prose:
+            return next(element for element in headline.lineage() if element.end > place), place
+    return page.elements[0], 0
+
+
+def _content_blocks(page: _Page) -> Iterator[_Block]:
+    """The blocks outside furniture, advert labels and sections with a heading like "Comments"."""
+    aside_end, aside_rank, last_prose = 0, "", -1
+    for place, block in enumerate(page.blocks):
+        element = block.element
+        if element.furniture or _ADVERT_LABEL.fullmatch(block.text):
+            continue
+        if block.is_heading and (place >= aside_end or element.tag <= aside_rank):
+            aside_end, aside_rank = place, element.tag
+            if element.tag != "h1" and _ASIDE_HEADING.fullmatch(block.text):
+                wider = (holder for holder in element.lineage() if holder.end - holder.start > 1)
+                section = next(wider, element)
+                # Between a headline and its text, "3 comments" is only a count.
+                opens_aside = section.start == place or section.start <= last_prose
+                aside_end = section.end if opens_aside else place + 1
+        if place >= aside_end:
+            last_prose = place if block.is_prose else last_prose
+            yield block
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -313,7 +383,10 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
             element.parent.n_chars += element.n_chars
             element.parent.n_linked_chars += element.n_linked_chars
             element.parent.n_links += element.n_links
-            element.parent.n_headline_chars += element.n_chars * (element.tag == "h1")
+            if element.tag == "h1":
+                element.parent.n_headline_chars += element.n_chars
+            elif element.tag in _TITLE_TAGS:
+                element.parent.n_headline_chars += element.n_headline_chars
 
 
 def _whole_article(best: _Element) -> _Element:
@@ -330,12 +403,14 @@ def _whole_article(best: _Element) -> _Element:
 
 def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
-    if sibling.link_density >= 0.25:
+    if sibling.link_density >= 0.25 or (best.tag == "article" and best.n_headline_chars):
         return False
     if sibling.tag in _PARAGRAPHS:
         return sibling.tag == "h1" or best.tag != "article" or sibling.n_chars > 80
-    if sibling.tag in ("header", "hgroup"):
+    if sibling.tag in _TITLE_TAGS:
         return True
+    if 0 < sibling.n_headline_chars == sibling.n_chars:
+        return not best.n_headline_chars
     alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     if alike and (best.names or best.tag == "section"):
         return True

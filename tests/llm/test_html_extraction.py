@@ -36,6 +36,52 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    ("inside", "after"),
+    [
+        (f"<h3>3 Comments</h3>{COMMENT}<h4>Ann</h4>{COMMENT}", ""),
+        ("<div><a href=1>Previous</a> | <a href=2>Next</a></div><div>Advertisement</div>", ""),
+        ("", f"<div><div><h2>Comments</h2></div><div>{COMMENT * 9}</div></div>"),
+        ("", f"<div>{f'<div class=c><b>Ann, 2 May</b>{COMMENT}</div>' * 12}</div>"),
+        ("", f"<div id=commentlist>{COMMENT * 4}</div><div class=sitefooter>{COMMENT}</div>"),
+        ("", f"<div itemprop=comment>{COMMENT * 4}</div>"),
+    ],
+    ids="heading labels wrapped_heading thread glued_names itemprop".split(),
+)
+def test_what_follows_the_story_is_left_out(tag, inside, after):
+    page = f"<{tag}><h1>Oaks</h1>{BOTH}{inside}</{tag}>{after}"
+    assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{COMMENT}</div><article><header><h1>Oaks</h1></header>{BOTH}</article>{COMMENT * 2}",
+        f"<article><h1>Oaks</h1>{BOTH}<section><article>{COMMENT}</article></section></article>",
+        f"<article><h1>Oaks</h1>{BOTH}</article><article><h2><a>Elms</a></h2>{COMMENT}</article>",
+        f"<div class=entry-header><h1>Oaks</h1></div><div class=entry-content>{BOTH}</div>",
+        f"<div class=post><header><h1>Oaks</h1></header><div class=commentary>{BOTH}</div></div>",
+        f"<body class=single-post><header><h1>Site</h1></header><div><h1>Oaks</h1>{BOTH}</div>",
+        f"<article><h1>Oaks</h1><h4>3 comments</h4>{BOTH}</article>",
+    ],
+    ids="notices nested teasers entry_header post_header site_header comment_count".split(),
+)
+def test_a_story_has_its_own_headline_and_nothing_else(page):
+    assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
+
+
+def test_a_story_goes_on_after_a_list_of_others():
+    page = f"<h1>Oaks</h1><p>{FIRST}<h2>Related stories</h2><p>Elms<h2>Autumn</h2><p>{SECOND}"
+    assert main_text(page) == f"Oaks\n{FIRST}\nAutumn\n{SECOND}"
+
+
+def test_a_series_that_follows_no_story_stays():
+    steps, lines = f"<div><b>Step</b><p>{SECOND}</div>" * 3, ["Step", SECOND] * 3
+    assert main_text(f"<div><h1>Oaks</h1><p>{FIRST}{steps}").splitlines() == ["Oaks", FIRST, *lines]
+    assert main_text(f"<header><h1>Site</h1>{FIRST}</header><div>{steps}").splitlines() == lines
+
+
 def test_references_and_white_space():
     page = '<p title="a > b">\n Fish &amp;\tch<i>ip</i>s,<br>&#233; &lt;b&gt; &amp;amp; 1 < 2 </p>'
     assert main_text(page) == "Fish & chips, é <b> &amp; 1 < 2"
