@@ -32,10 +32,11 @@ _MAX_BROADCAST_BYTES = 32 << 20
 def replace_pii(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add their ``entities`` (``kind``, ``start``, ``end``).
 
-    Names, e-mail and IP addresses, credentials, and phone, card, account and social security
-    numbers are replaced. All mentions of an entity get one surrogate, however they are punctuated;
-    different entities get different ones, and none gets a value that occurs in the corpus. Given
-    names are the exception to the last rule: they trade places within their script and gender.
+    Names, credentials, street, e-mail, IP and hardware addresses, and phone, card, account and
+    social security numbers are replaced. All mentions of an entity get one surrogate, however they
+    are punctuated; different entities get different ones, and none gets a value that occurs in the
+    corpus. Given names are the exception to the last rule: they trade places within their script
+    and gender.
 
     Keep ``key`` secret. Without one, a digest of all entities serves, so that a rerun gives the
     same result, but another corpus gives other surrogates.

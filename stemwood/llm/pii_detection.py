@@ -27,13 +27,17 @@ NAME_POOLS = {name.lower(): pool for pool, names in GIVEN_NAMES.items() for name
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = r"(?:Mr|Mrs|Ms|Mme)\.?|(?:Dr|Prof|Sr|Sra)\.|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame"
+_INTRODUCTION = "[Mm]y name is|[Mm]e llamo|[Jj]e m['’]appelle|[Ii]ch heiße|[Mm]ein Name ist"
+_CUE = f"{_TITLE}|{_INTRODUCTION}"
 _NAME = r"(?:O['’])?(?:\p{Lu}\p{Ll}++)++(?:-\p{Lu}\p{Ll}++)?\b"
 _PERSON = regex.compile(
-    rf"\b(?:{_TITLE}|(?P<name>{_GIVEN}))(?: \p{{Lu}}\.)?(?: (?P<name>{_NAME})){{1,3}}"
+    rf"\b(?:{_CUE}|(?P<name>{_GIVEN}))(?: \p{{Lu}}\.)?(?: (?P<name>{_NAME})){{1,3}}"
 )
 _LONE_NAME = regex.compile(rf"\b{_NAME}")
 
 _CREDENTIAL = r"(?i:token|secret|password|passwd|(?:api|access|private|secret)[_-]?key)"
+_PHONE_LABEL = r"(?i:fax|mobile|phone|tel|telefon|teléfono|telephone|téléphone)"
+_STREET = r"(?:Avenue|Boulevard|Lane|Road|Street)\b|(?:Ave|Blvd|Rd)\."
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Each named group is the part to replace; what it leaves out, such as a country code, stays.
 _FORMATTED = regex.compile(
@@ -41,12 +45,17 @@ _FORMATTED = regex.compile(
     | {_CREDENTIAL}["']?\ ?[:=]\ ?
         (?:["'](?P<secret>[^\s"']{{6,}}+) | (?=[^\s0-9]{{0,64}}[0-9])(?P<secret>[\w+/=-]{{8,}}+))
     | \b(?:AKIA(?=[0-9A-Z]{{16}}\b)|gh[pousr]_|xox[abp]-|sk_live_)(?P<secret>[A-Za-z0-9-]{{16,}}+)
+    | \bBearer\ (?=[^\s0-9]{{0,64}}[0-9])(?P<secret>[\w+/=-]{{16,}}+(?:\.[\w+/=-]++)*+)
+    | ://[\w.%+-]++:(?P<secret>[^\s/@]++)@
+    | (?<![\w:-])(?P<mac>[0-9A-Fa-f]{{2}}(?:[:-][0-9A-Fa-f]{{2}}){{5}})(?![\w:-])
     | \b(?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{3,7}}(?:\ ?[0-9]{{1,3}})?)\b
     | (?<![\w:])(?P<ipv6>[0-9A-Fa-f]{{4}}(?:::?[0-9A-Fa-f]{{1,4}}){{2,7}})(?![\w:])
     | (?<![0-9])(?<![0-9]\.)(?:
         (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
         | (?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{{3}}\)\ ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}})
         | \+(?:[17][ .-]?|[0-9]{{2,3}}[ .-]|[0-9]{{2}})(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){{6,10}})
+        | (?=[0-9(])(?<=\b{_PHONE_LABEL}\.?:?\ )(?P<phone>\(?[0-9](?:\)?[ ./-]?[0-9]){{6,11}})
+        | \b(?P<address>[1-9][0-9]{{0,4}}(?:\ \p{{Lu}}\p{{Ll}}++){{1,3}})\ (?:{_STREET})
         | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
         | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}
             |[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
@@ -54,9 +63,12 @@ _FORMATTED = regex.compile(
     regex.VERBOSE,
 )
 
+# The kinds whose separators and capitals are only a matter of style.
+CODE_KINDS = ("card", "iban", "mac", "phone", "ssn")
+
 # Cheap necessary conditions, which a whole batch of texts is tested for at once.
 _MAY_BE_FORMATTED = rf"""[0-9@]|{_CREDENTIAL}["']? ?[:=]|AKIA|gh[pousr]_|xox[abp]-|sk_live_"""
-_MAY_NAME_PERSON = rf"(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"
+_MAY_NAME_PERSON = rf"(?:{_CUE}|{_GIVEN}) \p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -99,7 +111,7 @@ def _formatted(text: str) -> Iterator[Mention]:
     for match in _FORMATTED.finditer(text):
         kind = match.lastgroup
         value = match[kind] if kind == "secret" else _lowered(match[kind])
-        if kind in ("card", "iban", "phone", "ssn"):
+        if kind in CODE_KINDS:
             value = "".join(filter(str.isalnum, value))
         if _is_plausible(kind, value):
             yield Mention(*match.span(kind), kind, value)
@@ -109,6 +121,9 @@ def _is_plausible(kind: str, value: str) -> bool:
     if kind == "card":
         # A mistyped card number is still private, so the usual length needs no valid check digit.
         return len(value) == 16 or (value[0] in "3456" and luhn_remainder(value) == 0)
+    if kind == "mac":
+        # Six pairs of decimal digits are far more often a date with a time.
+        return not value.isdigit()
     if kind == "ipv6":
         try:
             ipaddress.IPv6Address(value)

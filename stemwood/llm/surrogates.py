@@ -5,7 +5,7 @@ import random
 import unicodedata
 from string import digits, hexdigits
 
-from stemwood.llm.pii_detection import NAME_POOLS, iban_remainder, luhn_remainder
+from stemwood.llm.pii_detection import CODE_KINDS, NAME_POOLS, iban_remainder, luhn_remainder
 
 # After this many collisions a format counts as crowded, and each further draw is longer.
 DRAWS_IN_FORMAT = 12
@@ -42,6 +42,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         endings = (end for end in _GENDERED_ENDINGS if value[2:].endswith(end))
         stem = value.removesuffix(next(endings, ""))
         return _scrambled(stem + ("ab" * extra)[:extra], dice) + value[len(stem) :]
+    if kind == "address":
+        return str(dice.randint(1, 9)) + _scrambled("0" * extra + value[1:], dice)
     shape = value + "0" * extra
     if kind == "card":
         body = shape[0] + _scrambled(shape[1:-1], dice)
@@ -49,7 +51,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "iban":
         country, account = shape[:2], _scrambled(shape[4:], dice)
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-    if kind == "ipv6" or (kind == "secret" and not value.isdigit() and not value.strip(hexdigits)):
+    is_hex_secret = kind == "secret" and not value.isdigit() and not value.strip(hexdigits)
+    if kind in ("ipv6", "mac") or is_hex_secret:
         drawn = "".join(char if char == ":" else f"{dice.randrange(16):x}" for char in shape)
         return drawn.upper() if value.isupper() else drawn
     return _scrambled(shape, dice)
@@ -59,8 +62,8 @@ def in_style_of(original: str, kind: str, surrogate: str) -> str:
     """A surrogate with the separators and the capitals of one mention."""
     if kind in ("ipv4", "secret"):
         return surrogate
-    if kind in ("card", "iban", "phone", "ssn"):
-        chars = iter(surrogate.upper())
+    if kind in CODE_KINDS:
+        chars = iter(surrogate if original.islower() else surrogate.upper())
         return "".join([next(chars) if char.isalnum() else char for char in original] + [*chars])
     if original.isupper():
         return surrogate.upper()

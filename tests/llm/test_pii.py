@@ -31,6 +31,13 @@ def surrogates(spark, texts, key=KEY):
         ('TOKEN = "00FF00FF00FF"', [("secret", "00FF00FF00FF")]),
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("ask Dr. O'Neil", [("surname", "O'Neil")]),
+        ("my name is Mensah.", [("surname", "Mensah")]),
+        ("at 42 Old Maple Street", [("address", "42 Old Maple")]),
+        ("Tel. 030/555 0123", [("phone", "030/555 0123")]),
+        ("on 00:00:5E:00:53:AF", [("mac", "00:00:5E:00:53:AF")]),
+        ("https://bob:madeup22@example.org/x", [("secret", "madeup22")]),
+        ("Bearer made0up0for0the0test.part2.", [("secret", "made0up0for0the0test.part2")]),
+        ("The Bearer internationalization, 24-01-15-10-30-00, the hotel 1234567", []),
         ("Version 2.0 of 2024-01-15, 1.2.3.4.5, 300.1.1.1, 3.1415926535897932, token: none", []),
         ("The Apache License. Maria sings. At 1700000000000 ms", []),
     ],
@@ -60,6 +67,15 @@ def test_surrogates_keep_format_script_gender_and_coreference(spark):
     assert surrogates(spark, texts[1:2]) == [second] != surrogates(spark, texts[1:2], b"other")
 
 
+def test_street_and_hardware_addresses_keep_their_form(spark):
+    ((street, upper, lower),) = surrogates(
+        spark, ["42 Maple Street has 00:00:5E:00:53:AF, or 00-00-5e-00-53-af"]
+    )
+    assert re.fullmatch("[1-9][0-9] [A-Z][a-z]{4}", street) and street != "42 Maple"
+    assert re.fullmatch("([0-9A-F]{2}:){5}[0-9A-F]{2}", upper) and upper != "00:00:5E:00:53:AF"
+    assert lower == upper.lower().replace(":", "-")
+
+
 def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
     addresses = [".".join(str(number)) for number in range(1111, 1500)]
     everyone, some = surrogates(spark, [" ".join(addresses), " ".join(addresses[::7])])
