@@ -1,13 +1,17 @@
 """Mentions of personal data in a text, each with the value that identifies what it refers to."""
 
 import ipaddress
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, compress, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from stemwood.llm.arrays import offsets_of
+
 # Common given names, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Amanda Ana Andrea Anna Barbara Camille Carmen Charlotte Claire
@@ -40,6 +44,7 @@ _PHONE_LABEL = r"(?i:fax|mobile|phone|tel|telefon|teléfono|telephone|téléphon
 _STREET = r"(?:Avenue|Boulevard|Lane|Road|Street)\b|(?:Ave|Blvd|Rd)\."
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Each named group is the part to replace; what it leaves out, such as a country code, stays.
+# No match holds a line break, so lines can be searched one by one.
 _FORMATTED = regex.compile(
     rf"""(?<![\w.%+-])\.*+(?P<email>[\w.%+-]++@(?:[\w-]++\.)+\p{{L}}{{2,}})
     | {_CREDENTIAL}["']?\ ?[:=]\ ?
@@ -82,11 +87,14 @@ class Mention(NamedTuple):
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The index, the text and the mentions, in order and apart, of each text that has any."""
-    formatted = pc.match_substring_regex(texts, _MAY_BE_FORMATTED)
+    lines = pc.split_pattern(texts, "\n")
+    hinted = np.asarray(pc.match_substring_regex(lines.values, _MAY_BE_FORMATTED))
+    first_lines = lines.offsets.to_numpy()
+    formatted = np.diff(offsets_of(hinted)[first_lines]) > 0
     personal = pc.match_substring_regex(texts, _MAY_NAME_PERSON)
     for index in pc.indices_nonzero(pc.or_(formatted, personal)).to_pylist():
         text = texts[index].as_py()
-        found = [*_formatted(text)] if formatted[index].as_py() else []
+        found = [*_formatted(text, hinted[first_lines[index] : first_lines[index + 1]])]
         found += _persons(text) if personal[index].as_py() else []
         mentions: list[Mention] = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
@@ -107,8 +115,14 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
 
 
-def _formatted(text: str) -> Iterator[Mention]:
-    for match in _FORMATTED.finditer(text):
+def _search_lines(text: str, wanted: Iterable[bool]) -> Iterator[regex.Match]:
+    starts = accumulate((len(line) + 1 for line in text.split("\n")), initial=0)
+    for start, end in compress(pairwise(starts), wanted):
+        yield from _FORMATTED.finditer(text, start, end)
+
+
+def _formatted(text: str, hinted_lines: Iterable[bool]) -> Iterator[Mention]:
+    for match in _search_lines(text, hinted_lines):
         kind = match.lastgroup
         value = match[kind] if kind == "secret" else _lowered(match[kind])
         if kind in CODE_KINDS:
@@ -133,7 +147,7 @@ def _is_plausible(kind: str, value: str) -> bool:
 
 
 def _persons(text: str) -> list[Mention]:
-    """Names after a title or a known given name, and every other use of those words in the text."""
+    """Names after a cue or a known given name, and every other use of those words in the text."""
     parts = {part for match in _PERSON.finditer(text) for part in match.captures("name")}
     return [
         Mention(*match.span(), "given_name" if value in NAME_POOLS else "surname", value)

@@ -31,6 +31,7 @@ def surrogates(spark, texts, key=KEY):
         ('TOKEN = "00FF00FF00FF"', [("secret", "00FF00FF00FF")]),
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("ask Dr. O'Neil", [("surname", "O'Neil")]),
+        ("é\n\n192.0.2.1\nno hint\na@b.org\n", [("ipv4", "192.0.2.1"), ("email", "a@b.org")]),
         ("my name is Mensah.", [("surname", "Mensah")]),
         ("at 42 Old Maple Street", [("address", "42 Old Maple")]),
         ("Tel. 030/555 0123", [("phone", "030/555 0123")]),
