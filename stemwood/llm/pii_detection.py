@@ -115,14 +115,10 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
 
 
-def _search_lines(text: str, wanted: Iterable[bool]) -> Iterator[regex.Match]:
-    starts = accumulate((len(line) + 1 for line in text.split("\n")), initial=0)
-    for start, end in compress(pairwise(starts), wanted):
-        yield from _FORMATTED.finditer(text, start, end)
-
-
 def _formatted(text: str, hinted_lines: Iterable[bool]) -> Iterator[Mention]:
-    for match in _search_lines(text, hinted_lines):
+    starts = accumulate((len(line) + 1 for line in text.split("\n")), initial=0)
+    spans = compress(pairwise(starts), hinted_lines)
+    for match in (match for span in spans for match in _FORMATTED.finditer(text, *span)):
         kind = match.lastgroup
         value = match[kind] if kind == "secret" else _lowered(match[kind])
         if kind in CODE_KINDS:
