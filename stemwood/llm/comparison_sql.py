@@ -81,3 +81,38 @@ SELECT
     array_to_string(list_sort(list_distinct([p.label FOR p IN places])), ',') AS base_labels
 FROM named
 """
+
+INFILLING_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || sha256('7:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+),
+cut AS (
+    SELECT *,
+        list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        array_to_string(lines[1 : cuts[1]], '') AS prefix,
+        array_to_string(lines[cuts[1] + 1 : cuts[2]], '') AS middle,
+        array_to_string(lines[cuts[2] + 1 : n], '') AS suffix,
+        CASE
+            WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM drawn
+)
+SELECT
+    doc_id,
+    n,
+    form,
+    IF(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from stemwood.llm.bpe import Vocabulary, encode_and_decode
 from stemwood.llm.decontamination import find_contamination
 from stemwood.llm.exact_dedup import find_exact_duplicates
+from stemwood.llm.fill_in_middle import fill_in_middle, restore
 from stemwood.llm.html_extraction import extract_main_text
 from stemwood.llm.jaccard_join import jaccard_join
 from stemwood.llm.language_id import identify_language, train_language_model
 from stemwood.llm.license_templates import LICENSE_NAMES
 from stemwood.llm.licenses import scan_licenses
 from stemwood.llm.pii import replace_pii
+from stemwood.llm.simhash import find_simhash_duplicates
 from stemwood.llm.suffix_dedup import remove_repeated_passages
 from stemwood.llm.tables import load_corpus_table
 from stemwood.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -154,3 +156,24 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("doc_id", in_fold(*_LANGUAGE_HELD_OUT).alias("held_out"), "text", "lang")
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs.drop("lang"), model).drop("text")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, and digests of the example and its restoration."""
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return restore(fill_in_middle(docs)).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the first document of its class."""
+    return find_simhash_duplicates(load_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
+    )

@@ -11,7 +11,7 @@ _BYTES_PER_SCAN_TASK = 4 << 20
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``benchmark``. No large table is shuffled."""
+    """Read ``documents`` or another corpus table. No large table is shuffled."""
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism

@@ -35,3 +35,14 @@ def by_id(df, *columns: str) -> dict:
     rows = df.select("doc_id", *columns).collect()
     assert len({row.doc_id for row in rows}) == len(rows)
     return {row.doc_id: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+
+
+def classes_of(ids, links) -> dict:
+    """The smallest id that each one is connected with."""
+    members = {one: {one} for one in ids}
+    for one, other in links:
+        if members[one] is not members[other]:
+            smaller, larger = sorted((members[one], members[other]), key=len)
+            larger |= smaller
+            members.update(dict.fromkeys(smaller, larger))
+    return {one: min(connected) for one, connected in members.items()}

@@ -25,8 +25,9 @@ def database(data_dir):
         (queries.exact_dedup, comparison_sql.EXACT_DUPLICATES_SQL),
         (queries.decontamination, comparison_sql.CONTAMINATION_SQL),
         (queries.license_scan, comparison_sql.LICENSE_NAMES_SQL),
+        (queries.infilling_round_trip, comparison_sql.INFILLING_SQL),
     ],
-    ids=["exact_dedup", "decontamination", "license_scan"],
+    ids=["exact_dedup", "decontamination", "license_scan", "infilling"],
 )
 def test_query_matches_sql(spark, data_dir, database, query, sql):
     expected = database.sql(sql)
