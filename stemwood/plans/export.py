@@ -13,8 +13,13 @@ from stemwood.operators.keys import table_counts
 from stemwood.schemas import APPLICATION_ID, BOUNDS, CLEAN_COLUMNS
 from stemwood.sources.catalog import Catalog
 from stemwood.sources.files import storage_footprint
-from stemwood.sources.formats import read_clean_csv, write_clean_csv
-from stemwood.sources.outputs import publish_output, write_output
+from stemwood.sources.formats import (
+    read_clean_csv,
+    write_clean_csv,
+    write_parquet_snappy,
+    write_parquet_zstd,
+)
+from stemwood.sources.outputs import publish_output, publishing, read_output, write_output
 from stemwood.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -39,14 +44,20 @@ def export_parquet(
     """Write the clean table to ``parquet_snappy`` and ``parquet_zstd``, in place of earlier copies.
 
     The second copy is made from the first, so the input is computed only once. The report of their
-    ``sizes`` includes that of the ``catalog``, if one is given.
+    ``sizes`` includes that of the ``catalog``, if one is given. All three replace the earlier ones
+    together, so the copies hold the same rows wherever a run is stopped.
     """
-    snappy = write_output(project_fact(clean, columns), output_dir, SNAPPY, "snappy")
-    zstd = write_output(snappy, output_dir, ZSTD, "zstd")
-    datasets = {name: [f"{output_dir}/{name}"] for name in (SNAPPY, ZSTD)}
-    if catalog is not None:
-        datasets["catalog"] = catalog.folders()
-    sizes = write_output(storage_footprint(clean.sparkSession, datasets), output_dir, "sizes")
+    spark, names, rows = clean.sparkSession, (SNAPPY, ZSTD, "sizes"), project_fact(clean, columns)
+    with publishing(spark, output_dir, names) as (first, second, report):
+        write_parquet_zstd(write_parquet_snappy(rows, first), second)
+        datasets = {SNAPPY: [first], ZSTD: [second]}
+        if catalog is not None:
+            datasets["catalog"] = catalog.folders()
+        footprint = write_parquet_zstd(storage_footprint(spark, datasets), report)
+    snappy, zstd, sizes = (
+        read_output(spark, output_dir, name, table.schema)
+        for name, table in zip(names, (rows, rows, footprint), strict=True)
+    )
     for size in sizes.collect():
         logger.info("%s: %d bytes in %d files", size.dataset, size.size_bytes, size.n_files)
     return ParquetExport(snappy, zstd, sizes)

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as listings spell it: absolute, and with its file system."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def literal_path(path: str) -> str:
     """A path in the form that readers take literally; otherwise ``[2024]`` would be a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -48,6 +54,18 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The length of each file directly in a folder, by name; none if there is no such folder."""
+    file_system, path = locate(spark, f"{literal_path(folder)}/*")
+    files = (status for status in file_system.globStatus(path) or [] if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in files}
+
+
+def is_marker(name: str) -> bool:
+    """Whether readers skip a file of this name, as they do ``_SUCCESS`` and checksums."""
+    return name.startswith(("_", "."))
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, path = locate(spark, location)
@@ -70,9 +88,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def relative_to(spark: SparkSession, folder: str, path: Column | str) -> Column:
     """A full path without the leading ``folder``, so that names survive moving the folder."""
-    file_system, root = locate(spark, folder)
-    prefix = file_system.makeQualified(root).toString()
-    return F.regexp_replace(path, rf"\A\Q{prefix}\E/", "")
+    return F.regexp_replace(path, rf"\A\Q{qualified(spark, folder)}\E/", "")
 
 
 def plain_path(uri: str) -> str:

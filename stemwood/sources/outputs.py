@@ -1,50 +1,70 @@
 """Results at fixed paths, which a rerun replaces without deleting anything.
 
-The result ``name`` of a job always lies in ``<output_dir>/<name>``, where any reader finds exactly
-the last finished run. A run writes to ``_drafts`` first. Only when that has succeeded does it move
-the earlier result to ``_superseded``, where it stays, and its own into place. So a rerun that fails
-leaves the earlier result in force, and a job can read the result that it is replacing. Spark, Arrow
-and Hive skip folders whose names begin with an underscore.
+The result ``name`` of a job always lies in ``<output_dir>/<name>``. A run writes all its results to
+a folder in ``_drafts``, and then marks that folder as ready. That one small file decides:
+
+* Stopped before it, the run leaves the earlier results in force. So a job can also read the result
+  that it is replacing.
+* Stopped after it, the run counts. Each earlier result moves to ``_superseded`` and each draft into
+  its place, and whichever job next reads or replaces a result makes the moves that are still due.
+
+Spark, Arrow and Hive skip folders whose names begin with an underscore.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from stemwood.sources.files import exists, glob, literal_path, move, write_text
+from stemwood.sources.files import exists, glob, literal_path, locate, move, read_text, write_text
 from stemwood.sources.formats import write_parquet
+from stemwood.sources.ownership import OwnFiles
 
 logger = logging.getLogger(__name__)
 
-# Marks a folder as a job's result. No other folder is ever moved aside.
+# Marks a folder as a job's result, and names the run. No other folder is ever moved aside.
 _RESULT_MARKER = "_STEMWOOD_RESULT"
+_READY_MARKER = "_READY"
+
+
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str, names: Sequence[str]) -> Iterator[list[str]]:
+    """New folders for the block to fill, which then replace the named results: all, or none."""
+    for name in names:
+        _finish_publishing(spark, output_dir, name)
+        _run_in_force(spark, f"{output_dir}/{name}")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = f"{output_dir}/_drafts/{run}"
+    drafts = [f"{folder}/{name}" for name in names]
+    logger.info("Writing %s to %s", ", ".join(names), output_dir)
+    yield drafts
+    for draft in drafts:
+        write_text(spark, f"{draft}/{_RESULT_MARKER}", f"{run}\n")
+        OwnFiles.note_written(draft)
+    write_text(spark, f"{folder}/{_READY_MARKER}", "")
+    for name in names:
+        _move_into_place(spark, output_dir, name, run)
+    file_system, emptied = locate(spark, folder)
+    file_system.delete(emptied, True)
 
 
 def publish_output(
     spark: SparkSession, output_dir: str, name: str, write: Callable[[str], object]
 ) -> str:
     """Let ``write`` fill a new folder, make that the named result, and return the result's path."""
-    result = f"{output_dir}/{name}"
-    replaces = exists(spark, result)
-    if replaces and not exists(spark, f"{result}/{_RESULT_MARKER}"):
-        raise FileExistsError(f"{result} is not an earlier result; choose another output folder")
-    run = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = f"{output_dir}/_drafts/{run}"
-    logger.info("Writing %s", result)
-    write(draft)
-    write_text(spark, f"{draft}/{_RESULT_MARKER}", f"{run}\n")
-    if replaces:
-        move(spark, result, f"{output_dir}/_superseded/{run}")
-    move(spark, draft, result)
-    return result
+    with publishing(spark, output_dir, [name]) as (draft,):
+        write(draft)
+    return f"{output_dir}/{name}"
 
 
 def current_output(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The path of the named result, which some run must have finished."""
+    """The path of the named result, which some run must have finished writing."""
+    _finish_publishing(spark, output_dir, name)
     if not exists(spark, f"{output_dir}/{name}/{_RESULT_MARKER}"):
         raise FileNotFoundError(f"No run has written {name} to {output_dir}")
     return f"{output_dir}/{name}"
@@ -57,11 +77,54 @@ def write_output(df: DataFrame, output_dir: str, name: str, compression: str = "
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
-def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The named Parquet result of the last finished run."""
-    return spark.read.parquet(literal_path(current_output(spark, output_dir, name)))
+def read_output(
+    spark: SparkSession, output_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The named Parquet result of the last finished run. A known ``schema`` saves inferring it."""
+    path = literal_path(current_output(spark, output_dir, name))
+    return spark.read.load(path, "parquet", schema)
 
 
-def superseded_outputs(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+def superseded_outputs(spark: SparkSession, output_dir: str, name: str = "*") -> list[str]:
     """The folders of a result's earlier and unfinished runs, which no job reads any more."""
-    return glob(spark, output_dir, f"{{_drafts,_superseded}}/{name}-*")
+    _finish_publishing(spark, output_dir, name)
+    earlier = glob(spark, output_dir, f"_superseded/{name}-*")
+    return [*earlier, *_drafts_of(spark, output_dir, name)]
+
+
+def _drafts_of(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+    found = glob(spark, output_dir, f"_drafts/*/{name}")
+    return [draft for draft in found if not draft.endswith(_READY_MARKER)]
+
+
+def _run_in_force(spark: SparkSession, result: str) -> str | None:
+    if not exists(spark, result):
+        return None
+    if not exists(spark, f"{result}/{_RESULT_MARKER}"):
+        raise FileExistsError(f"{result} is not an earlier result; choose another output folder")
+    return read_text(spark, f"{result}/{_RESULT_MARKER}").strip()
+
+
+def _finish_publishing(spark: SparkSession, output_dir: str, name: str) -> None:
+    for draft in _drafts_of(spark, output_dir, name):
+        *_, run, found = draft.split("/")
+        if exists(spark, f"{output_dir}/_drafts/{run}/{_READY_MARKER}"):
+            logger.warning("Run %s was stopped while publishing %s; finishing that", run, found)
+            _move_into_place(spark, output_dir, found, run)
+
+
+def _move_into_place(spark: SparkSession, output_dir: str, name: str, run: str) -> None:
+    """Make both moves, unless a reader that found the draft ready has made them meanwhile."""
+    result, draft = f"{output_dir}/{name}", f"{output_dir}/_drafts/{run}/{name}"
+    moves = [(draft, result)]
+    if _run_in_force(spark, result) not in (None, run):
+        moves.insert(0, (result, f"{output_dir}/_superseded/{name}-{run}"))
+    for source, destination in moves:
+        try:
+            move(spark, source, destination)
+        except OSError:
+            if not exists(spark, destination):
+                raise
+        OwnFiles.note_moved(source, destination)
+    if _run_in_force(spark, result) != run:
+        raise OSError(f"Could not move {draft} to {result}")
