@@ -4,7 +4,7 @@ All checks run before the old catalog is replaced. Their findings lie in the cat
 folder: ``file_checks`` per file, ``quarantine`` with what was not loaded, and ``key_violations``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.operators.cleaning import fill_numpy_formula, project_fact
 from stemwood.operators.dimensions import keyed_dimensions
-from stemwood.operators.frames import union_all
-from stemwood.operators.keys import foreign_key_violations, primary_key_violations
+from stemwood.operators.integrity import audit_keys
 from stemwood.operators.ordering import assign_ids
-from stemwood.schemas import APPLICATION_ID, CSV_RECORD, DIMENSIONS, FACT_COLUMNS, FACT_TABLE
-from stemwood.sources.catalog import Catalog
+from stemwood.schemas import CSV_RECORD, FACT_COLUMNS, FACT_TABLE, META_TABLE
+from stemwood.sources.catalog import Catalog, build_metadata
 from stemwood.sources.outputs import write_output
 from stemwood.sources.staging import StagedFiles
 from stemwood.workspace import cached, run_together
@@ -53,28 +52,6 @@ def catalog_tables(applications: DataFrame) -> dict[str, DataFrame]:
     return {FACT_TABLE: facts, **keyed_dimensions(applications)}
 
 
-def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All null and repeated primary keys of a catalog's tables, and all orphaned foreign keys."""
-    foreign_keys = {table: key for table, (key, _) in DIMENSIONS.items()}
-    findings = [
-        (table, key, primary_key_violations(tables[table], [key]))
-        for table, key in {FACT_TABLE: APPLICATION_ID, **foreign_keys}.items()
-    ]
-    for table, key in foreign_keys.items():
-        orphans = foreign_key_violations(tables[FACT_TABLE], tables[table], [key])
-        findings.append((FACT_TABLE, key, orphans.selectExpr("*", "'orphan_key' AS violation")))
-    return union_all(
-        found.selectExpr(
-            f"'{table}' AS table_name",
-            f"'{key}' AS column_name",
-            f"string({key}) AS key_value",
-            "violation",
-            "n_rows",
-        )
-        for table, key, found in findings
-    )
-
-
 def publish_catalog(
     applications: DataFrame,
     catalog: Catalog,
@@ -90,10 +67,11 @@ def publish_catalog(
     if not allow_empty and applications.isEmpty():
         raise ValueError(f"No record of {csv_path} can be loaded; the catalog stays as it is")
     tables = catalog_tables(applications)
+    violations = audit_keys({**tables, META_TABLE: build_metadata(applications, csv_path)})
     run_together(
         catalog.spark,
         catalog.create,
-        lambda: write_output(audit_keys(tables), reports_folder(catalog), "key_violations"),
+        lambda: write_output(violations, reports_folder(catalog), "key_violations"),
     )
     catalog.publish(tables, csv_path, built_at)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemwood.operators import cleaning, dimensions, keys, ordering, volumes
+from stemwood.operators.integrity import audit_primary_keys
 from stemwood.operators.measurements import locate
 from stemwood.plans import build, layout
 from stemwood.queries.inputs import applications, spread_applications, staged_files
@@ -14,8 +15,8 @@ from stemwood.schemas import (
     CLEAN_COLUMNS,
     CSV_RECORD,
     FACT_TABLE,
+    META_TABLE,
     PLACE,
-    PLACE_AND_TAXON,
 )
 from stemwood.sources import catalog, formats
 from stemwood.sources.staging import StagedFiles
@@ -89,9 +90,16 @@ def sort_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where place, taxon and equation key fail to identify one row of the catalog in use."""
+    """The null and repeated keys of the four tables that the catalog in use splits into."""
     rows = applications(spark, data_dir)
-    return keys.primary_key_violations(rows, [*PLACE_AND_TAXON, "clave_ecuacion"])
+    return audit_primary_keys(
+        {
+            FACT_TABLE: rows,
+            "assignment_level": dimensions.level_dimension(rows),
+            "source_reference": dimensions.source_dimension(rows),
+            META_TABLE: catalog.build_metadata(rows, table_path(data_dir, FACT_TABLE)),
+        }
+    )
 
 
 def build_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
-SELECT estado, clave_umafor, cveecon4, nombrecientifico_apg_raw, clave_ecuacion, count(*) AS n_rows,
-    IF(estado || clave_umafor || cveecon4 || nombrecientifico_apg_raw || clave_ecuacion IS NULL,
-        'null_key', 'duplicate_key') AS violation
-FROM equation_application
-GROUP BY ALL
-HAVING n_rows > 1 OR violation = 'null_key'
+WITH facts AS (FROM equation_application),
+    levels AS (SELECT DISTINCT nivel_asignacion, nivel_asignacion_desc FROM facts),
+    sources AS (SELECT DISTINCT fuente_clave, fuente_referencia FROM facts),
+    metadata AS (SELECT unnest(['built_at', 'csv_path', 'n_equation_application']) AS key)
+SELECT * FROM {{declared_key_findings}}

@@ -93,6 +93,14 @@ CURATED_COLUMNS = [APPLICATION_ID, *SHEET_COLUMNS, "ecuacion_normalizada", *BOUN
 FACT_TABLE = "equation_application"
 DIMENSIONS = {"assignment_level": LEVEL_COLUMNS, "source_reference": SOURCE_COLUMNS}
 META_TABLE = "db_meta"
+PRIMARY_KEYS = {
+    FACT_TABLE: APPLICATION_ID,
+    **{table: key for table, (key, _) in DIMENSIONS.items()},
+    META_TABLE: "key",
+}
+
+# The entry of the metadata that records the number of facts.
+ROW_COUNT_KEY = "n_equation_application"
 
 # The ways in which users look up equations.
 ACCESS_PATHS = {

@@ -7,7 +7,7 @@ never a mixture, wherever a run stops. One job at a time may write to a catalog.
 A catalog remembers the SQL databases that it is registered in; every commit redefines its views.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -25,6 +25,7 @@ from stemwood.schemas import (
     META_TABLE,
     ORIGIN,
     PLACE,
+    ROW_COUNT_KEY,
     declared_schema,
 )
 from stemwood.sources.files import glob, write_text
@@ -37,8 +38,6 @@ DATA_TABLES = (FACT_TABLE, *DIMENSIONS)
 # The correction that a stored fact row came from; null for a row of the last full build.
 LAST_CHANGE = "last_change_id"
 
-ROW_COUNT_KEY = "n_equation_application"
-
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": True,
     **{
@@ -143,7 +142,7 @@ class Catalog:
         if self._store(FACT_TABLE, published).needs_folding():
             self.compact()
         elif any([self._store(name, published).roll_up_if_needed() for name in DATA_TABLES]):
-            self._define_views()
+            self.refresh_views()
 
     def compact(self) -> None:
         """Rewrite the tables without their patches; no row or metadata entry changes."""
@@ -156,11 +155,28 @@ class Catalog:
             raise ValueError(f"{database!r} cannot be the name of a database")
         self.create()
         write_text(self.spark, f"{self.location}/databases/{database}/_REGISTERED", "")
-        self._define_views()
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point all registered SQL names at the last commit.
+
+        ``db_meta`` is empty while the other views change, so no mixture looks complete.
+        """
+        for folder in glob(self.spark, f"{self.location}/databases", "*"):
+            database, published = folder.rpartition("/")[2], self._published()
+            creation = f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder"
+            self.spark.sql(creation, {"folder": folder})
+            views = [(n, self._store(n, published).as_sql(c)) for n, c in TABLE_COLUMNS.items()]
+            for name, query in [(META_TABLE, f"{dict(views)[META_TABLE]} WHERE false"), *views]:
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
 
-    def folders(self) -> list[str]:
-        """The folders that make up the four tables as last published."""
-        stores = (self._store(name, self._published()) for name in TABLE_COLUMNS)
+    def exists(self) -> bool:
+        """Whether any of the tables has been written, even by a build that was then stopped."""
+        return bool(self._versions())
+
+    def folders(self, names: Iterable[str] = tuple(TABLE_COLUMNS)) -> list[str]:
+        """The folders that make up some tables as last published, by default all four."""
+        stores = (self._store(name, self._published()) for name in names)
         return [folder for store in stores for folders in store.current() for folder in folders]
 
     def superseded(self) -> list[str]:
@@ -168,9 +184,15 @@ class Catalog:
         stores = (self._store(name, self._published()) for name in DATA_TABLES)
         live = set(self.folders())
         needed = {version.number for version in self._versions() if version.path in live}
-        commits = (v.path for v in self._store(META_TABLE).versions() if v.number not in needed)
+        metadata = self._store(META_TABLE)
+        in_force = {version.path for version in metadata.versions() if version.number in needed}
+        commits = (folder for folder in metadata.superseded() if folder not in in_force)
         return [*commits, *(folder for store in stores for folder in store.superseded())]
 
+    def earlier_commits(self) -> list[str]:
+        """The old versions of ``db_meta``. No row of theirs is read, but their markers may be."""
+        return [version.path for version in self._store(META_TABLE).versions()[:-1]]
+
     def _store(self, name: str, visible: Collection[int] | None = None) -> VersionedTable:
         columns, keys = TABLE_COLUMNS[name], []
         if name == FACT_TABLE:
@@ -212,17 +234,7 @@ class Catalog:
 
     def _commit(self, number: int, metadata: DataFrame) -> None:
         self._store(META_TABLE).replace(metadata, number)
-        self._define_views()
-
-    def _define_views(self) -> None:
-        """``db_meta`` is empty while the other views change, so no mixture looks complete."""
-        for folder in glob(self.spark, f"{self.location}/databases", "*"):
-            database, published = folder.rpartition("/")[2], self._published()
-            creation = f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder"
-            self.spark.sql(creation, {"folder": folder})
-            views = [(n, self._store(n, published).as_sql(c)) for n, c in TABLE_COLUMNS.items()]
-            for name, query in [(META_TABLE, f"{dict(views)[META_TABLE]} WHERE false"), *views]:
-                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
+        self.refresh_views()
 
 
 def create_catalog(spark: SparkSession, location: str, database: str | None = None) -> Catalog:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from stemwood.operators.frames import join_on
 from stemwood.sources.files import glob, literal_path, size_in_bytes
 from stemwood.sources.formats import write_parquet
+from stemwood.sources.ownership import OwnFiles
 
 # Patches are folded into a snapshot once they reach this share of its size, which keeps the total
 # rewriting proportional to the data written.
@@ -81,16 +82,22 @@ class VersionedTable:
         folders = filter(_VERSION_FOLDER.fullmatch, glob(self.spark, self.path, "*"))
         return sorted(set(folders) - {*snapshot, *patches})
 
-    def read(self) -> DataFrame:
-        """The table as it stands; later writes do not affect the returned frame."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The table as it stands; later writes do not affect the returned frame.
+
+        With ``wanted``, only rows that equal one of its rows in its columns leave the scan.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else join_on(rows, wanted, wanted.columns, "left_semi")
+
         snapshot, patches = self.current()
         if not (self.keys and patches):
-            return self._scan([*snapshot, *patches], self.schema)
+            return picked(self._scan([*snapshot, *patches], self.schema))
         touched = self._scan(patches, self.schema).select(*self.keys).distinct()
-        untouched = join_on(
-            self._scan(snapshot, self.schema), touched, self.keys, "left_anti", nulls_match=True
-        )
-        changed = self._net_changes(patches).where("NOT _deleted")
+        stored = picked(self._scan(snapshot, self.schema))
+        untouched = join_on(stored, touched, self.keys, "left_anti", nulls_match=True)
+        changed = picked(self._net_changes(patches).where("NOT _deleted"))
         return untouched.union(changed.select(*self.schema.names))
 
     def as_sql(self, columns: Sequence[str]) -> str:
@@ -152,9 +159,11 @@ class VersionedTable:
             return False
         sizes = self._sizes(patches)
         first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
-        numbers = [int(_VERSION_FOLDER.fullmatch(path)["number"]) for path in patches[first:]]
+        oldest, newest = (_VERSION_FOLDER.fullmatch(patches[i]) for i in (first, -1))
+        # A rollup of a rollup covers all that one did, so that the inner one can be removed.
+        kind = f"rollup{oldest['number']}" if oldest["kind"] == "patch" else oldest["kind"]
         merged = self._net_changes(patches[first:]).hint("rebalance")
-        self._write(merged, numbers[-1], f"rollup{numbers[0]:08d}", None)
+        self._write(merged, int(newest["number"]), kind, None)
         return True
 
     def _net_changes(self, patches: Sequence[str]) -> DataFrame:
@@ -177,6 +186,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int, kind: str, options: Mapping | None) -> None:
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         write_parquet(rows, folder, options=options)
+        OwnFiles.note_written(folder)
 
 
 def _sql_name(folders: Sequence[str]) -> str:

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from stemwood.operators.integrity import audit_keys
 from stemwood.plans import workflow
-from stemwood.plans.build import audit_keys, build_catalog, catalog_tables, reports_folder
+from stemwood.plans.build import build_catalog, catalog_tables, reports_folder
 from stemwood.plans.extend import extend_catalog
 from stemwood.plans.merge import merge_changes
 from stemwood.schemas import CATALOG_TAXON, CLEAN_COLUMNS, FACT_TABLE, ORIGIN, declared_schema
@@ -83,6 +84,7 @@ def test_the_key_audit_finds_orphans_and_repeated_ids(spark):
     rows = [application(1, fuente_clave="S1"), application(1, nivel_asignacion=9)]
     tables = catalog_tables(frame(spark, "equation_application", rows))
     tables["assignment_level"] = tables["assignment_level"].where("nivel_asignacion < 9")
+    tables["db_meta"] = frame(spark, "key string, value string", [("csv_path", "staged")])
     assert_same_rows(
         audit_keys(tables),
         [
