@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from stemwood.operators.evaluation import FormulaEvaluator
 from stemwood.operators.formulas import distinct_formulas
 from stemwood.operators.frames import exprs, join_on
-from stemwood.workspace import checkpoint
+from stemwood.operators.graphs import connected_components
+from stemwood.workspace import checkpoint, materialize
 
 # Diameter (cm) and height (m) of the trees at which formulas are compared.
 PROBE_TREES = tuple(product((10, 60), (5, 30)))
 PROBE_VOLUMES = [f"v{i}" for i in range(len(PROBE_TREES))]
 
 _FORMULAS_PER_BLOCK = 500
+_AS_OTHER = [f"{volume} AS other_{volume}" for volume in PROBE_VOLUMES]
+_RATIO = f"greatest({', '.join(f'{v} / other_{v}, other_{v} / {v}' for v in PROBE_VOLUMES)})"
 
 
 def volume_curves(applications: DataFrame) -> DataFrame:
@@ -41,16 +44,54 @@ def equivalent_formulas(applications: DataFrame, max_ratio: float = 1.0001) -> D
     axis. So each formula is filed in one cell of a grid and looks only into the cells within that
     distance. A crowded cell is dealt out into blocks, which different tasks compare.
     """
+    return _close_pairs(checkpoint(volume_curves(applications)), max_ratio)
+
+
+def equivalence_classes(applications: DataFrame, max_ratio: float = 1.0001) -> DataFrame:
+    """Each ``formula_id`` that `equivalent_formulas` chain to smaller ones, and the least one.
+
+    The pairs are never formed. In a grid as fine as the tolerance, all formulas of a cell are
+    equivalent, so the cell's first one stands for them as a *hub*. Only where two hubs are near
+    but not equivalent are the distinct curves of their cells compared, in blocks.
+    """
+    side = math.log(max_ratio) * (1 - 1e-6)
+    cell = f"struct({', '.join(f'floor(ln({v}) / {side}D) AS {v}' for v in PROBE_VOLUMES)})"
+    curves = materialize(volume_curves(applications).withColumn("cell", F.expr(cell)))
+    first = f"min(struct(formula_id, {', '.join(PROBE_VOLUMES)})) AS first"
+    hubs = materialize(curves.groupBy("cell").agg(F.expr(first)).select("cell", "first.*"))
+    members = join_on(curves, hubs.selectExpr("cell", "formula_id AS hub"), ["cell"])
+    near = materialize(_close_pairs(hubs, max_ratio**3))
+
+    points = materialize(members.select("hub", *PROBE_VOLUMES).distinct())
+    others = points.selectExpr("hub AS second_id", *_AS_OTHER, "hash(*) AS draw")
+    blocks = others.groupBy("second_id").agg(F.expr(f"ceil(count(*) / {_FORMULAS_PER_BLOCK}) n"))
+    in_doubt = near.where(f"max_ratio > {max_ratio}D").join(blocks, "second_id")
+    in_doubt = in_doubt.selectExpr("first_id AS hub", "second_id", "explode(sequence(1, n)) block")
+    bridged = join_on(
+        join_on(points, in_doubt, ["hub"]),
+        join_on(others, blocks, ["second_id"]).selectExpr("*", "1 + pmod(draw, n) AS block"),
+        ["second_id", "block"],
+        "left_semi",
+        condition=f"{_RATIO} <= {max_ratio}D",
+    )
+    links = (
+        members.select("formula_id", "hub")
+        .union(near.where(f"max_ratio <= {max_ratio}D").drop("max_ratio"))
+        .union(bridged.select("hub", "second_id").distinct())
+    )
+    return connected_components(links).toDF("formula_id", "class_id")
+
+
+def _close_pairs(curves: DataFrame, max_ratio: float) -> DataFrame:
     reach = math.log(max_ratio) + 1e-9
     cell = [f"cell_{volume}" for volume in PROBE_VOLUMES]
 
     def cell_of(volume: str, shift: float) -> str:
         return f"floor((ln({volume}) + {shift}D) / {4 * reach}D)"
 
-    curves = checkpoint(volume_curves(applications))
     filed = curves.selectExpr(
         "formula_id AS second_id",
-        *(f"{volume} AS other_{volume}" for volume in PROBE_VOLUMES),
+        *_AS_OTHER,
         *(f"{cell_of(volume, 0)} AS cell_{volume}" for volume in PROBE_VOLUMES),
     )
     looking = curves.withColumnRenamed("formula_id", "first_id")
@@ -64,7 +105,6 @@ def equivalent_formulas(applications: DataFrame, max_ratio: float = 1.0001) -> D
         join_on(filed, blocks, cell).selectExpr("*", "1 + pmod(hash(second_id), n_blocks) block"),
         [*cell, "block"],
     )
-    ratios = ", ".join(f"{v} / other_{v}, other_{v} / {v}" for v in PROBE_VOLUMES)
-    return candidates.selectExpr("first_id", "second_id", f"greatest({ratios}) AS max_ratio").where(
+    return candidates.selectExpr("first_id", "second_id", f"{_RATIO} AS max_ratio").where(
         f"first_id < second_id AND max_ratio <= {max_ratio}D"
     )

@@ -1,11 +1,18 @@
-"""Housekeeping of a catalog: removing repeated rows, and keeping its history."""
+"""Housekeeping of a catalog: removing repeated rows, keeping its history, harmonizing it."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stemwood.operators.catalog_audits import drop_copies, find_copies
 from stemwood.operators.changes import equation_history
+from stemwood.operators.harmonization import Harmonized
 from stemwood.schemas import BOUNDS, FACT_TABLE
-from stemwood.sources.outputs import write_output
+from stemwood.sources.formats import write_parquet
+from stemwood.sources.outputs import publishing, read_output, write_output
+from stemwood.workspace import releasing_intermediates, run_together
+
+LIBRARY, LINKS = "equation_library", "equation_links"
 
 
 def deduplicate(applications: DataFrame, output_dir: str) -> DataFrame:
@@ -22,3 +29,17 @@ def record_history(applications: DataFrame, changes: DataFrame, output_dir: str)
     """Store and return ``equation_history``: every version of each row and when it held."""
     history = equation_history(applications, changes).drop(*BOUNDS)
     return write_output(history, output_dir, "equation_history")
+
+
+def harmonize(applications: DataFrame, taxon_names: DataFrame, output_dir: str) -> DataFrame:
+    """Store each taxon's equations once in ``equation_library``, and return that.
+
+    ``equation_links`` leads from every application with a formula to its entry. Both tables
+    replace the last run's together, so their ids always fit. The catalog is only read.
+    """
+    spark = applications.sparkSession
+    with releasing_intermediates(spark), publishing(spark, output_dir, [LIBRARY, LINKS]) as drafts:
+        harmonized = Harmonized.of(applications, taxon_names)
+        tables = zip((harmonized.library(), harmonized.links()), drafts, strict=True)
+        run_together(spark, *(partial(write_parquet, *table) for table in tables))
+    return read_output(spark, output_dir, LIBRARY)
