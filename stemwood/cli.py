@@ -8,24 +8,28 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from stemwood.plans import fitting, layout
+from stemwood.plans import curation, fitting, layout
+from stemwood.plans.audit import audit_catalog
 from stemwood.plans.build import build_catalog
 from stemwood.plans.export import export_catalog_csv, export_parquet
 from stemwood.plans.extend import extend_catalog
 from stemwood.plans.ingest import IngestOptions, ingest_workbooks, report_workbooks, scan
 from stemwood.plans.inventory import build_inventory
 from stemwood.plans.merge import merge_changes
+from stemwood.plans.reclaim import reclaim_space
 from stemwood.plans.workflow import run_workflow
 from stemwood.queries.registry import QUERIES
 from stemwood.schemas import FACT_TABLE, RESPONSE_VARIABLE
 from stemwood.session import build_session
 from stemwood.sources.catalog import Catalog, open_catalog
 from stemwood.sources.formats import write_parquet
+from stemwood.sources.ownership import OwnFiles
 from stemwood.sources.staging import StagedFiles
 from stemwood.sources.tables import read_table
 from stemwood.streaming import feeds
 from stemwood.streaming.changes import ChangeStream
 from stemwood.streaming.files import StagingStream, WorkbookStream
+from stemwood.streaming.inventory import InventoryStream, both_feeds
 from stemwood.streaming.measurements import RangeMonitor, TreeStateStream, VolumeStream
 
 Arguments = argparse.Namespace
@@ -51,6 +55,7 @@ _ARGUMENTS = {
     "--database": {"help": "keep views of the catalog's tables current in this SQL database"},
     "--allow-empty": {"action": "store_true", "help": "publish even if no record can be loaded"},
     "--interval": {"help": "keep looking for input this often, such as '1 minute'"},
+    "--reclaim": {"action": "store_true", "help": "free this run's own files once superseded"},
 }
 _INGEST_FLAGS = ("--response", "--all-aliases")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -100,17 +105,24 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest_workbooks(spark, args.workbooks, args.output, _ingest_options(args))
 
 
-@_command("build", "csv", "catalog", "--allow-empty", "--database")
+@_command("build", "csv", "catalog", "--allow-empty", "--database", "--reclaim")
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build a catalog from staged CSV, replacing it in full."""
-    _announce(build_catalog(spark, args.csv, args.catalog, allow_empty=args.allow_empty), args)
+    with OwnFiles(spark).recording() as own:
+        catalog = build_catalog(spark, args.csv, args.catalog, allow_empty=args.allow_empty)
+    if args.reclaim:
+        reclaim_space(catalog, own)
+    _announce(catalog, args)
 
 
-@_command("merge", "changes", "catalog", "--database")
+@_command("merge", "changes", "catalog", "--database", "--reclaim")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge curators' corrections into a catalog."""
     catalog = open_catalog(spark, args.catalog)
-    merge_changes(catalog, read_table(spark, args.changes, "equation_changes"))
+    with OwnFiles(spark).recording() as own:
+        merge_changes(catalog, read_table(spark, args.changes, "equation_changes"))
+    if args.reclaim:
+        reclaim_space(catalog, own)
     _announce(catalog, args)
 
 
@@ -122,6 +134,23 @@ def _extend(spark: SparkSession, args: Arguments) -> None:
     _announce(catalog, args)
 
 
+@_command("audit", "catalog", "output")
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Audit a stored catalog's keys, derived columns and row count; fail if anything is found."""
+    findings = audit_catalog(spark, args.catalog, args.output)
+    totals = findings.groupBy("table_name", "violation").sum("n_rows").collect()
+    if totals:
+        raise ValueError("; ".join("{}: {} in {} rows".format(*total) for total in sorted(totals)))
+
+
+@_command("harmonize", "catalog", "taxon_names", "output")
+def _harmonize(spark: SparkSession, args: Arguments) -> None:
+    """Write a library with each taxon's equation once, and links to it from all applications."""
+    applications = open_catalog(spark, args.catalog).table(FACT_TABLE)
+    taxon_names = read_table(spark, args.taxon_names, "taxon_names")
+    curation.harmonize(applications, taxon_names, args.output)
+
+
 @_command("cluster", "catalog", "output")
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Write copies of a catalog sorted by taxon, place, source and level, for cheap lookups."""
@@ -182,14 +211,29 @@ def _watch_csv(spark: SparkSession, args: Arguments) -> None:
     job.start(feeds.watch_staged_files(spark, args.csv), args.interval).awaitTermination()
 
 
-@_command("watch-changes", "changes", "catalog", "output", "--interval", "--database")
+@_command("watch-changes", "changes", "catalog", "output", "--interval", "--database", "--reclaim")
 def _watch_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections to a catalog as they land."""
     catalog = open_catalog(spark, args.catalog)
     _announce(catalog, args)
     job = ChangeStream(catalog, args.output)
     feed = feeds.watch_table(spark, args.changes, "equation_changes")
-    job.start(feed, args.interval).awaitTermination()
+    job.start(feed, args.interval, args.reclaim).awaitTermination()
+
+
+@_command(
+    "watch-inventory",
+    *("measurements", "changes", "plots", "catalog", "output", "--interval", "--reclaim"),
+)
+def _watch_inventory(spark: SparkSession, args: Arguments) -> None:
+    """Keep a catalog and the yearly inventory current as measurements and corrections land."""
+    plots = read_table(spark, args.plots, "plots")
+    job = InventoryStream(open_catalog(spark, args.catalog), plots, args.output)
+    feed = both_feeds(
+        feeds.watch_table(spark, args.measurements, "tree_measurements"),
+        feeds.watch_table(spark, args.changes, "equation_changes"),
+    )
+    job.start(feed, args.interval, args.reclaim).awaitTermination()
 
 
 @_command("watch-measurements", "measurements", "plots", "catalog", "output", "--interval")

@@ -10,6 +10,7 @@ from stemwood.operators.frames import union_all
 from stemwood.plans import curation, export, extend, layout
 from stemwood.plans.build import build_catalog
 from stemwood.plans.merge import merge_changes
+from stemwood.plans.reclaim import reclaim_report, reclaim_space, stored_bytes
 from stemwood.queries.inputs import (
     applications,
     published_copy,
@@ -17,7 +18,10 @@ from stemwood.queries.inputs import (
     staging_table,
     workbook_table,
 )
-from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, CURATED_COLUMNS, ORIGIN
+from stemwood.schemas import ACCESS_PATHS, APPLICATION_ID, CURATED_COLUMNS, ORIGIN, ROW_COUNT_KEY
+from stemwood.sources.catalog import Catalog
+from stemwood.sources.outputs import write_output
+from stemwood.sources.ownership import OwnFiles
 from stemwood.sources.tables import load_table, table_path
 from stemwood.workspace import fresh_folder, materialize, run_together
 
@@ -70,11 +74,49 @@ def catalog_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     published = summary("published")
     merge_changes(catalog, load_table(spark, data_dir, "equation_changes"))
     merged = summary("merged")
-    files, csv_path = staging_table(spark, data_dir), table_path(data_dir, "staging_files")
-    build_catalog(spark, files, catalog.location, csv_path, allow_empty=True)
+    _rebuild(catalog, data_dir)
     return union_all([published, merged, summary("rebuilt")])
 
 
+def reclaim_catalog_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog's rows and bytes as a run publishes, merges and rebuilds it and frees space."""
+    own, stages, reclaimed = OwnFiles(spark), [], []
+
+    def free_after(stage: str) -> None:
+        bytes_before = stored_bytes(catalog)
+        reclaimed.extend(reclaim_space(catalog, own))
+        summary = catalog.facts().selectExpr(
+            f"'{stage}' AS stage",
+            "count(*) AS n_applications",
+            "count(DISTINCT ecuacion_raw) AS n_formulas",
+            f"{int(catalog.metadata()[ROW_COUNT_KEY])}L AS recorded_rows",
+            f"{bytes_before}L AS bytes_before",
+            f"{stored_bytes(catalog)}L AS bytes_after",
+        )
+        stages.append(materialize(summary))
+
+    with own.recording():
+        catalog = published_copy(spark, data_dir)
+        free_after("published")
+        merge_changes(catalog, load_table(spark, data_dir, "equation_changes"))
+        free_after("merged")
+        _rebuild(catalog, data_dir)
+        free_after("rebuilt")
+    write_output(reclaim_report(spark, reclaimed), fresh_folder(spark, "space"), "reclaimed")
+    return union_all(stages)
+
+
+def _rebuild(catalog: Catalog, data_dir: str) -> None:
+    files, csv_path = staging_table(catalog.spark, data_dir), table_path(data_dir, "staging_files")
+    build_catalog(catalog.spark, files, catalog.location, csv_path, allow_empty=True)
+
+
+def harmonize_equations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored library with each taxon's equation once, linked to applications and publications."""
+    catalog, names = applications(spark, data_dir), load_table(spark, data_dir, "taxon_names")
+    return curation.harmonize(catalog, names, fresh_folder(spark, "library"))
+
+
 def equation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each catalog row with the period in which it held, as a stored table."""
     catalog = applications(spark, data_dir)

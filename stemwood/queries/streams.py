@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stemwood.queries.inputs import forest, published_copy
 from stemwood.schemas import CURATED_COLUMNS
 from stemwood.sources.catalog import LAST_CHANGE
+from stemwood.sources.tables import load_table
 from stemwood.streaming.changes import ChangeStream
 from stemwood.streaming.feeds import replay_table
 from stemwood.streaming.files import StagingStream, WorkbookStream
+from stemwood.streaming.inventory import InventoryStream, both_feeds
 from stemwood.streaming.measurements import RangeMonitor, TreeStateStream, VolumeStream
 from stemwood.workspace import fresh_folder
 
@@ -55,3 +57,13 @@ def stream_equation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ChangeStream(catalog, fresh_folder(spark, "change-stream"))
     job.catch_up(replay_table(spark, data_dir, "equation_changes", "received_at"))
     return catalog.facts().select(*CURATED_COLUMNS, LAST_CHANGE)
+
+
+def maintain_tree_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly inventory, kept current as measurements and catalog corrections both arrive."""
+    catalog, plots = published_copy(spark, data_dir), load_table(spark, data_dir, "plots")
+    job = InventoryStream(catalog, plots, fresh_folder(spark, "inventory-stream"))
+    measurements = replay_table(spark, data_dir, "tree_measurements", "received_at")
+    changes = replay_table(spark, data_dir, "equation_changes", "received_at")
+    job.catch_up(both_feeds(measurements, changes))
+    return job.inventory()

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from stemwood.operators.changes import unknown_changes, winning_changes
 from stemwood.plans.merge import apply_winners
+from stemwood.plans.reclaim import reclaim_space
 from stemwood.schemas import APPLICATION_ID
 from stemwood.sources.catalog import Catalog
+from stemwood.sources.ownership import OwnFiles
 from stemwood.sources.tables import TABLE_SCHEMAS
 from stemwood.streaming.job import StreamJob
 from stemwood.workspace import materialize, run_together
@@ -31,15 +33,28 @@ class ChangeStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.remember(self.correct_catalog(batch, batch_id), batch_id)
+
+    def correct_catalog(self, changes: DataFrame, batch_id: int) -> DataFrame | None:
+        """Apply the changes that are newer than those remembered, and return them, if any."""
         moment = "struct(changed_at, change_id)"
         applied = self.applied.read().selectExpr(APPLICATION_ID, f"{moment} AS applied")
-        winners = winning_changes(batch).join(applied, APPLICATION_ID, "left")
+        winners = winning_changes(changes).join(applied, APPLICATION_ID, "left")
         newer, _ = run_together(
             self.spark,
             lambda: materialize(winners.where(f"applied IS NULL OR {moment} > applied")),
-            lambda: self.unknown.upsert(unknown_changes(batch), batch_id),
+            lambda: self.unknown.upsert(unknown_changes(changes), batch_id),
         )
-        if not newer.isEmpty():
-            apply_winners(self.catalog, newer)
-            # Last: a batch that is replayed before this point applies the same changes once more.
-            self.applied.upsert(newer, batch_id)
+        if newer.isEmpty():
+            return None
+        apply_winners(self.catalog, newer)
+        return newer
+
+    def remember(self, corrections: DataFrame | None, batch_id: int) -> None:
+        """A batch's last step: if it is replayed before this, it applies the same changes again."""
+        if corrections is not None:
+            self.applied.upsert(corrections, batch_id)
+
+    def free_space(self, own: OwnFiles) -> None:
+        super().free_space(own)
+        reclaim_space(self.catalog, own)

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stemwood.session import is_local, left_open, settings_in_force
+from stemwood.sources.ownership import OwnFiles
 from stemwood.sources.versioned import VersionedTable
 from stemwood.workspace import checkpoint, releasing_intermediates, run_together
 
@@ -57,14 +59,27 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one prepared batch. After a stop this may be called again for the same batch."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for input at an interval such as ``1 minute``; without one, stop once caught up."""
+    def free_space(self, own: OwnFiles) -> None:
+        """Remove the table versions that this run has written and then superseded."""
+        for table in self.tables:
+            for folder in table.superseded():
+                own.remove_from(folder)
+
+    def start(
+        self, feed: DataFrame, interval: str | None = None, reclaim: bool = False
+    ) -> StreamingQuery:
+        """Look for input at an interval such as ``1 minute``; without one, stop once caught up.
+
+        With ``reclaim``, every batch ends with `free_space`, so storage and listings stay bounded.
+        A reader that began before a batch ended may then have to start again.
+        """
+        freeing = partial(self._run_batch_and_free, OwnFiles(self.spark))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(self._run_batch)
+            .foreachBatch(freeing if reclaim else self._run_batch)
             .trigger(**trigger)
         )
         with settings_in_force(self.spark, _unset_defaults(self.spark)):
@@ -89,3 +104,8 @@ class StreamJob(ABC):
         ):
             self.store(checkpoint(batch) if self.keeps_state else batch, batch_id)
         run_together(self.spark, *(table.fold_if_needed for table in self.tables))
+
+    def _run_batch_and_free(self, own: OwnFiles, batch: DataFrame, batch_id: int) -> None:
+        with own.recording():
+            self._run_batch(batch, batch_id)
+        self.free_space(own)
