@@ -4,13 +4,17 @@ A task splits its texts into words and encodes each distinct word once. The word
 token-position rows. A recursive query joins them to the merge table and contracts each word's
 leftmost pair of least rank, until no word has a pair left. Decoding joins token-position rows to
 the vocabulary and concatenates each text's pieces in order. Nothing is shuffled.
+
+The query makes a pass per contraction, so it is given words in *stretches* of a bounded length.
+Tokens are a word's encoding exactly if each two neighbours are the encoding of their own bytes. So
+the two tokens at a seam between stretches go through the query again, until every seam holds.
 """
 
 import base64
-import heapq
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -22,18 +26,28 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.llm.arrays import bounded_slices, flat_bytes, lists_of, offsets_of, ranges
+from stemwood.llm.arrays import (
+    binaries_of,
+    bounded_slices,
+    flat_bytes,
+    lists_of,
+    offsets_of,
+    ranges,
+)
 from stemwood.llm.documents import map_texts, with_fields
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The query makes one pass over a word per contraction, so its cost is quadratic in the word's
-# length. Longer words get the same contractions in the same order from a heap.
-_LONGEST_QUERY_WORD = 255
+_STRETCH_BYTES = 32
+# The query has 16 bits for a position, and a seam holds two pieces.
+_MAX_PIECE_BYTES = 1 << 15
 _TEXT_BYTES_PER_STEP = 2 << 20
 _ROWS_PER_QUERY = 250_000
 _REMEMBERED_BYTES = 32 << 20
+_TOKEN_LIST = pa.list_(pa.int32())
+
+Seam = tuple[int, int]
 
 # Each row also holds its right neighbour, so that a contraction needs no sort. ``pair`` packs a
 # pair's rank and both its positions into one number, whose minimum is the pair to contract.
@@ -49,10 +63,10 @@ WITH RECURSIVE state(word, pos, token, next_pos, next_token, done) AS (
         CASE WHEN next_pos = left_pos THEN merged ELSE next_token END,
         merged IS NULL
     FROM state LEFT JOIN (
-        SELECT word, (pair >> 16)::INT AS merged, ((pair >> 8) & 255)::INT AS left_pos,
-            (pair & 255)::INT AS right_pos
+        SELECT word, (pair >> 32)::INT AS merged, ((pair >> 16) & 65535)::INT AS left_pos,
+            (pair & 65535)::INT AS right_pos
         FROM (
-            SELECT word, min((rank::BIGINT * 65536) | (pos * 256) | next_pos) AS pair
+            SELECT word, min((rank * 4294967296) | (pos::BIGINT * 65536) | next_pos) AS pair
             FROM state JOIN merges ON token = left_token AND next_token = right_token
             WHERE NOT done
             GROUP BY word
@@ -83,6 +97,8 @@ class Vocabulary:
         """From the rank of each piece, which is also its token id. Every byte must have one."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+        if max(map(len, ranks)) > _MAX_PIECE_BYTES:
+            raise ValueError(f"No piece may have more than {_MAX_PIECE_BYTES} bytes")
         if regex.compile(pattern).groups:
             raise ValueError("The split pattern may not have capturing groups")
         merges = [
@@ -109,7 +125,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``: the tokens of the whole ``text``, none for a null or empty one.
 
-    There are no special tokens. Every row is kept, and a column of that name is replaced.
+    There are no special tokens. Texts and words of any length are encoded in steps of a bounded
+    size. Every row is kept, and a column of that name is replaced.
     """
     ids = map_texts(
         lambda chunks: map(_Codec(vocabulary).encode, chunks),
@@ -147,7 +164,6 @@ class _Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(vocabulary.pattern)
         self._pieces = vocabulary.pieces
-        self._ranks: dict[bytes, int] = {}
         self._byte_tokens = self._lookup(pa.array(bytes([byte]) for byte in range(256))).to_numpy()
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(pa.table(vocabulary.merges)).create("merges")
@@ -186,7 +202,7 @@ class _Codec:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._tokens = pa.array([], pa.list_(pa.int32()))
+        self._tokens = pa.array([], _TOKEN_LIST)
 
     def _remember(self, words: pa.Array, tokens: pa.Array) -> None:
         self._words = pa.concat_arrays([self._words, words])
@@ -203,18 +219,32 @@ class _Codec:
         whole = self._lookup(new)
         listed, unlisted = new.filter(whole.is_valid()), new.filter(whole.is_null())
         self._remember(listed, lists_of(whole.drop_null(), np.arange(len(listed) + 1)))
-
-        lengths = pc.binary_length(unlisted).to_numpy()
-        fits = lengths <= _LONGEST_QUERY_WORD
-        short, long = unlisted.filter(fits), unlisted.filter(~fits)
-        for rows in bounded_slices(lengths[fits], _ROWS_PER_QUERY):
-            self._remember(short[rows], self._contract(short[rows]))
-        if len(long):
-            tokens = [self._contract_by_heap(word) for word in long.to_pylist()]
-            self._remember(long, pa.array(tokens, self._tokens.type))
+        self._remember(unlisted, self._contract_in_stretches(unlisted))
         return self._tokens.take(pc.index_in(words, self._words))
 
-    def _contract(self, words: pa.Array) -> pa.Array:
+    def _contract_in_stretches(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        counts = -(-np.diff(offsets) // _STRETCH_BYTES)
+        starts = np.repeat(offsets[:-1], counts) + _STRETCH_BYTES * ranges(0, counts)
+        stretches = self._contract(binaries_of(data, np.append(starts, len(data))))
+        by_word = lists_of(stretches, offsets_of(counts))
+        seamed = [list(map(deque, runs)) for runs in by_word.filter(counts > 1).to_pylist()]
+        joints: dict[Seam, list[int]] = {}
+        while seams := list({(a[-1], b[0]) for runs in seamed for a, b in pairwise(runs)}):
+            both = self.decode(pa.array(seams, _TOKEN_LIST))
+            joints |= zip(seams, self._contract(both).to_pylist(), strict=True)
+            seamed = [_close_seams(runs, joints) for runs in seamed]
+        joined = pa.array((list(run) for (run,) in seamed), _TOKEN_LIST)
+        places = np.where(counts > 1, len(stretches) + np.cumsum(counts > 1), np.cumsum(counts))
+        return pa.concat_arrays([stretches, joined]).take(places - 1)
+
+    def _contract(self, stretches: pa.Array) -> pa.Array:
+        coded = stretches.dictionary_encode()
+        steps = bounded_slices(pc.binary_length(coded.dictionary).to_numpy(), _ROWS_PER_QUERY)
+        tokens = pa.chunked_array([self._query(coded.dictionary[s]) for s in steps], _TOKEN_LIST)
+        return tokens.combine_chunks().take(coded.indices)
+
+    def _query(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         lengths, tokens = np.diff(offsets), self._byte_tokens[data]
         following = np.roll(tokens, -1)
@@ -229,26 +259,24 @@ class _Codec:
         merged = self._db.execute(CONTRACT_PAIRS_SQL).fetchnumpy()
         return lists_of(merged["token"], offsets_of(np.bincount(merged["word"])))
 
-    def _contract_by_heap(self, word: bytes) -> list[int]:
-        if not self._ranks:
-            self._ranks = dict(zip(self._pieces["piece"].tolist(), self._pieces["token"].tolist()))
-        ranks, size = self._ranks, len(word)
-        # By a token's first byte: where it ends (0 once merged away) and where the last one began.
-        ends, before = list(range(1, size + 2)), list(range(-1, size))
-        pairs: list[tuple[int, int, int]] = []
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := ranks.get(word[start:end])) is not None:
-                    heapq.heappush(pairs, (rank, start, end))
-
-        for start in range(size):
-            offer(start)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            if (middle := ends[start]) and ends[middle] == end:
-                ends[start], ends[middle], before[end] = end, 0, start
-                offer(before[start])
-                offer(start)
-        return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
+
+def _close_seams(runs: list[deque[int]], joints: Mapping[Seam, list[int]]) -> list[deque[int]]:
+    """Join the runs of tokens whose seam is known to hold, and replace the seams that do not.
+
+    What replaces a seam begins with an earlier contraction than the seam did, so this ends.
+    """
+    closed, pending = [], runs[::-1]
+    while pending:
+        run = pending.pop()
+        seam = (closed[-1][-1], run[0]) if closed else None
+        if seam not in joints:
+            closed.append(run)
+        elif tuple(joints[seam]) == seam:
+            closed[-1].extend(run)
+        else:
+            run.popleft()
+            pending += filter(None, (run, deque(joints[seam])))
+            closed[-1].pop()
+            if not closed[-1]:
+                closed.pop()
+    return closed
