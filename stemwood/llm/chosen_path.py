@@ -3,8 +3,9 @@
 This follows Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). Each
 set is embedded as a sketch of MinHash tokens. A bucket samples ``1 / threshold`` token positions on
 average, and splits into a bucket for each token found there, so that two sets at the threshold stay
-together in one of them on average. Buckets are split again until they are small, or until splitting
-no longer thins them out, and then compared by brute force. Independent runs raise the recall.
+together in one of them on average. Buckets are split again until they are small, and their sketches
+are then compared by brute force. Where splitting no longer thins a bucket out, its sets are similar
+on average, and all are candidates. Independent runs raise the recall.
 """
 
 import math
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from stemwood.llm.arrays import binaries_of, flat_bytes, link_roots, mix, ranges, whole_groups
 from stemwood.llm.documents import store
 from stemwood.llm.selection import broadcast_if_small
-from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
-from stemwood.operators.frames import union_all
+from stemwood.operators.frames import join_on, union_all
 from stemwood.operators.graphs import connected_components
 
 N_TOKENS = 128
@@ -95,24 +95,27 @@ def chosen_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     return store(union_all(final))
 
 
-def candidate_clusters(sets: DataFrame, buckets: DataFrame, plan: SearchPlan) -> DataFrame:
-    """The `connected_components` of the bucket mates whose sketches are similar.
+def candidate_clusters(sets: DataFrame, plan: SearchPlan) -> DataFrame:
+    """The `connected_components` of the bucket mates that may be similar.
 
-    A tile reports fewer links than it has members, however many of its pairs are similar.
+    A bucket reports fewer links than it has members, however many of its pairs are candidates.
     """
-
-    def links_among(members: DataFrame) -> DataFrame:
-        sketched = members.join(sets.select("doc_id", "sketch"), "doc_id")
-        compare = partial(_brute_force, min_shared=plan.min_shared_tokens)
-        return in_tiles(sketched, "bucket", "sketch").mapInArrow(compare, "node long, root long")
-
-    placed = buckets.withColumn("block", block_of("size", plan.small_bucket))
-    clusters = connected_components(links_among(placed.withColumn("partners", F.array("block"))))
-    large = buckets.where(f"size > {plan.small_bucket}").selectExpr("doc_id", "bucket", "1 AS load")
-    if large.isEmpty():
-        return clusters
-    placed = blocks_around_core(large, "bucket", clusters, plan.small_bucket)
-    return connected_components(clusters.union(links_among(with_partners(placed, ["bucket"]))))
+    buckets = chosen_buckets(sets, plan)
+    compare = partial(_brute_force, min_shared=plan.min_shared_tokens)
+    links = (
+        buckets.where(f"size <= {plan.small_bucket}")
+        .join(sets, "doc_id")
+        .select("bucket", "doc_id", "sketch")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(compare, "node long, root long")
+    )
+    dense = buckets.where(f"size > {plan.small_bucket}")
+    if not dense.isEmpty():
+        hubs = store(dense.groupBy("bucket").agg(F.min("doc_id").alias("hub")))
+        mates = join_on(dense, broadcast_if_small(hubs), ["bucket"])
+        links = links.union(mates.select("doc_id", "hub").distinct())
+    return connected_components(links)
 
 
 def _split_recursively(sets: DataFrame, runs: range, plan: SearchPlan) -> Iterator[DataFrame]:
@@ -162,17 +165,16 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], min_shared: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with every later one of its tile, unless they are connected already."""
-    for batch in whole_groups(batches, "tile"):
-        tile, side = batch["tile"].to_numpy(), batch["side"].to_numpy()
+    """Compare each member with every later one of its bucket, unless they are connected."""
+    for batch in whole_groups(batches, "bucket"):
+        bucket = batch["bucket"].to_numpy()
         ids, node = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
         tokens, roots = _tokens(batch["sketch"]), np.arange(len(ids))
         rows = np.arange(len(batch))
-        n_later = np.searchsorted(tile, tile, "right") - rows - 1
+        n_later = np.searchsorted(bucket, bucket, "right") - rows - 1
         for step in range(1, n_later.max() + 1):
             rows = rows[n_later[rows] >= step]
-            apart = roots[node[rows]] != roots[node[rows + step]]
-            first = rows[apart & (side[rows] + side[rows + step] == 0)]
+            first = rows[roots[node[rows]] != roots[node[rows + step]]]
             shared = (tokens[first] == tokens[first + step]).sum(axis=1, dtype=np.uint8)
             first = first[shared >= min_shared]
             roots = link_roots(roots, node[first], node[first + step])

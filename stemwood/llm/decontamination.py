@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, lists_of, offsets_of, ranges, text_chunks
-from stemwood.llm.documents import identified_texts, store, text_of
-from stemwood.llm.selection import rows_without_ids
+from stemwood.llm.documents import store, text_of
+from stemwood.llm.selection import identified_texts, rows_without_ids
 from stemwood.llm.words import Words, word_array
 from stemwood.operators.frames import exprs, join_on
 
@@ -53,7 +53,7 @@ def find_contamination(
 
     Null texts have no words. An item without an id hits words but is not listed, and repeated items
     count once. Documents without an id are left out, rows with one id count once, and other columns
-    are ignored.
+    are ignored. A very long text is searched whole, and one task merges all its occurrences.
     """
     texts = identified_texts(docs)
     windows = store(_item_windows(benchmark, window))

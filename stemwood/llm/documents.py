@@ -24,23 +24,6 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
-def unique_documents(docs: DataFrame) -> DataFrame:
-    """One row for each non-null ``doc_id``: that with the greatest text.
-
-    Only the ids are shuffled to find out whether any repeats; texts move only if one does.
-    """
-    identified = docs.where("doc_id IS NOT NULL")
-    if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return identified
-    greatest = F.max_by(F.struct("*"), text_of()).alias("row")
-    return identified.groupBy("doc_id").agg(greatest).select("row.*")
-
-
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of `unique_documents`, neither of them null."""
-    return unique_documents(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
-
-
 def task_count(df: DataFrame, amount: int, per_task: int) -> int:
     """How many tasks should share an amount of work: one per core at least."""
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))

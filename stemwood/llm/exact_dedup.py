@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, group_offsets, offsets_of, text_chunks
-from stemwood.llm.documents import identified_texts, store, task_count
+from stemwood.llm.documents import store, task_count
 from stemwood.llm.golomb import decode_sorted, encode_sorted
-from stemwood.llm.selection import rows_with_ids, rows_without_ids
+from stemwood.llm.selection import identified_texts, rows_with_ids, rows_without_ids
 from stemwood.operators.frames import exprs, join_on
 
 _ROWS_PER_SENDER = 1_000_000
@@ -40,7 +40,7 @@ def find_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
     Each document gets ``keep_id`` (the smallest id of its group), ``group_size``, ``kept`` and
     ``text_sha256``. Null and empty texts form one group. Rows without an id are left out, rows
-    with one id count once, and other columns are ignored.
+    with one id count once, and other columns are ignored. A very long text is compared whole.
 
     Fingerprints have ``spare_bits`` more bits than it takes to count the documents, so about one
     unique text in ``2 ** spare_bits`` is compared in vain. That never affects the result.

@@ -1,26 +1,31 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles become one weighted set.
-2. A chosen-path search (`stemwood.llm.chosen_path`) connects the sets whose sketches are similar.
-3. Within each such cluster, true similarities are computed from the texts, tile by tile. A tile
-   reports each member's number of links and a spanning forest, never the pairs themselves.
-4. The classes are the connected components of those forests.
+2. A chosen-path search (`stemwood.llm.chosen_path`) clusters the sets that may be similar.
+3. True similarities are computed from the texts, each of which is shuffled once. One task compares
+   a small cluster by brute force; a large one is a crowd (`stemwood.llm.crowds`).
+4. The classes are the connected components of the links that this confirms.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.llm.arrays import group_offsets, link_roots, mix, text_chunks, whole_groups
-from stemwood.llm.chosen_path import SearchPlan, candidate_clusters, chosen_buckets, sketches_of
-from stemwood.llm.documents import identified_texts, store
-from stemwood.llm.selection import broadcast_if_small, rows_with_ids, rows_without_ids
-from stemwood.llm.tiles import block_of, blocks_around_core, in_tiles, with_partners
+from stemwood.llm.arrays import mix, text_chunks
+from stemwood.llm.chosen_path import SearchPlan, candidate_clusters, sketches_of
+from stemwood.llm.crowds import links_in_crowds
+from stemwood.llm.documents import store
+from stemwood.llm.selection import (
+    broadcast_if_small,
+    identified_texts,
+    rows_with_ids,
+    rows_without_ids,
+)
+from stemwood.llm.tiles import LINKS, LinkRule, in_blocks, link_tiles
 from stemwood.llm.words import shingle_sets
 from stemwood.operators.frames import exprs, join_on
 from stemwood.operators.graphs import connected_components
@@ -28,10 +33,8 @@ from stemwood.operators.graphs import connected_components
 # Two sums over a set's hashes identify it.
 _SET = ["set_high", "set_low"]
 _SKETCHED = "doc_id long, n_shingles long, set_high long, set_low long, sketch binary"
-_PLACED = ["doc_id", "n_copies", "cluster", "block"]
-_LINKS = "doc_id long, root long, n_links long"
-_SHINGLES_PER_BLOCK = 250_000
-_SHINGLES_PER_PRODUCT = 4_096
+# A set counts as at least this many shingles, which bounds the rows of a block.
+_MIN_LOAD = 512
 
 
 def jaccard_join(
@@ -46,47 +49,49 @@ def jaccard_join(
 
     Each document gets ``class_id``, the smallest id that links lead to, and ``n_links``, the number
     of other documents that it is linked with, copies included. No link is false. One right at the
-    threshold is found with probability ``recall``, and closer ones with more.
-
-    Counting the links of a dense group of near copies takes as long as there are links. Without
-    ``count_links`` there is no ``n_links``, and members already connected are not compared.
+    threshold is found with probability ``recall``, and closer ones with more. Without
+    ``count_links`` there is no ``n_links``, and fewer members of large groups are compared.
 
     A text of fewer than ``shingle_words`` words is one shingle. A text without words, or a null
-    one, is linked with nothing. Rows without an id are left out, rows with one id count once, and
-    other columns are ignored.
+    one, is linked with nothing. A very long one is compared whole, by a task that needs about 20
+    times its size. Rows without an id are left out, rows with one id count once, and other columns
+    are ignored.
     """
-    plan = SearchPlan(threshold, recall, small_bucket)
-    texts = identified_texts(docs)
+    plan, rule = SearchPlan(threshold, recall, small_bucket), LinkRule.of(threshold)
+    texts, capacity = identified_texts(docs), small_bucket * _MIN_LOAD
     sketched = store(texts.mapInArrow(partial(_sketch, width=shingle_words), _SKETCHED))
     sets = store(
         sketched.where("n_shingles > 0")
         .groupBy(*_SET, "n_shingles", "sketch")
         .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n_copies"))
     )
-    buckets = chosen_buckets(sets, plan)
-    members = _in_blocks(sets, candidate_clusters(sets, buckets, plan), small_bucket)
-
-    def links_among(placed: DataFrame) -> DataFrame:
-        with_texts = rows_with_ids(texts, placed).join(placed, "doc_id")
-        verify = partial(_verify, threshold=threshold, width=shingle_words)
-        return store(in_tiles(with_texts, "cluster", "n_copies", "text").mapInArrow(verify, _LINKS))
-
-    within = members.selectExpr(*_PLACED, "array(block) AS partners")
-    spread = members.where(f"cluster_load > {_SHINGLES_PER_BLOCK}")
-    if spread.isEmpty():
-        links = links_among(within)
-    elif count_links:
-        across = _partnered_by_buckets(spread, buckets)
-        across = across.withColumn("partners", F.expr("array_remove(partners, block)"))
-        links = links_among(within.union(across))
-    else:
-        links = links_among(within)
-        placed = blocks_around_core(spread, "cluster", _classes(links), _SHINGLES_PER_BLOCK)
-        links = links.union(links_among(_partnered_by_buckets(store(placed), buckets)))
+    clustered = store(
+        candidate_clusters(sets, plan)
+        .selectExpr("explode(array(node, root)) AS doc_id", "root AS cluster")
+        .distinct()
+        .join(sets.select("doc_id", "n_shingles", "n_copies"), "doc_id")
+    )
+    load = F.greatest("n_shingles", F.lit(_MIN_LOAD))
+    members = store(in_blocks(clustered, ["cluster"], load, capacity))
+
+    def with_texts(placed: DataFrame) -> DataFrame:
+        return rows_with_ids(texts, placed).join(broadcast_if_small(placed), "doc_id")
+
+    links = store(
+        with_texts(members.where("n_blocks = 1"))
+        .selectExpr("cluster AS tile", "0Y AS side", "doc_id", "n_copies", "text")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(lambda rows: link_tiles(_shingled(rows, rule, shingle_words), rule), LINKS)
+    )
+    if not (crowded := members.where("n_blocks > 1")).isEmpty():
+        crowds = store(with_texts(crowded))
+        links = links.union(links_in_crowds(crowds, rule, shingle_words, capacity, count_links))
 
+    classes = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
     linked_sets = (
         sets.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        .join(_classes(links), "doc_id", "left")
+        .join(classes, "doc_id", "left")
         .selectExpr(
             *_SET,
             "coalesce(root, doc_id) AS class_id",
@@ -105,10 +110,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return rows_without_ids(docs, jaccard_join(docs, count_links=False).where("class_id <> doc_id"))
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    return connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         hashes, offsets = shingle_sets(chunk["text"], width)
@@ -124,72 +125,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, **columns})
 
 
-def _in_blocks(sets: DataFrame, clusters: DataFrame, block_rows: int) -> DataFrame:
-    """Each clustered set's ``cluster`` and ``block``, which is bounded in rows and in shingles."""
-    clustered = (
-        clusters.selectExpr("explode(array(node, root)) AS doc_id", "root AS cluster")
-        .distinct()
-        .join(sets.select("doc_id", "n_shingles", "n_copies"), "doc_id")
-        .withColumn("load", F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // block_rows)))
-    )
-    loads = clustered.groupBy("cluster").agg(F.sum("load").alias("cluster_load"))
-    block = block_of("cluster_load", _SHINGLES_PER_BLOCK)
-    return store(join_on(clustered, loads, ["cluster"]).withColumn("block", block))
-
-
-def _partnered_by_buckets(placed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add ``partners``: the blocks of a member's bucket mates in its cluster.
-
-    So a long chain of similar texts costs in proportion to its length, not to all its pairs.
-    """
-    mates = store(buckets.join(broadcast_if_small(placed.select(*_PLACED)), "doc_id"))
-    return store(
-        with_partners(mates, ["bucket", "cluster"])
-        .groupBy(*_PLACED)
-        .agg(F.expr("array_distinct(flatten(collect_list(partners))) AS partners"))
-        .where("size(partners) > 0")
-    )
-
-
-def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _shingled(
+    batches: Iterator[pa.RecordBatch], rule: LinkRule, width: int
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         hashes, offsets = shingle_sets(chunk["text"], width)
-        shingles = pa.LargeListArray.from_arrays(offsets, hashes)
-        yield chunk.drop_columns("text").append_column("shingles", shingles)
-
-
-def _verify(
-    batches: Iterator[pa.RecordBatch], threshold: float, width: int
-) -> Iterator[pa.RecordBatch]:
-    """For each member with links in a tile: their number, and a member that they connect it to."""
-    for batch in whole_groups(_shingled(batches, width), "tile"):
-        ids, sides, copies = (batch[name].to_numpy() for name in ("doc_id", "side", "n_copies"))
-        hashes, offsets = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_numpy()
-        roots, n_links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for start, end in pairwise(group_offsets(batch["tile"].to_numpy())):
-            sizes, side = np.diff(offsets[start : end + 1]), sides[start:end]
-            shared = _intersection_sizes(hashes[offsets[start] : offsets[end]], sizes)
-            linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-            linked &= side[:, None] + side == 0
-            np.fill_diagonal(linked, False)
-            n_links[start:end] = linked @ copies[start:end]
-            roots[start:end] = start + link_roots(np.arange(end - start), *np.nonzero(linked))
-        found = pa.record_batch({"doc_id": ids, "root": ids[roots], "n_links": n_links})
-        yield found.filter(n_links > 0)
-
-
-def _intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many hashes each two of the sets share, by products of their incidence matrix."""
-    order = np.argsort(hashes)
-    uses = np.diff(group_offsets(hashes[order]))
-    owner = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(uses > 1, uses)]
-    uses = uses[uses > 1]
-    column = np.repeat(np.arange(len(uses)), uses)
-    shared = np.zeros((len(sizes), len(sizes)))
-    for first in range(0, len(uses), _SHINGLES_PER_PRODUCT):
-        n_columns = min(_SHINGLES_PER_PRODUCT, len(uses) - first)
-        cells = slice(*np.searchsorted(column, [first, first + n_columns]))
-        incidence = np.zeros((len(sizes), n_columns), np.float32)
-        incidence[owner[cells], column[cells] - first] = 1
-        shared += incidence @ incidence.T
-    return shared
+        sizes = np.diff(offsets)
+        yield (
+            chunk.drop_columns("text")
+            .append_column("excess", pa.array(rule.excess(sizes, sizes)))
+            .append_column("tokens", pa.LargeListArray.from_arrays(offsets, hashes))
+        )

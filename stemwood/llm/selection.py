@@ -8,7 +8,7 @@ is clear inside the scan. An exact join decides the others, so the result is the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.llm.documents import store, unique_documents
+from stemwood.llm.documents import store, text_of
 
 # The most rows of ids or other short values that are broadcast: some 64 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -33,7 +33,30 @@ def rows_with_ids(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 def rows_without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The `unique_documents` whose ``doc_id`` is not listed, with their columns in order."""
-    docs, listed = unique_documents(docs), store(ids.select("doc_id"))
+    return unlisted_rows(unique_documents(docs), store(ids.select("doc_id")))
+
+
+def unique_documents(docs: DataFrame) -> DataFrame:
+    """One row for each non-null ``doc_id``: that with the greatest text.
+
+    The ids are shuffled to find those that repeat, and only the texts of these move.
+    """
+    identified = docs.where("doc_id IS NOT NULL")
+    repeated = store(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return identified
+    greatest = F.max_by(F.struct("*"), text_of()).alias("row")
+    chosen = rows_with_ids(identified, repeated).groupBy("doc_id").agg(greatest).select("row.*")
+    return unlisted_rows(identified, repeated).union(chosen)
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of `unique_documents`, neither of them null."""
+    return unique_documents(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
+
+
+def unlisted_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in a stored list, with their columns in order."""
     if _is_small(listed):
         return _by_id(docs, F.broadcast(listed), "left_anti")
     sieve = store(_sieve_of(listed))

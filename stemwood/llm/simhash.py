@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import flat_bytes, link_roots, offsets_of, ranges, whole_groups
 from stemwood.llm.bit_slices import pairs_within
-from stemwood.llm.documents import identified_texts, map_texts, store
-from stemwood.llm.selection import broadcast_if_small, rows_without_ids
+from stemwood.llm.documents import map_texts, store
+from stemwood.llm.selection import broadcast_if_small, identified_texts, rows_without_ids
 from stemwood.operators.frames import exprs, join_on, union_all
 from stemwood.operators.graphs import connected_components
 

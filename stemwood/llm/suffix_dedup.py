@@ -34,7 +34,8 @@ from stemwood.llm.arrays import (
     ranges,
     text_chunks,
 )
-from stemwood.llm.documents import identified_texts, store
+from stemwood.llm.documents import store
+from stemwood.llm.selection import identified_texts
 from stemwood.llm.suffix_runs import (
     Suffixes,
     common_prefixes,

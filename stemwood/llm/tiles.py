@@ -1,53 +1,66 @@
-"""Brute force within groups of any size, spread over tasks of a bounded size.
+"""Exact comparison of sets within groups of any size, spread over tasks of a bounded size.
 
-A group is dealt into *blocks*, and a *tile* compares one block with itself or with another. Where
-only connectivity matters, each block is compared with itself first. The largest component that this
-finds is the group's *core*, and two members of it need never meet, so a dense group costs little
-more than its size.
+A group is dealt into *blocks*, and a *tile* compares one block with itself or with another. A tile
+reports each member's number of links and a spanning forest, never the pairs themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.llm.documents import store
+from stemwood.llm.arrays import bounded_slices, group_offsets, link_roots, ranges, whole_groups
 from stemwood.operators.frames import exprs, join_on
 
+LINKS = "doc_id long, root long, n_links long"
 
-def block_of(total_load: str, capacity: int) -> Column:
-    """A member's block, among as many as a total load needs."""
-    return F.expr(f"pmod(xxhash64(doc_id), ceil(({total_load}) / {capacity}))")
+_CELLS_PER_STRIP = 1 << 20
+# A token in more than this share of a block's sets is counted by a matrix product, not by lookups.
+_FREQUENT_SHARE = 1 / 32
+_MIN_FREQUENT_USES = 8
 
 
-def blocks_around_core(
-    members: DataFrame, group: str, components: DataFrame, capacity: int
-) -> DataFrame:
-    """Deal the members anew by their ``load``: the core to negative blocks, the rest to others.
+class LinkRule(NamedTuple):
+    """A Jaccard threshold in whole numbers, for sets given by their differences from a *core*.
 
-    Groups that are all core are finished, and left out.
+    Two sets are linked if ``weight`` times their symmetric difference is at most ``allowance``
+    times the sum of their sizes. That is the case if ``2 * weight`` times the differences that
+    they have in common makes up for the `excess` of both. With an empty core, a set is its own
+    difference.
     """
-    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    loads = (
-        labelled.groupBy(group, "component")
-        .agg(F.sum("load").alias("load"))
-        .groupBy(group)
-        .agg(*exprs("sum(load) - max(load) AS rest", "max(struct(load, component)) AS core"))
-    )
-    in_core = F.when(F.expr("component = core.component"), -1 - block_of("core.load", capacity))
-    placed = join_on(labelled, loads.where("rest > 0"), [group])
-    placed = placed.withColumn("block", in_core.otherwise(block_of("rest", capacity)))
-    return placed.drop("component", "rest", "core")
+
+    weight: int
+    allowance: int
+
+    @classmethod
+    def of(cls, threshold: float) -> Self:
+        """The rule for a similarity of ``threshold`` or more."""
+        shared, union = Fraction(threshold).limit_denominator().as_integer_ratio()
+        return cls(union + shared, union - shared)
+
+    def excess(self, n_differences: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """How much further a set is from the core than its half of a link allows."""
+        return self.weight * n_differences - self.allowance * size
+
+
+def in_blocks(members: DataFrame, group: Sequence[str], load: Column, capacity: int) -> DataFrame:
+    """Add each member's ``block``, among the ``n_blocks`` that its group's total load needs."""
+    needed = members.groupBy(*group).agg(F.ceil(F.sum(load) / capacity).alias("n_blocks"))
+    return join_on(members, needed, group).selectExpr("*", "pmod(xxhash64(doc_id), n_blocks) block")
 
 
 def with_partners(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``partners``: the blocks of the rows with the same keys, unless both are in a core."""
+    """Each row's ``partners``: the blocks of rows with its keys, unless both are negative."""
     met = placed.groupBy(*keys).agg(
         *exprs("collect_set(block) AS blocks", "collect_set(IF(block < 0, NULL, block)) AS others")
     )
     partners = "IF(block < 0, others, blocks) AS partners"
-    return join_on(placed, met, keys).selectExpr(*placed.columns, partners)
+    return join_on(placed, met.where("size(others) > 0"), keys).selectExpr("doc_id", partners)
 
 
 def in_tiles(members: DataFrame, group: str, *payload: str) -> DataFrame:
@@ -55,14 +68,74 @@ def in_tiles(members: DataFrame, group: str, *payload: str) -> DataFrame:
 
     Two members of a tile are to be compared there if their ``side`` values add up to 0.
     """
-    return (
-        members.withColumn("partner", F.explode("partners"))
-        .selectExpr(
-            f"xxhash64({group}, least(block, partner), greatest(block, partner)) AS tile",
-            "tinyint(sign(block - partner)) AS side",
-            "doc_id",
-            *payload,
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+    tiled = members.withColumn("partner", F.explode("partners")).selectExpr(
+        f"xxhash64({group}, least(block, partner), greatest(block, partner)) AS tile",
+        "tinyint(sign(block - partner)) AS side",
+        "doc_id",
+        *payload,
     )
+    # A tile costs far more than its bytes suggest, so tasks must not be merged.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled.repartition(n_tasks, "tile").sortWithinPartitions("tile")
+
+
+def link_tiles(batches: Iterator[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
+    """For each member with links in a tile: their number, and a member that they connect it to.
+
+    Members have ``tokens``, an ``excess`` and ``n_copies``. Pairs that would be linked even without
+    a common token are left to the caller, who can count them without comparing.
+    """
+    for batch in whole_groups(batches, "tile"):
+        ids, side, copies, excess = (
+            batch[name].to_numpy() for name in ("doc_id", "side", "n_copies", "excess")
+        )
+        roots, n_links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+        for start, end in pairwise(group_offsets(batch["tile"].to_numpy())):
+            left, right = (start + np.flatnonzero(way * side[start:end] >= 0) for way in (-1, 1))
+            forest = np.arange(end - start)
+            for strip, shared in _overlaps(batch["tokens"].take(left), batch["tokens"].take(right)):
+                rows = left[strip]
+                needed = excess[rows, None] + excess[right]
+                linked = (needed > 0) & (2 * rule.weight * shared >= needed)
+                linked &= rows[:, None] != right
+                n_links[rows] += linked @ copies[right]
+                if side[start]:
+                    n_links[right] += copies[rows] @ linked
+                ours, theirs = forest[rows - start], forest[right - start]
+                row, column = np.nonzero(linked & (ours[:, None] != theirs))
+                forest = link_roots(forest, ours[row], theirs[column])
+            roots[start:end] = start + forest
+        found = pa.record_batch({"doc_id": ids, "root": ids[roots], "n_links": n_links})
+        yield found.filter(n_links > 0)
+
+
+def _overlaps(left: pa.Array, right: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """How many tokens each left set shares with each right one, in strips of bounded size."""
+    tokens, owner = _flat(right)
+    order = np.argsort(tokens)
+    starts = group_offsets(tokens[order])
+    distinct, uses, owner = tokens[order[starts[:-1]]], np.diff(starts), owner[order]
+    max_uses = max(int(_FREQUENT_SHARE * len(right)), _MIN_FREQUENT_USES)
+    frequent = uses > max_uses
+    column, in_product = np.cumsum(frequent) - 1, np.repeat(frequent, uses)
+    incidence = np.zeros((frequent.sum(), len(right)), np.float32)
+    incidence[np.repeat(column, uses)[in_product], owner[in_product]] = 1
+
+    cells_per_row = len(right) + max_uses * left.value_lengths().to_numpy()
+    for strip in bounded_slices(cells_per_row, _CELLS_PER_STRIP):
+        tokens, row = _flat(left[strip])
+        token = np.searchsorted(distinct, tokens, "right") - 1
+        known = distinct[token] == tokens
+        often, seldom = known & frequent[token], known & ~frequent[token]
+        marks = np.zeros((strip.stop - strip.start, len(incidence)), np.float32)
+        marks[row[often], column[token[often]]] = 1
+        shared = (marks @ incidence).astype(np.int64)
+        n_owners = uses[token[seldom]]
+        cells = np.repeat(row[seldom] * len(right), n_owners)
+        np.add.at(shared.ravel(), cells + owner[ranges(starts[token[seldom]], n_owners)], 1)
+        yield strip, shared
+
+
+def _flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    owner = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    return sets.flatten().to_numpy(), owner

@@ -1,26 +1,27 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
+from stemwood.llm import crowds, queries
 from stemwood.llm.chosen_path import SearchPlan
 from stemwood.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from tests.llm.corpora import by_id, documents, edited, plain_words, prose
+from tests.llm.corpora import by_id, classes_of, documents, edited, plain_words, prose
 
 
 def brute_force(rows, threshold=0.8):
-    sets = {}
+    sizes, holders = {}, defaultdict(list)
     for doc_id, text in rows:
         words = plain_words(text)
-        sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-    classes, n_links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
-    for (first, ours), (second, theirs) in combinations(sets.items(), 2):
-        if ours and len(ours & theirs) / len(ours | theirs) >= threshold:
-            n_links[first] += 1
-            n_links[second] += 1
-            both = classes[first] | classes[second]
-            classes |= dict.fromkeys(both, both)
-    return {doc_id: (min(classes[doc_id]), n_links[doc_id]) for doc_id in sets}
+        shingles = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+        sizes[doc_id] = len(shingles)
+        for shingle in shingles:
+            holders[shingle].append(doc_id)
+    shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    links = [(a, b) for (a, b), n in shared.items() if n / (sizes[a] + sizes[b] - n) >= threshold]
+    classes, n_links = classes_of(sizes, links), Counter(one for link in links for one in link)
+    return {doc_id: (classes[doc_id], n_links[doc_id]) for doc_id in sizes}
 
 
 def joined(spark, rows, **options):
@@ -43,12 +44,58 @@ def awkward_corpus():
     return list(zip(dice.sample(range(-500, 2**40), len(texts)), texts))
 
 
+def two_families():
+    """Near copies and filled-in pages of two templates, which are too alike to be kept apart."""
+    dice = random.Random(5)
+    common = prose(dice, 85)
+    templates = [f"{common} {prose(dice, n_words)}" for n_words in (12, 20)]
+    texts = [edited(dice, dice.choice(templates), dice.randint(0, 3)) for _ in range(220)]
+    texts += [f"{dice.choice(templates)} {prose(dice, dice.randint(5, 40))}" for _ in range(120)]
+    return list(enumerate([*texts, *texts[::9], *(edited(dice, text, 1) for text in texts[::7])]))
+
+
 @pytest.mark.parametrize("small_bucket", [512, 16])
 def test_classes_and_links_equal_brute_force(spark, small_bucket):
     rows = awkward_corpus()
     assert joined(spark, rows, small_bucket=small_bucket) == brute_force(rows)
 
 
+@pytest.mark.parametrize(("threshold", "count_links"), [(0.8, True), (0.85, False)])
+def test_a_crowd_of_two_families_equals_brute_force(spark, threshold, count_links):
+    rows = two_families()
+    found = jaccard_join(documents(spark, rows), threshold, small_bucket=4, count_links=count_links)
+    expected = {key: row[: 1 + count_links] for key, row in brute_force(rows, threshold).items()}
+    assert {row[0]: row[1:] for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("n_texts", [1_000, 4_000])
+def test_templated_pages_and_near_copies_move_once_and_need_no_tiles(spark, monkeypatch, n_texts):
+    dice, moved = random.Random(6), []
+    template, original = prose(dice, 150), prose(dice, 200)
+    pages = [f"{template} {prose(dice, 50)}" for _ in range(n_texts)]
+    copies = [edited(dice, original, dice.randint(1, 2)) for _ in range(n_texts)]
+
+    def counting(rows, by_block=crowds._by_block):
+        moved.append(rows.where("text IS NOT NULL").count())
+        return by_block(rows)
+
+    monkeypatch.setattr(crowds, "_by_block", counting)
+    monkeypatch.setattr(crowds, "in_tiles", None)
+    assert joined(spark, enumerate(pages + copies)) == {
+        doc_id: (doc_id, 0) if doc_id < n_texts else (n_texts, n_texts - 1)
+        for doc_id in range(2 * n_texts)
+    }
+    for_the_cores, for_the_differences = moved
+    assert for_the_cores < 3 * 512 and for_the_differences <= 2 * n_texts
+
+
+def test_the_report_equals_brute_force(spark, data_dir):
+    rows = by_id(spark.read.parquet(f"{data_dir}/documents.parquet"), "text").items()
+    expected = {key: (*row, row[0] == key) for key, row in brute_force(rows).items()}
+    report = queries.near_duplicates(spark, data_dir)
+    assert by_id(report, "class_id", "n_links", "kept") == expected
+
+
 def test_classes_are_the_same_without_counting_links(spark):
     rows = awkward_corpus()
     found = jaccard_join(documents(spark, rows), small_bucket=16, count_links=False)

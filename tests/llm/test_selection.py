@@ -4,7 +4,7 @@ import pytest
 
 from stemwood.llm import selection
 from stemwood.llm.documents import store
-from stemwood.llm.selection import rows_with_ids, rows_without_ids
+from stemwood.llm.selection import rows_with_ids, rows_without_ids, unique_documents
 from tests.llm.corpora import by_id, documents
 
 
@@ -18,7 +18,7 @@ def texts_shuffled(df):
     pending, n_rows = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
     while pending:
         node = pending.pop()
-        if node.nodeName() == "Exchange" and "text" in node.schema().fieldNames():
+        if node.nodeName() == "Exchange" and "text" in node.schema().catalogString():
             n_rows += node.metrics().apply("shuffleRecordsWritten").value()
         children = node.children()
         pending += [children.apply(place) for place in range(children.size())]
@@ -53,3 +53,9 @@ def test_a_long_list_moves_only_the_texts_that_it_picks(spark, like_a_cluster, m
     listed = id_list(spark, [number << 20 for number in range(0, 1000, 10)])
     assert texts_shuffled(rows_with_ids(docs, listed)) == 100
     assert texts_shuffled(rows_without_ids(docs, listed)) == 0
+
+
+def test_a_repeated_id_moves_only_its_own_texts(spark, like_a_cluster):
+    docs = documents(spark, [(7, "text 8"), *((number, f"text {number}") for number in range(999))])
+    assert 0 < texts_shuffled(unique_documents(docs)) <= 2
+    assert by_id(unique_documents(docs), "text") == {n: f"text {n + (n == 7)}" for n in range(999)}
