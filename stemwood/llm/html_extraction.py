@@ -3,46 +3,25 @@
 Each paragraph earns points for its length and its commas, and passes them up to its ancestors in
 falling shares. A container's score is discounted by the share of its text that lies in links. The
 best container is kept, with those of its siblings that read like more of the same article.
+
+An element whose tag or name suggests page furniture is *suspect*. It keeps its points to itself,
+and the scores within it bear a penalty, but it may still hold the winner. Only then is anything
+removed: the suspects inside and beside the winner, never those around it.
 """
 
-import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stemwood.llm.documents import map_texts
+from stemwood.llm.html_blocks import HEADINGS, PARAGRAPHS, PROSE_CHARS, Block, Element, Page
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
-_BLOCKS = _PARAGRAPHS | frozenset(
-    """article aside blockquote body center details dialog div dl fieldset figure footer form header
-    hgroup hr html main menu nav ol section table tbody td tfoot th thead tr ul""".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not markup, and is never shown as text.
-_RAW_ENDS = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "iframe noembed noframes noscript script style textarea title".split()
-}
-# The open elements that a start tag ends without an end tag.
-_ENDED_BY = {
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "li": ("li",),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header menu nav object select svg template
-    video""".split()
-)
+# Tags, and words in a class, id or role, that suggest what surrounds an article.
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
@@ -51,31 +30,30 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 # Those that are plain even inside a longer word, such as "commentlist".
-_GLUED_WORD = re.compile("breadcrumb|comment(?!a)|cookie|footer|navbar|newsletter|sidebar")
-_WRAPPER_TAGS = frozenset("article center div form section table td tr".split())
-_TITLE_TAGS = frozenset(["header", "hgroup"])
-_HEADER_WORDS = frozenset(["header"])
+_GLUED_WORD = re.compile("breadcrumbs?|comment(?!a)s?|cookies?|footer|navbar|newsletter|sidebar")
 _STORY_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _STORY_WORDS | frozenset("body content main text".split())
-_TAG_POINTS = {"article": 25, "main": 10, "div": 5, "section": 5, "td": 3, "blockquote": 3}
+# Words for the parts and places of a page. A name with any other word may be about a topic.
+_LAYOUT_WORDS = _CONTENT_WORDS | _FURNITURE_WORDS | frozenset(
+    """area articles bar block bottom box button buttons container form inline inner item items left
+    link links list message module outer page panel posts reader right section signup site slot
+    stories thread title tools top unit user wrap wrapper""".split()
+)
+_BOX_TAGS = frozenset("center div ol ul".split())
+_WRAPPER_TAGS = frozenset("article center div form section table td tr".split())
+_TITLE_TAGS = frozenset(["header", "hgroup"])
+_TAG_POINTS = dict(article=25, main=10, div=5, form=5, section=5, td=3, blockquote=3)
 _CONTENT_POINTS = 25
 _HEADLINE_POINTS = 10
 # The share of a paragraph's points for its parent, its grandparent and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
-# A shorter block may be a mere label, such as an author's name with a date.
-_PROSE_CHARS = 50
 _REPLIES_IN_THREAD = 3
+# Within a suspect, scores keep their order but stay below that of a plain box with two paragraphs.
+_SUSPECT_CEILING = 12
+_SUSPECT_HALFWAY = 8
 
-_MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?
-    | <[!?/][^>]*>?""",
-    re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A heading that opens the readers' comments or a list of other articles.
 _ASIDE_HEADING = re.compile(
     r"[\W\d]*(?:(?:readers?'? )?comments?|comentarios|commentaires|kommentare"
@@ -83,7 +61,6 @@ _ASIDE_HEADING = re.compile(
     re.IGNORECASE,
 )
 _ADVERT_LABEL = re.compile(r"\W*(?:advertisement|anzeige|publicidad|publicité)\W*", re.IGNORECASE)
-_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
@@ -91,7 +68,8 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. A null or
     empty page, or one without an article, gets the empty text. Broken or cut-off markup is read as
-    far as it goes, at any length and depth. Every row is kept, and a ``text`` column is replaced.
+    far as it goes, at any length and depth. Of containers with the same score, the one that starts
+    first wins. Every row is kept, and a ``text`` column is replaced.
     """
 
     def extract(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -103,230 +81,111 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The article of one page."""
-    page = _Page(markup)
-    _clear_wrappers(page)
-    _mark_replies(page)
-    for element in page.elements[1:]:
-        element.furniture |= element.parent.furniture
+    page = Page(markup)
+    _suspect_furniture(page)
     blocks = list(_content_blocks(page))
-    _score(page.elements, blocks)
-    candidates = [element for element in page.elements if element.points and element.score > 0]
-    if not candidates:
+    if not (scores := _scores(page.elements, blocks)):
         return ""
-    best = _whole_article(max(candidates, key=lambda element: element.score))
+    winner = max(scores, key=scores.get)
+    best, around_winner, kept = _whole_article(winner), set(winner.lineage()), set()
     for element in page.elements:
-        if element is best or element.parent is best.parent:
-            element.kept = element is best or _continues(element, best)
-        elif element.parent:
-            element.kept = element.parent.kept and not element.is_link_list
-    return "\n".join(block.text for block in blocks if block.element.kept)
+        if element in around_winner:
+            belongs = element is best or element.parent in kept
+        elif element.parent is best.parent:
+            belongs = not element.suspect and _continues(element, best)
+        else:
+            belongs = element.parent in kept and not element.suspect and not _is_link_list(element)
+        if belongs:
+            kept.add(element)
+    return "\n".join(block.text for block in blocks if block.element in kept)
+
+
+def _words_of_names(names: str) -> list[frozenset[str]]:
+    """The words of each class, such as "ad" and "slot" for ``adSlot``."""
+    spaced = (" ".join(_NAME_WORD.findall(name)).lower() for name in names.split())
+    return [frozenset(_GLUED_WORD.sub(r" \g<0> ", words).split()) for words in spaced]
+
+
+def _suspect_furniture(page: Page) -> None:
+    """Weigh each element's tag and names against what it holds."""
+    unlinked, linked, n_prose = (
+        list(accumulate(counts, initial=0))
+        for counts in (
+            (len(block.text) - block.n_linked_chars for block in page.blocks),
+            (block.n_linked_chars for block in page.blocks),
+            (block.is_prose for block in page.blocks),
+        )
+    )
 
+    def reads_like_an_article(element: Element, is_titled: bool) -> bool:
+        start, end = element.start, element.end
+        if 3 * (linked[end] - linked[start]) >= unlinked[end] - unlinked[start]:
+            return False
+        needed = 1 if is_titled else max(end - start, 2)
+        return element.tag not in _BOX_TAGS or n_prose[end] - n_prose[start] >= needed
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """A block-level element, which holds the page's blocks from ``start`` to before ``end``.
+    in_story: set[Element] = set()
+    for element in page.elements:
+        if element.tag in ("article", "main") or element.parent in in_story:
+            in_story.add(element)
+        # The classes of the whole page describe its kind, and say nothing about its parts.
+        if element.tag in ("html", "body") or element.start == element.end:
+            continue
+        names, anchor = _words_of_names(element.classes), _words_of_names(element.id)
+        element.names = frozenset().union(*names, *anchor)
+        opening = page.blocks[element.start]
+        # Many sites make ids from their headings.
+        title = opening.text.lower() if opening.is_heading else ""
+        names += [words for words in anchor if not all(word in title for word in words)]
+        if element.tag in _FURNITURE_TAGS:
+            element.suspect = True
+        elif element.tag != "main":
+            element.suspect = any(
+                words <= _LAYOUT_WORDS or not reads_like_an_article(element, bool(title))
+                for words in names
+                if words & _FURNITURE_WORDS
+            )
+        if element.suspect and _is_story_header(element, element in in_story):
+            element.suspect = False
+
+    headline, first_prose = _headline_of(page)
+    # What holds the headline and most of the text is layout, whatever it is called.
+    for element in headline.lineage():
+        if 2 * (unlinked[element.end] - unlinked[element.start]) > unlinked[-1]:
+            element.suspect &= element.tag not in _WRAPPER_TAGS
+    story = next((one for one in headline.lineage() if one.end > first_prose), headline)
+    if not any(element.suspect for element in story.lineage()):
+        _suspect_replies(page, story, first_prose)
+
+
+def _is_story_header(element: Element, in_story: bool) -> bool:
+    marks = (element.names & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+    named_so = bool((element.names | element.parent.names) & _STORY_WORDS)
+    return marks == {"header"} and (in_story or named_so or element.tag in HEADINGS)
+
+
+def _headline_of(page: Page) -> tuple[Element, int]:
+    """The ``h1`` that prose follows, or else an ``h2`` before all prose, and where that begins."""
+    latest, fallback = {}, None
+    for place, block in enumerate(page.blocks):
+        if not block.is_prose:
+            latest[block.element.tag] = block.element
+        elif "h1" in latest:
+            return latest["h1"], place
+        elif not fallback:
+            fallback = latest.get("h2", page.elements[0]), place
+    return fallback or (page.elements[0], 0)
 
-    Its counts include those of its descendants once it is scored.
-    """
 
-    tag: str
-    parent: "_Element | None"
-    names: frozenset[str] = frozenset()
-    furniture: bool = False
-    start: int = 0
-    end: int = 0
-    n_chars: int = 0
-    n_linked_chars: int = 0
-    n_links: int = 0
-    n_headline_chars: int = 0
-    points: float = 0.0
-    kept: bool = False
-
-    @property
-    def link_density(self) -> float:
-        return self.n_linked_chars / max(self.n_chars, 1)
-
-    @property
-    def is_link_list(self) -> bool:
-        return self.tag not in _PARAGRAPHS and self.n_links >= 2 and self.link_density > 0.8
-
-    @property
-    def score(self) -> float:
-        prior = _TAG_POINTS.get(self.tag, 0) + _CONTENT_POINTS * bool(self.names & _CONTENT_WORDS)
-        if 0 < self.n_headline_chars < self.n_chars and self.tag not in ("html", "body"):
-            prior += _HEADLINE_POINTS
-        return (prior + self.points) * (1 - self.link_density)
-
-    def lineage(self) -> Iterator["_Element"]:
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
-
-@dataclass(slots=True)
-class _Block:
-    """A run of text between two block boundaries."""
-
-    element: _Element
-    text: str
-    n_linked_chars: int
-
-    @property
-    def is_heading(self) -> bool:
-        return self.element.tag in _HEADINGS
-
-    @property
-    def is_prose(self) -> bool:
-        return not self.is_heading and len(self.text) - self.n_linked_chars >= _PROSE_CHARS
-
-
-class _Page:
-    """The block-level ``elements`` of a page, parents first, and its ``blocks`` of text."""
-
-    def __init__(self, markup: str):
-        self.elements = [_Element("html", None)]
-        self.blocks: list[_Block] = []
-        self._current = self.elements[0]
-        self._n_open: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._n_linked_chars = 0
-        self._in_link = self._after_break = False
-        self._hidden_tag, self._hidden_depth, self._hidden_in = "", 0, self._current
-
-        position = 0
-        while match := _MARKUP.search(markup, position):
-            self._add_text(markup[position : match.start()])
-            position = match.end()
-            tag = (match["tag"] or "").lower()
-            if match["end"]:
-                self._end(tag)
-            elif tag in _RAW_ENDS:
-                if not match["attributes"].endswith("/"):
-                    position = _RAW_ENDS[tag].search(markup, position).end()
-            elif tag:
-                self._start(tag, match["attributes"])
-        self._add_text(markup[position:])
-        self._end_block()
-        for element in self._current.lineage():
-            element.end = len(self.blocks)
-
-    def _add_text(self, text: str) -> None:
-        if text and not self._hidden_depth:
-            if "&" in text:
-                text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-            self._parts.append(text)
-            self._after_break &= text.isspace()
-            if self._in_link:
-                self._n_linked_chars += sum(map(len, text.split()))
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(_Block(self._current, text, self._n_linked_chars))
-        self._parts, self._n_linked_chars, self._after_break = [], 0, False
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag == "hr" or (tag == "br" and self._after_break):
-            self._end_block()
-        elif tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        elif tag not in _VOID:
-            names, invisible = _read_attributes(attributes)
-            marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-            in_story = self._n_open["article"] or (names | self._current.names) & _STORY_WORDS
-            if in_story or self._n_open["main"] or tag in _HEADINGS:
-                marks -= _HEADER_WORDS
-            furniture = (invisible or bool(marks)) and tag not in ("html", "body", "main")
-            if tag in _BLOCKS:
-                self._start_block(tag, names, furniture)
-            elif not attributes.endswith("/") or tag == "a":
-                self._start_inline(tag, furniture)
-
-    def _start_inline(self, tag: str, furniture: bool) -> None:
-        if self._hidden_depth:
-            self._hidden_depth += tag == self._hidden_tag
-        elif furniture and not self._n_open["pre"]:
-            self._hidden_tag, self._hidden_depth, self._hidden_in = tag, 1, self._current
-        elif tag == "a":
-            self._in_link = True
-            self._current.n_links += 1
-
-    def _start_block(self, tag: str, names: frozenset[str], furniture: bool) -> None:
-        self._end_block()
-        ended = ("p", *_HEADINGS, *_ENDED_BY.get(tag, ()))
-        while self._current.tag in ended:
-            self._close_current()
-        # The classes of the whole page describe its kind, and say nothing about its parts.
-        names = frozenset() if tag in ("html", "body") else names
-        self._current = _Element(tag, self._current, names, furniture, len(self.blocks))
-        self.elements.append(self._current)
-        self._n_open[tag] += 1
-
-    def _end(self, tag: str) -> None:
-        if self._hidden_depth and tag == self._hidden_tag:
-            self._hidden_depth -= 1
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS and (self._n_open[tag] or tag == "p"):
-            self._end_block()
-            while self._n_open[tag] and self._close_current() != tag:
-                continue
-
-    def _close_current(self) -> str:
-        closed, self._current = self._current, self._current.parent
-        closed.end = len(self.blocks)
-        self._n_open[closed.tag] -= 1
-        self._in_link &= not closed.n_links
-        if closed is self._hidden_in:
-            self._hidden_depth = 0
-        return closed.tag
-
-
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that an element is named with, and whether it is invisible."""
-    if not attributes:
-        return frozenset(), False
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role"))
-    invisible = (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    )
-    words = " ".join(_NAME_WORD.findall(named)).lower()
-    return frozenset(words.split() + _GLUED_WORD.findall(words)), invisible
-
-
-def _clear_wrappers(page: _Page) -> None:
-    """What holds ``main``, or the headline and most prose, is layout, whatever it is called."""
-    prose: Counter[_Element] = Counter()
-    for block in page.blocks:
-        if not block.is_heading and not block.n_linked_chars:
-            prose[block.element] += len(block.text)
-    total, holders = prose.total(), {"main": set(), "h1": set()}
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-        for tag, holding in holders.items():
-            if element.tag == tag or element in holding:
-                holding.add(element.parent)
-        is_story = element in holders["h1"] and 2 * prose[element] > total
-        if element.tag in _WRAPPER_TAGS and (is_story or element in holders["main"]):
-            element.furniture = False
-
-
-def _mark_replies(page: _Page) -> None:
-    """Readers' comments that no name gives away are furniture too.
+def _suspect_replies(page: Page, story: Element, first_prose: int) -> None:
+    """Readers' comments that no name gives away.
 
     They are articles within the story's own, or a series of alike signed containers after it.
     """
-    story, first_prose = _story_of(page)
-    if any(element.furniture for element in story.lineage()):
-        return
     series = defaultdict(list)
     for element in page.elements:
         if element.tag == story.tag == "article" and element.start > first_prose:
-            element.furniture |= element.start < story.end
+            element.suspect |= element.start < story.end
         elif element.start >= story.end and element.end - element.start > 1:
             opening = page.blocks[element.start]
             if element.tag in ("div", "li") and not (opening.is_heading or opening.is_prose):
@@ -334,31 +193,22 @@ def _mark_replies(page: _Page) -> None:
     for (thread, *_), replies in series.items():
         if len(replies) >= _REPLIES_IN_THREAD and story.parent in (thread, thread.parent):
             for reply in replies:
-                reply.furniture = True
-
-
-def _story_of(page: _Page) -> tuple[_Element, int]:
-    """The smallest element with a headline and the prose after it, and where that prose begins."""
-    headline = None
-    for place, block in enumerate(page.blocks):
-        if block.element.tag == "h1":
-            headline = block.element
-        elif headline and block.is_prose:
-            return next(element for element in headline.lineage() if element.end > place), place
-    return page.elements[0], 0
+                reply.suspect = True
 
 
-def _content_blocks(page: _Page) -> Iterator[_Block]:
-    """The blocks outside furniture, advert labels and sections with a heading like "Comments"."""
+def _content_blocks(page: Page) -> Iterator[Block]:
+    """The blocks that are no labels, nor in a section with a heading like "Comments"."""
     aside_end, aside_rank, last_prose = 0, "", -1
     for place, block in enumerate(page.blocks):
         element = block.element
-        if element.furniture or _ADVERT_LABEL.fullmatch(block.text):
+        names = _words_of_names(block.classes) if element.tag != "pre" else []
+        is_label = any(words & _FURNITURE_WORDS and words <= _LAYOUT_WORDS for words in names)
+        if is_label or _ADVERT_LABEL.fullmatch(block.text):
             continue
         if block.is_heading and (place >= aside_end or element.tag <= aside_rank):
             aside_end, aside_rank = place, element.tag
             if element.tag != "h1" and _ASIDE_HEADING.fullmatch(block.text):
-                wider = (holder for holder in element.lineage() if holder.end - holder.start > 1)
+                wider = (one for one in element.lineage() if one.end - one.start > 1 or one.suspect)
                 section = next(wider, element)
                 # Between a headline and its text, "3 comments" is only a count.
                 opens_aside = section.start == place or section.start <= last_prose
@@ -368,18 +218,22 @@ def _content_blocks(page: _Page) -> Iterator[_Block]:
             yield block
 
 
-def _score(elements: list[_Element], blocks: list[_Block]) -> None:
+def _scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    """The positive score of each container that has points, in page order."""
     for block in blocks:
         element, text = block.element, block.text
         element.n_chars += len(text) - text.count(" ")
         element.n_linked_chars += block.n_linked_chars
         commas = sum(map(text.count, ",，、،"))
         points = min(len(text) / 25, 1) + min(len(text) // 100, 3) + commas
-        container = element.parent if element.tag in _PARAGRAPHS else element
+        passes_all = element.tag in PARAGRAPHS and not element.suspect
+        container = element.parent if passes_all else element
         for share, ancestor in zip(_SHARES, container.lineage()):
             ancestor.points += share * points
+            if ancestor.suspect:
+                break
     for element in reversed(elements[1:]):
-        if not element.furniture:
+        if not element.suspect:
             element.parent.n_chars += element.n_chars
             element.parent.n_linked_chars += element.n_linked_chars
             element.parent.n_links += element.n_links
@@ -388,8 +242,33 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
             elif element.tag in _TITLE_TAGS:
                 element.parent.n_headline_chars += element.n_headline_chars
 
+    scores, n_suspects = {}, {None: 0}
+    for element in elements:
+        n_suspects[element] = depth = n_suspects[element.parent] + element.suspect
+        # A lone advert or notice does not become the article of a page that has none.
+        is_slight = element.end - element.start < 2 or element.n_chars < 2 * PROSE_CHARS
+        if element.points and element.link_density < 1 and not (depth and is_slight):
+            score = _prior(element) + element.points
+            if depth:
+                score = min(score, _SUSPECT_CEILING * score / (score + _SUSPECT_HALFWAY)) / depth**2
+            scores[element] = score * (1 - element.link_density)
+    return scores
+
+
+def _prior(element: Element) -> int:
+    has_headline = 0 < element.n_headline_chars < element.n_chars
+    return (
+        _TAG_POINTS.get(element.tag, 0)
+        + _CONTENT_POINTS * bool(element.names & _CONTENT_WORDS)
+        + _HEADLINE_POINTS * (has_headline and element.tag not in ("html", "body"))
+    )
+
+
+def _is_link_list(element: Element) -> bool:
+    return element.tag not in PARAGRAPHS and element.n_links >= 2 and element.link_density > 0.8
+
 
-def _whole_article(best: _Element) -> _Element:
+def _whole_article(best: Element) -> Element:
     """The article that the best container is part of, or else its outermost mere wrapper."""
     for element in best.lineage():
         if element.tag == "article":
@@ -401,11 +280,11 @@ def _whole_article(best: _Element) -> _Element:
     return best
 
 
-def _continues(sibling: _Element, best: _Element) -> bool:
+def _continues(sibling: Element, best: Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if sibling.link_density >= 0.25 or (best.tag == "article" and best.n_headline_chars):
         return False
-    if sibling.tag in _PARAGRAPHS:
+    if sibling.tag in PARAGRAPHS:
         return sibling.tag == "h1" or best.tag != "article" or sibling.n_chars > 80
     if sibling.tag in _TITLE_TAGS:
         return True

@@ -2,6 +2,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stemwood.llm import html_extraction
+from stemwood.llm.html_blocks import Page
 from stemwood.llm.html_extraction import extract_main_text, main_text
 
 FIRST = "The oaks, planted long ago, still stand along the road, and they shade it all summer."
@@ -82,6 +84,105 @@ def test_a_series_that_follows_no_story_stays():
     assert main_text(f"<header><h1>Site</h1>{FIRST}</header><div>{steps}").splitlines() == lines
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f'<section id="social-impact"><h2>Autumn</h2><p>{SECOND}</p></section>',
+        f'<h2>Autumn</h2><section id="related-work"><p>{SECOND}</p></section>',
+        f'<h2 id="market-share">Autumn</h2><p class="share-price">{SECOND}</p>',
+        f'<div class="cookie-recipe"><h2>Autumn</h2><p>{SECOND}</p></div>',
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_name_that_is_about_a_topic_removes_nothing(tag, part):
+    page = f'<{tag}><h1 id="best-cookies">Oaks</h1><p>{FIRST}</p>{part}</{tag}>'
+    assert main_text(page) == f"Oaks\n{FIRST}\nAutumn\n{SECOND}"
+
+
+def test_an_id_that_is_made_from_a_heading_is_ignored():
+    page = f'<article><p>{FIRST}<section id="cookies"><h2>Cookies</h2><p>{SECOND}'
+    assert main_text(page) == f"{FIRST}\nCookies\n{SECOND}"
+
+
+def test_a_named_span_stays_unless_it_is_a_block_of_its_own():
+    page = '<p>Open the <span class="menu">File</span> menu<p> <span class="ad"><b>Buy</b></span>'
+    page += '<p><span class="menu">Edit</span> comes next'
+    assert main_text(page) == "Open the File menu\nEdit comes next"
+
+
+@pytest.mark.parametrize(
+    "wrapper", ['article class="post comments-open"', 'div class="content-sidebar-wrap"', "form"]
+)
+@pytest.mark.parametrize("heading", ["h1", "h2", "h3"])
+@pytest.mark.parametrize("above", ["", f"<header><h1>Site</h1></header><p class=ad>{FIRST}</p>"])
+def test_nothing_around_the_winner_removes_it(wrapper, heading, above):
+    story = f"<{heading}>Oaks</{heading}>{BOTH}".replace(" the ", " <a href=x>the</a> ")
+    furniture = f"<div class=sidebar>{COMMENT}</div><div id=comments>{COMMENT * 30}</div>"
+    page = f"{above}<{wrapper}>{story}{furniture}</{wrapper.split()[0]}><div>Contact us</div>"
+    assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
+
+
+def test_a_page_without_an_article_does_not_give_its_furniture():
+    assert main_text(f"<p class=ad>{FIRST * 3}<article></article><footer>{SECOND}</footer>") == ""
+
+
+def test_of_two_containers_with_one_score_the_first_wins():
+    one, other = (f"<article><h1>{title}</h1>{BOTH}</article>" for title in ("Oaks", "Elms"))
+    assert (main_text(one + other)[:4], main_text(other + one)[:4]) == ("Oaks", "Elms")
+
+
+# A paragraph is its plain and its linked text, and a container its opening tag and its children.
+PRIORS = {"div": 5, "section": 5, "blockquote": 3, "div class=story": 30, "div class=promo": 5}
+TREES = st.recursive(
+    st.tuples(st.sampled_from(["Yes", FIRST, SECOND * 5]), st.sampled_from(["", "More", FIRST])),
+    lambda inner: st.tuples(st.sampled_from(list(PRIORS)), st.lists(inner, min_size=1, max_size=4)),
+)
+
+
+def markup_of(node):
+    head, rest = node
+    if head not in PRIORS:
+        return f"<p>{head}<a>{rest}</a></p>"
+    return f"<{head}>{''.join(map(markup_of, rest))}</{head.split()[0]}>"
+
+
+def paragraphs_under(children, depth=0):
+    for head, rest in children:
+        if head not in PRIORS:
+            yield head + rest, rest, depth
+        elif "promo" not in head:
+            yield from paragraphs_under(rest, depth + 1)
+
+
+def plain_scores(node, n_suspects=0):
+    head, children = node
+    if head not in PRIORS:
+        return
+    n_suspects += "promo" in head
+    points = n_chars = n_linked = 0
+    for text, linked, depth in paragraphs_under(children):
+        share = 0 if depth > 4 else 1 / (depth + 1 if depth < 2 else 3 * depth)
+        points += share * (min(len(text) / 25, 1) + min(len(text) // 100, 3) + text.count(","))
+        n_chars += len(text.replace(" ", ""))
+        n_linked += len(linked.replace(" ", ""))
+    score = points and PRIORS[head] + points
+    if n_suspects:
+        is_enough = n_chars >= 100 and markup_of(node).count("<p>") > 1
+        score = is_enough * min(score, 12 * score / (score + 8)) / n_suspects**2
+    yield score and score * (1 - n_linked / n_chars)
+    for child in children:
+        yield from plain_scores(child, n_suspects)
+
+
+@given(TREES)
+def test_scores_equal_those_of_a_plain_recursive_scorer(tree):
+    page = Page(markup_of(tree))
+    html_extraction._suspect_furniture(page)
+    scores = html_extraction._scores(page.elements, page.blocks)
+    found = [scores.get(element, 0) for element in page.elements[1:] if element.tag != "p"]
+    assert found == pytest.approx(list(plain_scores(tree)))
+
+
 def test_references_and_white_space():
     page = '<p title="a > b">\n Fish &amp;\tch<i>ip</i>s,<br>&#233; &lt;b&gt; &amp;amp; 1 < 2 </p>'
     assert main_text(page) == "Fish & chips, é <b> &amp; 1 < 2"
