@@ -6,7 +6,6 @@ are preferred to whatever merely looks like one.
 """
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from stemwood.functions.formula_shape import CALL_NAMES, PREDICTOR_NAMES, formula_status
 from stemwood.functions.formula_text import any_of, normalize_documented_aliases
 from stemwood.functions.parentheses import LABEL, label_parentheses, labelled_group, without_labels
+from stemwood.functions.stance import FAVOURABLE, FORMULA, UNFAVOURABLE, as_signs, stance_of
 from stemwood.functions.text import squish
 from stemwood.operators.cleaning import clean_equation_rows
 from stemwood.operators.frames import exprs, join_on, with_costly_columns
@@ -21,18 +21,6 @@ from stemwood.operators.lookups import clean_references, lookup_entries
 from stemwood.schemas import CATALOG_TAXON, NOTES_SHEET, SHEET_ROW, SOURCE_COLUMNS
 from stemwood.workspace import materialize
 
-# Word stems with which a note speaks against or for an equation; a rejection outweighs praise, and
-# so does praise that is negated.
-STANCES = {
-    "rejected": ("descart", "rechaz", "desaconsej", "obsolet"),
-    "recommended": (
-        *("prefi", "prefer", "recom", "adopt", "convien"),
-        *("se usa", "usamos", "usar", "aplic", "se ajust"),
-    ),
-}
-_PRAISE = rf"\b{any_of(STANCES['recommended'])}"
-_REJECTION = rf"\b{any_of(STANCES['rejected'])}|\b(?:no|nunca) (?:\w+ ){{0,2}}{_PRAISE}"
-
 # Deliberately looser than a computable formula, so that mistyped ones are found whole.
 _CALL = rf"{any_of([*CALL_NAMES, 'log'])} (?=\()"
 _FIRST_TERM, _NEXT_TERM = (
@@ -48,24 +36,25 @@ _IS_FORMULA = rf"(?isU)\A(?=.*\d)(?=.*(?:[*/^×]|\w ?\()).*{_PREDICTOR}"
 
 _SENTENCE_BREAK = r"(?<=[.!?]) (?=\p{Lu})"
 
-# Private-use characters that stand for a formula and for the end of a clause.
-_FORMULA, _BREAK = "\ue002", "\ue003"
-_PROSE = f"[^{_FORMULA}]"
+# The private-use character that stands for the end of a clause.
+_BREAK = "\ue003"
+_PROSE = f"[^{FORMULA}]"
 _YEAR = r"(?:1[89]|20)\d\d"
 # From the strongest to the weakest. The "y" between two authors joins no clauses.
 _CONNECTORS = (r";| (?:pero|mientras|aunque|sino|en cambio) ", rf" y (?!\w+ \(?{_YEAR})", ", ")
 _FIRST_CONNECTOR = "|".join(f"{_PROSE}*?(?:{connector})" for connector in _CONNECTORS)
-_CLAUSE_END = rf"(?iU){_FORMULA}(?:{_FIRST_CONNECTOR})(?=(?>{_PROSE}*?\w){_PROSE}*+{_FORMULA})"
+_CLAUSE_END = rf"(?iU){FORMULA}(?:{_FIRST_CONNECTOR})(?=(?>{_PROSE}*?\w){_PROSE}*+{FORMULA})"
 
 # Author and year, with an optional suffix: "Pérez (1998)", "Pérez et al. 1998-b2".
 _SOURCE = rf"(?U)\b\p{{Lu}}[\p{{L}}\p{{M}}]{{2,}}(?: et al\.?| y \p{{Lu}}\w+)? \(?{_YEAR}[\w-]*"
 
 # An aside that names another taxon only to tell it apart.
-_COMPARISON = rf"(?i),? (?:que [\w ]*?confund\w+ con|a diferencia de|no para) [^,;{_FORMULA}]*+"
+_COMPARISON = rf"(?i),? (?:que [\w ]*?confund\w+ con|a diferencia de|no para) [^,;{FORMULA}]*+"
 # Words of ordinary prose that could pass for a genus or an epithet.
 _COMMON_WORDS = """aunque como desde entre esta este falta figura hasta mientras para pero salvo
     sobre tras"""
-_NAME_START = rf"\b(?!(?i:{any_of(chain(*STANCES.values()))}|{any_of(_COMMON_WORDS.split())}\b))"
+_TAKES_SIDES = any_of([*FAVOURABLE, *UNFAVOURABLE])
+_NAME_START = rf"\b(?!(?i:{_TAKES_SIDES}|{any_of(_COMMON_WORDS.split())}\b))"
 _GENUS = rf"{_NAME_START}[A-Z][a-z]{{3,}}\b(?! \(?{_YEAR})"
 _BINOMIAL = rf"{_GENUS} {_NAME_START}(?:[a-z]{{4,}}|spp?)\b"
 # Where an unlisted name may stand, from the surest place to the least sure.
@@ -88,12 +77,11 @@ def mentioned_formulas(
     note = [name for name in notes.columns if name != "text"]
     clauses = materialize(_clauses(notes, note))
     guesses = (F.regexp_substr("prose", F.lit(f"(?U){place}")) for place in _TAXON_PLACES)
-    stance = F.when(_plain("prose").rlike(_REJECTION), "rejected")
     cited = F.replace(F.regexp_substr("prose", F.lit(_SOURCE)), F.lit("("))
     listed = _listed_taxa(clauses, [*note, *_CLAUSE], taxa, scope)
     described = (
         join_on(clauses, listed, [*note, *_CLAUSE], "left", nulls_match=True)
-        .withColumn("stance", stance.when(_plain("prose").rlike(_PRAISE), "recommended"))
+        .withColumn("signed", as_signs(_plain("prose")))
         .withColumns({"taxon": F.coalesce("listed_taxon", *guesses), "cited": cited})
         .withColumn("spelling", _plain("cited"))
     )
@@ -105,8 +93,8 @@ def mentioned_formulas(
             *exprs("sentence_no", "n_earlier + place + 1 AS formula_no", "ecuacion_raw"),
             normalize_documented_aliases("ecuacion_raw").alias("ecuacion_normalizada"),
             formula_status("ecuacion_raw").alias("status"),
-            *exprs("coalesce(stance, 'mentioned') AS stance", "taxon"),
-            *exprs("coalesce(fuente_clave, cited) AS fuente_clave", "fuente_referencia"),
+            stance_of(F.col("signed"), F.col("place") + 1).alias("stance"),
+            *exprs("taxon", "coalesce(fuente_clave, cited) AS fuente_clave", "fuente_referencia"),
         )
     )
 
@@ -145,7 +133,7 @@ def _clauses(notes: DataFrame, note: Sequence[str]) -> DataFrame:
     sentences = (
         notes.select(*note, F.posexplode(F.split(squish("text"), _SENTENCE_BREAK)))
         .where(F.col("col").rlike(r"\d") & F.col("col").rlike(f"(?iU){any_of(PREDICTOR_NAMES)}"))
-        .withColumn("text", F.translate("col", _FORMULA + _BREAK, ""))
+        .withColumn("text", F.translate("col", FORMULA + _BREAK, ""))
         .selectExpr(*note, "pos + 1 AS sentence_no", "text")
     )
 
@@ -156,16 +144,16 @@ def _clauses(notes: DataFrame, note: Sequence[str]) -> DataFrame:
     # Between the marks, expressions and the text around them take turns.
     marked = F.regexp_replace(label_parentheses("text"), _EXPRESSION, f"{_BREAK}$0{_BREAK}")
     pieces = F.transform(F.split(without_labels(marked), _BREAK), judged)
-    prose = F.expr(f"array_join(transform(pieces, p -> IF(p.hit, '{_FORMULA}', p.text)), '')")
+    prose = F.expr(f"array_join(transform(pieces, p -> IF(p.hit, '{FORMULA}', p.text)), '')")
     parts = {
         "found": F.expr("filter(pieces, p -> p.hit).text"),
         "clauses": F.split(F.regexp_replace(prose, _CLAUSE_END, f"$0{_BREAK}"), _BREAK),
     }
-    earlier = f"regexp_count(array_join(slice(clauses, 1, clause_no), ''), '{_FORMULA}')"
+    earlier = f"regexp_count(array_join(slice(clauses, 1, clause_no), ''), '{FORMULA}')"
     return (
         with_costly_columns(with_costly_columns(sentences, {"pieces": pieces}), parts)
         .selectExpr("*", "posexplode(clauses) AS (clause_no, clause)")
-        .selectExpr("*", f"{earlier} AS n_earlier", f"regexp_count(clause, '{_FORMULA}') AS n_own")
+        .selectExpr("*", f"{earlier} AS n_earlier", f"regexp_count(clause, '{FORMULA}') AS n_own")
         .where("n_own > 0")
         .select(
             *note,
