@@ -3,23 +3,26 @@
 Each stage works on all that the one before has kept. Every stage but the last returns the rows that
 it keeps, with all their columns unchanged, whatever those are called. A null text counts as empty,
 and an empty table stays empty. From the exact dedup on, rows without a ``doc_id`` are gone and rows
-that share one are a single document.
+that share one are a single document. Every stage reads a very long text whole, within one task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.llm.decontamination import drop_contaminated
 from stemwood.llm.exact_dedup import drop_exact_duplicates
 from stemwood.llm.jaccard_join import drop_near_duplicates
-from stemwood.llm.queries import token_report, toxicity_model
+from stemwood.llm.queries import token_report
 from stemwood.llm.tables import load_corpus_table
-from stemwood.llm.toxicity import drop_toxic
-from stemwood.workspace import fresh_folder, releasing_intermediates
+from stemwood.llm.toxicity import drop_toxic, train_toxicity_model
+from stemwood.workspace import run_in_stages
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labelled documents calls toxic."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir))
+    labelled = (load_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, train_toxicity_model(*labelled))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +56,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = fresh_folder(spark, name)
-        with releasing_intermediates(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_in_stages(load_corpus_table(spark, sf_dir, "documents"), stages)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -72,8 +72,32 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.reset(token)
         for folder in made:
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+            _remove_own(spark, folder)
+
+
+def run_in_stages(
+    first: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named stages in turn, each to the stored Parquet result of the one before.
+
+    Once a stage's result is written, its intermediates and the result before it are removed. So the
+    shared folder holds two results at most, and only the last one in the end.
+    """
+    spark, rows, earlier = first.sparkSession, first, None
+    for name, stage in stages:
+        folder = fresh_folder(spark, name)
+        with releasing_intermediates(spark):
+            result = stage(rows)
+            result.write.parquet(folder)
+        if earlier:
+            _remove_own(spark, earlier)
+        rows, earlier = spark.read.schema(result.schema).parquet(folder), folder
+    return rows
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
 
 
 @contextmanager
