@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from stemwood.llm.arrays import lists_of, offsets_of, ranges
 from stemwood.llm.documents import map_texts, with_fields
-from stemwood.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
+from stemwood.llm.license_templates import FRAGMENT, TEMPLATES
 from stemwood.llm.words import Words, words_of
 
 _MARKUP = re.compile(r"[\[\]()|]|\{\w+:\d+\}|[^\[\]()|{}]+|[{}]")
@@ -26,15 +26,16 @@ _RESULT = """n_words long,
     licenses array<struct<label string, first_word long, n_words long, n_exact long>>"""
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = (*LICENSE_NAMES, *LICENSE_NOTICES)
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Add ``n_words`` and ``licenses``: where the text has the wording of a labelled template.
 
     See `stemwood.llm.license_templates` for the markup. A match has its ``label``, its
     ``first_word`` (from 0), its length ``n_words``, and ``n_exact``, the words outside replaceable
-    regions. Matches are in text order, and one that lies within another of its label is left out.
-    A null or empty text has none. Every row is kept, and columns of these names are replaced.
+    regions. Matches are in text order. One that lies within another of its label is left out, and
+    so is a fragment that goes on to be a whole license.
+
+    A null or empty text has none, and a very long one is scanned whole. Every row is kept, and
+    columns of these names are replaced.
     """
     automaton = TemplateAutomaton(templates)
     found = map_texts(lambda chunks: map(automaton.scan, chunks), _RESULT)
@@ -100,7 +101,10 @@ class TemplateAutomaton:
     def scan(self, texts: pa.Array) -> pa.Array:
         """The number of words and the matches of each text."""
         words = Words(texts)
-        label, start, end, n_exact = _outermost(self._run(words))
+        found = _outermost(self._run(words))
+        whole = ~np.char.endswith(self._labels, FRAGMENT)[found[0]]
+        kept = whole | ~np.isin(found[1], found[1, whole])
+        label, start, end, n_exact = (row[kept] for row in found)
         first_word = start - words.offsets[words.text_of[start]]
         labels = pa.array(self._labels, pa.string()).take(label)
         fields = [labels, first_word, end - start, n_exact]

@@ -15,13 +15,13 @@ from stemwood.llm.fill_in_middle import fill_in_middle, restore
 from stemwood.llm.html_extraction import extract_main_text
 from stemwood.llm.jaccard_join import jaccard_join
 from stemwood.llm.language_id import identify_language, train_language_model
-from stemwood.llm.license_templates import LICENSE_NAMES
+from stemwood.llm.license_templates import FRAGMENT, LICENSE_NAMES
 from stemwood.llm.licenses import scan_licenses
 from stemwood.llm.pii import replace_pii
 from stemwood.llm.simhash import find_simhash_duplicates
 from stemwood.llm.suffix_dedup import remove_repeated_passages
 from stemwood.llm.tables import load_corpus_table
-from stemwood.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from stemwood.llm.toxicity import score_toxicity, train_toxicity_model
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Spark hides the value of a setting with "secret" in its name from logs.
@@ -54,12 +54,6 @@ def token_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model learned from the folder's labelled documents outside the held-out fold."""
-    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return train_toxicity_model(docs, labels.where(~in_fold(*_TOXICITY_HELD_OUT)))
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is directly linked with."""
     linked = jaccard_join(load_corpus_table(spark, data_dir, "documents"))
@@ -89,22 +83,29 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the held-out labels."""
-    docs = load_corpus_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", in_fold(*_TOXICITY_HELD_OUT).alias("held_out"), "text")
-    return score_toxicity(docs, toxicity_model(spark, data_dir)).drop("text")
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(*_TOXICITY_HELD_OUT)
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    scored = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.drop("text")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (``base``), and those whose notices it carries.
 
-    The score grows with the longest exact wording: 0 for none, 0.5 for four words, towards 1.
+    The score grows with the longest exact wording: 0 for none, 0.5 for four words, towards 1. The
+    mere fragment of a license counts as four words.
     """
     docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     families = [label for label, _ in LICENSE_NAMES]
     base = F.filter("licenses", lambda match: match["label"].isin(families))
+
+    def evidence(match: Column) -> Column:
+        return F.when(match["label"].endswith(FRAGMENT), 4).otherwise(match["n_exact"])
+
     return (
         scan_licenses(docs)
-        .withColumn("base", base)
+        .withColumns({"base": base, "n_exact": F.array_max(F.transform("licenses", evidence))})
         .selectExpr(
             "doc_id",
             "n_words",
@@ -113,7 +114,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
             "array_max(base.first_word) AS last_word",
             "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
             "array_join(sort_array(array_distinct(licenses.label)), ',') AS labels",
-            "1 - pow(0.5D, coalesce(array_max(licenses.n_exact), 0) / 4) AS score",
+            "1 - pow(0.5D, coalesce(n_exact, 0) / 4) AS score",
         )
     )
 

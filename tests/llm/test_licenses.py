@@ -1,6 +1,11 @@
+import re
+
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from stemwood.llm.license_templates import LICENSE_TEXTS, TEMPLATES
 from stemwood.llm.licenses import TemplateAutomaton, scan_licenses
 from tests.llm.corpora import by_id, documents
 
@@ -46,6 +51,94 @@ def test_names_and_notices_are_labelled(spark):
     assert found == dict(enumerate(expected.values()))
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def filled_in(label):
+    wording = re.sub(r"\((\w+)\|.*?\)", r"\1", dict(LICENSE_TEXTS)[label])
+    return re.sub(r"\{.*?\}", "Acme", wording)
+
+
+@pytest.mark.parametrize(
+    ("label", "text", "place"),
+    [
+        ("mit-text", MIT, "including without"),
+        ("mit-text", MIT, "THE SOFTWARE IS"),
+        ("bsd-2-clause", filled_in("bsd-2-clause"), "This software is"),
+        ("bsd-3-clause", filled_in("bsd-3-clause"), "This software is"),
+        ("isc", filled_in("isc"), "The software is"),
+        ("unlicense", filled_in("unlicense"), "In jurisdictions"),
+    ],
+    ids="mit_grant mit_conditions bsd_2 bsd_3 isc unlicense".split(),
+)
+def test_an_added_clause_or_a_missing_end_leaves_only_a_fragment(label, text, place):
+    altered = [text.replace(place, f"{added}. {place}") for added in ("No commercial use", "Never")]
+    found = TemplateAutomaton(TEMPLATES).scan(pa.array([text, *altered, text[:-60]])).to_pylist()
+    fragment = f"{label.partition('-')[0]}-fragment"
+    labels = [[match["label"] for match in one["licenses"]] for one in found]
+    assert labels == [[label], *[[fragment]] * 3]
+
+
+# A region is a word, the greatest length of a replaceable one, or a bracket with its wordings.
+REGIONS = st.recursive(
+    st.sampled_from(["a", "b", "c", 1, 3]),
+    lambda inner: st.tuples(
+        st.sampled_from(["[]", "()"]), st.lists(st.lists(inner, max_size=3), min_size=1, max_size=3)
+    ),
+    max_leaves=6,
+)
+
+
+def markup_of(regions):
+    def spelled(region):
+        if isinstance(region, tuple):
+            return "|".join(map(markup_of, region[1])).join(region[0])
+        return region if isinstance(region, str) else f"{{name:{region}}}"
+
+    return " ".join(map(spelled, regions))
+
+
+def backtracked(regions, words):
+    """The length and the exact words of every way in which the regions match the first words."""
+    if not regions:
+        yield 0, 0
+    elif isinstance(first := regions[0], tuple):
+        for wording in [*first[1], *[[]] * (first[0] == "[]")]:
+            yield from backtracked([*wording, *regions[1:]], words)
+    else:
+        is_word = isinstance(first, str)
+        most = words[:1] == [first] if is_word else min(first, len(words))
+        for taken in range(1, most + 1):
+            for length, n_exact in backtracked(regions[1:], words[taken:]):
+                yield length + taken, n_exact + is_word
+
+
+@given(st.lists(REGIONS, max_size=4), st.lists(st.sampled_from("aabcd"), max_size=14))
+def test_the_automaton_equals_a_backtracking_matcher(regions, words):
+    regions, expected, reach = ["a", *regions], [], 0
+    for start in range(len(words)):
+        length, n_exact = max(backtracked(regions, words[start:]), default=(0, 0))
+        if length and start + length > reach:
+            expected.append(("made-up", start, length, n_exact))
+            reach = start + length
+    automaton = TemplateAutomaton([("made-up", markup_of(regions))])
+    (found,) = automaton.scan(pa.array([" ".join(words)])).to_pylist()
+    assert [tuple(match.values()) for match in found["licenses"]] == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "cc by"), (3, "cc cc by " * 200_000), (4, "cc"), (4, "by")]
     docs = documents(spark, rows)
