@@ -42,19 +42,21 @@ class Forest:
         )
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, rising: np.ndarray, n_trees: int) -> Forest:
-    """Newton boosting of the logistic loss, with splits chosen from histograms.
+def fit_forest(
+    rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, rising: np.ndarray, n_trees: int
+) -> Forest:
+    """Newton boosting of the weighted logistic loss, with splits chosen from histograms.
 
     A feature marked as ``rising`` is split only where its greater values favour label 1.
     """
     cuts = np.stack([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, rows.T)])
-    base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    base = float(np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 0.5)))
     margins, everyone = np.full(len(rows), base), np.arange(len(rows))
     features, thresholds, leaves = [], [], []
     for _ in range(n_trees):
         chance = 1 / (1 + np.exp(-margins))
-        residual, curvature = labels - chance, chance * (1 - chance)
+        residual, curvature = weights * (labels - chance), weights * chance * (1 - chance)
         node = np.zeros(len(rows), np.int64)
         for level in range(_DEPTH):
             feature, last_bin = _best_splits(bins, node, 1 << level, residual, curvature, rising)
@@ -103,14 +105,17 @@ def _best_splits(
     return np.divmod(gain.reshape(n_nodes, -1).argmax(axis=1), _N_BINS)
 
 
-def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The knots of the closest non-decreasing map from margin to share of label 1.
+def fit_isotonic(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The knots of the closest non-decreasing map from margin to weighted share of label 1.
 
     Adjacent violators are pooled. Without rows, everything maps to 0.
     """
-    values, group, sizes = np.unique(margins, return_inverse=True, return_counts=True)
-    pools: list[tuple[float, float, float, int]] = []
-    for high, positives, size in zip(values, np.bincount(group, labels), sizes):
+    values, group = np.unique(margins, return_inverse=True)
+    sums = np.bincount(group, weights * labels), np.bincount(group, weights)
+    pools: list[tuple[float, float, float, float]] = []
+    for high, positives, size in zip(values, *sums):
         low = high
         while pools and pools[-1][2] * size >= positives * pools[-1][3]:
             low, _, more_positives, more = pools.pop()

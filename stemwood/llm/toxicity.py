@@ -3,6 +3,9 @@
 The lexicon, the trees and the calibration all learn from one labelled sample, so they are
 cross-fitted. A text's training features use the lexicon of the other folds, and the calibration
 sees each text's margin from the trees of the other folds.
+
+Every sampled row takes part. Copies fall into one fold and share the weight of a single text, lest
+the words of a much-copied text look toxic.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from stemwood.llm.arrays import gathered, group_offsets, lists_of, mix, text_chunks
 from stemwood.llm.boosting import Forest, fit_forest, fit_isotonic
 from stemwood.llm.documents import map_texts, store, text_of
+from stemwood.llm.selection import broadcast_if_small
 from stemwood.llm.toxicity_features import WEIGHT_TIERS, Lexicon, term_hashes, toxicity_features
 from stemwood.llm.words import Words, shingle_sets
 from stemwood.operators.frames import exprs
@@ -26,7 +30,11 @@ THRESHOLD = 0.3
 
 _N_FOLDS = 5
 _COUNTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_N_FOLDS)]
+_DESCRIBED = "draw long, fold long, toxic int, weight double, features array<double>"
 _USES_PER_COUNT = 2_000_000
+_N_PROBES = 16
+# Weights are multiples of this, so that their sums do not depend on the order of adding.
+_WEIGHT_UNIT = 2.0**-24
 # Each term is weighed as if it had this many more uses in clean texts, which tempers rare ones.
 _PRIOR_CLEAN_USES = 2
 
@@ -46,34 +54,28 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 30_000,
-    max_terms: int = 20_000,
-    n_trees: int = 50,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, n_trees: int = 50
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic``) and their texts.
 
-    The rows are chosen by a hash of their id, and the lexicon keeps its ``max_terms`` best attested
-    terms. Labels other than 0 and 1 are ignored, and of conflicting ones 1 counts. If all labels
-    are alike, so are all scores; without any, all scores are 0.
+    The rows are chosen by a hash of their id. Labels other than 0 and 1 are ignored, and of
+    conflicting ones 1 counts. If all labels are alike, so are all scores; without any, all are 0.
     """
     sample = _sample(docs, labels, max_rows)
-    lexicon, fold_lexicons = _learn_lexicons(sample, max_terms)
+    lexicon, fold_lexicons = _learn_lexicons(sample)
     describe = partial(_describe, lexicons=fold_lexicons)
-    described = sample.mapInArrow(describe, "family long, toxic int, features array<double>")
-    table = described.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
+    table = sample.mapInArrow(describe, _DESCRIBED).toArrow().sort_by("draw")
     names = list(toxicity_features(pa.array([""]), lexicon))
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(names))
-    toxic, folds = table["toxic"].to_numpy(), table["family"].to_numpy() % _N_FOLDS
+    toxic, folds, weights = (table[name].to_numpy() for name in ("toxic", "fold", "weight"))
 
     rising = np.array([name != "n_words" for name in names])
     forests, margins = [], np.zeros(len(rows))
     for fold in range(_N_FOLDS):
-        left_out = folds == fold
-        forests.append(fit_forest(rows[~left_out], toxic[~left_out], rising, n_trees))
-        margins[left_out] = forests[-1].margins(rows[left_out])
-    return ToxicityModel(lexicon, Forest.average(forests), fit_isotonic(margins, toxic))
+        used = folds != fold
+        forests.append(fit_forest(rows[used], toxic[used], weights[used], rising, n_trees))
+        margins[~used] = forests[-1].margins(rows[~used])
+    return ToxicityModel(lexicon, Forest.average(forests), fit_isotonic(margins, toxic, weights))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -86,7 +88,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the ``score`` of ``text``, and ``predicted``: 1 from the threshold on, else 0.
 
-    Every row is kept, and columns of these names are replaced.
+    A very long text is scored whole. Every row is kept, and columns of these names are replaced.
     """
     scored = docs.withColumn("score", toxicity_score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -98,7 +100,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """One ``text`` per label and ``family`` of copies, lest a copied text's words look toxic."""
+    """Each chosen ``text`` with its label, its ``fold`` and its ``weight``.
+
+    A few shingles of a text are drawn by MinHash. It has an equal share in each with the other
+    texts of its label that drew the same, and its weight is the mean of those shares.
+    """
     chosen = (
         labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic")
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -107,24 +113,36 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return store(
+    labelled = (
         docs.select("doc_id", text_of().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("family", map_texts(partial(map, _least_shingles), "long"))
-        .groupBy("family", "toxic")
-        .agg(F.min("text").alias("text"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+    )
+    probes = map_texts(partial(map, _probes), "array<long>").alias("probes")
+    rows = store(labelled.select(F.expr("xxhash64(text, toxic) AS draw"), "toxic", "text", probes))
+    weights = (
+        rows.selectExpr("draw", "toxic", "posexplode(probes) AS (place, probe)")
+        .selectExpr("draw", "1 / count(*) OVER (PARTITION BY toxic, place, probe) AS share")
+        .groupBy("draw")
+        .agg((F.avg(F.ceil(F.col("share") / _WEIGHT_UNIT)) * _WEIGHT_UNIT).alias("weight"))
+    )
+    return rows.join(broadcast_if_small(store(weights)), "draw").selectExpr(
+        "draw", f"pmod(probes[0], {_N_FOLDS}) AS fold", "toxic", "weight", "text"
     )
 
 
-def _least_shingles(texts: pa.Array) -> pa.Array:
+def _probes(texts: pa.Array) -> pa.Array:
     hashes, offsets = shingle_sets(texts, 5)
-    least = np.append(hashes, np.uint64(0))[offsets[:-1]] * (np.diff(offsets) > 0)
-    return pa.array(mix(least).view(np.int64))
+    probes, has_words = np.zeros((len(texts), _N_PROBES), np.uint64), np.diff(offsets) > 0
+    for place, multiplier in enumerate(mix(np.arange(_N_PROBES)) | 1):
+        probes[has_words, place] = np.minimum.reduceat(hashes * multiplier, offsets[:-1][has_words])
+    return lists_of(mix(probes).view(np.int64).ravel(), np.arange(len(texts) + 1) * _N_PROBES)
 
 
-def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
+def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of the whole sample, and for each fold that of all other folds."""
-    schema = ", ".join(f"{name} long" for name in ["term", *_COUNTS])
+    schema = ", ".join(["term long", *(f"{name} double" for name in _COUNTS)])
     clean_counts, toxic_counts = _COUNTS[:_N_FOLDS], _COUNTS[_N_FOLDS:]
     n_toxic = " + ".join(toxic_counts)
     fewest_clean = f"{' + '.join(clean_counts)} - greatest({', '.join(clean_counts)})"
@@ -132,16 +150,12 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
         sample.mapInArrow(_count_terms, schema)
         .groupBy("term")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTS)))
-        .withColumn("lead", F.expr(f"{n_toxic} - ({fewest_clean})"))
-        .where(f"lead >= {_PRIOR_CLEAN_USES}")
-        .orderBy(F.desc("lead"), "term")
-        .limit(max_terms)
-        .drop("lead")
-        .collect()
+        .where(f"{n_toxic} - ({fewest_clean}) >= {_PRIOR_CLEAN_USES}")
+        .toArrow()
     )
-    table = np.array(table, np.int64).reshape(-1, 1 + len(_COUNTS))
-    table = table[np.argsort(table[:, 0].astype(np.uint64))]
-    terms, (clean, toxic) = table[:, 0].astype(np.uint64), np.split(table[:, 1:], 2, axis=1)
+    table = table.take(np.argsort(table["term"].to_numpy().view(np.uint64)))
+    terms = table["term"].to_numpy().view(np.uint64)
+    clean, toxic = np.split(np.column_stack([table[name] for name in _COUNTS]), 2, axis=1)
 
     def lexicon_of(folds: np.ndarray) -> Lexicon:
         pro, contra = toxic[:, folds].sum(axis=1), clean[:, folds].sum(axis=1)
@@ -160,20 +174,19 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = words.hashes ^ mix(words.text_of)
         order = np.argsort(uses)
         distinct = order[group_offsets(uses[order])[:-1]]
-        count = chunk["toxic"].to_numpy() * _N_FOLDS + chunk["family"].to_numpy() % _N_FOLDS
-        count = count[words.text_of[distinct]]
+        count = chunk["toxic"].to_numpy() * _N_FOLDS + chunk["fold"].to_numpy()
+        text = words.text_of[distinct]
+        added = {"count": count[text], "weight": chunk["weight"].take(text)}
         for terms in term_hashes(words):
-            yield pa.record_batch({"term": terms[distinct], "count": count})
+            yield pa.record_batch({"term": terms[distinct], **added})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uses in gathered(_term_uses(batches), _USES_PER_COUNT):
         terms = uses["term"].dictionary_encode()
-        indices, count = terms.indices.to_numpy(), uses["count"].to_numpy()
-        counts = {
-            name: np.bincount(indices[count == index], minlength=len(terms.dictionary))
-            for index, name in enumerate(_COUNTS)
-        }
+        cells = uses["count"].to_numpy() * len(terms.dictionary) + terms.indices.to_numpy()
+        sums = np.bincount(cells, uses["weight"], len(_COUNTS) * len(terms.dictionary))
+        counts = dict(zip(_COUNTS, np.split(sums, len(_COUNTS)), strict=True))
         yield pa.record_batch({"term": terms.dictionary.view(pa.int64()), **counts})
 
 
@@ -186,8 +199,8 @@ def _describe(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         for fold, lexicon in enumerate(lexicons):
-            part = chunk.filter(chunk["family"].to_numpy() % _N_FOLDS == fold)
+            part = chunk.filter(chunk["fold"].to_numpy() == fold)
             if len(part):
                 rows = _feature_rows(part["text"], lexicon)
                 features = lists_of(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
-                yield part.select(["family", "toxic"]).append_column("features", features)
+                yield part.drop_columns("text").append_column("features", features)

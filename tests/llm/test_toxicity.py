@@ -1,13 +1,17 @@
 import random
+import re
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from stemwood.llm import toxicity
 from stemwood.llm.boosting import fit_forest, fit_isotonic
 from stemwood.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from stemwood.llm.toxicity_features import Lexicon, toxicity_features
-from tests.llm.corpora import SYLLABLES, by_id, documents, prose
+from stemwood.llm.toxicity_features import INSULTS, SECOND_PERSON, Lexicon, toxicity_features
+from stemwood.llm.words import Words
+from tests.llm.corpora import SYLLABLES, by_id, documents, plain_words, prose
 
 
 def labelled_texts(seed, n_texts):
@@ -66,13 +70,79 @@ def test_features_see_aim_capitals_and_masking_within_one_text():
     assert features["drawn_out"].tolist() == [0, 0, 0, 0, 0.25, 0]
 
 
+def test_texts_that_share_a_footer_all_reach_the_fit_and_copies_weigh_as_one(spark, monkeypatch):
+    dice, fitted = random.Random(19), []
+    footer, copied = prose(dice, 60), prose(dice, 40)
+    texts = [*(f"{prose(dice, 20)} {footer}" for _ in range(2_000)), *[copied] * 500]
+    labels = labels_of(spark, [(number, int(number >= 2_000)) for number in range(len(texts))])
+    monkeypatch.setattr(toxicity, "fit_isotonic", lambda *columns: fitted.extend(columns))
+    train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    _, toxic, weights = fitted
+    assert np.bincount(toxic).tolist() == [2_000, 500]
+    assert weights[toxic == 0].sum() > 200 and weights[toxic == 1].sum() == pytest.approx(1, 1e-3)
+
+
+def plain_features(text, lexicon):
+    words, data = plain_words(text.lower()), text.encode()
+    unmasked = [word.translate(str.maketrans("431057", "aeiost")) for word in words]
+    insults = [float(word in INSULTS) for word in unmasked]
+    by_word = [lexicon.get(word, 0) for word in words]
+    by_any = list(map(max, insults, by_word))
+    hits = [place for place, weight in enumerate(by_any) if weight >= 0.85]
+    addresses = [place for place, word in enumerate(words) if word in SECOND_PERSON]
+    tiers, letter = (0.5, 0.7, 0.85, 0.95), rb"[A-Za-z\x80-\xff]"
+    counts = [
+        sum(insults),
+        *(sum(weight >= tier for weight in some) for some in (by_word, by_any) for tier in tiers),
+        len(addresses),
+        sum(any(abs(hit - place) <= 5 for place in addresses) for hit in hits),
+    ]
+    habits = [rb"[A-Z]", rb"[!?]", f"[{re.escape(punctuation)}]".encode()]
+    habits += [rb"(?=%s[013457!#$*@]%s)" % (letter, letter), rb"(?=(%s)\1\1)" % letter]
+    return [
+        len(words),
+        *(count / (len(words) + 50) for count in counts),
+        max((sum(abs(hit - other) <= 25 for other in hits) for hit in hits), default=0),
+        *(len(re.findall(habit, data)) / max(len(data), 1) for habit in habits),
+    ]
+
+
+def test_features_equal_a_plain_version():
+    # The abuse is made up for the test.
+    dice, weights = random.Random(20), {"grub": 0.6, "grubnik": 0.9, "snarfle": 0.99}
+    words = [*weights, *"You tú 1D10T moron sh*t sooo ?!".split(), *SYLLABLES * 3]
+    texts = [" ".join(dice.choices(words, k=dice.randrange(120))) for _ in range(100)]
+    hashes = Words(pa.array(list(weights))).hashes
+    lexicon = Lexicon(np.sort(hashes), np.array(list(weights.values()))[np.argsort(hashes)])
+    found = np.column_stack(list(toxicity_features(pa.array(texts), lexicon).values()))
+    assert found == pytest.approx(np.array([plain_features(text, weights) for text in texts]))
+
+
+def test_scores_equal_a_walk_through_each_tree(model):
+    texts, forest = pa.array([text for _, text, _ in labelled_texts(21, 30)]), model.forest
+
+    def margin(row):
+        total = forest.base
+        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+            total += leaves[node - len(features)]
+        return total
+
+    rows = zip(*toxicity_features(texts, model.lexicon).values(), strict=True)
+    expected = [np.interp(margin(row), *model.calibration) for row in rows]
+    assert model.scores(texts).to_pylist() == pytest.approx(expected)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((3000, 3))
     labels = (rows[:, 0] > 0.5) & (rows[:, 1] < 0.4)
-    forest = fit_forest(rows[:2000], labels[:2000], np.array([True, False, True]), 40)
+    rising = np.array([True, False, True])
+    forest = fit_forest(rows[:2000], labels[:2000], np.ones(2000), rising, 40)
     assert ((forest.margins(rows[2000:]) > 0) == labels[2000:]).mean() > 0.97
 
 
 def test_isotonic_fit_pools_violators():
-    knots = fit_isotonic(np.array([1.0, 2, 3, 4, 5, 5]), np.array([0, 1, 0, 0, 1, 1]))
+    knots = fit_isotonic(np.array([1.0, 2, 3, 4, 5, 5]), np.array([0, 1, 0, 0, 1, 1]), np.ones(6))
     assert np.interp([0, 2, 4, 9], *knots) == pytest.approx([0, 1 / 3, 1 / 3, 1])
