@@ -105,7 +105,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
     A text is ambiguous if its language leads the runner-up by less than ``min_lead``; a tie goes to
     the first language in alphabetical order. A null text or one without a letter is ``und``, with
-    score 0, and ambiguous. Every row is kept, and columns of these names are replaced.
+    score 0, and ambiguous. A very long text is counted whole, a megabyte at a time. Every row is
+    kept, and columns of these names are replaced.
     """
 
     def identify(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:

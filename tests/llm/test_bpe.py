@@ -1,11 +1,14 @@
 import os
 import random
+from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from stemwood.llm import bpe
 from stemwood.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, encode_and_decode
-from stemwood.llm.queries import RANKS_FILE
+from stemwood.llm.queries import RANKS_FILE, bpe_round_trip
 from tests.llm.corpora import by_id, documents, prose
 
 
@@ -19,7 +22,7 @@ def awkward_texts():
     alphabet = "ab 'stl\n\t\r\0\x1c\x85\xa0\u2028\u3000é中😀\u0301½٣1.-"
     return [
         *(None, "", " ", "I'll say it's  DONE.\n\n", "<|endoftext|>", "aaaaa", "   x   "),
-        *("a" * size for size in (254, 255, 256, 257, 30_001)),
+        *("a" * size for size in (31, 32, 33, 254, 255, 256, 257, 30_001)),
         "".join(dice.choices("etaoinshr", k=20_000)),
         "".join(map(chr, range(0x0700))),
         "中文没有空格" * 200,
@@ -28,10 +31,35 @@ def awkward_texts():
     ]
 
 
-def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
+def tiktoken_for(vocabulary):
     ranks = dict(zip(vocabulary.pieces["piece"].tolist(), vocabulary.pieces["token"].tolist()))
-    other = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = awkward_texts()
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_the_report_has_the_digests_of_what_tiktoken_gives(spark, data_dir, vocabulary):
+    other, expected = tiktoken_for(vocabulary), {}
+    for doc_id, text in by_id(spark.read.parquet(f"{data_dir}/documents.parquet"), "text").items():
+        ids = other.encode_ordinary(text or "")
+        contents = " ".join(map(str, ids)).encode(), other.decode_bytes(ids)
+        expected[doc_id] = (len(ids), *(sha256(content).hexdigest() for content in contents))
+    report = bpe_round_trip(spark, data_dir)
+    assert by_id(report, "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_seams_are_mended_whatever_the_order_of_the_ranks(seed):
+    dice = random.Random(seed)
+    pieces = [bytes(dice.choices(b"ab", k=dice.randint(2, 5))) for _ in range(40)]
+    pieces = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *pieces])
+    shuffled = Vocabulary.from_ranks({piece: rank for rank, piece in enumerate(pieces)})
+    words = ["".join(dice.choices("ab", k=dice.randint(1, 300))) for _ in range(100)]
+    words += ["b" + "a" * 999, "a" + "ab" * 500]
+    found = bpe._Codec(shuffled).encode(pa.array(words)).to_pylist()
+    assert found == tiktoken_for(shuffled).encode_ordinary_batch(words)
+
+
+def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
+    other, texts = tiktoken_for(vocabulary), awkward_texts()
     result = encode_and_decode(documents(spark, enumerate(texts)), vocabulary)
     for doc_id, found in by_id(result, "token_ids", "decoded").items():
         text = texts[doc_id] or ""

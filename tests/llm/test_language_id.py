@@ -1,4 +1,9 @@
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
+from functools import reduce
 from string import ascii_lowercase
 
 import numpy as np
@@ -50,6 +55,36 @@ def test_mixed_long_and_odd_texts(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def plain_prediction(model, text):
+    data = re.sub(r"[^a-z\x80-\U0010ffff]", " ", f" {text.lower()} ").encode()
+    ngrams = [data[at : at + size] for size in range(1, 5) for at in range(len(data) - size + 1)]
+    buckets = Counter(
+        reduce(lambda value, byte: (value + byte) * 0x9E3779B1 % 2**32, ngram, 0) >> 18
+        for ngram in ngrams
+    )
+    margins = sum(model.weights[key] * math.sqrt(n / len(ngrams)) for key, n in buckets.items())
+    odds = {
+        language: math.exp(-4 * sum(reliability * np.exp(-bits * margins)))
+        for language, bits, reliability in zip(model.languages, model.code, model.reliability)
+    }
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), 1e-4)
+
+
+def test_predictions_equal_a_plain_version(spark, model):
+    dice = random.Random(22)
+    texts = [f"¡É{sentence(dice, language, 4)}, 42!" for language in LANGUAGES * 3]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(identify_language(docs, model), "lang_pred", "score")
+    assert found == {doc_id: plain_prediction(model, text) for doc_id, text in enumerate(texts)}
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(spark):
+    two = train_language_model(labelled(spark, [("zeta", "zz"), ("alfa", "aa")]))
+    undecided = replace(two, weights=np.zeros_like(two.weights))
+    found = identify_language(documents(spark, [(1, "zeta")]), undecided)
+    assert by_id(found, "lang_pred", "runner_up", "ambiguous") == {1: ("aa", "zz", True)}
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("abc", "xx")], ("xx", 1))])
 def test_too_few_languages(spark, rows, expected):
     few = train_language_model(labelled(spark, rows))
