@@ -2,31 +2,40 @@
 
 A first scan lists the distinct entities. Each draws a keyed surrogate, and draws again as long as
 that is a real value or belongs to another entity. A second scan rewrites the texts. It can repeat
-any draw by itself, so it is told only about the few entities that needed more than one.
+a first draw by itself, so it is told only about the entities that ended up with another.
 """
 
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stemwood.llm.arrays import text_chunks
 from stemwood.llm.documents import store, text_of
+from stemwood.llm.person_names import usual_gender
 from stemwood.llm.pii_detection import Mention, find_mentions
-from stemwood.llm.surrogates import draw_surrogate, in_style_of
-from stemwood.operators.frames import union_all
+from stemwood.llm.surrogates import ATTEMPTS_PER_WIDTH, capacity_of, draw_surrogate, in_style_of
+from stemwood.operators.frames import join_on, union_all
 
 _ENTITY = ["kind", "value"]
-_MENTIONS = pa.schema([("text_hash", pa.int64()), ("kind", pa.string()), ("value", pa.string())])
+_NAMED = {"kind": pa.string(), "value": pa.string()}
+_MENTION = pa.struct({"text_hash": pa.int64(), **_NAMED, "gender": pa.int32()})
+_PROPOSAL = pa.struct(
+    {**_NAMED, "attempt": pa.int64(), "surrogate": pa.string(), "usual": pa.bool_()}
+)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _REWRITTEN = "text string, entities array<struct<kind string, start long, end long>>"
 _MAX_BROADCAST_BYTES = 32 << 20
+_PROPOSALS_PER_BATCH = 10_000
+# The entities that are left make ever more attempts at once, up to so many together.
+_PROPOSALS_PER_PASS = 1_000_000
 
 
 def replace_pii(docs: DataFrame, key: bytes | None = None) -> DataFrame:
@@ -35,25 +44,26 @@ def replace_pii(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     Names, credentials, street, e-mail, IP and hardware addresses, and phone, card, account and
     social security numbers are replaced. All mentions of an entity get one surrogate, however they
     are punctuated; different entities get different ones, and none gets a value that occurs in the
-    corpus. Given names are the exception to the last rule: they trade places within their script
-    and gender.
+    corpus. Given names are the exception to the last rule: they get other common names of their
+    script and gender, which their titles tell, or else their ending. If more than half of all
+    numbers of a format occur, these rules cannot be met, and that is an error.
 
     Keep ``key`` secret. Without one, a digest of all entities serves, so that a rerun gives the
     same result, but another corpus gives other surrogates.
 
-    A text without personal data is unchanged, a null one included, and has no entities. Every row
-    is kept, and an ``entities`` column is replaced.
+    A text without personal data is unchanged, a null one included, and has no entities. A very long
+    one is searched whole. Every row is kept, and an ``entities`` column is replaced.
     """
     hashed = docs.select(text_of().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    mentions = store(hashed.mapInArrow(_list_mentions, "text_hash long, kind string, value string"))
-    entities = store(mentions.select(*_ENTITY).where("kind <> 'given_name'").distinct())
+    mentions = store(hashed.mapInArrow(_list_mentions, from_arrow_type(_MENTION)))
+    entities = store(mentions.groupBy(*_ENTITY).agg(F.expr("int(sign(sum(gender))) AS gender")))
     key = _digest_of(entities) if key is None else key
 
-    redrawn = store(mentions.join(assign_surrogates(entities, key).where("attempt > 0"), _ENTITY))
+    redrawn = store(join_on(mentions, assign_surrogates(entities, key).where("NOT usual"), _ENTITY))
     by_text = redrawn.groupBy("text_hash").agg(
-        F.collect_set(F.struct(*_ENTITY, "attempt")).alias("redraws")
+        F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("redraws")
     )
-    (n_bytes,) = redrawn.selectExpr("coalesce(sum(octet_length(value) + 64), 0)").first()
+    (n_bytes,) = redrawn.selectExpr("coalesce(sum(2 * octet_length(value) + 64), 0)").first()
     if n_bytes <= _MAX_BROADCAST_BYTES:
         by_text = F.broadcast(by_text)
 
@@ -73,26 +83,48 @@ def replace_pii(docs: DataFrame, key: bytes | None = None) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``, and the ``attempt`` that drew it.
+    """A ``surrogate`` for each stored ``kind``, ``value`` and ``gender``; ``usual`` if drawn first.
 
-    Of the entities that draw the same free surrogate at once, the least value gets it.
+    Each entity claims the first of its attempts that is free. Of those that claim the same one at
+    once, the least value gets it.
     """
-    pending, n_pending, settled = entities, entities.count(), []
-    taken = entities.selectExpr("kind", "value AS surrogate")
-    for attempt in count():
-        propose = partial(_propose, key=key, attempt=attempt)
+    pending, n_pending, settled, attempts = entities, entities.count(), [], range(1)
+    taken = entities.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
+    while True:
+        propose = partial(_propose, key=key, attempts=attempts)
         won = store(
-            pending.mapInArrow(propose, "kind string, value string, surrogate string")
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"))
+            pending.mapInArrow(propose, from_arrow_type(_PROPOSAL))
+            .where("surrogate <> value")
             .join(taken, ["kind", "surrogate"], "left_anti")
+            .groupBy(*_ENTITY)
+            .agg(F.expr("min(struct(attempt, surrogate, usual)) AS claim"))
+            .groupBy("kind", "claim.surrogate")
+            .agg(F.expr("min(struct(value, claim.usual)) AS winner"))
+            .select("kind", "surrogate", "winner.*")
         )
-        settled.append(won.withColumn("attempt", F.lit(attempt)))
+        settled.append(won)
         n_pending -= won.count()
         if not n_pending:
             return union_all(settled)
+        if ATTEMPTS_PER_WIDTH - 1 in attempts:
+            _require_room(entities)
         pending = store(pending.join(won, _ENTITY, "left_anti"))
         taken = taken.union(won.select("kind", "surrogate"))
+        n_attempts = min(2 * len(attempts), max(1, _PROPOSALS_PER_PASS // n_pending))
+        attempts = range(attempts.stop, attempts.stop + n_attempts)
+
+
+def _require_room(entities: DataFrame) -> None:
+    def capacities(kinds: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(map(capacity_of, kinds.to_pylist(), values.to_pylist()), pa.float64())
+
+    capacity = F.arrow_udf(capacities, "double")(*_ENTITY).alias("capacity")
+    formats = entities.select("kind", capacity).groupBy("kind", "capacity").count()
+    if full := formats.where("2 * count > capacity").first():
+        raise ValueError(
+            f"{full['count']} of the {full.capacity:.0f} values of a {full.kind} format occur, "
+            "which leaves too few to give each a surrogate of its own"
+        )
 
 
 def _digest_of(entities: DataFrame) -> bytes:
@@ -103,28 +135,33 @@ def _digest_of(entities: DataFrame) -> bytes:
 def _list_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         rows = {
-            (chunk["text_hash"][index].as_py(), mention.kind, mention.value)
+            (chunk["text_hash"][index].as_py(), mention.kind, mention.value, mention.gender)
             for index, _, mentions in find_mentions(chunk["text"])
             for mention in mentions
         }
-        yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_MENTIONS)))
+        yield pa.RecordBatch.from_struct_array(pa.array(list(rows), _MENTION))
 
 
 def _propose(
-    batches: Iterator[pa.RecordBatch], key: bytes, attempt: int
+    batches: Iterator[pa.RecordBatch], key: bytes, attempts: range
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entities = zip(batch["kind"].to_pylist(), batch["value"].to_pylist())
-        drawn = [draw_surrogate(key, kind, value, attempt) for kind, value in entities]
-        yield batch.select(_ENTITY).append_column("surrogate", pa.array(drawn, pa.string()))
+    def proposals(kind: str, value: str, gender: int) -> Iterator[tuple]:
+        is_as_usual = not gender or gender == usual_gender(value)
+        for attempt in attempts:
+            surrogate = draw_surrogate(key, kind, value, attempt, gender)
+            yield kind, value, attempt, surrogate, is_as_usual and not attempt
+
+    rows = (row for batch in batches for one in batch.to_pylist() for row in proposals(**one))
+    for some in batched(rows, _PROPOSALS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _PROPOSAL))
 
 
 def _rewrite(texts: pa.Array, redraws: pa.Array, key: bytes) -> pa.Array:
     changed, new_texts, spans = np.zeros(len(texts), bool), [], [[]] * len(texts)
     for index, text, mentions in find_mentions(texts):
-        attempts = {(r["kind"], r["value"]): r["attempt"] for r in redraws[index].as_py() or ()}
+        told = {(r["kind"], r["value"]): r["surrogate"] for r in redraws[index].as_py() or ()}
         surrogates = {
-            entity: draw_surrogate(key, *entity, attempts.get(entity, 0))
+            entity: told.get(entity) or draw_surrogate(key, *entity)
             for entity in {(mention.kind, mention.value) for mention in mentions}
         }
         new_text, spans[index] = _splice(text, mentions, surrogates)
@@ -139,7 +176,7 @@ def _splice(
 ) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its surrogates, and where they are in it."""
     parts, spans, done, growth = [], [], 0, 0
-    for start, end, kind, value in mentions:
+    for start, end, kind, value, _ in mentions:
         styled = in_style_of(text[start:end], kind, surrogates[kind, value])
         parts += [text[done:start], styled]
         spans.append((kind, start + growth, start + growth + len(styled)))

@@ -11,33 +11,7 @@ import pyarrow.compute as pc
 import regex
 
 from stemwood.llm.arrays import offsets_of
-
-# Common given names, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amanda Ana Andrea Anna Barbara Camille Carmen Charlotte Claire
-        Claudia Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen
-        Laura Linda Lisa Lucía Margaret Maria Marie Mary María Monika Olivia Patricia Priya Sabine
-        Sarah Sofía Sophie Susan""".split(),
-    ("latin", "male"): """Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Christopher Daniel
-        David Diego Francisco François George Hans Jacques James Javier John Jorge Joseph José Juan
-        Jürgen Klaus Luis Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Pierre Richard
-        Robert Stefan Thomas William Wolfgang""".split(),
-    ("cyrillic", "female"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
-}
-NAME_POOLS = {name.lower(): pool for pool, names in GIVEN_NAMES.items() for name in names}
-
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = r"(?:Mr|Mrs|Ms|Mme)\.?|(?:Dr|Prof|Sr|Sra)\.|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame"
-_INTRODUCTION = "[Mm]y name is|[Mm]e llamo|[Jj]e m['’]appelle|[Ii]ch heiße|[Mm]ein Name ist"
-_CUE = f"{_TITLE}|{_INTRODUCTION}"
-_NAME = r"(?:O['’])?(?:\p{Lu}\p{Ll}++)++(?:-\p{Lu}\p{Ll}++)?\b"
-_PERSON = regex.compile(
-    rf"\b(?:{_CUE}|(?P<name>{_GIVEN}))(?: \p{{Lu}}\.)?(?: (?P<name>{_NAME})){{1,3}}"
-)
-_LONE_NAME = regex.compile(rf"\b{_NAME}")
+from stemwood.llm.person_names import MAY_NAME_A_PERSON, find_names, folded
 
 _CREDENTIAL = r"(?i:token|secret|password|passwd|(?:api|access|private|secret)[_-]?key)"
 _PHONE_LABEL = r"(?i:fax|mobile|phone|tel|telefon|teléfono|telephone|téléphone)"
@@ -71,18 +45,24 @@ _FORMATTED = regex.compile(
 # The kinds whose separators and capitals are only a matter of style.
 CODE_KINDS = ("card", "iban", "mac", "phone", "ssn")
 
-# Cheap necessary conditions, which a whole batch of texts is tested for at once.
-_MAY_BE_FORMATTED = rf"""[0-9@]|{_CREDENTIAL}["']? ?[:=]|AKIA|gh[pousr]_|xox[abp]-|sk_live_"""
-_MAY_NAME_PERSON = rf"(?:{_CUE}|{_GIVEN}) \p{{Lu}}"
+# A cheap necessary condition, which a whole batch of lines is tested for at once. Without a digit
+# or an at sign, a match is a quoted or prefixed secret, or an address in hexadecimal letters.
+_MAY_BE_FORMATTED = (
+    r"""[0-9@]|[:=] ?["']|AKIA|gh[pousr]_|xox[abp]-|sk_live_|[A-Fa-f]{2}(?:::?|-)[A-Fa-f]"""
+)
 
 
 class Mention(NamedTuple):
-    """The characters from ``start`` to ``end``. Mentions of one entity have the same ``value``."""
+    """The characters from ``start`` to ``end``. Mentions of one entity have the same ``value``.
+
+    ``gender`` is what a title or a surname tells about a given name, or 0.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: int = 0
 
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
@@ -91,11 +71,11 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     hinted = np.asarray(pc.match_substring_regex(lines.values, _MAY_BE_FORMATTED))
     first_lines = lines.offsets.to_numpy()
     formatted = np.diff(offsets_of(hinted)[first_lines]) > 0
-    personal = pc.match_substring_regex(texts, _MAY_NAME_PERSON)
+    personal = pc.match_substring_regex(texts, MAY_NAME_A_PERSON)
     for index in pc.indices_nonzero(pc.or_(formatted, personal)).to_pylist():
         text = texts[index].as_py()
         found = [*_formatted(text, hinted[first_lines[index] : first_lines[index + 1]])]
-        found += _persons(text) if personal[index].as_py() else []
+        found += map(Mention._make, find_names(text) if personal[index].as_py() else [])
         mentions: list[Mention] = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
             if not mentions or mention.start >= mentions[-1].end:
@@ -120,7 +100,7 @@ def _formatted(text: str, hinted_lines: Iterable[bool]) -> Iterator[Mention]:
     spans = compress(pairwise(starts), hinted_lines)
     for match in (match for span in spans for match in _FORMATTED.finditer(text, *span)):
         kind = match.lastgroup
-        value = match[kind] if kind == "secret" else _lowered(match[kind])
+        value = match[kind] if kind == "secret" else folded(match[kind])
         if kind in CODE_KINDS:
             value = "".join(filter(str.isalnum, value))
         if _is_plausible(kind, value):
@@ -140,18 +120,3 @@ def _is_plausible(kind: str, value: str) -> bool:
         except ValueError:
             return False
     return iban_remainder(value) == 1 if kind == "iban" else any(map(str.isalnum, value))
-
-
-def _persons(text: str) -> list[Mention]:
-    """Names after a cue or a known given name, and every other use of those words in the text."""
-    parts = {part for match in _PERSON.finditer(text) for part in match.captures("name")}
-    return [
-        Mention(*match.span(), "given_name" if value in NAME_POOLS else "surname", value)
-        for match in (_LONE_NAME.finditer(text) if parts else ())
-        if match[0] in parts and (value := _lowered(match[0]))
-    ]
-
-
-def _lowered(text: str) -> str:
-    """In lower case, character for character."""
-    return "".join(char.lower()[0] for char in text)

@@ -1,14 +1,27 @@
-"""Keyed stand-ins for personal data that keep its kind, format, script and gender."""
+"""Keyed stand-ins for personal data that keep its kind, format, script and gender.
+
+A *format* lists the choices for each place of a value. An entity's attempts walk through all values
+of its format in a keyed order, so one that is free is always reached, and none is ever malformed.
+Numbers have a fixed length. Names, addresses and secrets stay valid when they grow, and so they do
+once their own length is crowded.
+"""
 
 import hmac
+import math
 import random
 import unicodedata
+from collections.abc import Sequence
+from itertools import count
 from string import digits, hexdigits
 
-from stemwood.llm.pii_detection import CODE_KINDS, NAME_POOLS, iban_remainder, luhn_remainder
+from stemwood.llm.name_lists import GIVEN_NAMES, SURNAME_ENDINGS
+from stemwood.llm.person_names import folded, usual_gender
+from stemwood.llm.pii_detection import CODE_KINDS, iban_remainder, luhn_remainder
+
+Format = list[Sequence[str]]
 
-# After this many collisions a format counts as crowded, and each further draw is longer.
-DRAWS_IN_FORMAT = 12
+# After each such number of collisions, an entity moves on to a wider format if its kind has one.
+ATTEMPTS_PER_WIDTH = 15
 
 # Characters that may stand for each other: digits, and each script's vowels and consonants.
 _CLASSES = (
@@ -18,44 +31,40 @@ _CLASSES = (
     *("αεηιουω", "βγδζθκλμνξπρστφχψ"),
 )
 _CLASS_OF = {char: members for members in _CLASSES for char in members}
-# Surname endings that tell a bearer's gender.
-_GENDERED_ENDINGS = (
-    *("ová", "ova", "eva", "ov", "ev", "ska", "ski", "dóttir", "son"),
-    *("ская", "ский", "ова", "ева", "ина", "ов", "ев", "ин", "вна", "вич"),
-    *("ου", "ος", "ης", "ας"),
-)
+_SYLLABLES = {"latin": "la", "cyrillic": "ла", "greek": "λα"}
+_HEX = hexdigits[:16]
+_OCTETS = [str(number) for number in range(256)]
+_OCTETS_BY_LENGTH = {1: _OCTETS[1:10], 2: _OCTETS[10:100], 3: _OCTETS[100:255]}
+_ANY_IPV4 = [_OCTETS[1:224], ".", _OCTETS, ".", _OCTETS, ".", _OCTETS[1:255]]
+# Area, group and serial of the social security numbers that can be issued.
+_ANY_SSN = [
+    [f"{area:03}" for area in range(1, 900) if area != 666],
+    [f"{group:02}" for group in range(1, 100)],
+    [f"{serial:04}" for serial in range(1, 10_000)],
+]
+# Only so many places of a long value are walked through; the others are drawn once.
+_WALKED_PLACES = 40
 
 
-def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """A stand-in for an entity's value. It depends on nothing but the arguments."""
-    if kind == "given_name":
-        return _next_given_name(key, value)
-    dice = random.Random(hmac.digest(key, f"{kind}:{attempt}:{value}".encode(), "sha256"))
-    extra = max(0, attempt + 1 - DRAWS_IN_FORMAT)
-    if kind == "email":
-        address, _, top_level = value.rpartition(".")
-        return f"{_scrambled('b' * extra + address, dice)}.{top_level}"
-    if kind == "ipv4":
-        lengths = [3] * (3 + extra) if extra else map(len, value.split("."))
-        return ".".join(str(dice.randint(10 ** (n - 1), min(10**n - 1, 254))) for n in lengths)
-    if kind == "surname":
-        endings = (end for end in _GENDERED_ENDINGS if value[2:].endswith(end))
-        stem = value.removesuffix(next(endings, ""))
-        return _scrambled(stem + ("ab" * extra)[:extra], dice) + value[len(stem) :]
-    if kind == "address":
-        return str(dice.randint(1, 9)) + _scrambled("0" * extra + value[1:], dice)
-    shape = value + "0" * extra
+def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0, gender: int = 0) -> str:
+    """A stand-in for an entity's value. It depends on nothing but the arguments.
+
+    Without a ``gender``, a given name has its usual one.
+    """
+    dice = random.Random(hmac.digest(key, f"{kind}:{value}".encode(), "sha256"))
+    places = _format_of(kind, value, (attempt // ATTEMPTS_PER_WIDTH).bit_length(), gender)
+    drawn = _walk(places, dice, attempt)
     if kind == "card":
-        body = shape[0] + _scrambled(shape[1:-1], dice)
-        return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)
+        return drawn + str((luhn_remainder(value) - luhn_remainder(drawn + "0")) % 10)
     if kind == "iban":
-        country, account = shape[:2], _scrambled(shape[4:], dice)
-        return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-    is_hex_secret = kind == "secret" and not value.isdigit() and not value.strip(hexdigits)
-    if kind in ("ipv6", "mac") or is_hex_secret:
-        drawn = "".join(char if char == ":" else f"{dice.randrange(16):x}" for char in shape)
-        return drawn.upper() if value.isupper() else drawn
-    return _scrambled(shape, dice)
+        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{drawn}'):02}{drawn}"
+    return drawn
+
+
+def capacity_of(kind: str, value: str) -> float:
+    """How many values an entity's widest format has."""
+    is_fixed = kind in (*CODE_KINDS, "ipv4")
+    return float(math.prod(map(len, _format_of(kind, value, 1, 0)))) if is_fixed else math.inf
 
 
 def in_style_of(original: str, kind: str, surrogate: str) -> str:
@@ -64,29 +73,69 @@ def in_style_of(original: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind in CODE_KINDS:
         chars = iter(surrogate if original.islower() else surrogate.upper())
-        return "".join([next(chars) if char.isalnum() else char for char in original] + [*chars])
+        return "".join(next(chars) if char.isalnum() else char for char in original)
     if original.isupper():
         return surrogate.upper()
-    capitals = {place for place, char in enumerate(original) if char.isupper()}
+    if surrogate.endswith("σ"):
+        surrogate = surrogate[:-1] + "ς"
+    model = original[:1] if kind == "given_name" else original
+    capitals = {place for place, char in enumerate(model) if char.isupper()}
     return "".join(char.upper() if at in capitals else char for at, char in enumerate(surrogate))
 
 
-def _next_given_name(key: bytes, name: str) -> str:
-    """The next in a keyed cycle through the names of one script and gender, so none collide."""
-    peers = [peer for peer, pool in NAME_POOLS.items() if pool == NAME_POOLS[name]]
-    peers.sort(key=lambda peer: hmac.digest(key, peer.encode(), "sha256"))
-    return peers[peers.index(name) - 1]
+def _format_of(kind: str, value: str, width: int, gender: int) -> Format:
+    """Width 0 is the closest likeness of the value. Check digits are left out."""
+    if kind == "ipv4":
+        octets = (_OCTETS_BY_LENGTH[len(octet)] for octet in value.split("."))
+        return _ANY_IPV4 if width else [place for octet in octets for place in (".", octet)][1:]
+    if kind == "ipv6":
+        shape = ":".join(["0000"] * 8) if width else value
+        return [char if char == ":" else _HEX for char in shape]
+    if kind in CODE_KINDS:
+        fixed = {"card": [value[0], *_like(value[1:-1])], "iban": _like(value[4:]), "ssn": _ANY_SSN}
+        return fixed.get(kind) or [_HEX if kind == "mac" else digits] * len(value)
+    if kind == "secret":
+        if value.isdigit() or value.strip(hexdigits):
+            return _like(value + "0" * width)
+        return [_HEX.upper() if value.isupper() else _HEX] * (len(value) + width)
+    script = unicodedata.name(value[0], "").partition(" ")[0].lower()
+    longer = _like(_SYLLABLES.get(script, value[0] if value[0].isalpha() else "la") * width)
+    if kind == "email":
+        address, _, top_level = value.rpartition(".")
+        return [*longer, *_like(address), [f".{top_level}"]]
+    if kind == "address":
+        return [digits[1:], *_like(value[1:]), *longer]
+    if kind == "given_name" and script in _SYLLABLES:
+        names = [folded(name) for name in GIVEN_NAMES[script, gender or usual_gender(value)]]
+        if not width:
+            return [[name for name in names if name != value]]
+        heads, tails = ({name[part] for name in names} for part in (slice(2), slice(-3, None)))
+        return [sorted(heads), *longer, sorted(tails)]
+    endings = (end for end, told in SURNAME_ENDINGS.items() if told and value[2:].endswith(end))
+    ending = next(endings, "")
+    return [*_like(value.removesuffix(ending)), *longer, [ending]]
+
+
+def _walk(places: Format, dice: random.Random, n_steps: int) -> str:
+    """The value so many steps into an affine permutation of a format, which the dice choose."""
+    drawn = [dice.choice(choices) for choices in places[_WALKED_PLACES:]]
+    size = math.prod(map(len, places[:_WALKED_PLACES]))
+    stride = next(step for step in count(dice.randrange(size)) if math.gcd(step, size) == 1)
+    number, walked = (dice.randrange(size) + n_steps * stride) % size, []
+    for choices in places[:_WALKED_PLACES]:
+        number, choice = divmod(number, len(choices))
+        walked.append(choices[choice])
+    return "".join(walked + drawn)
 
 
-def _scrambled(text: str, dice: random.Random) -> str:
-    return "".join(_peer_of(char, dice) if char.isalnum() else char for char in text)
+def _like(text: str) -> Format:
+    return [_peers_of(char) if char.isalnum() else char for char in text]
 
 
-def _peer_of(char: str, dice: random.Random) -> str:
-    """A character of the same class or, in other scripts, of the same category nearby."""
+def _peers_of(char: str) -> Sequence[str]:
+    """The characters of the same class or, in other scripts, of the same category nearby."""
     peers = _CLASS_OF.get(unicodedata.normalize("NFD", char.casefold())[0])
     if peers is None:
         nearby = map(chr, range(ord(char) & ~63, (ord(char) | 63) + 1))
-        category = unicodedata.category(char)
-        return dice.choice([peer for peer in nearby if unicodedata.category(peer) == category])
-    return dice.choice(peers.upper() if char.isupper() else peers)
+        return [peer for peer in nearby if unicodedata.category(peer) == unicodedata.category(char)]
+    return peers.upper() if char.isupper() else peers

@@ -1,19 +1,29 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 
 import pyarrow as pa
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from stemwood.llm.pii import replace_pii
-from stemwood.llm.pii_detection import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
-from tests.llm.corpora import by_id, documents
+from stemwood.llm import pii_detection
+from stemwood.llm.name_lists import FEMALE, GIVEN_NAMES, MALE
+from stemwood.llm.pii import assign_surrogates, replace_pii
+from stemwood.llm.pii_detection import find_mentions, iban_remainder, luhn_remainder
+from stemwood.llm.surrogates import draw_surrogate, in_style_of
+from tests.llm.corpora import by_id, documents, prose
 
 KEY = b"a key for the tests"
 
 
+def mentions_in(text):
+    return [mention for _, _, found in find_mentions(pa.array([text])) for mention in found]
+
+
 def surrogates(spark, texts, key=KEY):
     found = by_id(replace_pii(documents(spark, enumerate(texts)), key), "text", "entities")
     return [[found[i][0][e.start : e.end] for e in found[i][1]] for i in range(len(texts))]
@@ -36,6 +46,7 @@ def surrogates(spark, texts, key=KEY):
         ("at 42 Old Maple Street", [("address", "42 Old Maple")]),
         ("Tel. 030/555 0123", [("phone", "030/555 0123")]),
         ("on 00:00:5E:00:53:AF", [("mac", "00:00:5E:00:53:AF")]),
+        ("mac aa:bb:cc:dd:ee:ff", [("mac", "aa:bb:cc:dd:ee:ff")]),
         ("https://bob:madeup22@example.org/x", [("secret", "madeup22")]),
         ("Bearer made0up0for0the0test.part2.", [("secret", "made0up0for0the0test.part2")]),
         ("The Bearer internationalization, 24-01-15-10-30-00, the hotel 1234567", []),
@@ -44,8 +55,7 @@ def surrogates(spark, texts, key=KEY):
     ],
 )
 def test_detection(text, expected):
-    mentions = [m for _, _, found in find_mentions(pa.array([text])) for m in found]
-    assert [(m.kind, text[m.start : m.end]) for m in mentions] == expected
+    assert [(m.kind, text[m.start : m.end]) for m in mentions_in(text)] == expected
 
 
 def test_surrogates_keep_format_script_gender_and_coreference(spark):
@@ -56,13 +66,13 @@ def test_surrogates_keep_format_script_gender_and_coreference(spark):
     ]
     first, second, third = surrogates(spark, texts)
     given, surname, email, again, card, phone = first
-    assert given != "Maria" and given in GIVEN_NAMES["latin", "female"]
+    assert given != "Maria" and given in GIVEN_NAMES["latin", FEMALE]
     assert "Lopez" != surname == again and re.fullmatch("[A-Z][a-z]{4}", surname)
     assert re.fullmatch(r"[a-z]{3}@[a-z]{7}\.org", email) and email != "ana@example.org"
     assert re.fullmatch(r"4\d{3}(-\d{4}){3}", card) and luhn_remainder(second[2]) == 0
     assert second == [surname, email.upper(), card.replace("-", ""), phone[1:].replace(") ", "-")]
-    assert third[0] in GIVEN_NAMES["cyrillic", "female"]
-    assert third[2] in GIVEN_NAMES["cyrillic", "male"]
+    assert third[0] in GIVEN_NAMES["cyrillic", FEMALE]
+    assert third[2] in GIVEN_NAMES["cyrillic", MALE]
     assert regex.fullmatch(r"\p{Cyrillic}{4}ова \p{Cyrillic}{4}ов", f"{third[1]} {third[3]}")
     assert ipaddress.ip_address(third[4]) and iban_remainder(third[5].replace(" ", "")) == 1
     assert surrogates(spark, texts[1:2]) == [second] != surrogates(spark, texts[1:2], b"other")
@@ -81,7 +91,82 @@ def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
     addresses = [".".join(str(number)) for number in range(1111, 1500)]
     everyone, some = surrogates(spark, [" ".join(addresses), " ".join(addresses[::7])])
     assert len(set(everyone)) == len(addresses) and not set(everyone) & set(addresses)
-    assert some == everyone[::7]
+    assert some == everyone[::7] and all(map(ipaddress.IPv4Address, everyone))
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        *("192.0.2.1", "2001:db8::1", "000-12-3456", "(202) 555-0101", "4111 1111 1111 1111"),
+        *("GB82 WEST 1234 5698 7654 32", "a@b.org", "1 Elm Road", "password='made-up'"),
+    ],
+)
+def test_a_surrogate_is_of_its_kind_after_any_number_of_collisions(text):
+    ((start, end, kind, value, _),) = mentions_in(text)
+    for attempt in (*range(40), 1_000, 10**9):
+        styled = in_style_of(text[start:end], kind, draw_surrogate(KEY, kind, value, attempt))
+        (again,) = mentions_in(text[:start] + styled + text[end:])
+        assert (again.kind, again.end - again.start) == (kind, len(styled))
+
+
+def test_a_half_full_format_is_used_up_and_a_fuller_one_is_an_error(spark):
+    def assigned(n_numbers):
+        numbers = spark.range(n_numbers).selectExpr("lpad(id, 2, '0') AS value")
+        return assign_surrogates(numbers.selectExpr("'phone' kind", "value", "0 gender"), KEY)
+
+    assert sorted(row.surrogate for row in assigned(50).collect()) == [*map(str, range(50, 100))]
+    with pytest.raises(ValueError, match="51 of the 100 values of a phone format"):
+        assigned(51)
+
+
+PIECES = """aa bb: cc- ff:ee:dd: aa-bb-cc- abcd:: beef:cafe : = " ' token Password AKIA ghp_ Bearer
+    ABCDEFGHIJKLMNOP a@b.org :// 7 . Dr. MRS Sra. de J. Ana ANA Okafor Иван said Dear
+    llamo""".split()
+
+
+@given(st.lists(st.sampled_from([*PIECES, "me ", "\n", *" " * 12]), max_size=12).map("".join))
+@settings(max_examples=1_500, deadline=None)
+def test_the_cheap_filters_lose_no_mention(text):
+    with pytest.MonkeyPatch.context() as unfiltered:
+        unfiltered.setattr(pii_detection, "_MAY_BE_FORMATTED", "")
+        unfiltered.setattr(pii_detection, "MAY_NAME_A_PERSON", "")
+        expected = mentions_in(text)
+    assert not expected or mentions_in(text) == expected
+
+
+def test_names_go_whole_in_any_case_and_keep_the_gender_of_their_titles(spark):
+    long, cased, couple, untitled, kept = surrogates(
+        spark,
+        [
+            "La Sra. Ana Lucía Torres Quiroga de Anzaldo firmó.",
+            "MARIA LOPEZ signed. Maria Lopez too, as maria lopez.",
+            "Mrs. Siobhan Stone and Mr. Luca Stone sat on a stone.",
+            "We met Siobhan Stone.",
+            "Ask Dr. Smith The end is near. The San Francisco Bay is wide.",
+        ],
+    )
+    assert len(long) == 5 and set(long[:2]) <= set(GIVEN_NAMES["latin", FEMALE])
+    assert cased == [style(name) for style in (str.upper, str, str.lower) for name in cased[2:4]]
+    assert couple[0] in GIVEN_NAMES["latin", FEMALE] and couple[2] in GIVEN_NAMES["latin", MALE]
+    assert couple[1] == couple[3] and untitled == couple[:2] and (len(couple), len(kept)) == (4, 1)
+
+
+def test_entities_and_surrogates_correspond_one_to_one_as_in_a_single_process(spark):
+    dice = random.Random(18)
+
+    def person():
+        given, surname = (prose(dice, 1)[:4].title() for _ in range(2))
+        return f"Mrs. {given} {surname} at {'.'.join(dice.choices('12345', k=4))}"
+
+    texts = [", ".join(person() for _ in range(8)) for _ in range(60)]
+    pairs = {
+        ((mention.kind, mention.value), (mention.kind, surrogate.lower()))
+        for text, found in zip(texts, surrogates(spark, texts), strict=True)
+        for mention, surrogate in zip(mentions_in(text), found, strict=True)
+    }
+    entities, stand_ins = map(set, zip(*pairs, strict=True))
+    assert len(entities) == len(stand_ins) == len(pairs) > 500
+    assert {kind for kind, _ in entities & stand_ins} <= {"given_name"}
 
 
 def test_odd_rows(spark):

@@ -1,3 +1,5 @@
+import hashlib
+import os
 import random
 
 import pytest
@@ -28,8 +30,38 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_only_clean_documents_are_tokenized(spark, corpus):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
     tokens = by_id(corpus_pipeline.run(spark, corpus), "n_tokens")
     assert sorted(tokens) == list(range(200)) and tokens[0] == 0 < tokens[1]
+    (left_behind,) = set(os.listdir(shared)) - before
+    assert left_behind.startswith("tokenize-")
+
+
+@pytest.fixture(scope="module")
+def long_text():
+    return prose(random.Random(23), 200_000)
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("toxicity", {4}), ("exact_dedup", {2}), ("near_dedup", {2, 3}), ("decontamination", {5})],
+)
+def test_each_filter_alone_drops_its_own_kind(spark, corpus, long_text, stage, dropped):
+    dice, (question,) = random.Random(24), spark.read.parquet(f"{corpus}/benchmark.parquet").head(1)
+    texts = [None, long_text, long_text.replace(" ", " \t"), edited(dice, long_text, 100)]
+    # The insults are made up for the test.
+    texts += [f"{prose(dice, 60)} you idiot, stupid moron", f"{prose(dice, 9)} {question.text}"]
+    docs = documents(spark, enumerate(texts))
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, corpus)
+    assert kept.columns == docs.columns
+    assert by_id(kept, "text") == {n: text for n, text in enumerate(texts) if n not in dropped}
+
+
+def test_the_last_stage_alone_tokenizes_a_very_long_text_whole(spark, corpus, long_text):
+    (row,) = corpus_pipeline.tokenize(spark, documents(spark, [(1, long_text)]), corpus).collect()
+    assert row.decoded_sha256 == hashlib.sha256(long_text.encode()).hexdigest()
+    assert row.n_tokens == len(row.token_ids) > 200_000
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, corpus):

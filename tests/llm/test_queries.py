@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import zlib
 
 import duckdb
 import pytest
@@ -55,6 +56,29 @@ def test_held_out_accuracy(spark, data_dir, database, query, column, truth, leas
     assert sum(found[doc_id] == label for doc_id, label in known) >= least * len(known)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "column", "wrong", "fold", "n_folds"),
+    [
+        (queries.toxicity, "labels", "toxic", "1 - toxic", 2, 4),
+        (queries.language_id, "documents", "lang", "'xx'", 1, 3),
+    ],
+    ids=["toxicity", "language_id"],
+)
+def test_held_out_labels_change_no_score(
+    spark, data_dir, tmp_path, query, table, column, wrong, fold, n_folds
+):
+    falsified = f"IF(crc32(string(doc_id)) % {n_folds} = {fold}, {wrong}, {column}) AS {column}"
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        rows = rows.selectExpr(f"* EXCEPT ({column})", falsified) if name == table else rows
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    scores = by_id(query(spark, data_dir), "score")
+    assert by_id(query(spark, str(tmp_path)), "held_out", "score") == {
+        doc_id: (zlib.crc32(b"%d" % doc_id) % n_folds == fold, pytest.approx(score, abs=1e-5))
+        for doc_id, score in scores.items()
+    }
+
+
 def test_only_personal_data_is_replaced(spark, data_dir, database):
     found = by_id(queries.pii_surrogates(spark, data_dir), "text")
     private = re.compile(r"[\w.]+@[\w.]+\w|\d{3}-\d{4}|\d+(?:\.\d+){3}|\d{16}|[0-9a-fA-F]{40}")
