@@ -87,17 +87,13 @@ class VersionedTable:
 
         With ``wanted``, only rows that equal one of its rows in its columns leave the scan.
         """
-
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else join_on(rows, wanted, wanted.columns, "left_semi")
-
         snapshot, patches = self.current()
         if not (self.keys and patches):
-            return picked(self._scan([*snapshot, *patches], self.schema))
+            return _among(self._scan([*snapshot, *patches], self.schema), wanted)
         touched = self._scan(patches, self.schema).select(*self.keys).distinct()
-        stored = picked(self._scan(snapshot, self.schema))
+        stored = _among(self._scan(snapshot, self.schema), wanted)
         untouched = join_on(stored, touched, self.keys, "left_anti", nulls_match=True)
-        changed = picked(self._net_changes(patches).where("NOT _deleted"))
+        changed = self._net_changes(patches, wanted).where("NOT _deleted")
         return untouched.union(changed.select(*self.schema.names))
 
     def as_sql(self, columns: Sequence[str]) -> str:
@@ -166,13 +162,14 @@ class VersionedTable:
         self._write(merged, int(newest["number"]), kind, None)
         return True
 
-    def _net_changes(self, patches: Sequence[str]) -> DataFrame:
+    def _net_changes(self, patches: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
         """The rows and deletions of some patches, without those that later ones replace."""
         marked = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
         changes = self._scan(patches, marked)
         if not self.keys:
             return changes
         newest = changes.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
+        changes = _among(changes, wanted)
         return join_on(changes, newest, [*self.keys, "_version"], "left_semi", nulls_match=True)
 
     def _sizes(self, folders: Sequence[str]) -> list[int]:
@@ -189,6 +186,10 @@ class VersionedTable:
         OwnFiles.note_written(folder)
 
 
+def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return rows if wanted is None else join_on(rows, wanted, wanted.columns, "left_semi")
+
+
 def _sql_name(folders: Sequence[str]) -> str:
     """How SQL names the Parquet files in some folders with the same parent."""
     names = ",".join(folder.rpartition("/")[2] for folder in folders)

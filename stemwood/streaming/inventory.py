@@ -3,7 +3,7 @@
 Both feeds enter one streaming query, so there is one writer and one checkpoint, and a measurement
 never meets a half-corrected catalog. A batch first corrects the catalog. It then computes only the
 trees that it measures anew and those that its corrections can reach, and writes those that change.
-The stored inventory is scanned for them, but neither shuffled nor rewritten.
+The stored inventory is scanned for them; of the other trees, only recently patched keys move.
 """
 
 from functools import partial
