@@ -39,8 +39,8 @@ _LAYOUT_WORDS = _CONTENT_WORDS | _FURNITURE_WORDS | frozenset(
     link links list message module outer page panel posts reader right section signup site slot
     stories thread title tools top unit user wrap wrapper""".split()
 )
-_BOX_TAGS = frozenset("center div ol ul".split())
 _WRAPPER_TAGS = frozenset("article center div form section table td tr".split())
+_STORY_TAGS = frozenset(["article", "main"])
 _TITLE_TAGS = frozenset(["header", "hgroup"])
 _TAG_POINTS = dict(article=25, main=10, div=5, form=5, section=5, td=3, blockquote=3)
 _CONTENT_POINTS = 25
@@ -106,27 +106,44 @@ def _words_of_names(names: str) -> list[frozenset[str]]:
     return [frozenset(_GLUED_WORD.sub(r" \g<0> ", words).split()) for words in spaced]
 
 
+def _names_only_furniture(words: frozenset[str]) -> bool:
+    """Prefixes such as ``js-`` do not make a topic of a name."""
+    return bool(words & _FURNITURE_WORDS) and all(len(word) < 3 for word in words - _LAYOUT_WORDS)
+
+
+class _Totals:
+    """What the blocks of any element add up to, suspect or not."""
+
+    def __init__(self, blocks: list[Block]):
+        counts = ((len(b.text) - b.n_linked_chars, b.n_linked_chars, b.is_prose) for b in blocks)
+        self._sums = [list(accumulate(column)) for column in zip((0, 0, 0), *counts)]
+
+    def reads_like_an_article(self, element: Element, is_titled: bool) -> bool:
+        """Few links and, in a ``div``, a heading and some prose or else nothing but prose."""
+        unlinked, linked, n_prose = (sums[element.end] - sums[element.start] for sums in self._sums)
+        needed = 1 if is_titled else max(element.end - element.start, 2)
+        return unlinked > 3 * linked and (element.tag != "div" or n_prose >= needed)
+
+    def holds_most_text(self, element: Element) -> bool:
+        """Over half of the page's text outside links."""
+        unlinked = self._sums[0]
+        return 2 * (unlinked[element.end] - unlinked[element.start]) > unlinked[-1]
+
+
 def _suspect_furniture(page: Page) -> None:
-    """Weigh each element's tag and names against what it holds."""
-    unlinked, linked, n_prose = (
-        list(accumulate(counts, initial=0))
-        for counts in (
-            (len(block.text) - block.n_linked_chars for block in page.blocks),
-            (block.n_linked_chars for block in page.blocks),
-            (block.is_prose for block in page.blocks),
-        )
-    )
+    totals = _Totals(page.blocks)
+    _suspect_by_name(page, totals)
+    headline, first_prose = _headline_of(page)
+    _clear_layout(page, totals, headline)
+    story = next((one for one in headline.lineage() if one.end > first_prose), headline)
+    if not any(element.suspect for element in story.lineage()):
+        _suspect_replies(page, story, first_prose)
 
-    def reads_like_an_article(element: Element, is_titled: bool) -> bool:
-        start, end = element.start, element.end
-        if 3 * (linked[end] - linked[start]) >= unlinked[end] - unlinked[start]:
-            return False
-        needed = 1 if is_titled else max(end - start, 2)
-        return element.tag not in _BOX_TAGS or n_prose[end] - n_prose[start] >= needed
 
+def _suspect_by_name(page: Page, totals: _Totals) -> None:
     in_story: set[Element] = set()
     for element in page.elements:
-        if element.tag in ("article", "main") or element.parent in in_story:
+        if element.tag in _STORY_TAGS or element.parent in in_story:
             in_story.add(element)
         # The classes of the whole page describe its kind, and say nothing about its parts.
         if element.tag in ("html", "body") or element.start == element.end:
@@ -135,27 +152,31 @@ def _suspect_furniture(page: Page) -> None:
         element.names = frozenset().union(*names, *anchor)
         opening = page.blocks[element.start]
         # Many sites make ids from their headings.
-        title = opening.text.lower() if opening.is_heading else ""
-        names += [words for words in anchor if not all(word in title for word in words)]
-        if element.tag in _FURNITURE_TAGS:
-            element.suspect = True
-        elif element.tag != "main":
-            element.suspect = any(
-                words <= _LAYOUT_WORDS or not reads_like_an_article(element, bool(title))
-                for words in names
-                if words & _FURNITURE_WORDS
-            )
+        title = opening.text.replace(" ", "-") if anchor and opening.is_heading else ""
+        if anchor != _words_of_names(title):
+            names += anchor
+        element.suspect = element.tag in _FURNITURE_TAGS or any(
+            _names_only_furniture(words)
+            or not totals.reads_like_an_article(element, opening.is_heading)
+            for words in names
+            if words & _FURNITURE_WORDS
+        )
         if element.suspect and _is_story_header(element, element in in_story):
             element.suspect = False
 
-    headline, first_prose = _headline_of(page)
-    # What holds the headline and most of the text is layout, whatever it is called.
-    for element in headline.lineage():
-        if 2 * (unlinked[element.end] - unlinked[element.start]) > unlinked[-1]:
-            element.suspect &= element.tag not in _WRAPPER_TAGS
-    story = next((one for one in headline.lineage() if one.end > first_prose), headline)
-    if not any(element.suspect for element in story.lineage()):
-        _suspect_replies(page, story, first_prose)
+
+def _clear_layout(page: Page, totals: _Totals, headline: Element) -> None:
+    """What holds ``main``, or the story and most of the text, is layout whatever it is called."""
+    around_main, around_story = set(), {headline}
+    for element in reversed(page.elements):
+        is_large = totals.holds_most_text(element)
+        if element.tag == "main" or element in around_main:
+            around_main.add(element.parent)
+            element.suspect = False
+        is_story = element.tag == "article" and is_large and not element.suspect
+        if element.tag == "h1" or is_story or element in around_story:
+            around_story.add(element.parent)
+            element.suspect &= not (is_large and element.tag in _WRAPPER_TAGS)
 
 
 def _is_story_header(element: Element, in_story: bool) -> bool:
@@ -202,8 +223,7 @@ def _content_blocks(page: Page) -> Iterator[Block]:
     for place, block in enumerate(page.blocks):
         element = block.element
         names = _words_of_names(block.classes) if element.tag != "pre" else []
-        is_label = any(words & _FURNITURE_WORDS and words <= _LAYOUT_WORDS for words in names)
-        if is_label or _ADVERT_LABEL.fullmatch(block.text):
+        if any(map(_names_only_furniture, names)) or _ADVERT_LABEL.fullmatch(block.text):
             continue
         if block.is_heading and (place >= aside_end or element.tag <= aside_rank):
             aside_end, aside_rank = place, element.tag

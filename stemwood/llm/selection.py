@@ -42,9 +42,10 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     The ids are shuffled to find those that repeat, and only the texts of these move.
     """
     identified = docs.where("doc_id IS NOT NULL")
-    repeated = store(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = identified.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return identified
+    repeated = store(repeated)
     greatest = F.max_by(F.struct("*"), text_of()).alias("row")
     chosen = rows_with_ids(identified, repeated).groupBy("doc_id").agg(greatest).select("row.*")
     return unlisted_rows(identified, repeated).union(chosen)

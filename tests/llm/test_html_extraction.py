@@ -48,8 +48,10 @@ def test_the_article_is_found_in_many_layouts(page):
         ("", f"<div>{f'<div class=c><b>Ann, 2 May</b>{COMMENT}</div>' * 12}</div>"),
         ("", f"<div id=commentlist>{COMMENT * 4}</div><div class=sitefooter>{COMMENT}</div>"),
         ("", f"<div itemprop=comment>{COMMENT * 4}</div>"),
+        (f"<div id=comments><h2>4 comments on Oaks</h2>{COMMENT * 4}</div>", ""),
+        ("", f"<section class=js-comments-v2>{COMMENT * 400}</section>"),
     ],
-    ids="heading labels wrapped_heading thread glued_names itemprop".split(),
+    ids="heading labels wrapped_heading thread glued_names itemprop titled prefixed".split(),
 )
 def test_what_follows_the_story_is_left_out(tag, inside, after):
     page = f"<{tag}><h1>Oaks</h1>{BOTH}{inside}</{tag}>{after}"
@@ -122,6 +124,13 @@ def test_nothing_around_the_winner_removes_it(wrapper, heading, above):
     assert main_text(page) == f"Oaks\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_a_story_in_a_misnamed_wrapper_beats_a_plain_box_outside(tag):
+    page = f"<header><h1>Site</h1>{FIRST}</header><div class=content-sidebar-wrap>"
+    page += f"<{tag}><h2>Oaks</h2>{BOTH * 2}</{tag}></div><div>{BOTH}</div>"
+    assert main_text(page).splitlines()[:5] == ["Oaks", *[FIRST, SECOND] * 2]
+
+
 def test_a_page_without_an_article_does_not_give_its_furniture():
     assert main_text(f"<p class=ad>{FIRST * 3}<article></article><footer>{SECOND}</footer>") == ""
 
