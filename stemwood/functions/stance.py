@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stemwood.functions.formula_text import any_of
 
 # The private-use character that stands for a formula in a clause.
-FORMULA = ""
+FORMULA = "\ue002"
 
 # Word stems, without accents, with which a note speaks for or against an equation.
 FAVOURABLE = (
@@ -36,7 +36,7 @@ _TO_SIGNS = {
     r"\b(?:sustitu|reemplaz)\w+([^,;]*?) por\b": "-$1,+,",
     rf"(\bprefi?e?r{_PHRASE}{FORMULA}{_PHRASE}) (?:a|sobre|frente a|antes que) ": "$1,-,",
     r"\b(?:a|en) favor de\b|\bsino\b": ",-,+,",
-    rf"(?:,| y| pero) no (?=(?:\w+ ?= ?)?\W?{FORMULA})": ",-,",
+    rf"(?:\A|, | y | pero )no (?=(?:\w+ ?= ?)?\W?{FORMULA})": ",-,",
     r"\b(?:claro|sabe|\w+[aei]r) si\b|\b(?:quizas?|tal vez|podrian?)\b": "?",
     r"\b(?:no(?! solo| obstante)|nunca|jamas|tampoco|nadie|ningun\w*|poco)\b": "!",
     rf"\b{any_of(UNFAVOURABLE)}\w*+(?<!cion)": "-",

@@ -15,6 +15,7 @@ NEGATIONS_AND_CONTRASTS = {
     "En vez de F conviene aplicar F.": "-+",
     "No se usa F sino F.": "-+",
     "No se recomienda F ni F.": "--",
+    "Se usa F, no F.": "+-",
     "Se sustituyó F por F.": "-+",
     "Falta decidir si se adopta F.": ".",
 }
