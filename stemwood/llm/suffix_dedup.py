@@ -29,13 +29,12 @@ from stemwood.llm.arrays import (
     binaries_of,
     flat_bytes,
     lists_of,
-    mix,
     offsets_of,
     ranges,
     text_chunks,
 )
 from stemwood.llm.documents import store
-from stemwood.llm.selection import identified_texts
+from stemwood.llm.selection import identified_texts, rows_with_ids, unlisted_rows
 from stemwood.llm.suffix_runs import (
     Suffixes,
     common_prefixes,
@@ -76,9 +75,10 @@ def remove_repeated_passages(
     Matches are judged on the input, byte for byte, and never cross documents. What a document only
     repeats of itself stays.
 
-    A null text is empty. Rows without an id are left out, rows with one id count once, and other
-    columns are ignored. A task holds about ``run_size`` suffixes at a time and sends them to at
-    most ``fan_out`` others; neither affects the result.
+    A null text is empty, and a very long one is sorted in several runs but cut by one task. Rows
+    without an id are left out, rows with one id count once, and other columns are ignored. A task
+    holds about ``run_size`` suffixes at a time and sends them to at most ``fan_out`` others;
+    neither affects the result.
     """
     if not ANCHOR_BYTES <= window <= _MAX_WINDOW:
         raise ValueError(f"A window must have {ANCHOR_BYTES} to {_MAX_WINDOW} bytes")
@@ -93,14 +93,18 @@ def remove_repeated_passages(
     if not still_open.isEmpty():
         again = _merge_sort(still_open, _SortTasks(plain_suffixes, window, run_size), fan_out)
         repeats = repeats.union(again)
+    # Only the texts that lose something are shuffled.
+    touched = store(repeats.where("shift = 0").select("doc_id").distinct())
     by_document = (
-        repeats.where("window IS NULL")
+        rows_with_ids(repeats.where("window IS NULL"), touched)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "n_windows", "shift")).alias("repeats"))
     )
-    cut = partial(_cut_repeats, window=window)
-    return texts.join(by_document, "doc_id", "left").mapInArrow(cut, _RESULT)
+    cut = rows_with_ids(texts, touched).join(by_document, "doc_id")
+    cut = cut.mapInArrow(partial(_cut_repeats, window=window), _RESULT)
+    whole = unlisted_rows(texts, touched)
+    return cut.union(whole.selectExpr("doc_id", "octet_length(text)", "array()", "binary(text)"))
 
 
 def _merge_sort(rows: DataFrame, tasks: "_SortTasks", fan_out: int) -> DataFrame:
@@ -141,17 +145,15 @@ def _merge_sort(rows: DataFrame, tasks: "_SortTasks", fan_out: int) -> DataFrame
 class _SortTasks:
     """What the tasks of one sort do. ``suffixes_of`` takes the suffixes from the input's rows."""
 
-    suffixes_of: Callable[[Iterator[pa.RecordBatch], int], Iterator[Suffixes]]
+    suffixes_of: Callable[..., Iterator[Suffixes]]
     window: int
     run_size: int
 
     def sample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The keys to choose splitters from, picked by a hash of their place."""
-        one_in = np.uint64(math.ceil(self.run_size / _SAMPLES_PER_RANGE))
-        keys: list[bytes] = []
-        for part in self.suffixes_of(batches, self.window):
-            draw = mix(mix(part.doc_ids) + part.starts.astype(np.uint64))
-            keys += map(bytes, part.keys[draw % one_in == 0])
+        one_in = math.ceil(self.run_size / _SAMPLES_PER_RANGE)
+        parts = self.suffixes_of(batches, self.window, one_in)
+        keys = [bytes(key) for part in parts for key in part.keys]
         yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
     def send(

@@ -20,6 +20,7 @@ from stemwood.llm.arrays import (
     eight_bytes_at,
     flat_bytes,
     group_offsets,
+    mix,
     ranges,
     text_chunks,
 )
@@ -34,8 +35,13 @@ _PLACE_BITS = np.uint64(0xFFFF)
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 
 
-def anchored_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Suffixes]:
-    """The suffixes that stand for all windows of each ``text``. None reaches into the next text."""
+def anchored_suffixes(
+    batches: Iterator[pa.RecordBatch], window: int, one_in: int = 1
+) -> Iterator[Suffixes]:
+    """The suffixes that stand for all windows of each ``text``. None reaches into the next text.
+
+    For a sample of ``one_in`` so many, no other keys are built.
+    """
     for chunk in text_chunks(batches):
         (data, offsets), ids = flat_bytes(chunk["text"]), chunk["doc_id"].to_numpy()
         for first in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
@@ -47,17 +53,22 @@ def anchored_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
             whole = anchors[edges[:-1]] >= 0
             starts, sizes = edges[:-1][whole], np.diff(edges)[whole] + window - 1
             text = np.searchsorted(bounds, starts, "right") - 1
+            drawn = _drawn(ids[text], starts - bounds[text], one_in)
+            starts, sizes, text = starts[drawn], sizes[drawn], text[drawn]
             width = _width_for(2 * window - ANCHOR_BYTES)
             keys = _rotated(piece, starts, sizes, anchors[starts] - starts, width)
             yield _unsorted(keys, sizes, ids[text], starts - bounds[text])
 
 
-def plain_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Suffixes]:
+def plain_suffixes(
+    batches: Iterator[pa.RecordBatch], window: int, one_in: int = 1
+) -> Iterator[Suffixes]:
     """A suffix for each single ``window`` that `settle_windows` has left open."""
     for batch in filter(len, batches):
         data, offsets = flat_bytes(batch["window"])
         ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
-        yield _single_windows(data, offsets[:-1], ids, starts, window)
+        drawn = _drawn(ids, starts, one_in)
+        yield _single_windows(data, offsets[:-1][drawn], ids[drawn], starts[drawn], window)
 
 
 def collapse(run: Suffixes, window: int) -> tuple[Suffixes, np.ndarray]:
@@ -106,6 +117,10 @@ def settle_windows(
         yield np.concatenate([settled, repeats]), still_open
 
 
+def _drawn(ids: np.ndarray, starts: np.ndarray, one_in: int) -> np.ndarray | slice:
+    return mix(mix(ids) + starts.astype(np.uint64)) % one_in == 0 if one_in > 1 else slice(None)
+
+
 def _anchors(piece: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each place. A sliding minimum doubles its reach in each pass."""
     blocks = eight_bytes_at(piece).copy()

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stemwood.llm import queries
 from stemwood.llm.suffix_dedup import remove_repeated_passages
 from stemwood.llm.suffix_runs import Suffixes, front_code, front_decode, merge_runs, sort_suffixes
 from stemwood.llm.suffix_windows import anchored_suffixes
@@ -88,3 +90,13 @@ def test_loser_trees_merge_front_coded_runs(texts):
     keys = [bytes(key) for key in merged.keys]
     assert keys == sorted(keys) and described(merged) == described(Suffixes.concatenate(runs))
     assert merged.lcps[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(keys, keys[1:])]
+
+
+def test_the_report_equals_brute_force(spark, data_dir):
+    rows = by_id(spark.read.parquet(f"{data_dir}/documents.parquet"), "text").items()
+    expected = {
+        doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (n_bytes, spans, kept) in brute_force(rows, 50).items()
+    }
+    report = queries.suffix_dedup(spark, data_dir)
+    assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
