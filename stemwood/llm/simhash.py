@@ -11,13 +11,12 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from stemwood.llm.arrays import flat_bytes, link_roots, offsets_of, ranges, whol
 from stemwood.llm.bit_slices import pairs_within
 from stemwood.llm.documents import map_texts, store
 from stemwood.llm.selection import broadcast_if_small, identified_texts, rows_without_ids
+from stemwood.llm.xxh64 import hash_slices
 from stemwood.operators.frames import exprs, join_on, union_all
 from stemwood.operators.graphs import connected_components
 
@@ -36,7 +36,7 @@ _FOLD = bytes.maketrans(f"{ascii_uppercase}\t\n\v\f\r".encode(), f"{ascii_lowerc
 _EACH_BYTE = np.uint64(0x0101010101010101)
 # So many ones can be added up in each byte of a word without a carry.
 _VOTES_PER_BYTE = 255
-_SHINGLES_PER_STEP = 1 << 16
+_SHINGLES_PER_STEP = 1 << 15
 _ALL_BITS = -1
 
 
@@ -59,7 +59,7 @@ def find_simhash_duplicates(
     id that links lead to. The result is exact; ``max_bucket`` only bounds the work of one task.
 
     Null and empty texts have the fingerprint 0, which is linked like any other. A very long text
-    is hashed whole, by a task that needs about ten times its size. Rows without an id are left
+    is hashed whole, by a task that needs about 20 times its size. Rows without an id are left
     out, rows with one id count once, and other columns are ignored.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
@@ -163,18 +163,16 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     kept = data != ord(" ")
     starts, ends = np.flatnonzero(np.diff(kept, prepend=False)).reshape(-1, 2).T
     kept[ends] = True
-    spaced, places = data[kept].tobytes(), offsets_of(ends - starts + 1)
+    spaced, places = data[kept].tobytes() + bytes(8), offsets_of(ends - starts + 1)
 
     first_words = np.searchsorted(starts, bounds)
     n_words = np.diff(first_words)
     counts = np.maximum(n_words - width + 1, n_words > 0)
     firsts = ranges(first_words[:-1], counts)
     stops = firsts + np.repeat(np.minimum(n_words, width), counts)
+    starts, lengths = places[firsts], places[stops] - places[firsts] - 1
     hashes = np.empty(len(firsts), np.uint64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        step = slice(start, start + _SHINGLES_PER_STEP)
-        spans = zip(places[firsts[step]].tolist(), (places[stops[step]] - 1).tolist())
-        shingles = [spaced[first:end] for first, end in spans]
-        digests = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
-        hashes[step] = np.fromiter(digests, np.uint64, len(shingles))
+    for first in range(0, len(hashes), _SHINGLES_PER_STEP):
+        step = slice(first, first + _SHINGLES_PER_STEP)
+        hashes[step] = hash_slices(spaced, starts[step], lengths[step], HASH_SEED)
     return hashes, counts

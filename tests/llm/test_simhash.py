@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stemwood.llm import queries, simhash
 from stemwood.llm.bit_slices import pairs_within
 from stemwood.llm.simhash import drop_simhash_duplicates, find_simhash_duplicates
+from stemwood.llm.xxh64 import hash_slices
 from stemwood.operators.frames import union_all
 from tests.llm.corpora import by_id, classes_of, documents, edited, prose
 
@@ -68,6 +69,12 @@ def test_fingerprints_and_classes_equal_brute_force(spark):
     assert kept.columns == docs.columns and set(by_id(kept, "text")) == set(classes.values())
 
 
+def test_slices_of_every_length_hash_as_the_library_does():
+    data, lengths = random.Random(25).randbytes(300), np.arange(100)
+    expected = [xxhash.xxh64_intdigest(data[length : 2 * length], 7) for length in lengths]
+    assert hash_slices(data, lengths, lengths, 7).tolist() == expected
+
+
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
     docs = documents(spark, enumerate(["a", "dos árboles", f"one two {'three' * 30}"]))
     assert docs.where(simhash.simhash() != F.xxhash64("text")).isEmpty()
