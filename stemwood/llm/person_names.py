@@ -7,8 +7,8 @@ everywhere in the text, however they are capitalised.
 # Annotations stay text, because the types of `regex` cannot be sent to executors.
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import regex
@@ -21,7 +21,7 @@ THRESHOLD = 3
 
 def folded(text: str) -> str:
     """In lower case, character for character."""
-    return "".join(char.lower()[0] for char in text).replace("ς", "σ")
+    return text.replace("İ", "i").lower().replace("ς", "σ")
 
 
 def _before(alternatives: str, gap: str = " ") -> regex.Pattern:
@@ -51,13 +51,14 @@ _WITHIN_A_SENTENCE = regex.compile(r"(?r)\p{Ll}[,:;]? ")
 _PERSON_PRECEDES = regex.compile(
     rf"(?:,? (?:{regex.sub(r'\n *', '', name_lists.AFTER_A_PERSON)})\b|, \d\d,| [<(][\w.]+@)"
 )
+_ANY_LISTED = "|".join(f"{name[0]}(?i:{name[1:]})" for name in chain(*GIVEN_NAMES.values()))
 
-# A cheap necessary condition: two capitalised words, or one that is announced or a listed name.
+# A cheap necessary condition for a line: two capitalised words, or one that is announced or listed.
 MAY_NAME_A_PERSON = "|".join(
     [
         rf"\p{{Lu}}(?:[\p{{L}}\p{{M}}]*[ \xa0]|\.[ \xa0]?){_PARTICLES}\p{{Lu}}",
-        rf"(?i:{_TITLE}|{name_lists.INTRODUCTIONS}) \p{{Lu}}",
-        *(f"{name[0]}(?i:{name[1:]})" for names in GIVEN_NAMES.values() for name in names),
+        rf"(?:^|\PL)(?i:{_TITLE}|{name_lists.INTRODUCTIONS}) \p{{Lu}}",
+        rf"(?:{_ANY_LISTED})(?:\PL|$)",
     ]
 )
 
@@ -78,14 +79,14 @@ def usual_gender(given_name: str) -> int:
     return _LISTED.get(given_name, by_ending)
 
 
-def find_names(text: str) -> list[NamePart]:
-    """The words of all names in a text, and the other mentions of those words.
+def find_names(text: str, lines: Iterable[tuple[int, int]]) -> list[NamePart]:
+    """The words of the names in some lines of a text, and all its other mentions of those words.
 
     In lower case a word may be an ordinary one, so it counts only beside another of a name.
     """
-    plain_words = {word.strip(".,;:!?") for word in text.split() if word.islower()}
+    plain_words = set(text.replace(", ", " ").replace(". ", " ").rstrip(".").split())
     parts, in_other_names = {}, set()
-    for run in _runs(text):
+    for run in chain.from_iterable(_runs(text, *line) for line in lines):
         if _points(text, run, plain_words) >= THRESHOLD:
             parts |= {part.start: part for part in _parts_of(text, run)}
         elif any(folded(word[0]) in _NOT_PERSONAL for word in run):
@@ -108,10 +109,10 @@ def find_names(text: str) -> list[NamePart]:
     return list((linked | parts).values())
 
 
-def _runs(text: str) -> Iterator[list[regex.Match]]:
+def _runs(text: str, start: int, end: int) -> Iterator[list[regex.Match]]:
     """Capitalised words and initials in a row, with nothing but particles between them."""
     runs: list[list[regex.Match]] = []
-    for word in _CAPITALISED.finditer(text):
+    for word in _CAPITALISED.finditer(text, start, end):
         if folded(word[0]) in _BREAKS:
             continue
         if runs and _WITHIN_A_NAME.fullmatch(text, runs[-1][-1].end(), word.start()):
@@ -129,6 +130,9 @@ def _points(text: str, run: list[regex.Match], plain_words: set[str]) -> int:
     start, end = run[0].start(), run[-1].end()
     words = [folded(word[0]) for word in _full_words(run)]
     has_given, is_compound = words[0] in _LISTED, len(words) > 1
+    is_announced = bool(_CUE.match(text, 0, start))
+    if not (is_announced or has_given or len(run) > 1):
+        return 0
     has_surname = words[-1] in _SURNAMES or words[-1].endswith(tuple(SURNAME_ENDINGS))
     is_ordinary = any(
         word in plain_words or word.endswith(name_lists.COMMON_NOUN_ENDINGS) for word in words
@@ -138,12 +142,12 @@ def _points(text: str, run: list[regex.Match], plain_words: set[str]) -> int:
         return bool(pattern.match(text, 0, start))
 
     evidence = (
-        (20, follows(_CUE)),
+        (20, is_announced),
         (2, 2 <= len(words) <= 4),
         (1, any(word[0].endswith(".") for word in run)),
         (1 + 2 * is_compound, has_given),
         (1, has_surname and len(run) > 1),
-        (1, follows(_WITHIN_A_SENTENCE) and (len(run) > 1 or has_given)),
+        (1, follows(_WITHIN_A_SENTENCE)),
         (2, follows(_PERSON_FOLLOWS) or bool(_PERSON_PRECEDES.match(text, end))),
         (-1, text[start:end].isupper()),
         (-1, follows(_PLACE_FOLLOWS)),

@@ -68,14 +68,17 @@ class Mention(NamedTuple):
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The index, the text and the mentions, in order and apart, of each text that has any."""
     lines = pc.split_pattern(texts, "\n")
-    hinted = np.asarray(pc.match_substring_regex(lines.values, _MAY_BE_FORMATTED))
     first_lines = lines.offsets.to_numpy()
-    formatted = np.diff(offsets_of(hinted)[first_lines]) > 0
-    personal = pc.match_substring_regex(texts, MAY_NAME_A_PERSON)
-    for index in pc.indices_nonzero(pc.or_(formatted, personal)).to_pylist():
-        text = texts[index].as_py()
-        found = [*_formatted(text, hinted[first_lines[index] : first_lines[index + 1]])]
-        found += map(Mention._make, find_names(text) if personal[index].as_py() else [])
+    formatted, personal = (
+        np.asarray(pc.match_substring_regex(lines.values, hint))
+        for hint in (_MAY_BE_FORMATTED, MAY_NAME_A_PERSON)
+    )
+    for index in np.flatnonzero(np.diff(offsets_of(formatted | personal)[first_lines])).tolist():
+        text, own = texts[index].as_py(), slice(*first_lines[index : index + 2])
+        spans = list(pairwise(accumulate((len(line) + 1 for line in text.split("\n")), initial=0)))
+        found = list(_formatted(text, compress(spans, formatted[own])))
+        if personal[own].any():
+            found += map(Mention._make, find_names(text, compress(spans, personal[own])))
         mentions: list[Mention] = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
             if not mentions or mention.start >= mentions[-1].end:
@@ -95,10 +98,8 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
 
 
-def _formatted(text: str, hinted_lines: Iterable[bool]) -> Iterator[Mention]:
-    starts = accumulate((len(line) + 1 for line in text.split("\n")), initial=0)
-    spans = compress(pairwise(starts), hinted_lines)
-    for match in (match for span in spans for match in _FORMATTED.finditer(text, *span)):
+def _formatted(text: str, lines: Iterable[tuple[int, int]]) -> Iterator[Mention]:
+    for match in (match for line in lines for match in _FORMATTED.finditer(text, *line)):
         kind = match.lastgroup
         value = match[kind] if kind == "secret" else folded(match[kind])
         if kind in CODE_KINDS:

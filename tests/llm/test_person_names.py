@@ -52,7 +52,7 @@ Click Save Changes to finish, then save your other changes.
 def marked_and_found(line):
     text = re.sub(r"[\[\]]", "", line)
     starts = (match.start() - 2 * number for number, match in enumerate(re.finditer(r"\[", line)))
-    return set(starts), {part.start for part in find_names(text)}
+    return set(starts), {part.start for part in find_names(text, [(0, len(text))])}
 
 
 def test_precision_and_recall_on_names_that_no_list_holds():
@@ -66,5 +66,5 @@ def test_precision_and_recall_on_names_that_no_list_holds():
 
 def test_a_word_of_a_name_stays_where_it_names_a_place():
     text = "Kevin Smith and Francisco Soto live in San Francisco. Smith rows."
-    found = [text[part.start : part.end] for part in sorted(find_names(text))]
+    found = [text[part.start : part.end] for part in sorted(find_names(text, [(0, len(text))]))]
     assert found == ["Kevin", "Smith", "Francisco", "Soto", "Smith"]
