@@ -20,9 +20,11 @@ def deduplicate(applications: DataFrame, output_dir: str) -> DataFrame:
 
     Returns that map, with which other tables can be pointed at the surviving rows.
     """
-    kept_ids = write_output(find_copies(applications), output_dir, "kept_ids")
-    write_output(drop_copies(applications, kept_ids), output_dir, FACT_TABLE)
-    return kept_ids
+    spark = applications.sparkSession
+    with publishing(spark, output_dir, ["kept_ids", FACT_TABLE]) as (ids, rows):
+        kept_ids = write_parquet(find_copies(applications), ids)
+        write_parquet(drop_copies(applications, kept_ids), rows)
+    return read_output(spark, output_dir, "kept_ids", kept_ids.schema)
 
 
 def record_history(applications: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +29,15 @@ from stemwood.operators.inspection import Inspection
 from stemwood.operators.lookups import join_diagnostics
 from stemwood.schemas import CLEAN_COLUMNS, RESPONSE_VARIABLE, SHEET_ROW
 from stemwood.sources.files import write_text
-from stemwood.sources.formats import write_clean_csv
-from stemwood.sources.outputs import publish_output, write_output
+from stemwood.sources.formats import write_clean_csv, write_parquet
+from stemwood.sources.outputs import publishing, read_output, write_output
 from stemwood.sources.workbooks import decode_workbooks, grid_of, outcomes_of, workbook_files
 from stemwood.workspace import cached, run_together
 
 logger = logging.getLogger(__name__)
 
 CLEAN_CSV = "clean_csv"
+_ALL_ROWS, _RUN_LOG = "all_rows", "run_log"
 _DESCRIPTION_COLUMNS_SHOWN = 20
 LOG_COUNTS = [
     "n_levels",
@@ -106,7 +106,9 @@ def ingest_workbooks(
 def report_workbooks(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """A dry run of `ingest_workbooks`: write and return just the run log."""
     with inspected(workbook_files(spark, source)) as inspection:
-        return _write_run_log(_run_log(inspection, inspection.labelled_rows()), source, output_dir)
+        log = write_output(_run_log(inspection, inspection.labelled_rows()), output_dir, _RUN_LOG)
+    _write_summary(log, source, output_dir)
+    return log
 
 
 def scan(
@@ -145,15 +147,20 @@ def _completed(labelled: DataFrame, options: IngestOptions) -> DataFrame:
 def _write_outputs(
     inspection: Inspection, source: DataFrame | str, output_dir: str, options: IngestOptions
 ) -> IngestResult:
-    stored = write_output(_completed(inspection.labelled_rows(), options), output_dir, "all_rows")
-    rows = drop_blank_rows(stored)
-    write_csv = partial(write_clean_csv, rows.select(*options.csv_columns))
-    _, run_log = run_together(
-        stored.sparkSession,
-        lambda: publish_output(stored.sparkSession, output_dir, CLEAN_CSV, write_csv),
-        lambda: _write_run_log(_run_log(inspection, stored), source, output_dir),
-    )
-    return IngestResult(rows, run_log)
+    """The CSV and the log that describes it replace the last run's together."""
+    all_rows = _completed(inspection.labelled_rows(), options)
+    spark = all_rows.sparkSession
+    with publishing(spark, output_dir, [_ALL_ROWS, CLEAN_CSV, _RUN_LOG]) as (rows, csv, log):
+        stored = write_parquet(all_rows, rows)
+        _, run_log = run_together(
+            spark,
+            lambda: write_clean_csv(drop_blank_rows(stored).select(*options.csv_columns), csv),
+            lambda: write_parquet(_run_log(inspection, stored), log),
+        )
+    stored = read_output(spark, output_dir, _ALL_ROWS, stored.schema)
+    run_log = read_output(spark, output_dir, _RUN_LOG, run_log.schema)
+    _write_summary(run_log, source, output_dir)
+    return IngestResult(drop_blank_rows(stored), run_log)
 
 
 def _run_log(inspection: Inspection, labelled: DataFrame) -> DataFrame:
@@ -166,8 +173,7 @@ def _run_log(inspection: Inspection, labelled: DataFrame) -> DataFrame:
     )
 
 
-def _write_run_log(log: DataFrame, source: DataFrame | str, output_dir: str) -> DataFrame:
-    stored = write_output(log, output_dir, "run_log")
+def _write_summary(stored: DataFrame, source: DataFrame | str, output_dir: str) -> None:
     totals = exprs("count(*) AS n_workbooks", *(f"sum({count}) AS {count}" for count in LOG_COUNTS))
     lines = [
         f"Ingest of {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC",
@@ -182,5 +188,4 @@ def _write_run_log(log: DataFrame, source: DataFrame | str, output_dir: str) ->
         lines.append(f"Level descriptions from column {column}: n_workbooks={n_workbooks}")
     summary = "\n".join(lines)
     logger.info(summary)
-    write_text(log.sparkSession, f"{output_dir}/run_log.txt", f"{summary}\n")
-    return stored
+    write_text(stored.sparkSession, f"{output_dir}/{_RUN_LOG}.txt", f"{summary}\n")

@@ -10,7 +10,8 @@ from stemwood.operators.measurements import located_trees, rejected_measurements
 from stemwood.operators.taxa import corrected_names
 from stemwood.operators.volumes import Equations
 from stemwood.schemas import APPLICATION_ID, PLACE
-from stemwood.sources.outputs import write_output
+from stemwood.sources.formats import write_parquet
+from stemwood.sources.outputs import publishing, read_output, write_output
 from stemwood.workspace import run_together
 
 
@@ -25,17 +26,14 @@ def build_inventory(
     measurements: DataFrame, plots: DataFrame, applications: DataFrame, output_dir: str
 ) -> DataFrame:
     """Store ``inventory`` and ``quarantine`` in place of the last run's; return the inventory."""
-
-    def write_inventory() -> DataFrame:
-        inventory = tree_inventory(measurements, plots, applications)
-        return write_output(inventory, output_dir, "inventory")
-
-    inventory, _ = run_together(
-        measurements.sparkSession,
-        write_inventory,
-        lambda: quarantine_measurements(measurements, plots, output_dir),
-    )
-    return inventory
+    spark = measurements.sparkSession
+    with publishing(spark, output_dir, ["inventory", "quarantine"]) as (trees, rejected):
+        inventory, _ = run_together(
+            spark,
+            lambda: write_parquet(tree_inventory(measurements, plots, applications), trees),
+            lambda: write_parquet(rejected_measurements(measurements, plots), rejected),
+        )
+    return read_output(spark, output_dir, "inventory", inventory.schema)
 
 
 def recover_volumes(
