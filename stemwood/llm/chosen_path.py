@@ -4,8 +4,8 @@ This follows Christiani, Pagh and Sivertsen, "Scalable and robust set similarity
 set is embedded as a sketch of MinHash tokens. A bucket samples ``1 / threshold`` token positions on
 average, and splits into a bucket for each token found there, so that two sets at the threshold stay
 together in one of them on average. Buckets are split again until they are small, and their sketches
-are then compared by brute force. Where splitting no longer thins a bucket out, its sets are similar
-on average, and all are candidates. Independent runs raise the recall.
+are then compared by brute force. If a bucket stays large although its sets share many sampled
+tokens, they are similar on average, and all are candidates. Independent runs raise the recall.
 """
 
 import math
@@ -30,7 +30,8 @@ N_TOKENS = 128
 _MULTIPLIERS = mix(np.arange(N_TOKENS)).astype(np.uint32) | np.uint32(1)
 # Each pass over the data descends this many levels before it counts the buckets again.
 _LEVELS_PER_PASS = 3
-_PLANNED_PASSES = 3
+# Deeper paths would need ever more runs, for buckets that are cheaper to join as a whole.
+_MAX_DEPTH = 9
 _SKETCHES_PER_STEP = 2_000
 
 
@@ -83,16 +84,10 @@ def sketches_of(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
 def chosen_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     """``doc_id``, ``bucket`` and its ``size`` for the final buckets with two or more of the sets.
 
-    ``sets`` is a stored table of ``doc_id`` and ``sketch``. If a run goes deeper than planned for,
-    more runs follow, until they suffice for the deepest one.
+    ``sets`` is a stored table of ``doc_id`` and ``sketch``. There are as many runs as it takes to
+    reach the recall for pairs whose buckets go to the greatest depth.
     """
-    sets = sets.select("doc_id", "sketch")
-    final, n_runs, depth = [], 0, _PLANNED_PASSES * _LEVELS_PER_PASS
-    while n_runs < (needed := plan.n_runs(depth)):
-        passes = list(_split_recursively(sets, range(n_runs, needed), plan))
-        final += passes
-        n_runs, depth = needed, max(depth, len(passes) * _LEVELS_PER_PASS)
-    return store(union_all(final))
+    return store(union_all(_split_recursively(sets.select("doc_id", "sketch"), plan)))
 
 
 def candidate_clusters(sets: DataFrame, plan: SearchPlan) -> DataFrame:
@@ -118,13 +113,14 @@ def candidate_clusters(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     return connected_components(links)
 
 
-def _split_recursively(sets: DataFrame, runs: range, plan: SearchPlan) -> Iterator[DataFrame]:
+def _split_recursively(sets: DataFrame, plan: SearchPlan) -> Iterator[DataFrame]:
     """The members of the buckets that end in each pass. A bucket goes on only if it has halved."""
     descend = partial(_descend, threshold=plan.threshold)
-    roots = f"sequence({runs.start}L, {runs.stop - 1}L) AS buckets"
+    roots = f"sequence(0L, {plan.n_runs(_MAX_DEPTH) - 1}L) AS buckets"
     splitting = sets.selectExpr("*", roots, f"{2**62}L AS size")
-    goes_on = F.expr(f"size > {plan.small_bucket} AND 2 * size <= parent_size")
-    while True:
+    thins_out = F.expr(f"size > {plan.small_bucket} AND 2 * size <= parent_size")
+    for depth in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
+        goes_on = thins_out & F.lit(depth < _MAX_DEPTH)
         paths = store(splitting.mapInArrow(descend, "doc_id long, bucket long, parent_size long"))
         sizes = paths.groupBy("bucket").agg(
             F.count("*").alias("size"), F.max("parent_size").alias("parent_size")
