@@ -61,6 +61,19 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in files}
 
 
+def files_below(spark: SparkSession, folder: str) -> list[str]:
+    """The files at any depth of a folder, as paths within it; none if there is no such folder."""
+    file_system, path = locate(spark, f"{literal_path(folder)}/*")
+    files = []
+    for status in file_system.globStatus(path) or []:
+        name = status.getPath().getName()
+        if status.isFile():
+            files.append(name)
+        else:
+            files += [f"{name}/{file}" for file in files_below(spark, f"{folder}/{name}")]
+    return files
+
+
 def is_marker(name: str) -> bool:
     """Whether readers skip a file of this name, as they do ``_SUCCESS`` and checksums."""
     return name.startswith(("_", "."))

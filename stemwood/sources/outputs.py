@@ -8,6 +8,10 @@ a folder in ``_drafts``, and then marks that folder as ready. That one small fil
 * Stopped after it, the run counts. Each earlier result moves to ``_superseded`` and each draft into
   its place, and whichever job next reads or replaces a result makes the moves that are still due.
 
+On an object store a rename copies and deletes file by file, and can be stopped in the middle. So
+another marker says when a result's path has been vacated. Until then, whatever lies there is the
+earlier result, and goes aside; from then on it is part of the draft, and the other files join it.
+
 Spark, Arrow and Hive skip folders whose names begin with an underscore.
 """
 
@@ -17,19 +21,39 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stemwood.sources.files import exists, glob, literal_path, locate, move, read_text, write_text
+from stemwood.sources.files import (
+    exists,
+    files_below,
+    glob,
+    literal_path,
+    locate,
+    move,
+    read_text,
+    size_in_bytes,
+    write_text,
+)
 from stemwood.sources.formats import write_parquet
 from stemwood.sources.ownership import OwnFiles
 
 logger = logging.getLogger(__name__)
 
-# Marks a folder as a job's result, and names the run. No other folder is ever moved aside.
+# Marks a folder as a job's result, and holds its `_Stamp`. No other folder is ever replaced.
 _RESULT_MARKER = "_STEMWOOD_RESULT"
 _READY_MARKER = "_READY"
+_VACATED_MARKER = "_VACATED"
+
+
+class _Stamp(NamedTuple):
+    """The run that wrote a result, and how many bytes it wrote."""
+
+    run: str
+    size_bytes: int
 
 
 @contextmanager
@@ -37,14 +61,14 @@ def publishing(spark: SparkSession, output_dir: str, names: Sequence[str]) -> It
     """New folders for the block to fill, which then replace the named results: all, or none."""
     for name in names:
         _finish_publishing(spark, output_dir, name)
-        _run_in_force(spark, f"{output_dir}/{name}")
+        _stamp_of(spark, f"{output_dir}/{name}")
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder = f"{output_dir}/_drafts/{run}"
     drafts = [f"{folder}/{name}" for name in names]
     logger.info("Writing %s to %s", ", ".join(names), output_dir)
     yield drafts
     for draft in drafts:
-        write_text(spark, f"{draft}/{_RESULT_MARKER}", f"{run}\n")
+        write_text(spark, f"{draft}/{_RESULT_MARKER}", f"{run} {size_in_bytes(spark, draft)}\n")
         OwnFiles.note_written(draft)
     write_text(spark, f"{folder}/{_READY_MARKER}", "")
     for name in names:
@@ -63,10 +87,9 @@ def publish_output(
 
 
 def current_output(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The path of the named result, which some run must have finished writing."""
+    """The path of the named result. It is an error if no run has written it, or files are lost."""
     _finish_publishing(spark, output_dir, name)
-    if not exists(spark, f"{output_dir}/{name}/{_RESULT_MARKER}"):
-        raise FileNotFoundError(f"No run has written {name} to {output_dir}")
+    _complete_result(spark, output_dir, name)
     return f"{output_dir}/{name}"
 
 
@@ -94,15 +117,29 @@ def superseded_outputs(spark: SparkSession, output_dir: str, name: str = "*") ->
 
 def _drafts_of(spark: SparkSession, output_dir: str, name: str) -> list[str]:
     found = glob(spark, output_dir, f"_drafts/*/{name}")
-    return [draft for draft in found if not draft.endswith(_READY_MARKER)]
+    markers = _READY_MARKER, _VACATED_MARKER
+    return [draft for draft in found if not draft.rpartition("/")[2].startswith(markers)]
 
 
-def _run_in_force(spark: SparkSession, result: str) -> str | None:
+def _stamp_of(spark: SparkSession, result: str) -> _Stamp | None:
+    """The stamp of the result at a path, if any. Anything else that lies there is an error."""
     if not exists(spark, result):
         return None
     if not exists(spark, f"{result}/{_RESULT_MARKER}"):
         raise FileExistsError(f"{result} is not an earlier result; choose another output folder")
-    return read_text(spark, f"{result}/{_RESULT_MARKER}").strip()
+    run, _, size = read_text(spark, f"{result}/{_RESULT_MARKER}").strip().partition(" ")
+    return _Stamp(run, int(size or 0))
+
+
+def _complete_result(spark: SparkSession, output_dir: str, name: str) -> _Stamp:
+    result, marker = f"{output_dir}/{name}", f"{output_dir}/{name}/{_RESULT_MARKER}"
+    if not exists(spark, marker):
+        raise FileNotFoundError(f"No run has written {name} to {output_dir}")
+    stamp = _stamp_of(spark, result)
+    lost = stamp.size_bytes + size_in_bytes(spark, marker) - size_in_bytes(spark, result)
+    if lost > 0:
+        raise OSError(f"{result} has lost {lost} of its {stamp.size_bytes} bytes; write it again")
+    return stamp
 
 
 def _finish_publishing(spark: SparkSession, output_dir: str, name: str) -> None:
@@ -114,17 +151,36 @@ def _finish_publishing(spark: SparkSession, output_dir: str, name: str) -> None:
 
 
 def _move_into_place(spark: SparkSession, output_dir: str, name: str, run: str) -> None:
-    """Make both moves, unless a reader that found the draft ready has made them meanwhile."""
+    """Make the moves that are still due. A reader that found the draft ready may do the same."""
     result, draft = f"{output_dir}/{name}", f"{output_dir}/_drafts/{run}/{name}"
-    moves = [(draft, result)]
-    if _run_in_force(spark, result) not in (None, run):
-        moves.insert(0, (result, f"{output_dir}/_superseded/{name}-{run}"))
-    for source, destination in moves:
-        try:
-            move(spark, source, destination)
-        except OSError:
-            if not exists(spark, destination):
-                raise
-        OwnFiles.note_moved(source, destination)
-    if _run_in_force(spark, result) != run:
+    vacated = f"{output_dir}/_drafts/{run}/{_VACATED_MARKER}-{name}"
+    aside = f"{output_dir}/_superseded/{name}-{run}"
+    places_aside = chain([aside], (f"{aside}-rest{number}" for number in count(1)))
+
+    def draft_is_waiting() -> bool:
+        return not exists(spark, vacated) and exists(spark, draft)
+
+    if draft_is_waiting() and not exists(spark, aside):
+        _stamp_of(spark, result)
+    while exists(spark, result) and draft_is_waiting():
+        _move_unless_taken(spark, result, next(places_aside))
+    if draft_is_waiting():
+        write_text(spark, vacated, "")
+
+    _move_unless_taken(spark, draft, result)
+    for file in files_below(spark, draft):
+        _move_unless_taken(spark, f"{draft}/{file}", f"{result}/{file}")
+    # Whatever is left now had been copied, but not yet deleted, when a rename was stopped.
+    while exists(spark, draft):
+        _move_unless_taken(spark, draft, next(places_aside))
+    if _complete_result(spark, output_dir, name).run != run:
         raise OSError(f"Could not move {draft} to {result}")
+
+
+def _move_unless_taken(spark: SparkSession, source: str, destination: str) -> None:
+    try:
+        move(spark, source, destination)
+    except OSError:
+        if not exists(spark, destination):
+            raise
+    OwnFiles.note_moved(source, destination)

@@ -1,7 +1,10 @@
 """Results that replace earlier ones, and runs that are stopped at every step of that."""
 
+import shutil
 from contextlib import contextmanager
-from itertools import count
+from functools import partial
+from itertools import chain, count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -104,3 +107,93 @@ def test_an_export_that_fails_between_its_copies_leaves_both_old_ones(spark, tmp
             export(spark, tmp_path, "Sur")
     for name in (SNAPPY, ZSTD):
         assert rows_of(read_output(spark, str(tmp_path), name)) == [("Norte",)]
+
+
+def copy_file(source, destination):
+    destination.parent.mkdir(parents=True, exist_ok=True)
+    shutil.copy(source, destination)
+
+
+def survives(job, n_steps, copies_first):
+    """Whether a job ends within so many steps, if a rename copies and deletes file by file."""
+    steps_taken = count()
+
+    def move_as_on_an_object_store(spark, source, destination):
+        source, destination = Path(source), Path(destination)
+        if destination.exists():
+            raise OSError(f"{destination} exists")
+        listed = [source] if source.is_file() else sorted(source.rglob("[!.]*"))
+        files = [file for file in listed if file.is_file()]
+        copies = [partial(copy_file, f, destination / f.relative_to(source)) for f in files]
+        steps = copies, [file.unlink for file in files]
+        for step in chain(*(steps if copies_first else zip(*steps))):
+            if next(steps_taken) == n_steps:
+                raise SystemExit("stopped for the test")
+            step()
+        if source.is_dir():
+            shutil.rmtree(source)
+
+    with patch.object(outputs, "move", move_as_on_an_object_store):
+        try:
+            job()
+        except SystemExit:
+            return False
+    return True
+
+
+def files_of(run):
+    return {name: run for name in ("common", f"part-{run}", f"year=2024/part-{run}")}
+
+
+def publish_files(spark, folder, run):
+    with publishing(spark, str(folder), ["table"]) as (draft,):
+        for name, text in files_of(run).items():
+            write_text(spark, f"{draft}/{name}", text)
+
+
+def published_files(spark, folder):
+    result = Path(current_output(spark, str(folder), "table"))
+    files = (file for file in result.rglob("[!._]*") if file.is_file())
+    return {str(file.relative_to(result)): file.read_text() for file in files}
+
+
+@pytest.mark.parametrize("copies_first", [True, False])
+def test_a_rename_that_is_stopped_at_any_file_is_finished(spark, tmp_path, copies_first):
+    for n_steps in count():
+        folder = tmp_path / str(n_steps)
+        publish_files(spark, folder, "old")
+        has_ended = survives(partial(publish_files, spark, folder, "new"), n_steps, copies_first)
+        assert published_files(spark, folder) == files_of("new")
+        assert not list(folder.glob("_drafts/*/table"))
+        assert files_of("old").keys() <= {
+            str(file.relative_to(earlier))
+            for earlier in folder.glob("_superseded/*")
+            for file in earlier.rglob("*")
+        }
+        if has_ended:
+            break
+    assert n_steps == 16
+
+
+@pytest.mark.parametrize("n_steps", [3, 10])
+def test_readers_may_be_stopped_while_they_finish_a_rename(spark, tmp_path, n_steps):
+    publish_files(spark, tmp_path, "old")
+    assert not survives(partial(publish_files, spark, tmp_path, "new"), n_steps, False)
+    read = partial(published_files, spark, tmp_path)
+    outcomes = [survives(read, 3, False) for _ in range(12)]
+    assert not outcomes[0] and outcomes[-1]
+    assert read() == files_of("new")
+
+
+def test_a_rerun_replaces_a_half_moved_result(spark, tmp_path):
+    assert not survives(partial(publish_files, spark, tmp_path, "stopped"), 2, True)
+    publish_files(spark, tmp_path, "later")
+    assert published_files(spark, tmp_path) == files_of("later")
+
+
+def test_an_export_that_has_lost_a_file_is_refused_until_it_is_run_again(spark, tmp_path):
+    export(spark, tmp_path, "Norte")
+    next((tmp_path / ZSTD).glob("part-*")).unlink()
+    with pytest.raises(OSError, match="has lost"):
+        read_output(spark, str(tmp_path), ZSTD)
+    assert rows_of(export(spark, tmp_path, "Sur").zstd) == [("Sur",)]
