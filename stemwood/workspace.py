@@ -9,13 +9,16 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stemwood.session import is_local
-from stemwood.sources.files import locate
+from stemwood.sources.files import glob, literal_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A wave's rows may be large, and a task that reads them holds a whole row group.
+_WAVE_LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.enable.dictionary": "false"}
+
 # The folders that `materialize` has made inside the innermost `releasing_intermediates`.
 _made: ContextVar[list[str]] = ContextVar("made")
 
@@ -95,6 +98,24 @@ def run_in_stages(
     return rows
 
 
+def in_waves(df: DataFrame, wave: Column) -> Iterator[tuple[int, DataFrame]]:
+    """Compute ``df`` once into the shared folder, and give its rows by ascending ``wave`` number.
+
+    A shuffle of one wave needs only that wave's share of disk. Each wave is removed when the next
+    is asked for, so the caller must have stored what it makes of it. The numbers must be few and
+    not null; those without rows are skipped.
+    """
+    spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "waves")
+    try:
+        df.withColumn("wave", wave).write.options(**_WAVE_LAYOUT).parquet(folder, None, "wave")
+        paths = {int(path.rpartition("=")[2]): path for path in glob(spark, folder, "wave=*")}
+        for number, path in sorted(paths.items()):
+            yield number, spark.read.schema(df.schema).parquet(literal_path(path))
+            _remove_own(spark, path)
+    finally:
+        _remove_own(spark, folder)
+
+
 def _remove_own(spark: SparkSession, folder: str) -> None:
     file_system, path = locate(spark, folder)
     file_system.delete(path, True)
