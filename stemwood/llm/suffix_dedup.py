@@ -10,6 +10,9 @@ With more ranges than the fan-out, runs travel through levels of narrower and na
 ranges. Equal suffixes are collapsed before every exchange, so a passage that a third of the corpus
 shares reaches its owner once per run. `stemwood.llm.suffix_windows` explains which suffixes are
 sorted, and why no repeat is missed.
+
+Every level holds a copy of the runs on disk. So with several levels, the runs wait in the shared
+folder and go through them in waves of a few groups, which keeps the peak near that of one level.
 """
 
 import math
@@ -51,11 +54,14 @@ from stemwood.llm.suffix_windows import (
     plain_suffixes,
     settle_windows,
 )
+from stemwood.operators.frames import union_all
 from stemwood.operators.ordering import assign_ids
+from stemwood.workspace import in_waves
 
 _MAX_WINDOW = 128
 _SAMPLES_PER_RANGE = 64
 _MAX_PARTITIONS = 100_000
+_N_WAVES = 8
 # A message holds a run of keys from ``low`` to below ``high``, and repeats that ride along with it.
 _MESSAGES = "owner long, low binary, high binary, run binary, repeats binary"
 _MESSAGE_FIELDS = pa.schema(
@@ -121,13 +127,32 @@ def _merge_sort(rows: DataFrame, tasks: "_SortTasks", fan_out: int) -> DataFrame
     n_levels = next(n for n in count(1) if fan_out**n >= n_ranges)
     fan = next(n for n in count(1) if n**n_levels >= n_ranges)
     span = fan ** (n_levels - 1)
+    first_cuts = sorted(row.key for row in splitters.where(f"range % {span} = 0").collect())
+    messages = rows.mapInArrow(partial(tasks.send, cuts=first_cuts, span=span), _MESSAGES)
+    exchange = partial(_exchange, tasks=tasks, span=span, fan=fan)
+    if n_levels == 1:
+        return exchange(messages, splitters, n_ranges)
+    splitters, per_wave = store(splitters), span * math.ceil(n_ranges / span / _N_WAVES)
+    return union_all(
+        exchange(sent, splitters.where(f"range DIV {per_wave} = {wave}"), per_wave)
+        for wave, sent in in_waves(messages, F.expr(f"owner DIV {per_wave}"))
+    )
+
+
+def _exchange(
+    messages: DataFrame,
+    splitters: DataFrame,
+    n_owners: int,
+    tasks: "_SortTasks",
+    span: int,
+    fan: int,
+) -> DataFrame:
+    """Take the runs of some adjacent groups through all levels, and store what they reveal."""
 
     def deliver(messages: DataFrame) -> DataFrame:
-        dealt = messages.repartitionById(min(n_ranges, _MAX_PARTITIONS), F.expr("int(owner)"))
+        dealt = messages.repartitionById(min(n_owners, _MAX_PARTITIONS), F.expr("int(owner)"))
         return dealt.sortWithinPartitions("owner")
 
-    first_cuts = sorted(row.key for row in splitters.where(f"range % {span} = 0").collect())
-    messages = rows.mapInArrow(partial(tasks.send, cuts=first_cuts, span=span), _MESSAGES)
     while span > 1:
         cuts = (
             splitters.where(f"range % {span // fan} = 0 AND range % {span} > 0")
