@@ -25,6 +25,7 @@ from stemwood.workspace import run_together
 logger = logging.getLogger(__name__)
 
 CSV, SNAPPY, ZSTD = "csv", "parquet_snappy", "parquet_zstd"
+EXPORT_RESULTS = SNAPPY, ZSTD, "sizes"
 
 
 class ParquetExport(NamedTuple):
@@ -47,7 +48,7 @@ def export_parquet(
     ``sizes`` includes that of the ``catalog``, if one is given. All three replace the earlier ones
     together, so the copies hold the same rows wherever a run is stopped.
     """
-    spark, names, rows = clean.sparkSession, (SNAPPY, ZSTD, "sizes"), project_fact(clean, columns)
+    spark, names, rows = clean.sparkSession, EXPORT_RESULTS, project_fact(clean, columns)
     with publishing(spark, output_dir, names) as (first, second, report):
         write_parquet_zstd(write_parquet_snappy(rows, first), second)
         datasets = {SNAPPY: [first], ZSTD: [second]}

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stemwood.operators.ordering import assign_ids
 from stemwood.plans.build import publish_catalog
-from stemwood.plans.export import export_parquet
+from stemwood.plans.export import EXPORT_RESULTS, export_parquet
 from stemwood.plans.ingest import CLEAN_CSV, DEFAULT_OPTIONS, IngestOptions, ingest_workbooks
 from stemwood.schemas import SHEET_ROW
 from stemwood.sources.catalog import Catalog
 from stemwood.sources.files import exists, read_text, write_text
 from stemwood.sources.formats import read_clean_csv
-from stemwood.sources.outputs import current_output
+from stemwood.sources.outputs import current_output, has_outputs
 from stemwood.sources.workbooks import workbook_files
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,8 @@ def run_workflow(
     """Turn workbooks into the subfolders ``ingest``, ``catalog`` and ``export``.
 
     ``progress.json`` records the finished stages and which delivery they were for. A run for the
-    same files and options skips those stages; any other run starts from the beginning.
+    same files and options skips those stages, unless their results have been lost since. Any other
+    run starts from the beginning.
     """
     files = workbook_files(spark, source)
     options = replace(options, origin_in_csv=True)
@@ -54,9 +55,15 @@ def run_workflow(
         "build": build,
         "export": lambda: export_parquet(staged(), f"{output_dir}/export", catalog=catalog),
     }
+    is_there = {
+        "ingest": lambda: has_outputs(spark, f"{output_dir}/ingest", [CLEAN_CSV]),
+        "build": catalog.exists,
+        "export": lambda: has_outputs(spark, f"{output_dir}/export", EXPORT_RESULTS),
+    }
     progress_file = f"{output_dir}/progress.json"
     delivery = {"files": _fingerprint(files), **asdict(options)}
-    finished = _finished_stages(spark, progress_file, delivery)
+    recorded = _finished_stages(spark, progress_file, delivery)
+    finished = [name for name in recorded if is_there[name]()]
 
     def record_progress() -> None:
         write_text(spark, progress_file, json.dumps({"delivery": delivery, "finished": finished}))

@@ -93,6 +93,16 @@ def current_output(spark: SparkSession, output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}"
 
 
+def has_outputs(spark: SparkSession, output_dir: str, names: Sequence[str]) -> bool:
+    """Whether all the named results have been written, and have lost no files since."""
+    try:
+        for name in names:
+            current_output(spark, output_dir, name)
+    except FileNotFoundError:
+        return False
+    return True
+
+
 def write_output(df: DataFrame, output_dir: str, name: str, compression: str = "zstd") -> DataFrame:
     """Store one result of a job as Parquet, in place of the last run's; return it as stored."""
     write = partial(write_parquet, df, compression=compression)
@@ -138,7 +148,7 @@ def _complete_result(spark: SparkSession, output_dir: str, name: str) -> _Stamp:
     stamp = _stamp_of(spark, result)
     lost = stamp.size_bytes + size_in_bytes(spark, marker) - size_in_bytes(spark, result)
     if lost > 0:
-        raise OSError(f"{result} has lost {lost} of its {stamp.size_bytes} bytes; write it again")
+        raise FileNotFoundError(f"{result} has lost {lost} bytes of its files; write it again")
     return stamp
 
 

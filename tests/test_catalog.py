@@ -247,7 +247,11 @@ def test_the_workflow_resumes_and_refuses_a_broken_new_delivery(spark, tmp_path)
     with failing("ingest_workbooks"), failing("export_parquet"), pytest.raises(InterruptedError):
         workflow.run_workflow(spark, folder, output)
     with failing("ingest_workbooks"), failing("publish_catalog"):
+        workflow.run_workflow(spark, folder, output)
+        next((tmp_path / "out/export/parquet_zstd").glob("part-*")).unlink()
         built = workflow.run_workflow(spark, folder, output)
+        with failing("export_parquet"):
+            workflow.run_workflow(spark, folder, output)
 
     assert states(built) == [(1, "Norte"), (2, "NA"), (3, "NA")]
     clean = read_output(spark, f"{output}/ingest", "all_rows").select(*CLEAN_COLUMNS)
