@@ -1,8 +1,9 @@
 """Intermediate results: where they are kept and for how long."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -10,12 +11,15 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stemwood.session import is_local
-from stemwood.sources.files import glob, literal_path, locate
+from stemwood.sources.files import glob, literal_path, locate, read_text, write_text
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Beside a stage's result: its columns, and then the sign that all of it is written.
+_SCHEMA, _FINISHED = "_SCHEMA", "_FINISHED"
 # A wave's rows may be large, and a task that reads them holds a whole row group.
 _WAVE_LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.enable.dictionary": "false"}
 
@@ -79,25 +83,43 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 def run_in_stages(
-    first: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+    first: DataFrame,
+    stages: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]],
+    run_name: str | None = None,
 ) -> DataFrame:
     """Apply named stages in turn, each to the stored Parquet result of the one before.
 
     Once a stage's result is written, its intermediates and the result before it are removed. So the
     shared folder holds two results at most, and only the last one in the end.
+
+    A run with the ``run_name`` and stages of an earlier one continues after the last stage that it
+    finished, and leaves that result in place. So the name must change whenever the input does.
     """
-    spark, rows, earlier = first.sparkSession, first, None
-    for name, stage in stages:
-        folder = fresh_folder(spark, name)
+    spark, names = first.sparkSession, [name for name, _ in stages]
+    run = uuid.uuid5(uuid.NAMESPACE_OID, repr((run_name, names))) if run_name else uuid.uuid4()
+    purposes = [f"{name}-{number}-{run.hex}" for number, name in enumerate(names)]
+    rows, n_finished, earlier = first, 0, None
+    for number, purpose in enumerate(purposes, start=1):
+        for marker in glob(spark, shared_folder(spark), f"{literal_path(purpose)}-*/{_FINISHED}"):
+            rows, n_finished = _finished_result(spark, marker.rpartition("/")[0]), number
+    for purpose, (_, stage) in zip(purposes[n_finished:], stages[n_finished:], strict=True):
+        folder = fresh_folder(spark, purpose)
         with releasing_intermediates(spark):
             result = stage(rows)
             result.write.parquet(folder)
+        write_text(spark, f"{folder}/{_SCHEMA}", result.schema.json())
+        write_text(spark, f"{folder}/{_FINISHED}", "")
         if earlier:
             _remove_own(spark, earlier)
-        rows, earlier = spark.read.schema(result.schema).parquet(folder), folder
+        rows, earlier = _finished_result(spark, folder), folder
     return rows
 
 
+def _finished_result(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(read_text(spark, f"{folder}/{_SCHEMA}")))
+    return spark.read.schema(schema).parquet(literal_path(folder))
+
+
 def in_waves(df: DataFrame, wave: Column) -> Iterator[tuple[int, DataFrame]]:
     """Compute ``df`` once into the shared folder, and give its rows by ascending ``wave`` number.
 

@@ -3,9 +3,10 @@
 from contextlib import closing
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from stemwood.workspace import in_waves, shared_folder
+from stemwood.workspace import in_waves, run_in_stages, shared_folder
 
 
 def stored_waves(spark):
@@ -29,3 +30,34 @@ def test_waves_that_are_not_asked_for_are_freed(spark):
 
 def test_an_empty_table_has_no_waves(spark):
     assert not list(in_waves(spark.range(0), F.col("id")))
+
+
+def run_stages(spark, run_name, failing=None):
+    """The result of three stages that each append their name, and the stages that ran."""
+    started = []
+
+    def stage(name):
+        def append_name(rows):
+            started.append(name)
+            suffix = "string(raise_error('stopped'))" if name == failing else f"'{name}'"
+            return rows.selectExpr(f"text || {suffix} AS text")
+
+        return name, append_name
+
+    first = spark.range(1).selectExpr("'' AS text")
+    return run_in_stages(first, list(map(stage, "abc")), run_name).first().text, "".join(started)
+
+
+def test_a_named_run_continues_where_it_was_stopped_and_keeps_what_it_found(spark):
+    shared = Path(shared_folder(spark))
+    with pytest.raises(Exception, match="stopped"):
+        run_stages(spark, "may", failing="c")
+    found = set(shared.glob("b-*/*"))
+    assert run_stages(spark, "may") == ("abc", "c")
+    assert run_stages(spark, "may") == ("abc", "")
+    assert found and found == set(shared.glob("b-*/*"))
+
+
+def test_other_and_unnamed_runs_start_from_the_beginning(spark):
+    for run_name in ("june", "july", None, None):
+        assert run_stages(spark, run_name) == ("abc", "abc")
