@@ -54,7 +54,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, *, run_name: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, storing each result in the shared folder.
+
+    Given the ``run_name`` of a stopped run on the same tables, it skips the stages that are done.
+    """
     stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
-    return run_in_stages(load_corpus_table(spark, sf_dir, "documents"), stages)
+    return run_in_stages(load_corpus_table(spark, sf_dir, "documents"), stages, run_name)
