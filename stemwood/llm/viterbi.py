@@ -3,10 +3,14 @@
 The survivors' backpointers form a tree, and each node counts the children and survivors that refer
 to it. A node that loses its last reference is dropped. While the root has a single reference, every
 survivor descends from that child, so its label is final. Only undecided labels are ever in memory.
+
+A tie is settled by the two paths' complete undecided suffixes, however far back they fork. Each
+node is ranked among the suffixes of its step, so one step's comparison builds on the last one's.
 """
 
 import math
 from collections.abc import Sequence
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 
@@ -23,10 +27,11 @@ Step = Sequence[Sequence[Move]]
 
 
 class _Node:
-    __slots__ = ("parent", "move", "children", "references")
+    __slots__ = ("parent", "move", "rank", "children", "references")
 
-    def __init__(self, parent: "_Node | None", move: Move | None):
-        self.parent, self.move, self.children, self.references = parent, move, [], 1
+    def __init__(self, parent: "_Node | None", move: Move | None, rank: int):
+        self.parent, self.move, self.rank = parent, move, rank
+        self.children, self.references = [], 1
         if parent is not None:
             parent.children.append(self)
             parent.references += 1
@@ -40,13 +45,6 @@ class _Node:
             node.references -= 1
 
 
-def _precedes(one: _Node, one_move: Move | None, other: _Node, other_move: Move | None) -> bool:
-    """Whether one path has the lesser label where it forks from another, however far back."""
-    while one is not other:
-        one_move, other_move, one, other = one.move, other.move, one.parent, other.parent
-    return one_move.label < other_move.label
-
-
 class Trellis:
     """The cheapest path from ``start`` to each state; of equally cheap ones, the least by labels.
 
@@ -56,26 +54,23 @@ class Trellis:
 
     def __init__(self, start: int, max_lag: float = math.inf):
         self._max_lag = max_lag
-        self._root = _Node(None, None)
+        self._root = _Node(None, None, 0)
         self._survivors = {start: (0, self._root)}
 
     def advance(self, step: Step) -> list[Move]:
         """Take one step, and return the moves that have become final."""
-        best: dict[int, tuple[int, _Node, Move]] = {}
+        best: dict[int, tuple[int, tuple, _Node, Move]] = {}
         for state, (cost, node) in self._survivors.items():
             for move in step[state]:
-                total, rival = cost + move.cost, best.get(move.target)
-                if (
-                    rival is None
-                    or total < rival[0]
-                    or (total == rival[0] and _precedes(node, move, *rival[1:]))
-                ):
-                    best[move.target] = total, node, move
-        limit = min(total for total, _, _ in best.values()) + self._max_lag
+                total, suffix = cost + move.cost, (node.rank, move.label)
+                if move.target not in best or (total, suffix) < best[move.target][:2]:
+                    best[move.target] = total, suffix, node, move
+        by_suffix = sorted(best.values(), key=itemgetter(1))
+        limit = min(map(itemgetter(0), by_suffix)) + self._max_lag
         earlier = self._survivors
         self._survivors = {
-            state: (total, _Node(node, move))
-            for state, (total, node, move) in best.items()
+            move.target: (total, _Node(node, move, rank))
+            for rank, (total, _, node, move) in enumerate(by_suffix)
             if total <= limit
         }
         for _, node in earlier.values():
@@ -84,13 +79,7 @@ class Trellis:
 
     def as_moves(self) -> list[Move]:
         """Each survivor's whole path as a single move, labelled by its rank among the paths."""
-        nodes = [node for _, node in self._survivors.values()]
-
-        def rank(node: _Node) -> int:
-            others = (other for other in nodes if other is not node)
-            return sum(_precedes(other, None, node, None) for other in others)
-
-        return [Move(rank(node), state, cost) for state, (cost, node) in self._survivors.items()]
+        return [Move(node.rank, state, cost) for state, (cost, node) in self._survivors.items()]
 
     def _coalesced(self) -> list[Move]:
         final = []

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -73,6 +74,16 @@ def test_a_tie_is_settled_at_a_fork_that_lies_far_back():
     assert editor.edit("u" * 601)["audit"] == "KI" + "KR" * 300
 
 
+def test_a_tie_that_stays_open_costs_no_more_as_its_fork_recedes():
+    def timed_audit(symbols):
+        started = time.process_time()
+        return Editor(EditCosts()).edit(symbols)["audit"], time.process_time() - started
+
+    (sound, usual_time), (tied, tied_time) = map(timed_audit, ["ua" * 25_000, "u" * 50_001])
+    assert (sound, tied) == ("K" * 50_000, "KI" + "KR" * 25_000)
+    assert tied_time < 20 * usual_time
+
+
 def test_edits_come_out_while_the_rows_are_still_being_read():
     editor, n_read = Editor(EditCosts()), 0
 
