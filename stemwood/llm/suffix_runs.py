@@ -66,10 +66,18 @@ def bytes_at(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def common_prefixes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The LCP of each row of bytes with its counterpart."""
-    differs = first != second
-    place = differs.argmax(axis=1)
-    return np.where(differs[:, 0] | (place > 0), place, first.shape[1])
+    """The LCP of each row of bytes with its counterpart, found eight bytes at a time."""
+    ours, theirs = np.broadcast_arrays(first.view("<u8"), second.view("<u8"))
+    differs = ours != theirs
+    differs[:, -1] = True
+    rows, blocks = np.arange(len(differs)), differs.argmax(axis=1)
+    return 8 * blocks + _n_equal_bytes(ours[rows, blocks], theirs[rows, blocks])
+
+
+def _n_equal_bytes(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """How many bytes two little-endian blocks share before they differ."""
+    difference = ours ^ theirs
+    return np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
 
 
 def sort_suffixes(suffixes: Suffixes) -> Suffixes:
@@ -229,6 +237,4 @@ class _LoserTrees:
             differs[:, -1] = True
             depths[alike] = found = later[np.arange(len(alike)), differs.argmax(axis=1)]
             ours[alike], theirs[alike] = self._blocks[first + found], self._blocks[second + found]
-        difference = ours ^ theirs
-        n_equal_bytes = np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
-        return theirs.byteswap() < ours.byteswap(), depths + n_equal_bytes
+        return theirs.byteswap() < ours.byteswap(), depths + _n_equal_bytes(ours, theirs)

@@ -31,6 +31,8 @@ REPEAT = np.dtype([("doc_id", "i8"), ("start", "i4"), ("n_windows", "i4"), ("shi
 
 _WINDOWS_PER_STEP = 60_000
 _WINDOWS_PER_SORT = 250_000
+# A step has some 3,000 suffixes, so a sample of one in this many takes only a few from each.
+_SPARSEST_IN_STEP = 1_000
 _PLACE_BITS = np.uint64(0xFFFF)
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 
@@ -40,11 +42,14 @@ def anchored_suffixes(
 ) -> Iterator[Suffixes]:
     """The suffixes that stand for all windows of each ``text``. None reaches into the next text.
 
-    For a sample of ``one_in`` so many, no other keys are built.
+    For a sample of ``one_in`` so many, no other keys are built. A sparse one draws steps of the
+    text first, and looks for anchors only in those.
     """
+    one_step_in = max(one_in // _SPARSEST_IN_STEP, 1)
     for chunk in text_chunks(batches):
         (data, offsets), ids = flat_bytes(chunk["text"]), chunk["doc_id"].to_numpy()
-        for first in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
+        steps = np.arange(0, len(data) - window + 1, _WINDOWS_PER_STEP)
+        for first in steps[_drawn(ids[:1], steps, one_step_in)].tolist():
             piece, bounds = data[first : first + _WINDOWS_PER_STEP + window - 1], offsets - first
             anchors = _anchors(piece, window)
             crossing = bounds[(bounds > 0) & (bounds < len(piece)), None] - np.arange(1, window)
@@ -53,7 +58,7 @@ def anchored_suffixes(
             whole = anchors[edges[:-1]] >= 0
             starts, sizes = edges[:-1][whole], np.diff(edges)[whole] + window - 1
             text = np.searchsorted(bounds, starts, "right") - 1
-            drawn = _drawn(ids[text], starts - bounds[text], one_in)
+            drawn = _drawn(ids[text], starts - bounds[text], one_in // one_step_in)
             starts, sizes, text = starts[drawn], sizes[drawn], text[drawn]
             width = _width_for(2 * window - ANCHOR_BYTES)
             keys = _rotated(piece, starts, sizes, anchors[starts] - starts, width)

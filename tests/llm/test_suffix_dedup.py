@@ -72,6 +72,14 @@ def test_empty_table(spark):
     assert removals(spark, []) == {}
 
 
+@pytest.mark.parametrize("one_in", [50, 3_000])
+def test_a_sample_has_its_share_of_the_suffixes(one_in):
+    texts = [random.Random(number).randbytes(30_000).hex() for number in range(200)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    n_all, n_drawn = (sum(map(len, anchored_suffixes([batch], 50, n))) for n in (1, one_in))
+    assert n_drawn == pytest.approx(n_all / one_in, rel=0.35)
+
+
 def sorted_run(number, text):
     batch = pa.record_batch({"doc_id": [number], "text": [text + "." * 20]})
     return sort_suffixes(Suffixes.concatenate(list(anchored_suffixes([batch], 20))))
