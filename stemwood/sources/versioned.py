@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stemwood.operators.frames import join_on
+from stemwood.operators.frames import join_on, union_all
+from stemwood.operators.sieves import Sieve
+from stemwood.session import broadcast_limit
 from stemwood.sources.files import glob, literal_path, size_in_bytes
 from stemwood.sources.formats import write_parquet
 from stemwood.sources.ownership import OwnFiles
+from stemwood.workspace import releasing_intermediates
 
 # Patches are folded into a snapshot once they reach this share of its size, which keeps the total
 # rewriting proportional to the data written.
@@ -96,6 +99,26 @@ class VersionedTable:
         changed = self._net_changes(patches, wanted).where("NOT _deleted")
         return untouched.union(changed.select(*self.schema.names))
 
+    def read_in_place(self) -> DataFrame:
+        """What `read` gives, but of a large table only rows with several versions are shuffled.
+
+        Their keys are found now and kept as intermediates, for as long as the result is needed.
+        """
+        snapshot, patches = self.current()
+        if not (self.keys and patches and self._is_large()):
+            return self.read()
+        changes = self._changes(patches)
+        repeated = Sieve.of_repeated(changes, self.keys)
+        newest = repeated.passed(changes).union(self._newest(repeated.caught(changes)))
+        parts = [newest.where("NOT _deleted").select(*self.schema.names)]
+        if snapshot:
+            stored = self._scan(snapshot, self.schema)
+            patched = Sieve.of_shared(stored, changes, self.keys)
+            touched = patched.caught(changes.select(*self.keys)).distinct()
+            kept = join_on(patched.caught(stored), touched, self.keys, "anti", nulls_match=True)
+            parts += [patched.passed(stored), kept]
+        return union_all(parts)
+
     def as_sql(self, columns: Sequence[str]) -> str:
         """A query for some columns of what `read` gives, to define a view. It needs a snapshot."""
         (snapshot,), patches = self.current()
@@ -140,10 +163,13 @@ class VersionedTable:
 
     def fold_if_needed(self) -> None:
         """Store the table as one snapshot if it `needs_folding`; else `roll_up_if_needed`."""
-        if self.needs_folding():
-            self.replace(self.read().hint("rebalance"), self.versions()[-1].number)
-        else:
+        if not self.needs_folding():
             self.roll_up_if_needed()
+            return
+        with releasing_intermediates(self.spark):
+            # The scan of a large table packs its small files together without a shuffle.
+            rows = self.read_in_place() if self._is_large() else self.read().hint("rebalance")
+            self.replace(rows, self.versions()[-1].number)
 
     def roll_up_if_needed(self) -> bool:
         """Merge the latest patches into one if there are `MAX_PATCHES`, and say whether it was so.
@@ -164,14 +190,23 @@ class VersionedTable:
 
     def _net_changes(self, patches: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
         """The rows and deletions of some patches, without those that later ones replace."""
+        return self._newest(self._changes(patches), wanted)
+
+    def _changes(self, patches: Sequence[str]) -> DataFrame:
         marked = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self._scan(patches, marked)
+        return self._scan(patches, marked)
+
+    def _newest(self, changes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
         if not self.keys:
             return changes
         newest = changes.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
         changes = _among(changes, wanted)
         return join_on(changes, newest, [*self.keys, "_version"], "left_semi", nulls_match=True)
 
+    def _is_large(self) -> bool:
+        snapshot, patches = self.current()
+        return sum(self._sizes([*snapshot, *patches])) > broadcast_limit(self.spark)
+
     def _sizes(self, folders: Sequence[str]) -> list[int]:
         return [size_in_bytes(self.spark, folder) for folder in folders]
 

@@ -3,7 +3,7 @@
 Both feeds enter one streaming query, so there is one writer and one checkpoint, and a measurement
 never meets a half-corrected catalog. A batch first corrects the catalog. It then computes only the
 trees that it measures anew and those that its corrections can reach, and writes those that change.
-The stored inventory is scanned for them; of the other trees, only recently patched keys move.
+The stored inventory is scanned for them; of the other trees, little but the keys is shuffled.
 """
 
 from functools import partial
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from stemwood.operators.changes import upserted_rows
 from stemwood.operators.evaluation import FormulaEvaluator
 from stemwood.operators.frames import join_on, union_all, where_present
-from stemwood.operators.inventory import TREE_AND_YEAR, latest_per, with_survey_year
-from stemwood.operators.measurements import rejected_measurements, sound_measurements
+from stemwood.operators.inventory import TREE_AND_YEAR, latest_per, latest_sound
+from stemwood.operators.measurements import rejected_measurements
+from stemwood.operators.sieves import Sieve
 from stemwood.operators.volumes import SITE, Equations
 from stemwood.schemas import APPLICATION_ID, PLACE_AND_TAXON
 from stemwood.sources.catalog import LAST_CHANGE, Catalog
@@ -67,32 +68,60 @@ class InventoryStream(ChangeStream):
         measurements, changes = (
             where_present(batch, feed).select(f"{feed}.*") for feed in ("measurement", "change")
         )
-        sound = with_survey_year(sound_measurements(measurements, self.plots))
-        rejected = rejected_measurements(measurements, self.plots)
         corrections, arrived, _ = run_together(
             self.spark,
             partial(self.correct_catalog, changes, batch_id),
-            partial(materialize, latest_per(sound, TREE_AND_YEAR).select(*self._measured)),
-            partial(self.quarantine.upsert, rejected, batch_id),
+            partial(self._arrived, measurements),
+            partial(self._set_aside, measurements, batch_id),
         )
         if corrections is not None or not arrived.isEmpty():
             self.trees.upsert(self._restated(arrived, corrections), batch_id)
         self.remember(corrections, batch_id)
 
+    def _arrived(self, measurements: DataFrame) -> DataFrame:
+        latest = latest_sound(measurements, self.plots, TREE_AND_YEAR)
+        return materialize(latest.select(*self._measured))
+
+    def _set_aside(self, measurements: DataFrame, batch_id: int) -> None:
+        self.quarantine.upsert(rejected_measurements(measurements, self.plots), batch_id)
+
     def _restated(self, arrived: DataFrame, corrections: DataFrame | None) -> DataFrame:
         """The rows that differ from the stored ones once the batch has had its effect."""
-        reached = [arrived.select(*TREE_AND_YEAR)]
-        if corrections is not None:
-            # Where an application used to be, only the trees that had chosen it can change.
-            sites = upserted_rows(corrections).select(*PLACE_AND_TAXON).toDF(*SITE)
-            reached += [corrections.select(APPLICATION_ID), sites.distinct()]
-        stored = materialize(union_all(map(self.trees.read, reached)).distinct())
-        trees = latest_per(stored.select(*self._measured).union(arrived), TREE_AND_YEAR)
-        return self._with_volumes(materialize(trees)).subtract(stored)
-
-    def _with_volumes(self, trees: DataFrame) -> DataFrame:
-        sites = trees.select(*SITE).toDF(*PLACE_AND_TAXON).distinct()
-        facts = materialize(join_on(self.catalog.facts(), sites, PLACE_AND_TAXON, "left_semi"))
-        chosen = Equations.distinct(facts, evaluator=self.evaluator).choose(trees)
-        corrected = facts.where(F.col(LAST_CHANGE).isNotNull()).select(APPLICATION_ID, LAST_CHANGE)
-        return join_on(chosen, corrected, [APPLICATION_ID], "left").select(*self.trees.schema.names)
+        if not self.trees.versions():
+            return self._with_volumes(arrived, arrived)
+        inventory = self.trees.read_in_place()
+        remeasured, corrected = run_together(
+            self.spark,
+            partial(Sieve.of_shared, inventory, arrived, TREE_AND_YEAR),
+            partial(_reached_by, corrections, inventory),
+        )
+        stored = materialize(union_all([remeasured.caught(inventory), *corrected]).distinct())
+        # A stored tree takes its volume along, so that no join is needed to see if that changes.
+        volume = F.struct(*_VOLUME_COLUMNS)
+        rivals = stored.select(*self._measured, volume.alias("so_far")).unionByName(
+            remeasured.caught(arrived).subtract(stored.select(*self._measured)),
+            allowMissingColumns=True,
+        )
+        trees = latest_per(rivals, TREE_AND_YEAR).unionByName(
+            remeasured.passed(arrived), allowMissingColumns=True
+        )
+        restated = self._with_volumes(trees, stored.select(*self._measured).union(arrived))
+        return restated.where(~volume.eqNullSafe(F.col("so_far")))
+
+    def _with_volumes(self, trees: DataFrame, sites: DataFrame) -> DataFrame:
+        """Only the formulas of the ``sites``, which include those of the trees, are prepared."""
+        in_use = Sieve.of(sites.select(*SITE).toDF(*PLACE_AND_TAXON))
+        facts = in_use.caught(self.catalog.facts())
+        equations = Equations.distinct(facts, evaluator=self.evaluator, labels=[LAST_CHANGE])
+        return equations.choose(trees, labels=[LAST_CHANGE])
+
+
+def _reached_by(corrections: DataFrame | None, inventory: DataFrame) -> list[DataFrame]:
+    """The trees that had chosen a corrected application, and those of its new place and taxon."""
+    if corrections is None:
+        return []
+    sites = upserted_rows(corrections).select(*PLACE_AND_TAXON).toDF(*SITE).distinct()
+    return [
+        join_on(Sieve.of(wanted).caught(inventory), wanted, wanted.columns, "left_semi")
+        for wanted in (corrections.select(APPLICATION_ID), sites)
+    ]
