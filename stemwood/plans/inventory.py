@@ -12,7 +12,7 @@ from stemwood.operators.volumes import Equations
 from stemwood.schemas import APPLICATION_ID, PLACE
 from stemwood.sources.formats import write_parquet
 from stemwood.sources.outputs import publishing, read_output, write_output
-from stemwood.workspace import run_together
+from stemwood.workspace import releasing_intermediates, run_together
 
 
 def quarantine_measurements(
@@ -27,7 +27,10 @@ def build_inventory(
 ) -> DataFrame:
     """Store ``inventory`` and ``quarantine`` in place of the last run's; return the inventory."""
     spark = measurements.sparkSession
-    with publishing(spark, output_dir, ["inventory", "quarantine"]) as (trees, rejected):
+    with (
+        releasing_intermediates(spark),
+        publishing(spark, output_dir, ["inventory", "quarantine"]) as (trees, rejected),
+    ):
         inventory, _ = run_together(
             spark,
             lambda: write_parquet(tree_inventory(measurements, plots, applications), trees),
