@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.operators.frames import exprs, join_on
+from stemwood.operators.frames import as_lookup, exprs, join_on
 from stemwood.operators.measurements import locate, located_trees
 from stemwood.operators.volumes import IS_CANDIDATE, SITE, Equations
 from stemwood.schemas import APPLICATION_ID
@@ -44,7 +44,7 @@ def borrow_equations(
     )
     lent = join_on(loans, computable.select(APPLICATION_ID, "formula"), [APPLICATION_ID])
     lacking = equations.unserved(located_trees(measurements, plots))
-    pairs = join_on(lacking, lent, SITE, "left", nulls_match=True)
+    pairs = join_on(lacking, as_lookup(lent), SITE, "left", nulls_match=True)
     return equations.evaluator.with_volume(pairs).selectExpr(
         "measurement_id",
         f"coalesce(get(array{tuple(SCOPES)}, distance), 'none') AS scope",
