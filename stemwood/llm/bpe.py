@@ -34,7 +34,7 @@ from stemwood.llm.arrays import (
     offsets_of,
     ranges,
 )
-from stemwood.llm.documents import map_texts, with_fields
+from stemwood.llm.documents import in_small_batches, map_texts, release_memory, with_fields
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,7 +133,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "array<int>",
         max_bytes=_TEXT_BYTES_PER_STEP,
     )
-    return docs.withColumn("token_ids", ids)
+    return in_small_batches(docs).withColumn("token_ids", ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -155,7 +155,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
     both = map_texts(apply, "token_ids array<int>, decoded binary", max_bytes=_TEXT_BYTES_PER_STEP)
-    return with_fields(docs, both, "token_ids", "decoded")
+    return with_fields(in_small_batches(docs), both, "token_ids", "decoded")
 
 
 class _Codec:
@@ -173,6 +173,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
+        release_memory()
         split = [self._split(text) for text in texts.to_pylist()]
         words = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         tokens = self._tokens_of(words.dictionary).take(words.indices)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import binaries_of, flat_bytes, link_roots, mix, ranges, whole_groups
-from stemwood.llm.documents import store
+from stemwood.llm.documents import map_batches, store
 from stemwood.llm.selection import broadcast_if_small
 from stemwood.operators.frames import join_on, union_all
 from stemwood.operators.graphs import connected_components
@@ -103,7 +103,7 @@ def candidate_clusters(sets: DataFrame, plan: SearchPlan) -> DataFrame:
         .select("bucket", "doc_id", "sketch")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(compare, "node long, root long")
+        .transform(map_batches, compare, "node long, root long")
     )
     dense = buckets.where(f"size > {plan.small_bucket}")
     if not dense.isEmpty():
@@ -121,7 +121,7 @@ def _split_recursively(sets: DataFrame, plan: SearchPlan) -> Iterator[DataFrame]
     thins_out = F.expr(f"size > {plan.small_bucket} AND 2 * size <= parent_size")
     for depth in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
         goes_on = thins_out & F.lit(depth < _MAX_DEPTH)
-        paths = store(splitting.mapInArrow(descend, "doc_id long, bucket long, parent_size long"))
+        paths = store(map_batches(splitting, descend, "doc_id long, bucket long, parent_size long"))
         sizes = paths.groupBy("bucket").agg(
             F.count("*").alias("size"), F.max("parent_size").alias("parent_size")
         )

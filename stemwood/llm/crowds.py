@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import group_offsets, lists_of, offsets_of, whole_groups
-from stemwood.llm.documents import store
+from stemwood.llm.documents import map_batches, store
 from stemwood.llm.selection import broadcast_if_small
 from stemwood.llm.tiles import LINKS, LinkRule, in_blocks, in_tiles, link_tiles, with_partners
 from stemwood.llm.words import shingle_sets
@@ -63,10 +63,12 @@ def _differences(members: DataFrame, rule: LinkRule, width: int) -> DataFrame:
     blocks = store(members.select("cluster", "block").distinct())
     first = store(blocks.groupBy("cluster").agg(F.min("block").alias("block")))
     sample = join_on(members, broadcast_if_small(first), first.columns, "left_semi")
-    cores = _by_block(sample).mapInArrow(partial(_cores, width=width), "cluster long, core binary")
+    cores = map_batches(
+        _by_block(sample), partial(_cores, width=width), "cluster long, core binary"
+    )
     with_cores = members.unionByName(join_on(blocks, cores, ["cluster"]), allowMissingColumns=True)
     subtract = partial(_subtract_cores, rule=rule, width=width)
-    return _by_block(with_cores).mapInArrow(subtract, _DIFFERENCES)
+    return map_batches(_by_block(with_cores), subtract, _DIFFERENCES)
 
 
 def _by_block(rows: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def _links_by_overlap(doubtful: DataFrame, rule: LinkRule, capacity: int) -> Dat
         .agg(F.expr("array_distinct(flatten(collect_set(partners))) AS partners"))
     )
     tiles = in_tiles(placed.join(partners, "doc_id"), "cluster", "n_copies", "excess", "tokens")
-    links = store(tiles.mapInArrow(partial(link_tiles, rule=rule), LINKS))
+    links = store(map_batches(tiles, partial(link_tiles, rule=rule), LINKS))
 
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_others"))
     linked_twins = twins.join(totals, "doc_id", "left").selectExpr(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, lists_of, offsets_of, ranges, text_chunks
-from stemwood.llm.documents import store, text_of
+from stemwood.llm.documents import map_batches, store, text_of
 from stemwood.llm.selection import identified_texts, rows_without_ids
 from stemwood.llm.words import Words, word_array
 from stemwood.operators.frames import exprs, join_on
@@ -58,16 +58,13 @@ def find_contamination(
     texts = identified_texts(docs)
     windows = store(_item_windows(benchmark, window))
     shingle = partial(_window_shingles, shingle_words=shingle_words)
-    shingles = store(
-        windows.select("text")
-        .distinct()
-        .mapInArrow(shingle, "text string, length long, width long, offset long, token long")
-    )
+    schema = "text string, length long, width long, offset long, token long"
+    shingles = store(map_batches(windows.select("text").distinct(), shingle, schema))
     widths = sorted(row.width for row in shingles.select("width").distinct().collect())
     prefixes = store(_rarest(shingles, _frequencies(texts, shingles, widths), max_missing + 1))
 
     probe = partial(_probe, tokens=_TokenFilter.of(prefixes), widths=widths, window=window)
-    probed = store(texts.mapInArrow(probe, _PROBES))
+    probed = store(map_batches(texts, probe, _PROBES))
     occurrences = store(_verify(probed.where("token IS NOT NULL"), prefixes, max_missing))
     items = (
         join_on(occurrences.select("doc_id", "text").distinct(), windows, ["text"])
@@ -170,7 +167,7 @@ def _frequencies(texts: DataFrame, shingles: DataFrame, widths: Sequence[int]) -
             tokens, counts = np.unique(batch["token"].to_numpy(), return_counts=True)
             yield pa.record_batch({"token": tokens, "n": counts})
 
-    counted = texts.mapInArrow(count, "token long, n long")
+    counted = map_batches(texts, count, "token long, n long")
     return counted.groupBy("token").agg(F.sum("n").alias("frequency"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, group_offsets, offsets_of, text_chunks
-from stemwood.llm.documents import store, task_count
+from stemwood.llm.documents import map_batches, store, task_count
 from stemwood.llm.golomb import decode_sorted, encode_sorted
 from stemwood.llm.selection import identified_texts, rows_with_ids, rows_without_ids
 from stemwood.operators.frames import exprs, join_on
@@ -70,7 +70,7 @@ def _exchange_fingerprints(digests: DataFrame, spare_bits: int) -> DataFrame:
     per_owner = (n_docs << spare_bits) // n_owners + 1
     fingerprint = f"bigint(conv(left(sha, 15), 16, 10)) % {n_owners * per_owner} AS fingerprint"
     send = partial(_send, per_owner=per_owner)
-    messages = store(digests.selectExpr("doc_id", fingerprint).mapInArrow(send, _MESSAGES))
+    messages = store(map_batches(digests.selectExpr("doc_id", fingerprint), send, _MESSAGES))
     replies = (
         messages.select("owner", "sender", "n", "code")
         .repartitionById(n_owners, "owner")
@@ -123,7 +123,7 @@ def _reply(messages: pa.Table) -> pa.Table:
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """``keep_id`` and ``group_size`` of each suspect. A text moves once per chunk that holds it."""
     normalized = suspects.select("doc_id", normalize_space("text").alias("text"))
-    local = store(normalized.mapInArrow(_collapse, "text string, members array<long>"))
+    local = store(map_batches(normalized, _collapse, "text string, members array<long>"))
     groups = local.groupBy("text").agg(
         *exprs("min(array_min(members)) AS keep_id", "sum(size(members)) AS group_size")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stemwood.llm.arrays import mix, text_chunks
 from stemwood.llm.chosen_path import SearchPlan, candidate_clusters, sketches_of
 from stemwood.llm.crowds import links_in_crowds
-from stemwood.llm.documents import store
+from stemwood.llm.documents import map_batches, store
 from stemwood.llm.selection import (
     broadcast_if_small,
     identified_texts,
@@ -59,7 +59,7 @@ def jaccard_join(
     """
     plan, rule = SearchPlan(threshold, recall, small_bucket), LinkRule.of(threshold)
     texts, capacity = identified_texts(docs), small_bucket * _MIN_LOAD
-    sketched = store(texts.mapInArrow(partial(_sketch, width=shingle_words), _SKETCHED))
+    sketched = store(map_batches(texts, partial(_sketch, width=shingle_words), _SKETCHED))
     sets = store(
         sketched.where("n_shingles > 0")
         .groupBy(*_SET, "n_shingles", "sketch")
@@ -82,7 +82,9 @@ def jaccard_join(
         .selectExpr("cluster AS tile", "0Y AS side", "doc_id", "n_copies", "text")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(lambda rows: link_tiles(_shingled(rows, rule, shingle_words), rule), LINKS)
+        .transform(
+            map_batches, lambda rows: link_tiles(_shingled(rows, rule, shingle_words), rule), LINKS
+        )
     )
     if not (crowded := members.where("n_blocks > 1")).isEmpty():
         crowds = store(with_texts(crowded))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stemwood.llm.arrays import gathered, group_offsets, lists_of, mix, text_chunks
 from stemwood.llm.boosting import Forest, fit_forest, fit_isotonic
-from stemwood.llm.documents import map_texts, store, text_of
+from stemwood.llm.documents import in_small_batches, map_batches, map_texts, store, text_of
 from stemwood.llm.selection import broadcast_if_small
 from stemwood.llm.toxicity_features import WEIGHT_TIERS, Lexicon, term_hashes, toxicity_features
 from stemwood.llm.words import Words, shingle_sets
@@ -64,7 +64,7 @@ def train_toxicity_model(
     sample = _sample(docs, labels, max_rows)
     lexicon, fold_lexicons = _learn_lexicons(sample)
     describe = partial(_describe, lexicons=fold_lexicons)
-    table = sample.mapInArrow(describe, _DESCRIBED).toArrow().sort_by("draw")
+    table = map_batches(sample, describe, _DESCRIBED).toArrow().sort_by("draw")
     names = list(toxicity_features(pa.array([""]), lexicon))
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(names))
     toxic, folds, weights = (table[name].to_numpy() for name in ("toxic", "fold", "weight"))
@@ -90,13 +90,13 @@ def score_toxicity(
 
     A very long text is scored whole. Every row is kept, and columns of these names are replaced.
     """
-    scored = docs.withColumn("score", toxicity_score(model))
+    scored = in_small_batches(docs).withColumn("score", toxicity_score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns unchanged."""
-    return docs.where(toxicity_score(model) < threshold)
+    return in_small_batches(docs).where(toxicity_score(model) < threshold)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -147,7 +147,7 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     n_toxic = " + ".join(toxic_counts)
     fewest_clean = f"{' + '.join(clean_counts)} - greatest({', '.join(clean_counts)})"
     table = (
-        sample.mapInArrow(_count_terms, schema)
+        map_batches(sample, _count_terms, schema)
         .groupBy("term")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTS)))
         .where(f"{n_toxic} - ({fewest_clean}) >= {_PRIOR_CLEAN_USES}")
