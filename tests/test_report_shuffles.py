@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from stemwood.operators import inventory
 from stemwood.queries.inputs import forest
+from stemwood.workspace import materialize
+from tests.builders import frame
+from tests.comparing import assert_same_rows
 from tests.shuffles import N_PLOTS, N_TREES, shuffled_bytes, write_forest
 
 
@@ -13,6 +16,11 @@ def tables(spark, tmp_path_factory):
     return forest(spark, write_forest(spark, tmp_path_factory.mktemp("forest")))
 
 
+@pytest.fixture(scope="module")
+def trees(tables):
+    return materialize(inventory.tree_inventory(*tables))
+
+
 def test_a_place_is_not_stored_anew_for_each_of_its_trees(spark, tables):
     measurements, *placed = tables
     scattered = measurements.withColumn("plot_id", F.expr(f"pmod(xxhash64(diam, alt), {N_PLOTS})"))
@@ -25,3 +33,31 @@ def test_a_place_is_not_stored_anew_for_each_of_its_trees(spark, tables):
     more_characters = 32
     extra = cost("sha2(clave_umafor, 256)") - cost("clave_umafor")
     assert extra < 0.5 * more_characters * N_TREES
+
+
+def test_plot_changes_shuffle_the_trees_once(spark, tables, trees):
+    needed = trees.select("plot_id", "survey_year", "tree_id", "volume_m3")
+    mixed = materialize(needed.repartition(4))
+    once = shuffled_bytes(spark, lambda: mixed.repartition("plot_id"))
+    cost = shuffled_bytes(spark, lambda: inventory.plot_volume_change(mixed, tables[1]))
+    assert cost < 1.5 * once
+
+
+@pytest.mark.parametrize("rows_per_part", [1, 4, 1000])
+def test_a_plot_changes_alike_however_it_is_cut(spark, like_a_cluster, rows_per_part):
+    volumes = {
+        2010: {1: 1.0, 2: 2.0, 3: None, 4: 4.0},
+        2012: {1: 1.5, 3: 3.0, 5: 0.5},
+        2017: {1: 1.25, 2: 8.0, 3: 5.0, 6: None},
+    }
+    rows = [(1, year, *tree) for year, survey in volumes.items() for tree in survey.items()]
+    schema = "plot_id long, survey_year int, tree_id long, volume_m3 double"
+    surveyed = frame(spark, schema, [*rows, (2, 2012, 4, 9.0)])
+    plots = frame(spark, "plots", [{"plot_id": 1, "area_ha": 0.5}])
+    assert_same_rows(
+        inventory.plot_volume_change(surveyed, plots, rows_per_part),
+        [
+            (1, 2012, 2010, 2, 1, 2, 1, 0.5, 0.5, 6.0, -5.0),
+            (1, 2017, 2012, 2, 2, 1, 1, 1.75, 8.0, 0.5, 3.7),
+        ],
+    )
