@@ -61,3 +61,14 @@ def test_a_plot_changes_alike_however_it_is_cut(spark, like_a_cluster, rows_per_
             (1, 2017, 2012, 2, 2, 1, 1, 1.75, 8.0, 0.5, 3.7),
         ],
     )
+
+
+def test_times_are_not_shuffled_for_plot_totals(spark, tables):
+    measurements, plots, catalog = tables
+
+    def cost(time):
+        timed = measurements.withColumn("measured_at", F.expr(time))
+        totals = inventory.plot_totals(inventory.tree_inventory(timed, plots, catalog), plots)
+        return shuffled_bytes(spark, lambda: inventory.per_hectare(totals), {})
+
+    assert cost("measured_at") < 1.02 * cost("timestamp_seconds(measurement_id % 2 * 40000000)")
