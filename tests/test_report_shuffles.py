@@ -72,3 +72,11 @@ def test_times_are_not_shuffled_for_plot_totals(spark, tables):
         return shuffled_bytes(spark, lambda: inventory.per_hectare(totals), {})
 
     assert cost("measured_at") < 1.02 * cost("timestamp_seconds(measurement_id % 2 * 40000000)")
+
+
+def test_estimates_cost_the_same_once_the_areas_outgrow_a_broadcast(spark, tables, trees):
+    def estimates():
+        totals = inventory.plot_totals(trees, tables[1])
+        return inventory.state_estimates(inventory.sampled_plots(totals))
+
+    assert shuffled_bytes(spark, estimates) < 1.05 * shuffled_bytes(spark, estimates, {})
