@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stemwood.operators import inventory
 from stemwood.queries.inputs import forest
+from stemwood.schemas import APPLICATION_ID
 from stemwood.workspace import materialize
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -80,3 +81,9 @@ def test_estimates_cost_the_same_once_the_areas_outgrow_a_broadcast(spark, table
         return inventory.state_estimates(inventory.sampled_plots(totals))
 
     assert shuffled_bytes(spark, estimates) < 1.05 * shuffled_bytes(spark, estimates, {})
+
+
+def test_growth_shuffles_each_value_once(spark, trees):
+    needed = [*inventory.TREE_AND_YEAR, "measured_at", "diam", APPLICATION_ID, "volume_m3"]
+    once = shuffled_bytes(spark, lambda: trees.select(*needed).repartition("tree_id"))
+    assert shuffled_bytes(spark, lambda: inventory.tree_growth(trees)) < 1.05 * once
