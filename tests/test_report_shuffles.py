@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemwood.operators import inventory
+from stemwood.operators.bootstrap import bootstrap_intervals
 from stemwood.queries.inputs import forest
 from stemwood.schemas import APPLICATION_ID
 from stemwood.workspace import materialize
@@ -87,3 +88,11 @@ def test_growth_shuffles_each_value_once(spark, trees):
     needed = [*inventory.TREE_AND_YEAR, "measured_at", "diam", APPLICATION_ID, "volume_m3"]
     once = shuffled_bytes(spark, lambda: trees.select(*needed).repartition("tree_id"))
     assert shuffled_bytes(spark, lambda: inventory.tree_growth(trees)) < 1.05 * once
+
+
+def test_intervals_cost_the_same_once_the_areas_outgrow_a_broadcast(spark, tables, trees):
+    def intervals():
+        totals = inventory.plot_totals(trees, tables[1])
+        return bootstrap_intervals(inventory.sampled_plots(totals))
+
+    assert shuffled_bytes(spark, intervals) < 1.05 * shuffled_bytes(spark, intervals, {})
