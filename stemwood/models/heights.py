@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from stemwood.functions.conditions import all_positive
 from stemwood.models.least_squares import intercept, moments, pooled_moments, slope
 from stemwood.operators.frames import join_on
-from stemwood.operators.measurements import distinct_measurements
-from stemwood.workspace import checkpoint
+from stemwood.operators.measurements import distinct_measurements, without_copies
+from stemwood.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class HeightModels:
     def fit(cls, measurements: DataFrame, min_rows: int = 10) -> Self:
         """Learn from all distinct measurements that have both sizes."""
         complete = measurements.where(all_positive("diam", "alt"))
-        taxa = checkpoint(
-            distinct_measurements(complete, "taxon", "diam", "alt")
+        taxa = materialize(
+            without_copies(complete, "taxon", "diam", "alt")
             .selectExpr("taxon", "ln(diam) AS d", "ln(alt) AS h")
             .groupBy("taxon")
             .agg(*moments("d", "h"))

@@ -12,7 +12,7 @@ from stemwood.operators.volumes import Equations
 from stemwood.schemas import APPLICATION_ID, PLACE
 from stemwood.sources.formats import write_parquet
 from stemwood.sources.outputs import publishing, read_output, write_output
-from stemwood.workspace import releasing_intermediates, run_together
+from stemwood.workspace import materialize, releasing_intermediates, run_together
 
 
 def quarantine_measurements(
@@ -47,7 +47,7 @@ def recover_volumes(
         measurements.sparkSession,
         lambda: Equations.distinct(applications).checkpointed(),
         lambda: HeightModels.fit(measurements),
-        lambda: corrected_names(measurements, taxon_names),
+        lambda: materialize(corrected_names(measurements, taxon_names)),
     )
     lacking = equations.unserved(located_trees(measurements.where(all_positive("diam")), plots))
     mended = join_on(heights.fill_heights(lacking), names, ["taxon"], "left").selectExpr(

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stemwood.models.heights import HeightModels
 from stemwood.operators import inventory
 from stemwood.operators.bootstrap import bootstrap_intervals
 from stemwood.queries.inputs import forest
@@ -96,3 +97,10 @@ def test_intervals_cost_the_same_once_the_areas_outgrow_a_broadcast(spark, table
         return bootstrap_intervals(inventory.sampled_plots(totals))
 
     assert shuffled_bytes(spark, intervals) < 1.05 * shuffled_bytes(spark, intervals, {})
+
+
+def test_heights_are_learned_and_filled_in_without_shuffling_the_trees(spark, tables):
+    sizes = tables[0].select("measurement_id", "taxon", "diam", "alt")
+    once = shuffled_bytes(spark, sizes.distinct)
+    assert shuffled_bytes(spark, lambda: HeightModels.fit(sizes).fill_heights(sizes)) < 0.5 * once
+    assert HeightModels.fit(sizes).pooled.first().line.n == N_TREES
