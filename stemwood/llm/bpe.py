@@ -42,8 +42,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STRETCH_BYTES = 32
 # The query has 16 bits for a position, and a seam holds two pieces.
 _MAX_PIECE_BYTES = 1 << 15
-_TEXT_BYTES_PER_STEP = 2 << 20
-_ROWS_PER_QUERY = 250_000
+# A step needs dozens of times its text in working memory, all of it outside the executor's heap.
+_TEXT_BYTES_PER_STEP = 1 << 20
+_ROWS_PER_QUERY = 100_000
 _REMEMBERED_BYTES = 32 << 20
 _TOKEN_LIST = pa.list_(pa.int32())
 
@@ -210,18 +211,18 @@ class _Codec:
         self._tokens = pa.concat_arrays([self._tokens, tokens])
 
     def _lookup(self, pieces: pa.Array) -> pa.Array:
-        return self._pieces["token"].take(pc.index_in(pieces, self._pieces["piece"]))
+        return self._pieces["token"].take(_places_in(pieces, self._pieces["piece"]))
 
     def _tokens_of(self, words: pa.Array) -> pa.Array:
         """The tokens of distinct words. One that the vocabulary lists whole is a single token."""
         if self._words.nbytes + self._tokens.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
+        new = words.filter(_places_in(words, self._words).is_null())
         whole = self._lookup(new)
         listed, unlisted = new.filter(whole.is_valid()), new.filter(whole.is_null())
         self._remember(listed, lists_of(whole.drop_null(), np.arange(len(listed) + 1)))
         self._remember(unlisted, self._contract_in_stretches(unlisted))
-        return self._tokens.take(pc.index_in(words, self._words))
+        return self._tokens.take(_places_in(words, self._words))
 
     def _contract_in_stretches(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
@@ -261,6 +262,17 @@ class _Codec:
         return lists_of(merged["token"], offsets_of(np.bincount(merged["word"])))
 
 
+def _places_in(words: pa.Array, known: pa.Array) -> pa.Array:
+    """Where each of some distinct words stands among the ``known``; null if it is not there.
+
+    Only the words are put in a hash table, which takes several times their size.
+    """
+    met = pc.index_in(known, words)
+    places = np.full(len(words), -1)
+    places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+    return pa.array(places, mask=places < 0)
+
+
 def _close_seams(runs: list[deque[int]], joints: Mapping[Seam, list[int]]) -> list[deque[int]]:
     """Join the runs of tokens whose seam is known to hold, and replace the seams that do not.
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemwood.llm.arrays import gathered, group_offsets, lists_of, mix, text_chunks
+from stemwood.llm.arrays import group_offsets, lists_of, mix, text_chunks
 from stemwood.llm.boosting import Forest, fit_forest, fit_isotonic
 from stemwood.llm.documents import in_small_batches, map_batches, map_texts, store, text_of
 from stemwood.llm.selection import broadcast_if_small
@@ -31,7 +31,6 @@ THRESHOLD = 0.3
 _N_FOLDS = 5
 _COUNTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_N_FOLDS)]
 _DESCRIBED = "draw long, fold long, toxic int, weight double, features array<double>"
-_USES_PER_COUNT = 2_000_000
 _N_PROBES = 16
 # Weights are multiples of this, so that their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-24
@@ -141,15 +140,18 @@ def _probes(texts: pa.Array) -> pa.Array:
 
 
 def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of the whole sample, and for each fold that of all other folds."""
-    schema = ", ".join(["term long", *(f"{name} double" for name in _COUNTS)])
+    """The lexicon of the whole sample, and for each fold that of all other folds.
+
+    Spark adds up the uses, in memory that it can spill. A worker holds one chunk's terms only.
+    """
+    sums = (f"sum(IF(count = {at}, weight, 0)) AS {name}" for at, name in enumerate(_COUNTS))
     clean_counts, toxic_counts = _COUNTS[:_N_FOLDS], _COUNTS[_N_FOLDS:]
     n_toxic = " + ".join(toxic_counts)
     fewest_clean = f"{' + '.join(clean_counts)} - greatest({', '.join(clean_counts)})"
     table = (
-        map_batches(sample, _count_terms, schema)
+        map_batches(sample, _term_uses, "term long, count tinyint, weight double")
         .groupBy("term")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTS)))
+        .agg(*exprs(*sums))
         .where(f"{n_toxic} - ({fewest_clean}) >= {_PRIOR_CLEAN_USES}")
         .toArrow()
     )
@@ -176,18 +178,9 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = order[group_offsets(uses[order])[:-1]]
         count = chunk["toxic"].to_numpy() * _N_FOLDS + chunk["fold"].to_numpy()
         text = words.text_of[distinct]
-        added = {"count": count[text], "weight": chunk["weight"].take(text)}
+        added = {"count": count[text].astype(np.int8), "weight": chunk["weight"].take(text)}
         for terms in term_hashes(words):
-            yield pa.record_batch({"term": terms[distinct], **added})
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uses in gathered(_term_uses(batches), _USES_PER_COUNT):
-        terms = uses["term"].dictionary_encode()
-        cells = uses["count"].to_numpy() * len(terms.dictionary) + terms.indices.to_numpy()
-        sums = np.bincount(cells, uses["weight"], len(_COUNTS) * len(terms.dictionary))
-        counts = dict(zip(_COUNTS, np.split(sums, len(_COUNTS)), strict=True))
-        yield pa.record_batch({"term": terms.dictionary.view(pa.int64()), **counts})
+            yield pa.record_batch({"term": terms[distinct].view(np.int64), **added})
 
 
 def _feature_rows(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:

@@ -1,10 +1,13 @@
 """Python workers hold a few megabytes of text at a time. All texts here are made up."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
+from stemwood.llm import bpe, toxicity
 from stemwood.llm.bpe import Vocabulary, encode_and_decode
-from stemwood.llm.documents import map_batches
+from stemwood.llm.documents import map_batches, map_texts
 from stemwood.session import settings_in_force
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,3 +37,47 @@ def test_batches_are_small_unless_the_caller_sets_a_limit(spark, docs):
     assert largest_batch(docs, map_batches) < 5 << 20
     spark.conf.set(BATCH_BYTES, "16m")
     assert largest_batch(docs, map_batches) > 15 << 20
+
+
+def distinct_words(spark, n_texts):
+    """One partition of texts with a hundred words each, none of which comes twice."""
+    words = "transform(sequence(0, 99), n -> hex(xxhash64(id, n)))"
+    return spark.range(n_texts, numPartitions=1).selectExpr(f"array_join({words}, ' ') AS text")
+
+
+def gauged(function, peak):
+    """The same step of a task, adding the most bytes that it holds to an accumulator."""
+
+    def step(batches):
+        # A new worker imports pandas with its first array, which is no part of the step.
+        pa.array([0])
+        tracemalloc.start()
+        earlier, in_arrow = pa.total_allocated_bytes(), 0
+        for result in function(batches):
+            in_arrow = max(in_arrow, pa.total_allocated_bytes() - earlier)
+            yield result
+        peak.add(in_arrow + tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    return step
+
+
+def test_a_worker_does_not_hold_the_terms_of_all_its_texts(spark, monkeypatch):
+    peak = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        toxicity, "map_batches", lambda df, step, rows: map_batches(df, gauged(step, peak), rows)
+    )
+    sample = distinct_words(spark, 3000).selectExpr("*", "0 toxic", "0L fold", "1D weight")
+    toxicity._learn_lexicons(sample)
+    assert 0 < peak.value < 32 << 20
+
+
+def test_a_worker_tokenizes_in_small_steps(spark, monkeypatch):
+    peak = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        bpe, "map_texts", lambda step, kind, **sizes: map_texts(gauged(step, peak), kind, **sizes)
+    )
+    vocabulary = Vocabulary.from_ranks({bytes([n]): n for n in range(256)})
+    coded = encode_and_decode(distinct_words(spark, 1500), vocabulary)
+    assert coded.where("string(decoded) = text").count() == 1500
+    assert 0 < peak.value < 32 << 20
