@@ -99,6 +99,18 @@ def test_intervals_cost_the_same_once_the_areas_outgrow_a_broadcast(spark, table
     assert shuffled_bytes(spark, intervals) < 1.05 * shuffled_bytes(spark, intervals, {})
 
 
+def test_intervals_cost_the_same_once_the_repeated_trees_outgrow_a_broadcast(spark, tables):
+    measurements, plots, catalog = tables
+    resent = measurements.union(measurements.where("measurement_id % 20 = 0"))
+
+    def intervals():
+        totals = inventory.plot_totals(inventory.tree_inventory(resent, plots, catalog), plots)
+        return bootstrap_intervals(inventory.sampled_plots(totals))
+
+    low_limit = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    assert shuffled_bytes(spark, intervals, low_limit) < 1.05 * shuffled_bytes(spark, intervals, {})
+
+
 def test_heights_are_learned_and_filled_in_without_shuffling_the_trees(spark, tables):
     sizes = tables[0].select("measurement_id", "taxon", "diam", "alt")
     once = shuffled_bytes(spark, sizes.distinct)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stemwood.operators import sieves
 from stemwood.operators.sieves import Sieve
 from stemwood.queries.inputs import published_copy
 from stemwood.session import settings_in_force
@@ -26,6 +27,21 @@ def test_every_repeated_key_is_caught(spark, limit, at_most):
     assert {row.key for row in passed}.isdisjoint(repeated) and len(caught) <= at_most
 
 
+def test_a_low_broadcast_limit_does_not_fill_a_sieve(spark):
+    rows = spark.range(100_000).union(spark.range(5000))
+    with settings_in_force(spark, {LIMIT: "1k"}):
+        caught = Sieve.of_repeated(rows, ["id"]).caught(rows)
+        assert 10_000 <= caught.count() < 10_100
+    assert shuffled_bytes(spark, lambda: caught, {LIMIT: "1k"}) == 0
+
+
+def test_a_full_sieve_catches_every_row(spark, monkeypatch):
+    monkeypatch.setattr(sieves, "_MAX_WORDS", 2)
+    rows, sieve = spark.range(2000), Sieve.of(spark.range(1000))
+    assert_same_rows(sieve.caught(rows), rows.collect())
+    assert sieve.passed(rows).isEmpty()
+
+
 def test_a_large_table_is_read_and_folded_in_place(spark, tmp_path):
     def rows(keys, value):
         return frame(spark, "key long, value int", [(key, value) for key in keys])
